@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions.columns import ColumnLike
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def with_parsed_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Add the text as a struct or map of the given type; null unless it is one complete JSON object.
 
-def parse_object(text: ColumnLike, schema: str) -> Column:
-    """The text as a struct or map of the given type; null unless it is exactly one complete JSON object.
-
-    ``from_json`` stops at the end of the first value and ignores what follows. Reading the text as the first of two
-    array elements makes it look at all of it.
+    ``from_json`` alone is too forgiving. It ignores whatever follows the first value, so the text is put in an
+    envelope whose last field shows that all of it was read. And it treats broken syntax like a field of the wrong
+    type, so the few texts that it flags are put to a parser that knows no types.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    # The lambda names the parsed value, so that it is parsed once though it is used twice.
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"finished":true}'))
+    parsed = F.from_json(envelope, f"values array<{schema} >, finished boolean, flawed string", _OPTIONS)
+    values, finished, flawed = (F.col(name)[field] for field in ("values", "finished", "flawed"))
+    is_complete = finished & (F.array_size(values) == 1) & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
+    # Spark copies no expression through explode, so the text is parsed once however often the result is used.
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
+        name, F.explode(F.array(F.when(is_complete, F.get(values, 0))))
+    )

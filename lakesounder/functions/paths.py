@@ -77,6 +77,11 @@ def folder_prefixes(path: ColumnLike) -> Column:
     )
 
 
+def roots_above(root: ColumnLike) -> Column:
+    """Every root that the given one could lie inside: ``s3://a/b`` gives ``[s3:, s3://a]``."""
+    return F.array_distinct(F.transform(folder_prefixes(root), without_trailing_slashes))
+
+
 def is_file(path: ColumnLike, size_bytes: ColumnLike) -> Column:
     """Whether a listed entry is a file. Object stores allow a file whose name ends in a slash."""
     return (as_column(size_bytes) > 0) | ~as_column(path).endswith("/")

@@ -49,10 +49,14 @@ def millions(rows: ColumnLike) -> Column:
     return in_units(rows, MILLION, 2)
 
 
+def power_of_two(exponent: Column) -> Column:
+    """2 to the given power, as an exact bigint."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent.cast("int"))
+
+
 def power_of_two_floor(value: ColumnLike) -> Column:
     """The greatest power of two not above the value, and 0 for 0. Exact where a logarithm is not."""
-    highest_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(value)) - 1)
-    return F.when(as_column(value) == 0, 0).otherwise(highest_bit)
+    return F.when(as_column(value) == 0, 0).otherwise(power_of_two(F.length(F.bin(value)) - 1))
 
 
 def whole_times(value: ColumnLike, step: int) -> Column:

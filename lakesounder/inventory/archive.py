@@ -26,13 +26,11 @@ def load_log_actions(inventory: Inventory, lines: DataFrame) -> None:
 
     A digest of the text identifies a line within its commit, so loading overlapping parts of a log doubles nothing.
     """
-    actions = parse_actions(lines, drop_repeats=True).withColumns(
-        {"line_digest": F.unhex(F.md5("line")), "line": F.when(is_action(MALFORMED), F.col("line"))}
-    )
-    actions = materialize(actions)
-    full_path = paths.resolve_log_path("table_root", "path")
-    valid = actions.where(~is_action(MALFORMED)).drop("line").withColumn("full_path", full_path)
-    malformed = actions.where(is_action(MALFORMED)).select(*COMMIT_KEY, "committed_at", "line", "line_digest")
+    digest = F.xxhash64("line").alias("line_digest")
+    full_path = paths.resolve_log_path("table_root", "path").alias("full_path")
+    valid = parse_actions(lines.distinct()).where(~is_action(MALFORMED)).select("*", full_path, digest).drop("line")
+    # Checking all lines a second time, with no fields to read, is cheaper than staging the parsed ones.
+    malformed = parse_actions(lines, []).where(is_action(MALFORMED)).select(*lines.columns, digest).distinct()
     key = [*COMMIT_KEY, "line_digest"]
     side_by_side(
         inventory.spark,

@@ -1,81 +1,103 @@
-"""A file inventory that mirrors storage: unlike the plain one, it also forgets files that are gone."""
+"""A file inventory that mirrors storage: unlike the plain one, it also forgets files that are gone.
+
+Many runs are applied in one pass. Each run gets one bit, rising with its id, and the lowest bit stands for the saved
+table. The runs that saw a file, or that walked a table, are then a single number that an aggregate can build.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions import paths
-from lakesounder.inventory.store import Inventory, Step
+from lakesounder.functions import paths, units
+from lakesounder.functions.columns import or_zero
+from lakesounder.inventory.store import Inventory, SavedTable, Step
 from lakesounder.operators.listings import in_unreadable_folders
-from lakesounder.operators.runs import newest_run_id
-from lakesounder.scaling.joins import Lookup
+from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.schemas import WALK_KEY
 
 FILE_MIRROR = "file_mirror"
+RUNS_PER_PASS = 60
 
 _KEY = ("table_path", "path")
 _WRITER = "sync"
+_SAVED_BIT = 1
 
 
 def sync_files(inventory: Inventory, entries: DataFrame, failures: DataFrame) -> None:
     """Insert, update and delete files so that the mirror shows what the given runs, taken in order, found.
 
     A walk deletes the saved files of its table that it does not list, unless they lie in a folder that it could not
-    read. Any number of runs is applied in one pass and becomes visible at once. Absence from a walk is what deletes
-    a file, so pass runs only when they are complete; runs that the mirror already includes are skipped.
+    read. A run's changes become visible together. Absence from a walk is what deletes a file, so pass runs only when
+    they are complete; runs that the mirror already includes are skipped.
     """
     table = inventory.table(FILE_MIRROR)
     synced = table.last_step(_WRITER)
     if synced is not None:
         entries = entries.where(F.col("run_id") > synced)
-    sightings = entries.where(paths.is_file("path", "size_bytes")).select(
+    run_ids = sorted(row.run_id for row in entries.select("run_id").distinct().collect())
+    for start in range(0, len(run_ids), RUNS_PER_PASS):
+        runs = run_ids[start : start + RUNS_PER_PASS]
+        _apply_runs(table, entries.where(F.col("run_id").between(runs[0], runs[-1])), failures, runs)
+    table.create_if_absent(_sightings(entries))
+
+
+def _sightings(entries: DataFrame) -> DataFrame:
+    return entries.where(paths.is_file("path", "size_bytes")).select(
         *_KEY, "size_bytes", F.col("run_id").alias("first_run_id"), F.col("run_id").alias("last_run_id")
     )
-    newest = newest_run_id(entries)
-    if newest is None:
-        table.create_if_absent(sightings)
-        return
 
-    walked = Lookup(_runs_per_table(entries, failures), ["table_path"])
+
+def _bit_of(run_id: str, runs: Sequence[int]) -> Column:
+    return units.power_of_two(F.array_position(F.lit(runs).cast("array<bigint>"), F.col(run_id)))
+
+
+def _apply_runs(table: SavedTable, entries: DataFrame, failures: DataFrame, runs: Sequence[int]) -> None:
+    failed = failures.select(*WALK_KEY, F.lit(True).alias("failed")).distinct()
+    walks = entries.select(*WALK_KEY).distinct().join(failed, list(WALK_KEY), "left")
+    per_table = walks.withColumn("bit", _bit_of("run_id", runs)).groupBy("table_path").agg(
+        F.bit_or("bit").alias("walked"), F.bit_or(F.when(F.col("failed"), F.col("bit"))).alias("hindered")
+    )
+    walked = Lookup(per_table, ["table_path"])
 
     def combine(saved: DataFrame, found: DataFrame) -> DataFrame:
-        affected = walked.join(saved, "path", "left_semi").unionByName(found)
-        return walked.join(saved, "path", "left_anti").unionByName(_survivors(affected, walked, failures))
+        affected = walked.join(saved, "path", "left_semi").withColumn("bit", F.lit(_SAVED_BIT))
+        sightings = affected.unionByName(found.withColumn("bit", _bit_of("last_run_id", runs)))
+        excuses = _excuses(sightings, walked.facts.dropna(subset="hindered"), failures, runs)
+        evidence = walked.join(sightings, "path").unionByName(excuses, allowMissingColumns=True)
+        return walked.join(saved, "path", "left_anti").unionByName(_survivors(evidence, runs))
 
-    table.merge(sightings, combine, Step(_WRITER, newest))
+    table.merge(_sightings(entries), combine, Step(_WRITER, runs[-1]))
 
 
-def _runs_per_table(entries: DataFrame, failures: DataFrame) -> DataFrame:
-    """Per table_path: the runs that ``walked`` it and those of them that were ``hindered`` by an unreadable folder."""
-    hindered = failures.select(*WALK_KEY, F.col("run_id").alias("hindered")).distinct()
-    walks = entries.select(*WALK_KEY).distinct().join(hindered, list(WALK_KEY), "left")
-    return walks.groupBy("table_path").agg(
-        F.collect_list("run_id").alias("walked"), F.collect_list("hindered").alias("hindered")
+def _excuses(sightings: DataFrame, hindered: DataFrame, failures: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """For each file and each run that missed it because its folder was unreadable, that run's bit as ``excused``."""
+    files = (
+        join_lookup(sightings, hindered, ["table_path"], "path")
+        .groupBy(*_KEY)
+        .agg(F.max("hindered").bitwiseAND(F.bitwise_not(F.bit_or("bit"))).alias("missed"))
     )
+    misses = files.withColumn("run_id", F.explode(F.lit(runs).cast("array<bigint>"))).where(
+        F.col("missed").bitwiseAND(_bit_of("run_id", runs)) != 0
+    )
+    return in_unreadable_folders(materialize(misses), failures).select(*_KEY, _bit_of("run_id", runs).alias("excused"))
 
 
-def _survivors(sightings: DataFrame, walked: Lookup, failures: DataFrame) -> DataFrame:
-    """The files that were seen after the last walk that proved them absent, dated from the first such sighting.
-
-    The lists here hold at most one element per run, however many files or repeats there are.
-    """
-    files = sightings.groupBy(*_KEY).agg(
+def _survivors(evidence: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """The files that were seen after the last walk that proved them absent, dated from the first such sighting."""
+    accounted_for = F.bit_or("bit").bitwiseOR(or_zero(F.bit_or("excused")))
+    files = evidence.groupBy(*_KEY).agg(
         F.max_by("size_bytes", "last_run_id").alias("size_bytes"),
-        F.collect_set("first_run_id").alias("seen"),
+        F.min("first_run_id").alias("first_run_id"),
         F.max("last_run_id").alias("last_run_id"),
+        F.bit_or("bit").alias("seen"),
+        F.max("walked").bitwiseAND(F.bitwise_not(accounted_for)).alias("absent"),
     )
-    files = walked.join(materialize(files), "path")
-
-    in_doubt = files.select(*_KEY, F.explode(F.array_except("hindered", "seen")).alias("run_id"))
-    excuses = in_unreadable_folders(in_doubt, failures).groupBy(*_KEY).agg(F.collect_list("run_id").alias("excused"))
-    accounted_for = F.coalesce(F.concat("seen", "excused"), "seen")
-    since_absence = F.filter("seen", lambda run: F.col("last_absence").isNull() | (run > F.col("last_absence")))
-    return (
-        Lookup(excuses, _KEY)
-        .join(files, "path", "left")
-        .withColumn("last_absence", F.array_max(F.array_except("walked", accounted_for)))
-        .select(*_KEY, "size_bytes", F.array_min(since_absence).alias("first_run_id"), "last_run_id")
-        .dropna(subset="first_run_id")
-    )
+    # Negating a power of two sets all bits from it upward; x & -x is the lowest bit of x.
+    seen_since = F.col("seen").bitwiseAND(-units.power_of_two_floor("absent"))
+    comeback = F.element_at(F.lit(runs), F.bit_count(seen_since.bitwiseAND(-seen_since) - 1))
+    first_run_id = F.when(F.col("absent") == 0, F.col("first_run_id")).otherwise(comeback).alias("first_run_id")
+    return files.where(F.col("seen") > F.col("absent")).select(*_KEY, "size_bytes", first_run_id, "last_run_id")

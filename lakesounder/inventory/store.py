@@ -162,6 +162,12 @@ class SavedTable:
         else:
             self._commit(_Version(base.number + 1))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not need. They may be deleted while no job uses the table."""
+        current = self._current().data_folder
+        names = sorted(self._folder.child_names())
+        return [f"{self._folder.uri}/{name}" for name in names if name.startswith("data-") and name != current]
+
     def register(self) -> None:
         """Bring the catalog in line with storage. Every save does this; a session that only reads calls it once."""
         version, listed = self._current(), self._check_catalog_entry()

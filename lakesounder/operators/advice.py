@@ -12,7 +12,7 @@ from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import logs, walks
 from lakesounder.operators.files import SMALL_FILE_BYTES
 from lakesounder.operators.merging import newest_per_key
-from lakesounder.operators.runs import newest_run_id
+from lakesounder.operators.runs import is_newest_run
 from lakesounder.operators.tables import described
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.log_actions import ADD, MALFORMED, METADATA, REMOVE
@@ -103,7 +103,7 @@ def _current_tables(details: DataFrame) -> DataFrame:
     """The last good description of each table that the newest run met, even if it failed to describe it."""
     declared = F.coalesce("partition_columns", F.array().cast("array<string>")).alias("declared")
     last_good = newest_per_key(described(details, "location", "size_bytes", declared), TABLE_KEY)
-    present = details.where(F.col("run_id") == F.lit(newest_run_id(details)))
+    present = details.where(is_newest_run(details))
     return last_good.dropna(subset="location").join(present, list(TABLE_KEY), "left_semi").drop("run_id")
 
 
@@ -140,8 +140,7 @@ def _worthwhile_depth(tables: DataFrame, levels: DataFrame, policy: LayoutPolicy
 
 def _write_habits(actions: DataFrame, policy: LayoutPolicy) -> DataFrame:
     """Per log: daily rates of growth, waste and small files since the first load, and the table's date column."""
-    schema_text = F.get_json_object("line", "$.metaData.schemaString")
-    fields = F.from_json(schema_text, "fields array<struct<name string, type string>>")["fields"]
+    fields = F.from_json("table_schema", "fields array<struct<name string, type string>>")["fields"]
     date_column = F.get(F.filter(fields, lambda field: field["type"] == "date"), 0)["name"]
     once = (
         actions.where(~logs.is_action(MALFORMED))

@@ -107,8 +107,21 @@ def vacuum_dry_run(
         F.when(removed, "removed").otherwise("untracked").alias("reason"),
         F.timestamp_micros(since).alias("since"),
     )
-    needed = logs.live_files(actions, []).select(paths.resolve_log_path("table_root", "path").alias("path"))
-    return doomed.join(needed.distinct(), "path", "left_anti").select(*doomed.columns)
+    return doomed.join(_live_in_other_folders(actions), "path", "left_anti").select(*doomed.columns)
+
+
+def _live_in_other_folders(actions: DataFrame) -> DataFrame:
+    """The full ``path`` of every live file that may lie in another table's folder.
+
+    That takes an absolute path or nested roots, so the great majority of actions need not be shuffled for this.
+    """
+    roots = materialize(actions.select("table_root").distinct())
+    ancestry = roots.withColumn("outer_root", F.explode(paths.roots_above("table_root")))
+    nestings = join_lookup(ancestry, roots.toDF("outer_root"), ["outer_root"], "table_root", "left_semi")
+    nested = nestings.select(F.explode(F.array("table_root", "outer_root")), F.lit(True)).toDF("table_root", "nested")
+    marked = join_lookup(actions, nested.distinct(), ["table_root"], F.struct("version", "path"), "left")
+    live = logs.live_files(marked.where(paths.is_absolute("path") | F.col("nested")), [])
+    return live.select(paths.resolve_log_path("table_root", "path").alias("path")).distinct()
 
 
 def retention_what_if(actions: DataFrame, choices_days: Sequence[int] = RETENTION_CHOICES_DAYS) -> DataFrame:

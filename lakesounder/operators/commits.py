@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions import paths, units
+from lakesounder.functions import paths
 from lakesounder.functions.columns import flag, or_zero, total
 from lakesounder.operators import logs
 from lakesounder.operators.runs import with_run_facts
@@ -18,9 +18,6 @@ from lakesounder.sources.schemas import COMMIT_KEY, RUN_TABLE_KEY
 
 UNKNOWN_OPERATION = "UNKNOWN"
 
-# The most versions of one table, or of one file, that a single task has to look at.
-VERSIONS_PER_BLOCK = 50_000
-
 
 def _per_commit(rows: DataFrame, **sums: Column) -> DataFrame:
     """Per commit: its time, its operation and the named additive aggregates."""
@@ -36,7 +33,7 @@ def _per_commit(rows: DataFrame, **sums: Column) -> DataFrame:
     )
 
 
-def _file_changes(actions: DataFrame, remembered: Column, block_versions: int) -> DataFrame:
+def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
     """One row per commit and file it touches, with the last non-null ``remembered`` of earlier commits as ``before``."""
     changes = (
         logs.file_actions(actions)
@@ -48,13 +45,11 @@ def _file_changes(actions: DataFrame, remembered: Column, block_versions: int) -
             F.max(F.when(logs.is_action(REMOVE), F.col("size_bytes"))).alias("removed_bytes"),
         )
     )
-    if actions.where(F.col("version") >= block_versions).isEmpty():
-        return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", None)
-    changes = materialize(changes)
-    return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", block_versions)
+    last_version = actions.agg(or_zero(F.max("version"))).first()[0]
+    return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", last_version)
 
 
-def snapshot_history(actions: DataFrame, block_versions: int = VERSIONS_PER_BLOCK) -> DataFrame:
+def snapshot_history(actions: DataFrame) -> DataFrame:
     """The file count and size of every version of every table with a whole log, and the operation that made it.
 
     Each change to a file is set against that file's state before it. A commit's net effect is the sum of these
@@ -62,7 +57,7 @@ def snapshot_history(actions: DataFrame, block_versions: int = VERSIONS_PER_BLOC
     """
     actions = logs.in_whole_logs(actions)
     effects = (
-        _file_changes(actions, F.struct("added", "added_bytes"), block_versions)
+        _file_changes(actions, F.struct("added", "added_bytes"))
         .groupBy(*COMMIT_KEY)
         .agg(
             F.count_if("added").alias("files_added"),
@@ -71,10 +66,9 @@ def snapshot_history(actions: DataFrame, block_versions: int = VERSIONS_PER_BLOC
             F.sum(or_zero("added_bytes") - or_zero("before.added_bytes")).alias("net_bytes"),
         )
     )
-    commits = _per_commit(actions).join(effects, list(COMMIT_KEY), "left").fillna(0)
-    blocked = materialize(commits.withColumn(ordering.BLOCK, units.whole_times("version", block_versions)))
+    commits = materialize(_per_commit(actions).join(effects, list(COMMIT_KEY), "left").fillna(0))
     running = {"num_files": "net_files", "size_bytes": "net_bytes"}
-    return ordering.sum_over_blocks(blocked, ["table_root"], ["version"], running).select(
+    return ordering.with_totals_by_step(commits, ["table_root"], "version", running).select(
         *COMMIT_KEY, "committed_at", "operation", "files_added", "files_removed", *running
     )
 
@@ -104,7 +98,7 @@ def stale_table_details(details: DataFrame, history: DataFrame, runs: DataFrame)
     )
 
 
-def write_churn_by_operation(actions: DataFrame, block_versions: int = VERSIONS_PER_BLOCK) -> DataFrame:
+def write_churn_by_operation(actions: DataFrame) -> DataFrame:
     """Per table and operation: commits, and the files and bytes they added and removed.
 
     A remove need not state a size; then it takes that of the file's last add in an earlier commit.
@@ -117,7 +111,7 @@ def write_churn_by_operation(actions: DataFrame, block_versions: int = VERSIONS_
         "bytes_removed": total(F.coalesce("removed_bytes", "before"), F.col("removed")),
     }
     per_commit = (
-        _file_changes(actions, F.col("added_bytes"), block_versions)
+        _file_changes(actions, F.col("added_bytes"))
         .groupBy(*COMMIT_KEY)
         .agg(*(volume.alias(name) for name, volume in volumes.items()))
     )

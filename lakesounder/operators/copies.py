@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
 from lakesounder.operators import walks
-from lakesounder.scaling.joins import join_lookup, shuffle_tasks
+from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.skew import shuffle_tasks
 
 # The worst-case chance that a similar pair is never compared.
 _MISS_RATE = 0.001
@@ -19,7 +20,7 @@ _SKETCH_LG_ITEMS = 10
 # Pairs are reported from this far below the wanted similarity, so that estimation error loses none.
 _ESTIMATE_MARGIN = 0.1
 # In a crowded bucket, one task compares this many sets with the rest.
-_SETS_PER_TILE = 128
+SETS_PER_TILE = 128
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _candidates(summaries: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (set_id, other_id) that agree on a min-hash and whose sizes allow them to be similar."""
     members = summaries.select("set_id", "files", "shared", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").count().where(F.col("count") > 1)
-    tiling = crowds.select("bucket", F.ceil(F.col("count") / _SETS_PER_TILE).alias("tiles"))
+    tiling = crowds.select("bucket", F.ceil(F.col("count") / SETS_PER_TILE).alias("tiles"))
     members = materialize(join_lookup(members, tiling, ["bucket"], "set_id"))
 
     def may_match(other_files: str) -> Column:

@@ -11,7 +11,7 @@ from lakesounder.operators import walks
 from lakesounder.operators.runs import with_run_facts
 from lakesounder.operators.tables import DELTA, described
 from lakesounder.scaling.joins import join_lookup
-from lakesounder.scaling.ordering import in_blocks, sum_over_blocks
+from lakesounder.scaling.ordering import with_position_in_few_groups, with_totals_by_step
 from lakesounder.sources.schemas import RUN_TABLE_KEY, WALK_KEY
 
 SMALL_FILE_BYTES = 32 * units.MB
@@ -55,11 +55,10 @@ def table_files(details: DataFrame, entries: DataFrame) -> DataFrame:
 def files_by_size(files: DataFrame) -> DataFrame:
     """Every file with its place, largest first, among all files of its run and among those of its own walk."""
     order = [F.desc("size_bytes"), "path", "table_path"]
-    # A walk's order is the run's order with other tables left out, so one set of blocks serves both.
-    blocked = in_blocks(files.select(*WALK_KEY, walks.full_path(), "size_bytes"), ["run_id"], order)
-    in_run = sum_over_blocks(blocked, ["run_id"], order, {"sort_position": F.lit(1)})
-    in_walk = sum_over_blocks(in_run, WALK_KEY, ["sort_position"], {"table_position": F.lit(1)})
-    return in_walk.select(*WALK_KEY, "path", "size_bytes", "sort_position", "table_position")
+    sized = files.select(*WALK_KEY, walks.full_path(), "size_bytes")
+    in_run = with_position_in_few_groups(sized, ["run_id"], order, "sort_position")
+    # A walk's order is its run's order with the other tables left out, so the paths need not be compared again.
+    return with_totals_by_step(in_run, WALK_KEY, "sort_position", {"table_position": F.lit(1)})
 
 
 def storage_footprint(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
 from lakesounder.operators.merging import newest_per_key
-from lakesounder.operators.runs import newest_run_id, with_run_facts
+from lakesounder.operators.runs import is_newest_run, with_run_facts
 from lakesounder.operators.tables import described, listed_tables
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.scratch import materialize
@@ -54,7 +54,7 @@ def stale_inventory_rows(listings: DataFrame, details: DataFrame, runs: DataFram
     last_known = newest_per_key(their_details, TABLE_KEY).drop("run_id")
 
     root = paths.without_trailing_slashes("location").alias("root")
-    current = details.where((F.col("run_id") == F.lit(newest_run_id(runs))) & F.col("error").isNull())
+    current = details.where(is_newest_run(runs) & F.col("error").isNull())
     roots_in_use = current.select(root, F.lit(True).alias("in_use")).distinct()
     return (
         gone.join(last_known, list(TABLE_KEY), "left")

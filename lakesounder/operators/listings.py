@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakesounder.functions import paths
 from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import walks
-from lakesounder.operators.runs import newest_run_id, with_run_facts
+from lakesounder.operators.runs import with_run_facts
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.schemas import WALK_KEY
 
@@ -86,10 +86,9 @@ def file_churn(entries: DataFrame) -> DataFrame:
 
 
 def rescan_plan(details: DataFrame, entries: DataFrame, failures: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each location in the last run: whether the next run must list it again, and why."""
-    last_run = F.col("run_id") == F.lit(newest_run_id(runs))
+    """For each location in the ``details`` of one run: whether it must be listed again, and why."""
     locations = (
-        details.where(last_run & F.col("error").isNull() & F.col("location").isNotNull())
+        details.where(F.col("error").isNull() & F.col("location").isNotNull())
         .groupBy(F.col("location").alias("table_path"))
         .agg(F.max("last_modified").alias("last_modified"))
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_run_id(rows: DataFrame) -> int | None:
-    """The greatest ``run_id`` among the rows; None if there are no rows."""
-    return rows.agg(F.max("run_id")).first()[0]
+def is_newest_run(rows: DataFrame) -> Column:
+    """A filter for the greatest ``run_id`` among the rows. It compares with a constant, so scans can skip by it."""
+    return F.col("run_id") == F.lit(rows.agg(F.max("run_id")).first()[0])
 
 
 def with_run_facts(rows: DataFrame, runs: DataFrame, *facts: str) -> DataFrame:

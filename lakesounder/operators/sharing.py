@@ -26,8 +26,7 @@ def overlapping_locations(details: DataFrame) -> DataFrame:
     located = described(details, paths.without_trailing_slashes("location").alias("root")).dropna(subset="root")
     tables = materialize(located)
     roots = materialize(tables.groupBy(*root_key).agg(F.count("*").alias("tables")))
-    above = F.array_distinct(F.transform(paths.folder_prefixes("root"), paths.without_trailing_slashes))
-    ancestry = roots.withColumn("outer_root", F.explode(above))
+    ancestry = roots.withColumn("outer_root", F.explode(paths.roots_above("root")))
 
     inside = ancestry.groupBy("run_id", F.col("outer_root").alias("root")).agg(F.sum("tables").alias("inner_tables"))
     containers = materialize(roots.join(inside, root_key))

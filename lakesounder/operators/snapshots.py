@@ -8,60 +8,68 @@ from pyspark.sql import functions as F
 from lakesounder.functions import paths, units
 from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import logs
-from lakesounder.scaling.joins import join_lookup
-from lakesounder.scaling.scratch import materialize
-from lakesounder.sources.log_actions import ADD, MALFORMED, OTHER, parse_actions
+from lakesounder.scaling.joins import Lookup, join_lookup
+from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.sources.log_actions import ADD, FILE_COLUMNS, MALFORMED, OTHER, parse_actions
 from lakesounder.sources.schemas import COMMIT_KEY
 
 # Later reader versions may change what the actions mean, so their figures cannot be vouched for.
 SUPPORTED_READER_VERSION = 1
 
 
-def describe_tables(lines: DataFrame, checkpoints: DataFrame, table_root: str | None = None) -> DataFrame:
-    """Files, bytes, identity, partitioning and protocol of every delta table, or of the one at ``table_root``.
+class Snapshots:
+    """The current versions of all tables in some log lines and checkpoint rows.
 
-    Each table starts from its newest complete checkpoint; the commits before that are not even parsed. A table whose
-    log cannot be trusted gets an ``error`` (gap, malformed or protocol) in place of figures and disturbs no other.
+    Each table starts from its newest complete checkpoint; the commits before that are not even parsed.
     """
-    if table_root is not None:
-        chosen = F.col("table_root") == table_root.rstrip("/")
-        lines, checkpoints = lines.where(chosen), checkpoints.where(chosen)
-    starts = materialize(logs.checkpoint_status(checkpoints).select("table_root", "checkpoint_version"))
-    actions = materialize(_actions_since_checkpoint(lines, checkpoints, starts))
-
-    size = logs.live_files(actions).groupBy("table_root").agg(
-        F.count("*").alias("num_files"), F.sum("size_bytes").alias("size_bytes")
-    )
-    tables = _applied_commits(actions).join(starts, "table_root", "full")
-    for part in (size, _newest(actions, "meta_data"), _newest(actions, "protocol")):
-        tables = tables.join(part, "table_root", "left")
-
-    version = F.greatest("last_version", "checkpoint_version")
-    last_without_gap = F.coalesce("checkpoint_version", F.lit(-1)) + or_zero("applied_commits")
-    error = (
-        F.when(version.isNull() | (version != last_without_gap), "gap")
-        .when(F.col("has_malformed"), "malformed")
-        .when(F.col("protocol.min_reader_version") > SUPPORTED_READER_VERSION, "protocol")
-    )
-    no_columns = F.when(F.col("meta_data").isNotNull(), F.array().cast("array<string>"))
-    figures = {
-        "num_files": or_zero("num_files"),
-        "size_bytes": or_zero("size_bytes"),
-        "id": F.col("meta_data.id"),
-        "description": F.col("meta_data.description"),
-        "created_at": F.timestamp_millis("meta_data.created_time"),
-        "partition_columns": F.coalesce("meta_data.partition_columns", no_columns),
-        "min_reader_version": F.col("protocol.min_reader_version"),
-        "min_writer_version": F.col("protocol.min_writer_version"),
-        "last_modified": F.col("last_modified"),
-        "properties": F.col("meta_data.configuration"),
-    }
-    return tables.withColumns({"version": version, "error": error}).select(
-        "table_root",
-        "version",
-        "error",
-        *(F.when(F.col("error").isNull(), figure).alias(name) for name, figure in figures.items()),
-    )
+
+    def __init__(self, lines: DataFrame, checkpoints: DataFrame) -> None:
+        self._starts = materialize(logs.checkpoint_status(checkpoints).select("table_root", "checkpoint_version"))
+        self._actions = stage(_actions_since_checkpoint(lines, checkpoints, self._starts))
+
+    def live_files(self) -> DataFrame:
+        """The files of each table's current version. Trust them only where ``describe`` shows no error."""
+        return logs.live_files(self._actions)
+
+    def describe(self) -> DataFrame:
+        """Each table's version, files, bytes, identity, partitioning, protocol and properties.
+
+        A table whose log cannot be trusted gets an ``error`` in place of figures, and disturbs no other table:
+        ``gap`` if a commit is missing, ``malformed`` if a line is, ``protocol`` if it needs a newer reader.
+        """
+        size = [F.count("*").alias("num_files"), F.sum("size_bytes").alias("size_bytes")]
+        tables = (
+            _applied_commits(self._actions)
+            .join(self.live_files().groupBy("table_root").agg(*size), "table_root", "left")
+            .join(_newest_settings(self._actions), "table_root", "left")
+            .join(self._starts, "table_root", "full")
+        )
+        version = F.greatest("last_version", "checkpoint_version")
+        last_without_gap = F.coalesce("checkpoint_version", F.lit(-1)) + or_zero("applied_commits")
+        error = (
+            F.when(version.isNull() | (version != last_without_gap), "gap")
+            .when(F.col("has_malformed"), "malformed")
+            .when(F.col("protocol.min_reader_version") > SUPPORTED_READER_VERSION, "protocol")
+        )
+        no_columns = F.when(F.col("meta_data").isNotNull(), F.array().cast("array<string>"))
+        figures = {
+            "num_files": or_zero("num_files"),
+            "size_bytes": or_zero("size_bytes"),
+            "id": F.col("meta_data.id"),
+            "description": F.col("meta_data.description"),
+            "created_at": F.timestamp_millis("meta_data.created_time"),
+            "partition_columns": F.coalesce("meta_data.partition_columns", no_columns),
+            "min_reader_version": F.col("protocol.min_reader_version"),
+            "min_writer_version": F.col("protocol.min_writer_version"),
+            "last_modified": F.col("last_modified"),
+            "properties": F.col("meta_data.configuration"),
+        }
+        return tables.withColumns({"version": version, "error": error}).select(
+            "table_root",
+            "version",
+            "error",
+            *(F.when(F.col("error").isNull(), figure).alias(name) for name, figure in figures.items()),
+        )
 
 
 def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts: DataFrame) -> DataFrame:
@@ -69,15 +77,14 @@ def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts:
 
     Of the checkpoint's own commit only the time is kept; it is the table's last change if nothing follows.
     """
-    starts = starts.dropna(subset="checkpoint_version")
-    lines = join_lookup(lines, starts, ["table_root"], F.struct("version", "line"), "left")
-    later = parse_actions(lines.where(F.col("version") > F.coalesce("checkpoint_version", F.lit(-1)))).select(
-        *COMMIT_KEY, "committed_at", "action", "path", "size_bytes", "meta_data", "protocol"
-    )
-    own_commit = lines.where(F.col("version") == F.col("checkpoint_version")).select(*COMMIT_KEY, "committed_at")
-
-    chosen = starts.withColumnRenamed("checkpoint_version", "version")
-    stored = join_lookup(checkpoints, chosen, COMMIT_KEY, "add_file.path", "left_semi").select(
+    started = Lookup(starts.dropna(subset="checkpoint_version"), ["table_root"])
+    lines = started.join(lines, F.struct("version", "line"), "left")
+    later_lines = lines.where(F.col("version") > F.coalesce("checkpoint_version", F.lit(-1)))
+    later = parse_actions(later_lines, [*FILE_COLUMNS, "meta_data", "protocol"]).drop("line", "checkpoint_version")
+    at_start = F.col("version") == F.col("checkpoint_version")
+    own_commit = lines.where(at_start).select(*COMMIT_KEY, "committed_at")
+    checkpoints = started.join(checkpoints, "add_file.path")
+    stored = checkpoints.where(at_start).select(
         *COMMIT_KEY,
         F.when(F.col("add_file").isNotNull(), ADD).otherwise(OTHER).alias("action"),
         "add_file.path",
@@ -93,10 +100,8 @@ def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts:
 
 
 def _applied_commits(actions: DataFrame) -> DataFrame:
-    commits = (
-        actions.dropna(subset="committed_at")
-        .groupBy(*COMMIT_KEY, "applied")
-        .agg(F.max("committed_at").alias("committed_at"), F.bool_or(logs.is_action(MALFORMED)).alias("has_malformed"))
+    commits = actions.groupBy(*COMMIT_KEY, "applied").agg(
+        F.max("committed_at").alias("committed_at"), F.bool_or(logs.is_action(MALFORMED)).alias("has_malformed")
     )
     return commits.groupBy("table_root").agg(
         F.max("version").alias("last_version"),
@@ -106,8 +111,10 @@ def _applied_commits(actions: DataFrame) -> DataFrame:
     )
 
 
-def _newest(actions: DataFrame, column: str) -> DataFrame:
-    return actions.where(F.col(column).isNotNull()).groupBy("table_root").agg(F.max_by(column, "version").alias(column))
+def _newest_settings(actions: DataFrame) -> DataFrame:
+    has = {name: F.col(name).isNotNull() for name in ("meta_data", "protocol")}
+    newest = [F.max_by(name, F.when(present, F.col("version"))).alias(name) for name, present in has.items()]
+    return actions.where(has["meta_data"] | has["protocol"]).groupBy("table_root").agg(*newest)
 
 
 def log_health(actions: DataFrame, checkpoints: DataFrame) -> DataFrame:

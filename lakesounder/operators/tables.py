@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import units
 from lakesounder.functions.columns import ColumnLike, flag, total
-from lakesounder.functions.json_text import parse_object
+from lakesounder.functions.json_text import with_parsed_object
 from lakesounder.scaling.frames import union_all
 from lakesounder.scaling.joins import join_lookup
-from lakesounder.scaling.ordering import with_position, with_running_totals
+from lakesounder.scaling.ordering import with_position_in_few_groups, with_running_totals
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.schemas import DATABASE_KEY, RUN_TABLE_KEY, TABLE_KEY
 
@@ -71,7 +71,7 @@ def describe_database(listings: DataFrame, details: DataFrame) -> DataFrame:
 def tables_per_database(tables: DataFrame) -> DataFrame:
     """Databases ranked by their number of tables, from one row per table."""
     counts = tables.groupBy(*DATABASE_KEY).agg(F.count("*").alias("table_count"))
-    return with_position(counts, [], [F.desc("table_count"), *DATABASE_KEY], "sort_position")
+    return with_position_in_few_groups(counts, [], [F.desc("table_count"), *DATABASE_KEY], "sort_position")
 
 
 def top_tables(stats: DataFrame, count: int = 10) -> DataFrame:
@@ -135,10 +135,10 @@ def storage_rollup(stats: DataFrame) -> DataFrame:
 
 def table_property_usage(details: DataFrame) -> DataFrame:
     """Per run and catalog: how many tables, databases and bytes carry each table property and value."""
-    pair = F.explode(parse_object("properties", "map<string, string>")).alias("property_key", "property_value")
+    tables = described(details.dropna(subset="properties"), "size_bytes", "properties")
     return (
-        described(details.dropna(subset="properties"), "size_bytes", "properties")
-        .select("run_id", *DATABASE_KEY, "size_bytes", pair)
+        with_parsed_object(tables, "properties", "map<string, string>", "pairs")
+        .select("run_id", *DATABASE_KEY, "size_bytes", F.explode("pairs").alias("property_key", "property_value"))
         .groupBy("run_id", "catalog_name", "property_key", "property_value")
         .agg(
             F.count("*").alias("table_count"),

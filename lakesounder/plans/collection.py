@@ -9,19 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesounder.functions import paths
-from lakesounder.operators import logs, snapshots
+from lakesounder.operators.listings import rescan_plan
 from lakesounder.operators.tables import DELTA
 from lakesounder.plans.batches import named
+from lakesounder.plans.stored_logs import StoredLogs
 from lakesounder.scaling.frames import side_by_side
-from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.scratch import materialize
-from lakesounder.sources import catalog as live_catalog
 from lakesounder.sources import log_files
+from lakesounder.sources.catalog import catalog_entries, list_databases, tables_of
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.listing import list_storage
 from lakesounder.sources.schemas import COMMIT_KEY, RAW_TABLES, TABLE_KEY
-from lakesounder.sources.storage import StoragePath
 
 
 def new_run_id() -> int:
@@ -29,95 +27,65 @@ def new_run_id() -> int:
     return time.time_ns() // 10**6
 
 
-def describe_locations(locations: DataFrame) -> DataFrame:
-    """``snapshots.describe_tables`` for each ``location`` on real storage that holds a transaction log."""
-    return _describe_logs(log_files.find_log_files(locations))
+def as_raw_table(rows: DataFrame, table: str, run_id: int) -> DataFrame:
+    """The rows under the declared schema of a raw table. Columns are matched by name, and missing ones are null."""
+    return rows.withColumn("run_id", F.lit(run_id)).to(StructType.fromDDL(RAW_TABLES[table]))
 
 
-def _needed_for_snapshot(found: DataFrame) -> DataFrame:
-    """Of each log's files: the newest complete checkpoint and the commits from its version on."""
-    located = join_lookup(found, logs.checkpoint_status(found.dropna(subset="shard")), ["table_root"], "path", "left")
-    start = F.col("checkpoint_version")
-    later_commit = F.col("shard").isNull() & (F.col("version") > F.coalesce(start, F.lit(-1)))
-    return materialize(located.where(later_commit | (F.col("version") == start)).select(*found.columns))
+def describe_catalog_tables(names: DataFrame, run_id: int) -> tuple[DataFrame, StoredLogs]:
+    """The named catalog tables as rows of ``table_details``, and the logs that were found on the way.
 
-
-def _describe_logs(found: DataFrame) -> DataFrame:
-    needed = _needed_for_snapshot(found)
-    described = snapshots.describe_tables(log_files.read_commits(needed).drop("error"), log_files.read_checkpoints(needed))
-    # A log of which nothing could be used is still a log, and must not pass for a plain table.
-    every_log = found.select("table_root").distinct().join(described, "table_root", "left")
-    return every_log.withColumn("error", F.when(F.col("version").isNull(), "gap").otherwise(F.col("error")))
-
-
-def describe_catalog_tables(names: DataFrame) -> DataFrame:
-    """The details of the named catalog tables: the columns of the raw table ``table_details``, except ``run_id``.
-
-    A location that holds a transaction log is a delta table, whatever the catalog calls it, and its log has the last
-    word. Other tables get no file count or size here; ``files.describe_plain_tables`` takes those from a listing.
+    A location that holds a transaction log is a delta table, whatever the catalog calls it. Other tables get no file
+    count or size here; ``files.describe_plain_tables`` takes those from a listing.
     """
-    entries = live_catalog.catalog_entries(names)
-    return _details(entries, describe_locations(entries))
-
-
-def _details(catalog_entries: DataFrame, described_logs: DataFrame) -> DataFrame:
-    by_root = described_logs.select("table_root", F.struct(*described_logs.columns).alias("log"))
-    tables = catalog_entries.withColumn("table_root", paths.without_trailing_slashes("location"))
-    has_log = F.col("log").isNotNull()
-    log_error = F.coalesce("log.error", F.when(~has_log & (F.col("format") == DELTA), "unreadable"))
-    both_know = ("description", "created_at", "partition_columns", "properties")
-    only_log_knows = ("id", "last_modified", "num_files", "size_bytes", "min_reader_version", "min_writer_version")
-    return tables.join(by_root, "table_root", "left").select(
-        *TABLE_KEY,
-        F.when(has_log, DELTA).otherwise(F.col("format")).alias("format"),
-        F.concat_ws(".", *TABLE_KEY).alias("name"),
-        "location",
-        *(F.coalesce(f"log.{name}", name).alias(name) for name in both_know),
-        *(F.col(f"log.{name}") for name in only_log_knows),
-        F.coalesce("error", F.concat(F.lit("transaction log: "), log_error)).alias("error"),
-    )
+    entries = catalog_entries(names)
+    stored_logs = StoredLogs(entries)
+    details = as_raw_table(stored_logs.complete(entries) if stored_logs else entries, "table_details", run_id)
+    lacks_log = (F.col("format") == DELTA) & F.col("num_files").isNull()
+    error = F.coalesce("error", F.when(lacks_log, "transaction log: unreadable"))
+    return materialize(details.withColumns({"name": F.concat_ws(".", *TABLE_KEY), "error": error})), stored_logs
 
 
 def collect_run(
-    lake: Lake, catalog: str | None = None, database: str | None = None, unchanged: DataFrame | None = None
+    lake: Lake, catalog: str | None = None, database: str | None = None, skip_unchanged: bool = False
 ) -> int:
     """List and describe the tables of a catalog or of one database, walk their folders and archive their logs.
 
-    ``unchanged`` may name each ``location`` that need not be walked again, as ``listings.rescan_plan`` finds them.
-    Nothing is appended until everything has been gathered. Returns the new run's id.
+    With ``skip_unchanged``, a folder is not walked if its table has not changed since its last complete walk.
+    Nothing is appended until everything has been gathered, and the run's own row comes last. Returns the run's id.
     """
     spark, run_id = lake.spark, new_run_id()
-    databases = live_catalog.list_databases(spark, catalog).where(named(database=database))
+    databases = list_databases(spark, catalog).where(named(database=database))
     if database is not None and databases.isEmpty():
         raise LookupError(f"There is no database {database}")
-    tables = live_catalog.tables_of(databases)
-    entries = live_catalog.catalog_entries(tables)
-    found_logs = log_files.find_log_files(entries)
+    tables = tables_of(databases)
+    details, stored_logs = describe_catalog_tables(tables, run_id)
 
-    to_walk = entries if unchanged is None else entries.join(unchanged.select("location"), "location", "left_anti")
+    to_walk = details
+    if skip_unchanged and lake.has("profile_runs"):
+        to_walk = rescan_plan(details, lake.entries, lake.failures, lake.runs).where("rescan")
     listing = list_storage(to_walk.select(F.col("location").alias("table_path")), skip_unreadable=True)
-    new_commits = _not_archived(lake, "log_lines", found_logs)
-    new_checkpoints = _not_archived(lake, "log_checkpoints", _needed_for_snapshot(found_logs))
+    new_commits = materialize(_not_archived(lake, "log_lines", stored_logs.files))
     findings = {
         "database_listings": databases,
         "table_listings": tables.withColumn("is_temporary", F.lit(False)),
-        "table_details": materialize(_details(entries, _describe_logs(found_logs))),
+        "table_details": details,
         "storage_entries": listing.entries,
         "listing_failures": listing.failures,
         "log_lines": log_files.fully_read(log_files.read_commits(new_commits), "line"),
-        "log_checkpoints": log_files.read_checkpoints(new_checkpoints),
+        "log_checkpoints": _not_archived(lake, "log_checkpoints", stored_logs.checkpoints),
     }
 
     def append(table: str, rows: DataFrame) -> None:
-        declared = rows.withColumn("run_id", F.lit(run_id)).to(StructType.fromDDL(RAW_TABLES[table]))
-        declared.write.mode("append").parquet(lake.path_of(table))
+        as_raw_table(rows, table, run_id).write.mode("append").parquet(lake.path_of(table))
 
     side_by_side(spark, *(partial(append, table, rows) for table, rows in findings.items()))
-    append("profile_runs", spark.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(run_id)).alias("started_at")))
+    started_at = F.timestamp_millis(F.lit(run_id)).alias("started_at")
+    append("profile_runs", spark.range(1, numPartitions=1).select(started_at))
     return run_id
 
 
-def _not_archived(lake: Lake, table: str, found: DataFrame) -> DataFrame:
-    if not StoragePath(lake.spark, lake.path_of(table)).exists():
-        return found
-    return materialize(found.join(lake.read(table).select(*COMMIT_KEY).distinct(), list(COMMIT_KEY), "left_anti"))
+def _not_archived(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
+    if not lake.has(table):
+        return rows
+    return rows.join(lake.read(table).select(*COMMIT_KEY).distinct(), list(COMMIT_KEY), "left_anti")

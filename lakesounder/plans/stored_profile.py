@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesounder.operators import files, tables, walks
-from lakesounder.plans.collection import describe_catalog_tables, new_run_id
+from lakesounder.functions import paths, units
+from lakesounder.operators import files, tables
+from lakesounder.plans.collection import as_raw_table, describe_catalog_tables, new_run_id
+from lakesounder.plans.stored_logs import StoredLogs
 from lakesounder.plans.table_profile import TableProfile, UnknownTableError
-from lakesounder.scaling.frames import local_frame
-from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.frames import local_frame, union_all
 from lakesounder.sources.catalog import TABLE_NAMES, quoted
 from lakesounder.sources.listing import list_storage
 from lakesounder.sources.schemas import TABLE_KEY
@@ -30,29 +31,27 @@ def profile_stored_tables(
     spark: SparkSession, database: str, table_names: Sequence[str], catalog: str | None = None
 ) -> StoredProfile:
     """Profile tables of the live catalog. A name that is unknown, a view or has a damaged log is an error."""
-    catalog = catalog or spark.catalog.currentCatalog()
-    keys = {name: (catalog, database, name) for name in table_names}
-    this_run = F.lit(new_run_id())
-
-    names = local_frame(spark, (dict(zip(TABLE_KEY, key)) for key in keys.values()), TABLE_NAMES)
-    details = materialize(describe_catalog_tables(names).withColumn("run_id", this_run))
+    catalog, run_id = catalog or spark.catalog.currentCatalog(), new_run_id()
+    names = (dict(zip(TABLE_KEY, (catalog, database, name))) for name in set(table_names))
+    details, stored_logs = describe_catalog_tables(local_frame(spark, names, TABLE_NAMES), run_id)
     if failed := details.dropna(subset="error").first():
         raise UnknownTableError(f"Cannot describe {database}.{failed.table_name}: {failed.error}")
-    entries = list_storage(details.select(F.col("location").alias("table_path"))).entries.withColumn("run_id", this_run)
+    listing = list_storage(details.select(F.col("location").alias("table_path")))
+    entries = as_raw_table(listing.entries, "storage_entries", run_id)
 
     reports = TableProfile(details, entries)
-    on_storage = files.data_file_totals(entries).withColumnsRenamed({"num_files": "files", "size_bytes": "bytes"})
-    figures = reports.table_details
-    for per_walk in (on_storage, reports.partition_count, files.storage_footprint(walks.walk_files(entries))):
+    data_files = files.data_file_totals(entries).withColumnsRenamed({"num_files": "files", "size_bytes": "bytes"})
+    figures = reports.table_details.join(_row_counts(details, stored_logs), "table_name", "left")
+    for per_walk in (data_files, reports.walk_totals):
         figures = files.with_own_walk(figures, per_walk, "left")
 
-    counts = tables.row_counts({name: spark.table(quoted(*key)) for name, key in keys.items()})
+    # A table without a location, such as one in another database system, has no storage figures rather than zeros.
     none_found = F.when(F.col("location").isNotNull(), 0)
-    overview = figures.join(counts, "table_name").select(
+    overview = figures.fillna({"row_count": 0}).select(
         "table_name",
         "format",
         "row_count",
-        "row_count_mm",
+        units.millions("row_count").alias("row_count_mm"),
         "partition_flag",
         F.coalesce("strict_partitions_count", none_found).alias("strict_partitions_count"),
         F.coalesce("num_files", "files", none_found).alias("num_files"),
@@ -61,3 +60,14 @@ def profile_stored_tables(
         F.coalesce("total_size_bytes", none_found).alias("total_size_bytes"),
     )
     return StoredProfile(overview, reports)
+
+
+def _row_counts(details: DataFrame, stored_logs: StoredLogs) -> DataFrame:
+    """Spark counts the tables that it can read. In a delta table's folder it would count old versions too."""
+    spark, counts = details.sparkSession, []
+    if readable := details.where(~F.col("format").eqNullSafe(tables.DELTA)).select(*TABLE_KEY).collect():
+        counts.append(tables.row_counts({name.table_name: spark.table(quoted(*name)) for name in readable}))
+    if stored_logs:
+        roots = details.select("table_name", paths.without_trailing_slashes("location").alias("table_root"))
+        counts.append(roots.join(stored_logs.row_counts(), "table_root"))
+    return union_all([part.select("table_name", "row_count") for part in counts])

@@ -50,27 +50,33 @@ class TableProfile:
 
     @cached_property
     def vacuum_opportunities(self) -> DataFrame:
-        return files.vacuum_opportunities(self.table_details, self._walk_totals)
+        return files.vacuum_opportunities(self.table_details, self.walk_totals)
 
     @cached_property
     def summary(self) -> DataFrame:
         """One row per run and table that has files: its current figures next to those of its folder."""
-        return files.with_own_walk(self.table_details, self._walk_totals).select(
+        return files.with_own_walk(self.table_details, self.walk_totals).select(
             *RUN_TABLE_KEY,
             "num_files",
             "size_gb",
             "avg_file_size_mb",
             "partition_flag",
-            *self._walk_totals.drop(*WALK_KEY).columns,
+            "total_file_count",
+            "total_size_gb",
+            "partitions_count",
+            "largest_partition_mb",
         )
 
     @cached_property
-    def _walk_totals(self) -> DataFrame:
+    def walk_totals(self) -> DataFrame:
+        """Per walk: all its files and bytes, its partitions by both rules, and the largest of them."""
         partition_bytes = F.when(paths.counts_as_partition("sub_path"), F.col("size_bytes"))
         return self._sub_paths.groupBy(*WALK_KEY).agg(
             F.sum("file_count").alias("total_file_count"),
+            F.sum("size_bytes").alias("total_size_bytes"),
             units.gigabytes(F.sum("size_bytes")).alias("total_size_gb"),
             F.count(partition_bytes).alias("partitions_count"),
+            F.count_if("strict").alias("strict_partitions_count"),
             units.megabytes(F.max(partition_bytes)).alias("largest_partition_mb"),
         )
 

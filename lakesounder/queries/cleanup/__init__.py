@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesounder.operators import advice, cleanup
 from lakesounder.sources.lake import Lake
-from lakesounder.sources.log_actions import parse_actions, staged_actions
+from lakesounder.sources.log_actions import FILE_COLUMNS, parse_actions, staged_actions
 
 
 def storage_breakdown(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -40,4 +40,5 @@ def compaction_plan(spark: SparkSession, lake_dir: str) -> DataFrame:
 def recommend_table_layout(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Partition columns, a target file size and cleanup schedules for each table."""
     lake = Lake(spark, lake_dir)
-    return advice.recommend_table_layout(lake.details, lake.entries, parse_actions(lake.log_lines))
+    actions = parse_actions(lake.log_lines, [*FILE_COLUMNS, "operation", "table_schema"])
+    return advice.recommend_table_layout(lake.details, lake.entries, actions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesounder.operators import copies, files, listings, tables, walks
+from lakesounder.operators.runs import is_newest_run
 from lakesounder.sources.lake import Lake
 
 
@@ -82,4 +83,4 @@ def file_churn(spark: SparkSession, lake_dir: str) -> DataFrame:
 def rescan_plan(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The table folders that the next run must list again, and those it can skip."""
     lake = Lake(spark, lake_dir)
-    return listings.rescan_plan(lake.details, lake.entries, lake.failures, lake.runs)
+    return listings.rescan_plan(lake.details.where(is_newest_run(lake.runs)), lake.entries, lake.failures, lake.runs)

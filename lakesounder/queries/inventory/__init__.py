@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.inventory import Inventory, archive, mirror, periods, saves
 from lakesounder.operators import files, tables, walks
-from lakesounder.operators.runs import newest_run_id
+from lakesounder.operators.runs import is_newest_run
 from lakesounder.plans.batches import run_batches
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import COMMIT_KEY, RUN_TABLE_KEY, TABLE_KEY
@@ -110,7 +110,7 @@ def create_if_absent(spark: SparkSession, lake_dir: str) -> DataFrame:
 def reset_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The saved statistics after they were dropped and rebuilt from the last run, which clears out stale rows."""
     details = Lake(spark, lake_dir).details
-    stats, last_run = tables.table_stats(details), F.col("run_id") == F.lit(newest_run_id(details))
+    stats, last_run = tables.table_stats(details), is_newest_run(details)
     inventory = Inventory.scratch(spark)
     saves.save_table_stats(inventory, stats.where(~last_run))
 

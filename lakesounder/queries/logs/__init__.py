@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from lakesounder.operators import commits, sharing, snapshots
 from lakesounder.sources.lake import Lake
-from lakesounder.sources.log_actions import may_mention, parse_actions, staged_actions
+from lakesounder.sources.log_actions import FILE_COLUMNS, may_mention, parse_actions, staged_actions
 
 
 def describe_table(spark: SparkSession, lake_dir: str, table_root: str | None = None) -> DataFrame:
     """Current files, bytes, identity, partitioning and protocol of every delta table, or of the one named."""
     lake = Lake(spark, lake_dir)
-    described = snapshots.describe_tables(lake.log_lines, lake.checkpoints, table_root)
+    chosen = F.lit(True) if table_root is None else F.col("table_root") == table_root.rstrip("/")
+    described = snapshots.Snapshots(lake.log_lines.where(chosen), lake.checkpoints.where(chosen)).describe()
     return described.withColumn("partition_columns", F.array_join("partition_columns", ",")).drop("properties")
 
 
 def log_health(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Logs that are damaged or slow to open: missing commits, cut lines, broken or distant checkpoints."""
     lake = Lake(spark, lake_dir)
-    return snapshots.log_health(parse_actions(lake.log_lines), lake.checkpoints)
+    return snapshots.log_health(parse_actions(lake.log_lines, []), lake.checkpoints)
 
 
 def row_counts_from_log(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -52,13 +53,13 @@ def write_churn_by_operation(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def unusual_commits(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Commits that wrote far more or far less than is usual for their table and operation."""
-    return commits.unusual_commits(parse_actions(Lake(spark, lake_dir).log_lines))
+    return commits.unusual_commits(parse_actions(Lake(spark, lake_dir).log_lines, [*FILE_COLUMNS, "operation"]))
 
 
 def clone_lineage(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every clone, traced through clones of clones to the table it stems from."""
     lines = Lake(spark, lake_dir).log_lines.where(may_mention(sharing.CLONE_OPERATION))
-    return sharing.clone_lineage(parse_actions(lines))
+    return sharing.clone_lineage(parse_actions(lines, ["operation", "source_root"]))
 
 
 def shared_storage_groups(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that the tail of one does not leave the cluster idle.
 

@@ -10,12 +10,11 @@ from pyspark.sql import types as T
 
 from lakesounder.functions.columns import ColumnLike, or_zero, total
 from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.skew import SLICES, HotKeys
 
 BROADCAST_SETTING = "spark.lakesounder.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A hot key is cut into slices of a quarter of a task's fair share, so slices that meet in one task do little harm.
-_SLICES_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
 
@@ -53,12 +52,6 @@ def join_lookup(
     return Lookup(facts, on).join(rows, spread_by, how)
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is split into."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return int(spark.conf.get(BROADCAST_SETTING, str(-1 if turned_off else DEFAULT_BROADCAST_BYTES)))
@@ -77,21 +70,9 @@ def _measured_bytes(frame: DataFrame) -> int:
     return frame.agg(total(row_bytes)).first()[0]
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that overflow one slice, with the slices each needs. There are fewer of them than slices in all."""
-    counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
-    all_slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    slice_rows = counts.agg(total("_rows")).first()[0] // all_slices + 1
-    slices = F.ceil(F.col("_rows") / slice_rows).cast("int")
-    return counts.where(F.col("_rows") > slice_rows).select(F.struct(*on).alias("_key"), slices.alias("_slices"))
-
-
 def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: ColumnLike, how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, on))
-    # Structs with null fields compare equal, so rows that crowd on a null key are spread too.
-    is_hot = F.struct(*on) == F.col("_key")
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
-    copies = facts.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    joined = salted.drop("_key", "_slices").join(copies.drop("_key", "_slices").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    """Each row goes to one slice of its key, and the facts go to every slice of theirs."""
+    hot = HotKeys(rows, on)
+    salted = hot.with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), SLICES).cast("int"))
+    copies = hot.with_slices(facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))
+    return salted.drop(SLICES).join(copies.drop(SLICES).hint("merge"), [*on, "_salt"], how).drop("_salt")

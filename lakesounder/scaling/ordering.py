@@ -1,88 +1,143 @@
 """Ranks, running totals and medians within groups of any size.
 
-A plain window sends a whole group to one task. Here a group's rows are cut into *blocks* that follow one another in
-sort order. Windows run within a block, and a second, much smaller window over one row per block supplies what the
-earlier blocks contribute. Group keys must not be null.
+A plain window sends a whole group to one task, so it is used only for groups that were counted and found small. The
+rows of a larger group are cut into *blocks* that follow one another in sort order. Windows run within a block, and a
+second, much smaller window over one row per block supplies what the other blocks contribute.
+
+Group keys must not be null, and the sort order must have no ties within a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakesounder.functions.columns import ColumnLike, as_column, or_zero
-from lakesounder.scaling.scratch import materialize
+from lakesounder.functions.units import whole_times
+from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.scaling.skew import SLICES, HotKeys, max_rows_per_key, max_slices
 
-BLOCK = "_block"
+_BLOCK = "_block"
 
 
-def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Add ``BLOCK``: stretches of about equal size along the sort order. Small groups share a block.
+def with_running_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnLike],
+    running: Mapping[str, ColumnLike],
+    totals: Mapping[str, ColumnLike] | None = None,
+) -> DataFrame:
+    """Add sums of non-null amounts: ``running`` ones up to and including each row, ``totals`` over its whole group.
 
-    Spark picks the cuts from a sample, so the result is materialized to give every later step the same blocks.
+    An empty ``by`` makes all rows one group.
+    """
+    if not by:
+        blocked = _in_blocks(rows, order)
+        return _sum_over_blocks(blocked, blocked, by, order, running, totals or {})
+    rows = materialize(rows)
+    if not (hot := HotKeys(rows, by)):
+        return _sum_by_window(rows, by, order, running, totals or {})
+    marked = hot.with_slices(rows)
+    crowded = _in_blocks(marked.where(F.col(SLICES) > 1), [*by, *order])
+    blocked = marked.where(F.col(SLICES) == 1).withColumn(_BLOCK, F.lit(0)).unionByName(crowded).drop(SLICES)
+    return _sum_over_blocks(blocked, crowded, by, order, running, totals or {})
+
+
+def with_totals_by_step(rows: DataFrame, by: Sequence[str], step: str, running: Mapping[str, ColumnLike]) -> DataFrame:
+    """Add running sums along ``step``, a non-negative integer, whose ranges serve as blocks without any sampling.
+
+    The rows are read more than once, so they should be materialized.
     """
-    return materialize(rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id()))
+    if not (hot := HotKeys(rows, by)):
+        return _sum_by_window(rows, by, [step], running, {})
+    is_hot = F.col(SLICES) > 1
+    block = F.when(is_hot, whole_times(step, max_rows_per_key(rows.sparkSession))).otherwise(0)
+    blocked = hot.with_slices(rows).withColumn(_BLOCK, block)
+    return _sum_over_blocks(blocked.drop(SLICES), blocked.where(is_hot), by, [step], running, {})
 
 
-def sum_over_blocks(
-    blocked: DataFrame,
+def _in_blocks(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+    # Spark picks the cuts from a sample, so the result is materialized to give every later step the same blocks.
+    ranged = rows.repartitionByRange(max_slices(rows.sparkSession), *order)
+    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+
+def _groups_of(by: Sequence[str]) -> WindowSpec:
+    # Spark sorts by the first bytes of the first key where it can. Paths all start alike, their hashes do not.
+    return Window.partitionBy(F.xxhash64(*by), *by)
+
+
+def _sum_by_window(
+    rows: DataFrame,
     by: Sequence[str],
     order: Sequence[ColumnLike],
     running: Mapping[str, ColumnLike],
-    totals: Mapping[str, ColumnLike] | None = None,
+    totals: Mapping[str, ColumnLike],
 ) -> DataFrame:
-    """Add sums to rows that have a ``BLOCK`` which never falls along ``order``.
+    in_order = _groups_of(by).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {name: F.sum(amount).over(so_far) for name, amount in running.items()}
+        | {name: F.sum(amount).over(whole) for name, amount in totals.items()}
+    )
 
-    ``running`` names amounts to sum up to and including each row, ``totals`` amounts to sum over its whole group.
-    """
-    totals = totals or {}
+
+def _sum_over_blocks(
+    blocked: DataFrame,
+    crowded: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnLike],
+    running: Mapping[str, ColumnLike],
+    totals: Mapping[str, ColumnLike],
+) -> DataFrame:
+    """``crowded`` holds those of the ``blocked`` rows whose group may have more than one block."""
     amounts = {**running, **totals}
-    block_key = [*by, BLOCK]
     elsewhere = {name: f"_elsewhere_{name}" for name in amounts}
-
+    block_key = [*by, _BLOCK]
     group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*block_key)
+        crowded.groupBy(*block_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *block_key,
-            F.count("*").over(group).alias("_blocks"),
             *(F.sum(name).over(earlier_blocks).alias(elsewhere[name]) for name in running),
-            *((F.sum(name).over(group) - or_zero(name)).alias(elsewhere[name]) for name in totals),
+            *((F.sum(name).over(group) - F.col(name)).alias(elsewhere[name]) for name in totals),
         )
-        .where(F.col("_blocks") > 1)
     )
-
-    block = Window.partitionBy(*block_key)
-    so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_block = {name: F.sum(amount).over(so_far if name in running else block) for name, amount in amounts.items()}
     return (
-        blocked.withColumns(within_block)
-        .join(carried, block_key, "left")
-        .withColumns({name: or_zero(name) + or_zero(elsewhere[name]) for name in amounts})
-        .drop("_blocks", *elsewhere.values())
+        _sum_by_window(blocked, block_key, order, running, totals)
+        .join(stage(carried), block_key, "left")
+        .withColumns({name: F.col(name) + or_zero(elsewhere[name]) for name in amounts})
+        .select(*blocked.drop(_BLOCK).columns, *amounts)
     )
 
 
-def with_running_totals(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnLike],
-    running: Mapping[str, ColumnLike],
-    totals: Mapping[str, ColumnLike] | None = None,
-) -> DataFrame:
-    """Add running sums and group totals along any sort order. An empty ``by`` makes all rows one group."""
-    return sum_over_blocks(in_blocks(rows, by, order), by, order, running, totals).drop(BLOCK)
-
-
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:
     """Number each group's rows from 1."""
     return with_running_totals(rows, by, order, {name: F.lit(1)})
 
 
+def with_position_in_few_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], name: str
+) -> DataFrame:
+    """``with_position`` for a fixed number of groups, such as the runs or just one, at the cost of a single sort.
+
+    A row's position is its index in its sorted partition plus an offset. There is one offset for each partition and
+    one more for each group, so they can be broadcast.
+    """
+    in_order = rows.orderBy(*by, *order)
+    indexed = stage(in_order.withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    earlier_blocks = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offset = or_zero(F.sum(F.count("*")).over(earlier_blocks)) + 1 - F.min("_id")
+    offsets = indexed.groupBy(_BLOCK, *by).agg(offset.alias("_offset"))
+    position = (F.col("_id") + F.col("_offset")).alias(name)
+    return indexed.join(F.broadcast(offsets), [_BLOCK, *by]).select(*rows.columns, position)
+
+
 def with_position_and_count(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Add ``position``, from 1, and ``group_rows``: all that exact order statistics need."""
     return with_running_totals(rows, by, order, {"position": F.lit(1)}, {"group_rows": F.lit(1)})
@@ -95,23 +150,25 @@ def median_of_ranked(value: ColumnLike) -> Column:
 
 
 def with_previous_value(
-    rows: DataFrame, by: Sequence[str], step: str, value: Column, name: str, block_steps: int | None
+    rows: DataFrame, by: Sequence[str], step: str, value: Column, name: str, last_step: int
 ) -> DataFrame:
-    """Add the group's last non-null ``value`` from an earlier ``step``, a non-negative integer unique in its group.
+    """Add the group's last non-null ``value`` from an earlier ``step``, an integer from 0 to ``last_step``."""
 
-    No task sees more than ``block_steps`` rows of one group. Pass None if all groups are known to be short.
-    """
-    if block_steps is None:
-        earlier = Window.partitionBy(*by).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
-
-    block_key = [*by, BLOCK]
-    blocked = rows.withColumn(BLOCK, F.call_function("div", F.col(step), F.lit(block_steps)))
-    block_ends = blocked.groupBy(*block_key).agg(F.max_by(value, F.when(value.isNotNull(), F.col(step))).alias("_end"))
-    carried = with_previous_value(block_ends, by, BLOCK, F.col("_end"), "_carried", None).dropna(subset="_carried")
+    def previous(of: Column, group: Sequence[str], along: str) -> Column:
+        earlier = _groups_of(group).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(of, ignorenulls=True).over(earlier)
+
+    block_steps = max_rows_per_key(rows.sparkSession)
+    if last_step < block_steps:
+        return rows.withColumn(name, previous(value, by, step))
+
+    block_key = [*by, _BLOCK]
+    blocked = materialize(rows.withColumn(_BLOCK, whole_times(step, block_steps)))
+    block_end = F.max_by(value, F.when(value.isNotNull(), F.col(step)))
+    carried = blocked.groupBy(*block_key).agg(previous(block_end, by, _BLOCK).alias("_carried"))
     return (
-        with_previous_value(blocked, block_key, step, value, name, None)
-        .join(carried, block_key, "left")
+        blocked.withColumn(name, previous(value, block_key, step))
+        .join(carried.where(F.col("_carried").isNotNull()), block_key, "left")
         .withColumn(name, F.coalesce(name, "_carried"))
-        .drop(BLOCK, "_end", "_carried")
+        .drop(_BLOCK, "_carried")
     )

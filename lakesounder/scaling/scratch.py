@@ -34,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, so later steps neither repeat nor lose the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet: dearer to write, but later steps read only the columns and rows they ask for."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

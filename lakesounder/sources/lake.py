@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesounder.scaling.frames import on_all_cores
 from lakesounder.sources.schemas import RAW_TABLES
+from lakesounder.sources.storage import StoragePath
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,10 @@ class Lake:
         """Where a table lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether the table has been created; none has before the first run."""
+        return StoragePath(self.spark, self.path_of(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         """A raw table, under its declared schema."""
         return self.spark.read.schema(RAW_TABLES[table]).parquet(self.path_of(table))
@@ -60,7 +66,8 @@ class Lake:
     @property
     def log_lines(self) -> DataFrame:
         """One row per line of each commit file in the tables' transaction logs."""
-        return self.read("log_lines")
+        # Logs compress so well that a small file holds much parsing work.
+        return on_all_cores(self.read("log_lines"))
 
     @property
     def checkpoints(self) -> DataFrame:

@@ -2,91 +2,102 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions.json_text import parse_object
-from lakesounder.scaling.scratch import materialize
+from lakesounder.functions.json_text import with_parsed_object
+from lakesounder.scaling.scratch import stage
 
 ADD = "add"
 REMOVE = "remove"
 METADATA = "metaData"
 PROTOCOL = "protocol"
 COMMIT_INFO = "commitInfo"
+KNOWN_ACTIONS = (ADD, REMOVE, METADATA, PROTOCOL, COMMIT_INFO)
 OTHER = "other"
 MALFORMED = "malformed"
 
-# The actions and fields of the open log format that the profiler reads. The parser skips all others.
-_ACTION_FIELDS = {
-    ADD: "path string, size bigint, partitionValues map<string, string>, dataChange boolean, stats string",
-    REMOVE: "path string, size bigint, dataChange boolean, stats string",
-    METADATA: (
-        "id string, description string, partitionColumns array<string>, "
-        "configuration map<string, string>, createdTime bigint"
+# The declared schema of a line: each typed column with the actions and the fields, in the open log format, behind it.
+_JSON_FIELDS = {
+    "path": ((ADD, REMOVE), "path string"),
+    "size_bytes": ((ADD, REMOVE), "size bigint"),
+    "data_change": ((ADD, REMOVE), "dataChange boolean"),
+    "num_records": ((ADD, REMOVE), "stats string"),
+    "partition_values": ((ADD,), "partitionValues map<string, string>"),
+    "operation": ((COMMIT_INFO,), "operation string"),
+    "source_root": ((COMMIT_INFO,), "operationParameters struct<source string>"),
+    "meta_data": (
+        (METADATA,),
+        "id string, description string, partitionColumns array<string>, configuration string, createdTime bigint",
     ),
-    PROTOCOL: "minReaderVersion int, minWriterVersion int",
-    COMMIT_INFO: "operation string, operationParameters struct<source string>",
+    "protocol": ((PROTOCOL,), "minReaderVersion int, minWriterVersion int"),
+    "table_schema": ((METADATA,), "schemaString string"),
 }
-LINE_SCHEMA = "struct<" + ", ".join(f"{name} struct<{fields}>" for name, fields in _ACTION_FIELDS.items()) + ">"
+ACTION_COLUMNS = tuple(_JSON_FIELDS)
+FILE_COLUMNS = ("path", "size_bytes")
 
 
-def parse_actions(lines: DataFrame, drop_repeats: bool = False) -> DataFrame:
-    """Add ``action`` and the typed fields of each line; those that do not apply are null. Works on streams too.
+def line_schema(columns: Sequence[str] = ACTION_COLUMNS) -> str:
+    """The part of a line's schema that the given typed columns need."""
+
+    def fields_of(action: str) -> str:
+        return ", ".join(fields for actions, fields in map(_JSON_FIELDS.__getitem__, columns) if action in actions)
+
+    return "struct<" + ", ".join(f"{action} struct<{fields_of(action)}>" for action in KNOWN_ACTIONS) + " >"
 
-    A line that is not one complete JSON object has the action ``malformed`` and no fields, however much of it could
-    be read. ``path`` stays as the log spells it. Most reports are immune to repeated lines, so by default they stay.
-    """
-    lines = lines.distinct() if drop_repeats else _on_all_cores(lines)
-    # Spark cannot push a filter through explode, so no later filter makes it parse a line a second time.
-    parsed = lines.withColumn("_json", F.explode(F.array(parse_object("line", LINE_SCHEMA))))
 
+def parse_actions(lines: DataFrame, columns: Sequence[str] = ACTION_COLUMNS) -> DataFrame:
+    """Add each line's ``action`` and the typed columns named; those that do not apply are null. Works on streams too.
+
+    A line that is not one complete JSON object has the action ``malformed`` and nothing else, however much of it
+    could be read. ``path`` stays as the log spells it, and repeated lines stay repeated. Parsing is the main cost of
+    every job on logs and grows with the schema, so ask only for the columns that are needed.
+    """
     action = F.when(F.col("_json").isNull(), MALFORMED)
-    for name in _ACTION_FIELDS:
+    for name in KNOWN_ACTIONS:
         action = action.when(F.col(f"_json.{name}").isNotNull(), name)
     own_key = F.get(F.json_object_keys("line"), 0)
-    action = action.when(own_key.isin(*_ACTION_FIELDS), own_key).otherwise(OTHER)
-
-    stats = F.coalesce("_json.add.stats", "_json.remove.stats")
-    meta_data = F.struct(
-        "_json.metaData.id",
-        "_json.metaData.description",
-        F.col("_json.metaData.partitionColumns").alias("partition_columns"),
-        F.to_json("_json.metaData.configuration").alias("configuration"),
-        F.col("_json.metaData.createdTime").alias("created_time"),
-    )
-    protocol = F.struct(
-        F.col("_json.protocol.minReaderVersion").alias("min_reader_version"),
-        F.col("_json.protocol.minWriterVersion").alias("min_writer_version"),
-    )
-    return parsed.select(
-        *lines.columns,
-        action.alias("action"),
-        F.coalesce("_json.add.path", "_json.remove.path").alias("path"),
-        F.coalesce("_json.add.size", "_json.remove.size").alias("size_bytes"),
-        F.coalesce("_json.add.dataChange", "_json.remove.dataChange").alias("data_change"),
-        F.get_json_object(stats, "$.numRecords").try_cast("bigint").alias("num_records"),
-        F.col("_json.add.partitionValues").alias("partition_values"),
-        F.col("_json.commitInfo.operation").alias("operation"),
-        F.col("_json.commitInfo.operationParameters.source").alias("source_root"),
-        F.when(F.col("_json.metaData").isNotNull(), meta_data).alias("meta_data"),
-        F.when(F.col("_json.protocol").isNotNull(), protocol).alias("protocol"),
-    )
+    action = action.when(own_key.isin(*KNOWN_ACTIONS), own_key).otherwise(OTHER)
+    parsed = with_parsed_object(lines, "line", line_schema(columns), "_json")
+    return parsed.select(*lines.columns, action.alias("action"), *(_typed(name).alias(name) for name in columns))
+
+
+def _typed(column: str) -> Column:
+    actions, fields = _JSON_FIELDS[column]
+
+    def field(name: str) -> Column:
+        return F.coalesce(*(f"_json.{action}.{name}" for action in actions))
+
+    def struct_of(**names: str) -> Column:
+        renamed = F.struct(*(field(json_name).alias(name) for name, json_name in names.items()))
+        return F.when(F.col(f"_json.{actions[0]}").isNotNull(), renamed)
+
+    match column:
+        case "num_records":
+            return F.get_json_object(field("stats"), "$.numRecords").try_cast("bigint")
+        case "source_root":
+            return field("operationParameters.source")
+        case "protocol":
+            return struct_of(min_reader_version="minReaderVersion", min_writer_version="minWriterVersion")
+        case "meta_data":
+            return struct_of(
+                id="id",
+                description="description",
+                partition_columns="partitionColumns",
+                configuration="configuration",
+                created_time="createdTime",
+            )
+        case _:
+            return field(fields.split()[0])
 
 
 def staged_actions(lines: DataFrame, *extra_columns: str) -> DataFrame:
-    """The actions' common columns and the ones named, parsed once for a job that reads them several times."""
-    common = ("table_root", "version", "committed_at", "action", "path", "size_bytes")
-    return materialize(parse_actions(lines).select(*common, *extra_columns))
+    """The actions with their ``FILE_COLUMNS`` and those named, parsed once for a job that reads them several times."""
+    return stage(parse_actions(lines, [*FILE_COLUMNS, *extra_columns]).drop("line"))
 
 
 def may_mention(word: str) -> Column:
     """A cheap test on the raw line that passes every line in which the word, made of letters, can occur."""
     return F.col("line").contains(word) | F.col("line").contains("\\u")
-
-
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread an input of a few files. Logs compress so well that one small file holds minutes of parsing."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() * 2 > cores:
-        return lines
-    return lines.repartition(cores)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -43,9 +46,7 @@ def read_commits(log_files: DataFrame) -> DataFrame:
     A file that is empty or cannot be read to its end adds an empty, and so malformed, line with an ``error``.
     """
     commits = log_files.where(F.col("shard").isNull()).select(*COMMIT_KEY, "modification_time", "path")
-    lines = spread_over_tasks(commits, commits.count()).mapInArrow(
-        storage_tasks.read_commits, from_arrow_schema(storage_tasks.COMMIT_LINES)
-    )
+    lines = _on_storage(commits, storage_tasks.read_commits, storage_tasks.COMMIT_LINES)
     committed_at = F.timestamp_millis("modification_time").alias("committed_at")
     return materialize(lines.select(*COMMIT_KEY, committed_at, "line", "error"))
 
@@ -53,9 +54,7 @@ def read_commits(log_files: DataFrame) -> DataFrame:
 def read_checkpoints(log_files: DataFrame) -> DataFrame:
     """The rows of the checkpoint files among ``log_files``. A checkpoint with an unreadable shard is left out whole."""
     shards = log_files.dropna(subset="shard").select(*COMMIT_KEY, "shard", "shard_count", "path")
-    rows = spread_over_tasks(shards, shards.count()).mapInArrow(
-        storage_tasks.read_checkpoints, from_arrow_schema(storage_tasks.CHECKPOINT_ROWS)
-    )
+    rows = _on_storage(shards, storage_tasks.read_checkpoints, storage_tasks.CHECKPOINT_ROWS)
     add_file = F.struct(
         F.col("`add.path`").alias("path"),
         F.col("`add.size`").alias("size"),
@@ -82,6 +81,15 @@ def read_checkpoints(log_files: DataFrame) -> DataFrame:
     )
 
 
+def count_rows(data_files: DataFrame) -> DataFrame:
+    """The ``table_root`` and ``row_count`` of each Parquet file at a full ``path``. Only footers are read."""
+    return _on_storage(data_files.select("table_root", "path"), storage_tasks.count_rows, storage_tasks.ROW_COUNTS)
+
+
+def _on_storage(files: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+    return spread_over_tasks(files, files.count()).mapInArrow(task, from_arrow_schema(schema))
+
+
 def fully_read(rows: DataFrame, spread_by: str) -> DataFrame:
     """Leave out every version of which some row has an ``error``."""
     failed = rows.where(F.col("error").isNotNull()).select(*COMMIT_KEY).distinct()

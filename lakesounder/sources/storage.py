@@ -26,6 +26,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def child_names(self) -> list[str]:
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)] if self.exists() else []
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -65,6 +65,7 @@ CHECKPOINT_ROWS = pa.schema(
         "error": pa.string(),
     }
 )
+ROW_COUNTS = pa.schema({"table_root": pa.string(), "row_count": pa.int64()})
 
 _BATCH_ROWS = 10_000
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
@@ -78,6 +79,8 @@ _Entry = tuple[str, int | None, int | None]
 class FileSystems:
     """Finds the file system for a URI, connecting once per host or bucket. Paths are taken as stored, not decoded."""
 
+    connect = staticmethod(pa.fs.FileSystem.from_uri)
+
     def __init__(self) -> None:
         self._open: dict[tuple[str, str | None], tuple[pa.fs.FileSystem, str]] = {}
 
@@ -87,7 +90,7 @@ class FileSystems:
             return pa.fs.LocalFileSystem(), path
         if (scheme, authority) not in self._open:
             base = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-            self._open[scheme, authority] = pa.fs.FileSystem.from_uri(base)
+            self._open[scheme, authority] = self.connect(base)
         file_system, base = self._open[scheme, authority]
         return file_system, base.rstrip("/") + path
 
@@ -234,6 +237,18 @@ def _checkpoint_batch(stored: dict[str, pa.Array], constants: dict, rows: int) -
     return pa.record_batch([column(field) for field in CHECKPOINT_ROWS], schema=CHECKPOINT_ROWS)
 
 
+def count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn (table_root, path) rows into the row counts that the Parquet files state in their footers."""
+    file_systems = FileSystems()
+
+    def rows_in(uri: str) -> int:
+        file_system, path = file_systems.locate(uri)
+        with file_system.open_input_file(path) as file:
+            return pa.parquet.read_metadata(file).num_rows
+
+    return _in_batches(((file["table_root"], rows_in(file["path"])) for file in _records(batches)), ROW_COUNTS)
+
+
 def _message(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 

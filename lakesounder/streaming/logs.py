@@ -11,9 +11,9 @@ from lakesounder.functions.columns import total
 from lakesounder.inventory import Inventory, Step
 from lakesounder.operators import activity, logs, merging
 from lakesounder.scaling.joins import Lookup
-from lakesounder.sources.log_actions import MALFORMED, parse_actions
-from lakesounder.streaming.profiles import BATCHES_PER_REWRITE
-from lakesounder.streaming.runner import StreamJob
+from lakesounder.sources.log_actions import FILE_COLUMNS, MALFORMED, parse_actions
+from lakesounder.sources.schemas import COMMIT_KEY
+from lakesounder.streaming.runner import JobWithSideTable, StreamJob, first_arrivals
 
 COMMIT_TOTALS = "commit_totals"
 DAILY_WRITES = "daily_writes"
@@ -29,8 +29,8 @@ ACTIVITY_REPORTS = {
 }
 
 
-def _actions(lines: DataFrame) -> DataFrame:
-    return parse_actions(lines).where(~logs.is_action(MALFORMED))
+def _actions(lines: DataFrame, *extra_columns: str) -> DataFrame:
+    return parse_actions(lines, [*FILE_COLUMNS, *extra_columns]).where(~logs.is_action(MALFORMED))
 
 
 class WriteActivityStream(StreamJob):
@@ -51,11 +51,12 @@ class WriteActivityStream(StreamJob):
         self.max_lateness = max_lateness
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        identity = [*activity.TIMED_COMMIT_KEY, "action", "path"]
-        actions = _actions(rows).select(*identity, "size_bytes", "data_change")
-        if self.max_lateness:
-            actions = actions.withWatermark("committed_at", self.max_lateness)
-        return actions.dropDuplicates(identity)
+        actions = _actions(rows, "data_change").drop("line")
+        identity = [*COMMIT_KEY, "action", "path"]
+        if self.max_lateness is None:
+            return first_arrivals(actions, identity).drop("path")
+        timely = actions.withWatermark("committed_at", self.max_lateness)
+        return first_arrivals(timely, identity, "committed_at").drop("path")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.commit_totals(batch)
@@ -78,7 +79,7 @@ class WriteActivityStream(StreamJob):
                 table.replace(report(totals.read()), step)
 
 
-class LiveSnapshotStream(StreamJob):
+class LiveSnapshotStream(JobWithSideTable):
     """Keeps each table's current version, file count and size, without describing it again.
 
     A side table gets one row per file and batch, with the highest versions that added and removed the file. A batch
@@ -118,7 +119,7 @@ class LiveSnapshotStream(StreamJob):
         # The figures go first. If the batch is retried they skip it, and only then has the side table changed.
         snapshot.merge(changes, _add_changes, step)
         history.append(named)
-        if (step.number + 1) % BATCHES_PER_REWRITE == 0:
+        if self.rewrite_is_due(step):
             history.replace(_one_row_per_file(history.read()))
 
 

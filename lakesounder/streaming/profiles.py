@@ -11,14 +11,11 @@ from lakesounder.inventory import Inventory, Step, saves
 from lakesounder.operators import merging, tables, walks
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.schemas import WALK_KEY
-from lakesounder.streaming.runner import StreamJob
+from lakesounder.streaming.runner import JobWithSideTable, StreamJob, first_arrivals
 
 FOOTPRINT = "storage_footprint"
 WALK_PARTITIONS = "storage_footprint_partitions"
 
-# Tables that grow by a few files per batch are rewritten, without what has become obsolete, this often.
-BATCHES_PER_REWRITE = 50
-
 
 class TableStatsStream(StreamJob):
     """Keeps the saved table statistics current. An old description never replaces a newer one, so no state is kept."""
@@ -33,7 +30,7 @@ class TableStatsStream(StreamJob):
         saves.save_table_stats(inventory, summary, step)
 
 
-class FootprintStream(StreamJob):
+class FootprintStream(JobWithSideTable):
     """Keeps each table's storage totals at those of its newest walk, whose entries may arrive over many batches.
 
     Spark's state lets each entry through once, so a batch's files and bytes can simply be added. Partitions are
@@ -44,7 +41,7 @@ class FootprintStream(StreamJob):
     source = "storage_entries"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return walks.listed_entries(rows).drop("modification_time").dropDuplicates([*WALK_KEY, "relative_path"])
+        return first_arrivals(walks.listed_entries(rows).drop("modification_time"), [*WALK_KEY, "relative_path"])
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         sub_path, is_file = paths.first_segment("relative_path"), paths.is_file("relative_path", "size_bytes")
@@ -63,14 +60,16 @@ class FootprintStream(StreamJob):
         counted = new_partitions.withColumn("partitions_count", F.lit(1))
         increments = _sum_per_walk(summary.unionByName(counted, allowMissingColumns=True).drop("partition"))
 
-        def newest_walk(rows: DataFrame) -> DataFrame:
-            return merging.newest_per_key(_sum_per_walk(rows), ["table_path"])
-
         # The totals go first. If the batch is retried they skip it, and only then has the side table changed.
-        footprint.merge(increments, lambda saved, new: merging.combine_matches(saved, new, ["table_path"], newest_walk), step)
+        footprint.merge(increments, _add_to_newest_walk, step)
         seen.append(new_partitions)
-        if (step.number + 1) % BATCHES_PER_REWRITE == 0:
-            seen.replace(join_lookup(seen.read(), footprint.read().select(*WALK_KEY), WALK_KEY, "partition", "left_semi"))
+        if self.rewrite_is_due(step):
+            current_walks = footprint.read().select(*WALK_KEY)
+            seen.replace(join_lookup(seen.read(), current_walks, WALK_KEY, "partition", "left_semi"))
+
+
+def _add_to_newest_walk(saved: DataFrame, increments: DataFrame) -> DataFrame:
+    return merging.newest_per_key(_sum_per_walk(saved.unionByName(increments)), ["table_path"])
 
 
 def _sum_per_walk(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,25 @@ class StreamJob(ABC):
         """Merge a batch's summary into the saved tables. After a crash this is called again with the same step."""
 
 
+class JobWithSideTable(StreamJob, ABC):
+    """A job that appends to a side table in every batch, and now and then rewrites it without the obsolete rows."""
+
+    def __init__(self, batches_per_rewrite: int = 50) -> None:
+        self.batches_per_rewrite = batches_per_rewrite
+
+    def rewrite_is_due(self, step: Step) -> bool:
+        return (step.number + 1) % self.batches_per_rewrite == 0
+
+
+def first_arrivals(rows: DataFrame, identity: Sequence[str], event_time: str | None = None) -> DataFrame:
+    """Let each row of a stream through once. With an ``event_time`` that has a watermark, old rows are forgotten.
+
+    The state holds a 128-bit digest of the identifying columns, a tenth the size of the paths among them.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*identity))))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest", *filter(None, [event_time])]).drop("_digest")
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a raw table."""
     reader = spark.readStream.schema(RAW_TABLES[table]).option("recursiveFileLookup", True)
