@@ -40,6 +40,11 @@ def below(location: ColumnLike, relative_path: ColumnLike) -> Column:
     return F.concat(without_trailing_slashes(location), F.lit("/"), relative_path)
 
 
+def lies_inside(path: ColumnLike, root: ColumnLike) -> Column:
+    """Whether the path is below the root, at any depth. ``t_2`` does not lie inside ``t``."""
+    return as_column(path).startswith(F.concat(root, F.lit("/")))
+
+
 def first_segment(relative_path: ColumnLike) -> Column:
     """The first-level folder, or the file's own name if it lies in the root."""
     return F.substring_index(relative_path, "/", 1)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
-from lakesounder.functions.columns import total
+from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import logs, walks
 from lakesounder.operators.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from lakesounder.operators.listings import in_unreadable_folders
 from lakesounder.operators.runs import with_run_facts
+from lakesounder.operators.sharing import nestings
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.ordering import with_running_totals
 from lakesounder.scaling.scratch import materialize
@@ -39,7 +40,7 @@ def _reconcile(entries: DataFrame, actions: DataFrame, runs: DataFrame, as_of_wa
         logged.withColumns(
             {"absolute": paths.is_absolute("path"), "full_path": paths.resolve_log_path("table_root", "path")}
         )
-        .where(~F.col("absolute") | F.col("full_path").startswith(F.concat("table_root", F.lit("/"))))
+        .where(~F.col("absolute") | paths.lies_inside("full_path", "table_root"))
         .withColumn("relative_path", paths.relative_to("full_path", "table_root"))
         .select(*WALK_KEY, "relative_path", "action", "version", "committed_at", "size_bytes", "absolute")
     )
@@ -86,6 +87,27 @@ def missing_live_files(entries: DataFrame, actions: DataFrame, failures: DataFra
     return not_found.join(excused, ["table_path", "path", "run_id"], "left").fillna({"reason": "missing"})
 
 
+def time_travel_horizon(entries: DataFrame, actions: DataFrame, failures: DataFrame, runs: DataFrame) -> DataFrame:
+    """How far back each table could be read when it was last walked. Walks that missed a folder are left out.
+
+    Every version from ``oldest_intact_version`` on still has all the files of its own folder; null means that even
+    the current one does not. ``latest_version`` is the last that added or removed such a file.
+    """
+    lost = F.col("added_version").isNotNull() & F.col("listed_bytes").isNull()
+    last_needed_before = or_zero(F.max(F.when(lost, F.col("removed_version"))))
+    return (
+        _reconcile(entries, actions, runs, as_of_walk=True)
+        .groupBy(*WALK_KEY)
+        .agg(
+            F.max(F.greatest("added_version", "removed_version")).alias("latest_version"),
+            F.when(~F.bool_or(lost & logs.is_live()), last_needed_before).alias("oldest_intact_version"),
+            F.count_if(lost).alias("lost_files"),
+        )
+        .where(F.col("latest_version").isNotNull())
+        .join(failures.select(*WALK_KEY).distinct(), list(WALK_KEY), "left_anti")
+    )
+
+
 def vacuum_dry_run(
     entries: DataFrame, actions: DataFrame, runs: DataFrame, retention_hours: int = DEFAULT_RETENTION_HOURS
 ) -> DataFrame:
@@ -116,10 +138,9 @@ def _live_in_other_folders(actions: DataFrame) -> DataFrame:
     That takes an absolute path or nested roots, so the great majority of actions need not be shuffled for this.
     """
     roots = materialize(actions.select("table_root").distinct())
-    ancestry = roots.withColumn("outer_root", F.explode(paths.roots_above("table_root")))
-    nestings = join_lookup(ancestry, roots.toDF("outer_root"), ["outer_root"], "table_root", "left_semi")
-    nested = nestings.select(F.explode(F.array("table_root", "outer_root")), F.lit(True)).toDF("table_root", "nested")
-    marked = join_lookup(actions, nested.distinct(), ["table_root"], F.struct("version", "path"), "left")
+    nested = nestings(roots, roots).select(F.explode(F.array("inner", "outer")).alias("table_root")).distinct()
+    nested = nested.withColumn("nested", F.lit(True))
+    marked = join_lookup(actions, nested, ["table_root"], F.struct("version", "path"), "left")
     live = logs.live_files(marked.where(paths.is_absolute("path") | F.col("nested")), [])
     return live.select(paths.resolve_log_path("table_root", "path").alias("path")).distinct()
 

@@ -70,7 +70,11 @@ def storage_footprint(files: DataFrame) -> DataFrame:
 
 
 def with_own_walk(tables: DataFrame, per_walk: DataFrame, how: str = "inner") -> DataFrame:
-    """Join tables to the figures of the walk that the same run made of their ``location``."""
+    """Join tables to the figures of the walk that the same run made of their ``location``.
+
+    Files are summed per walk first, so a huge table is one row here. A location that very many tables share is left
+    to Spark's adaptive skew handling.
+    """
     return tables.join(per_walk.withColumnRenamed("table_path", "location"), ["run_id", "location"], how)
 
 

@@ -50,7 +50,7 @@ def stale_inventory_rows(listings: DataFrame, details: DataFrame, runs: DataFram
     """Tables that an earlier run listed but the last did not, and whether a current table uses their folder."""
     last_seen = listed_tables(listings).groupBy(*TABLE_KEY).agg(F.max("run_id").alias("run_id"))
     gone = materialize(with_run_facts(last_seen, runs, "later_runs").where(F.col("later_runs") > 0))
-    their_details = described(details.join(gone, list(TABLE_KEY), "left_semi"), "location", "size_bytes")
+    their_details = described(details, "location", "size_bytes").join(gone, list(TABLE_KEY), "left_semi")
     last_known = newest_per_key(their_details, TABLE_KEY).drop("run_id")
 
     root = paths.without_trailing_slashes("location").alias("root")

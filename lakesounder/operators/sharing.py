@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
 from lakesounder.functions.columns import or_zero, total
-from lakesounder.operators import logs
-from lakesounder.operators.tables import described
+from lakesounder.operators import logs, walks
+from lakesounder.operators.merging import newest_per_key
+from lakesounder.operators.tables import described, listed_tables
 from lakesounder.scaling.graphs import connected_components, follow_to_origin
 from lakesounder.scaling.joins import join_lookup
-from lakesounder.scaling.scratch import materialize
-from lakesounder.sources.schemas import RUN_TABLE_KEY
+from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.sources.schemas import RUN_TABLE_KEY, TABLE_KEY, WALK_KEY
 
 CLONE_OPERATION = "CLONE"
 
@@ -53,6 +54,38 @@ def overlapping_locations(details: DataFrame) -> DataFrame:
     )
 
 
+def orphaned_storage(listings: DataFrame, details: DataFrame, entries: DataFrame) -> DataFrame:
+    """The newest walks of the folders that none of the listed tables has as its last known location.
+
+    ``overlaps_table`` warns that a listed table lies inside the folder or around it. Clones may need its files too;
+    ``borrowed_files`` shows that.
+    """
+    last_known = newest_per_key(described(details, paths.without_trailing_slashes("location").alias("root")), TABLE_KEY)
+    in_use = last_known.join(listed_tables(listings), list(TABLE_KEY), "left_semi").select("root").dropna().distinct()
+    in_use = materialize(in_use)
+    newest = walks.newest_walks(entries).withColumn("root", paths.without_trailing_slashes("table_path"))
+    orphans = materialize(newest.join(in_use, "root", "left_anti"))
+
+    orphan_roots = orphans.select("root").distinct()
+    inside, around = nestings(orphan_roots, in_use).select("inner"), nestings(in_use, orphan_roots).select("outer")
+    overlapping = inside.union(around).toDF("root").distinct().withColumn("overlaps_table", F.lit(True))
+    return (
+        walks.walk_files(walks.in_walks(entries, orphans))
+        .groupBy(*WALK_KEY)
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
+        .withColumn("root", paths.without_trailing_slashes("table_path"))
+        .join(overlapping, "root", "left")
+        .fillna({"overlaps_table": False})
+        .drop("root")
+    )
+
+
+def nestings(inner_roots: DataFrame, outer_roots: DataFrame) -> DataFrame:
+    """The pairs (inner, outer) in which one root lies inside the other, from two frames of distinct roots."""
+    ancestry = inner_roots.toDF("inner").withColumn("outer", F.explode(paths.roots_above("inner")))
+    return join_lookup(ancestry, outer_roots.toDF("outer"), ["outer"], "inner", "left_semi")
+
+
 def clone_lineage(actions: DataFrame) -> DataFrame:
     """Each clone with its direct source, the table it stems from, and the steps between. Null for a cycle."""
     links = (
@@ -63,35 +96,69 @@ def clone_lineage(actions: DataFrame) -> DataFrame:
     return follow_to_origin(links).toDF("table_root", "source_root", "origin_root", "hops")
 
 
-def shared_storage_groups(actions: DataFrame) -> DataFrame:
-    """Group the tables with whole logs that have live files in common, directly or through other tables.
+def borrowed_files(actions: DataFrame) -> DataFrame:
+    """Per table and owner: the table's live files that lie outside its own folder.
 
-    Every file is given one *keeper*, the least table that holds it. Holders are linked to the keeper rather than to
-    each other, so a file in n tables makes n links, and counting each file at its keeper counts it once per group.
+    A file's owner is the innermost table whose folder holds it and whose log names it; null if there is none. The
+    file is *unprotected* if it is not live there, so that the owner's next cleanup would break the borrower.
     """
-    full_path = paths.resolve_log_path("table_root", "path").alias("full_path")
-    holdings = materialize(logs.live_files(logs.in_whole_logs(actions)).select("table_root", full_path, "size_bytes"))
-    # A first pass over hashes alone sets aside the many files with one holder. Paths then decide among the rest.
-    hashed = holdings.withColumn("path_hash", F.xxhash64("full_path"))
-    repeated = hashed.groupBy("path_hash").count().where(F.col("count") > 1).select("path_hash")
-    suspects = materialize(join_lookup(hashed, repeated, ["path_hash"], "table_root", "left_semi"))
-    files = suspects.groupBy("full_path").agg(F.min("table_root").alias("keeper"), F.max("size_bytes").alias("greatest"))
-
-    kept_bytes = total("greatest", F.col("table_root") == F.col("keeper"))
-    links = materialize(
-        join_lookup(suspects, files, ["full_path"], "table_root")
-        .groupBy("table_root", "keeper")
-        .agg((kept_bytes - total("size_bytes")).alias("correction"))
+    located = logs.file_actions(actions).withColumn("path", paths.resolve_log_path("table_root", "path"))
+    at_home = paths.lies_inside("path", "table_root")
+    borrowed = materialize(logs.live_files(located.where(~at_home)))
+    lent = join_lookup(located.where(at_home), borrowed.select("path").distinct(), ["path"], "version", "left_semi")
+    owners = (
+        lent.groupBy(*logs.FILE_KEY)
+        .agg(*logs.file_state_aggregates())
+        .groupBy("path")
+        .agg(F.max("table_root").alias("owner_root"), F.max_by(logs.is_live(), "table_root").alias("protected"))
+    )
+    unprotected = ~F.col("protected").eqNullSafe(True)
+    return (
+        join_lookup(borrowed, owners, ["path"], "table_root", "left")
+        .groupBy("table_root", "owner_root")
+        .agg(
+            F.count("*").alias("file_count"),
+            total("size_bytes").alias("size_bytes"),
+            F.count_if(unprotected).alias("unprotected_files"),
+            total("size_bytes", unprotected).alias("unprotected_bytes"),
+        )
     )
+
+
+def shared_storage_groups(actions: DataFrame) -> DataFrame:
+    """Group the tables with whole logs that have live files in common, directly or through other tables."""
+    full_path = paths.resolve_log_path("table_root", "path")
+    live = logs.live_files(logs.in_whole_logs(actions))
+    holdings = stage(live.withColumns({"path": full_path, "path_hash": F.xxhash64(full_path)}))
+    links = materialize(_links_to_keepers(holdings))
+
     groups = connected_components(links.select(F.col("table_root").alias("node"), F.col("keeper").alias("neighbour")))
     members = materialize(
         groups.toDF("table_root", "group_root")
         .join(holdings.groupBy("table_root").agg(total("size_bytes").alias("live_bytes")), "table_root")
-        .join(links.groupBy("table_root").agg(F.sum("correction").alias("correction")), "table_root")
+        .join(links.groupBy("table_root").agg(F.sum("surplus_bytes").alias("surplus_bytes")), "table_root")
     )
     group_totals = members.groupBy("group_root").agg(
-        F.count("*").alias("group_tables"), F.sum(F.col("live_bytes") + F.col("correction")).alias("group_bytes")
+        F.count("*").alias("group_tables"), F.sum(F.col("live_bytes") - F.col("surplus_bytes")).alias("group_bytes")
     )
     return join_lookup(members, group_totals, ["group_root"], "table_root").select(
         "table_root", "group_root", "group_tables", "live_bytes", "group_bytes"
     )
+
+
+def _links_to_keepers(holdings: DataFrame) -> DataFrame:
+    """Link each holder of a shared file to the file's ``keeper``, its least holder, so n holders make n links.
+
+    A group counts each file once, at its keeper and at its greatest size. ``surplus_bytes`` is what the holder's own
+    total has beyond that.
+    """
+    # A first pass over hashes alone sets aside the many files with one holder. Paths then decide among the rest.
+    repeated = holdings.groupBy("path_hash").count().where(F.col("count") > 1).select("path_hash")
+    suspects = materialize(join_lookup(holdings, repeated, ["path_hash"], "table_root", "left_semi"))
+    files = suspects.groupBy("path").agg(F.min("table_root").alias("keeper"), F.max("size_bytes").alias("greatest"))
+    counted = total("greatest", F.col("table_root") == F.col("keeper"))
+    return (
+        join_lookup(suspects, files, ["path"], "table_root")
+        .groupBy("table_root", "keeper")
+        .agg((total("size_bytes") - counted).alias("surplus_bytes"))
+    )

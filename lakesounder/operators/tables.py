@@ -25,6 +25,13 @@ def listed_tables(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("database_name") != "").select(*RUN_TABLE_KEY).distinct()
 
 
+def current_tables(databases: DataFrame, listings: DataFrame) -> DataFrame:
+    """``listed_tables`` for the last run that saw each catalog. A run need not cover all catalogs."""
+    last_runs = databases.groupBy("catalog_name").agg(F.max("run_id").alias("run_id"))
+    name = F.struct("database_name", "table_name")
+    return listed_tables(join_lookup(listings, last_runs, ["run_id", "catalog_name"], name, "left_semi"))
+
+
 def described(details: DataFrame, *columns: ColumnLike) -> DataFrame:
     """The key and the given columns of each table that a run could describe, once."""
     return details.where(F.col("error").isNull()).select(*RUN_TABLE_KEY, *columns).distinct()
@@ -135,7 +142,7 @@ def storage_rollup(stats: DataFrame) -> DataFrame:
 
 def table_property_usage(details: DataFrame) -> DataFrame:
     """Per run and catalog: how many tables, databases and bytes carry each table property and value."""
-    tables = described(details.dropna(subset="properties"), "size_bytes", "properties")
+    tables = described(details.where(F.col("properties").isNotNull()), "size_bytes", "properties")
     return (
         with_parsed_object(tables, "properties", "map<string, string>", "pairs")
         .select("run_id", *DATABASE_KEY, "size_bytes", F.explode("pairs").alias("property_key", "property_value"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesounder.operators import advice, cleanup
+from lakesounder.operators import advice, cleanup, sharing
+from lakesounder.operators.runs import is_newest_run
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.log_actions import FILE_COLUMNS, parse_actions, staged_actions
 
@@ -21,6 +22,18 @@ def missing_live_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     return cleanup.missing_live_files(lake.entries, staged_actions(lake.log_lines), lake.failures, lake.runs)
 
 
+def time_travel_horizon(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The oldest version from which each table's history can still be read."""
+    lake = Lake(spark, lake_dir)
+    return cleanup.time_travel_horizon(lake.entries, staged_actions(lake.log_lines), lake.failures, lake.runs)
+
+
+def orphaned_storage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Folders that held files when they were last listed, but that no current table points to."""
+    lake = Lake(spark, lake_dir)
+    return sharing.orphaned_storage(lake.listings.where(is_newest_run(lake.runs)), lake.details, lake.entries)
+
+
 def vacuum_dry_run(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The files that a cleanup with seven days of retention would delete."""
     lake = Lake(spark, lake_dir)

@@ -65,3 +65,8 @@ def clone_lineage(spark: SparkSession, lake_dir: str) -> DataFrame:
 def shared_storage_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of tables that depend on the same files, to clean together and to count once."""
     return sharing.shared_storage_groups(staged_actions(Lake(spark, lake_dir).log_lines))
+
+
+def borrowed_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The files that clones borrow from other tables, and those that a cleanup of the owner would take from them."""
+    return sharing.borrowed_files(staged_actions(Lake(spark, lake_dir).log_lines))

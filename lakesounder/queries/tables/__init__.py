@@ -15,6 +15,22 @@ def _current_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     return merging.newest_per_key(table_stats(spark, lake_dir), TABLE_KEY)
 
 
+def list_databases(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The databases that each run found."""
+    return Lake(spark, lake_dir).databases.distinct()
+
+
+def list_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The tables and permanent views that each run found."""
+    return tables.listed_tables(Lake(spark, lake_dir).listings)
+
+
+def catalog_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The tables that each catalog holds now, as far as the last run that saw it can tell."""
+    lake = Lake(spark, lake_dir)
+    return tables.current_tables(lake.databases, lake.listings)
+
+
 def table_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Size in GB, average file size and partitioning of every described table, run by run."""
     return tables.table_stats(Lake(spark, lake_dir).details)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakesounder.functions.columns import ColumnLike, as_column, or_zero
 from lakesounder.functions.units import whole_times
 from lakesounder.scaling.scratch import materialize, stage
-from lakesounder.scaling.skew import SLICES, HotKeys, max_rows_per_key, max_slices
+from lakesounder.scaling.skew import SLICES, HotKeys, max_rows_per_key
 
 _BLOCK = "_block"
 
@@ -34,13 +34,12 @@ def with_running_totals(
     An empty ``by`` makes all rows one group.
     """
     if not by:
-        blocked = _in_blocks(rows, order)
-        return _sum_over_blocks(blocked, blocked, by, order, running, totals or {})
+        return with_running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, running, totals).drop("_all")
     rows = materialize(rows)
     if not (hot := HotKeys(rows, by)):
         return _sum_by_window(rows, by, order, running, totals or {})
     marked = hot.with_slices(rows)
-    crowded = _in_blocks(marked.where(F.col(SLICES) > 1), [*by, *order])
+    crowded = _in_blocks(marked.where(F.col(SLICES) > 1), [*by, *order], hot.slices)
     blocked = marked.where(F.col(SLICES) == 1).withColumn(_BLOCK, F.lit(0)).unionByName(crowded).drop(SLICES)
     return _sum_over_blocks(blocked, crowded, by, order, running, totals or {})
 
@@ -58,9 +57,9 @@ def with_totals_by_step(rows: DataFrame, by: Sequence[str], step: str, running:
     return _sum_over_blocks(blocked.drop(SLICES), blocked.where(is_hot), by, [step], running, {})
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+def _in_blocks(rows: DataFrame, order: Sequence[ColumnLike], blocks: int) -> DataFrame:
     # Spark picks the cuts from a sample, so the result is materialized to give every later step the same blocks.
-    ranged = rows.repartitionByRange(max_slices(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(blocks, *order)
     return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
 

@@ -49,6 +49,7 @@ class HotKeys:
         largest = counts.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(most)
         hot = largest.select(self._key.alias("_key"), slices.alias(SLICES))
         found = hot.toArrow()
+        self.slices = min(sum(found[SLICES].to_pylist()), most)
         self._keys = F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
 
     def __bool__(self) -> bool:
