@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
 from lakesounder.operators import walks
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize
 from lakesounder.scaling.skew import shuffle_tasks
 
@@ -59,74 +59,88 @@ def copied_tables(files: DataFrame, min_similarity: float = 0.5) -> DataFrame:
 
     set_items = join_lookup(items, sets.drop("tables"), ["table_path"], "item").drop("table_path")
     summaries = materialize(_summaries(set_items, min_similarity))
-    similar = _measured(_candidates(summaries, min_similarity), summaries)
+    similar = _measured(_candidates(*_tiled_buckets(summaries, min_similarity), min_similarity), summaries)
     equal = sets.where(F.col("tables") > 1).select("set_id", "set_id", F.lit(1.0)).toDF(*similar.columns)
     close_enough = F.col("similarity_estimate") >= min_similarity - _ESTIMATE_MARGIN
     return _table_pairs(similar.where(close_enough).unionByName(equal), tables)
 
 
 def _summaries(set_items: DataFrame, min_similarity: float) -> DataFrame:
-    """For each set that shares enough items to be similar to another: a sketch and min-hashes of what it shares.
+    """Count, sketch and min-hashes of the items that a set shares, per ``spread``: the log of how many sets have them.
 
-    The min-hashes skip the set's most widespread items, such as a file that every table has, up to half of the
-    overlap that similarity demands. Similar sets still agree on the other half, and widespread items draw no crowd.
+    Sets that share too few items to be similar to any other are left out, and most sets share none.
     """
-    assured_overlap = min_similarity / 2
-    hashes = [f"hash_{seed}" for seed in range(math.ceil(math.log(_MISS_RATE, 1 - assured_overlap)))]
+    seeds = range(math.ceil(math.log(_MISS_RATE, 1 - min_similarity / 2)))
     holders = set_items.groupBy("item").count().where(F.col("count") > 1)
     spread = holders.select("item", F.floor(F.log2("count")).alias("spread"))
-    by_spread = (
+    own_set = Window.partitionBy("set_id")
+    return (
         join_lookup(set_items, spread, ["item"], "set_id")
         .groupBy("set_id", "files", "spread")
         .agg(
-            F.count("*").alias("shared"),
+            F.count("*").alias("items"),
             F.theta_sketch_agg("item", _SKETCH_LG_ITEMS).alias("sketch"),
-            *(F.min(F.xxhash64(F.lit(seed), "item")).alias(name) for seed, name in enumerate(hashes)),
-        )
-    )
-    as_widespread = F.sum("shared").over(Window.partitionBy("set_id", "files").orderBy(F.desc("spread")))
-    return (
-        by_spread.withColumn("kept", as_widespread > F.col("files") * assured_overlap)
-        .groupBy("set_id", "files")
-        .agg(
-            F.sum("shared").alias("shared"),
-            F.theta_union_agg("sketch", _SKETCH_LG_ITEMS).alias("sketch"),
-            F.array(*(F.min(F.when(F.col("kept"), F.col(name))) for name in hashes)).alias("buckets"),
+            F.array(*(F.min(F.xxhash64(F.lit(seed), "item")) for seed in seeds)).alias("hashes"),
         )
+        .withColumn("shared", F.sum("items").over(own_set))
+        .withColumn("as_widespread", F.sum("items").over(own_set.orderBy(F.desc("spread"))))
         .where(F.col("shared") >= F.col("files") * min_similarity)
     )
 
 
-def _candidates(summaries: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (set_id, other_id) that agree on a min-hash and whose sizes allow them to be similar."""
-    members = summaries.select("set_id", "files", "shared", F.explode("buckets").alias("bucket"))
-    crowds = members.groupBy("bucket").count().where(F.col("count") > 1)
-    tiling = crowds.select("bucket", F.ceil(F.col("count") / SETS_PER_TILE).alias("tiles"))
-    members = materialize(join_lookup(members, tiling, ["bucket"], "set_id"))
+def _needed_overlap(files: Column, other_files: Column, min_similarity: float) -> Column:
+    """The fewest items that two sets of these sizes must have in common."""
+    return F.ceil((files + other_files) * min_similarity / (1 + min_similarity) - 1e-9)
+
 
-    def may_match(other_files: str) -> Column:
-        return F.col("shared") * (1 + min_similarity) >= (F.col("files") + F.col(other_files)) * min_similarity
+def _tiled_buckets(summaries: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Each set's min-hash buckets for when it is the smaller set of a pair, and for when it is the larger.
 
-    smaller = members.where(may_match("files")).withColumn("tile", F.pmod("set_id", "tiles"))
-    larger = members.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("set_id").alias("other_id"),
-        F.col("files").alias("other_files"),
+    The min-hashes skip a set's most widespread items, such as a file that every table has, up to half of the overlap
+    that it needs in that role. Similar sets still agree on the other half, and widespread items draw no crowd. Where
+    many sets do meet, the smaller ones are split into tiles and each larger one visits every tile.
+    """
+    files = F.col("files")
+    needed = {
+        "as_smaller": _needed_overlap(files, files, min_similarity),
+        "as_larger": _needed_overlap(files, files * min_similarity, min_similarity),
+    }
+    least_hashes = [
+        F.min(F.when((F.col("shared") >= overlap) & (F.col("as_widespread") > overlap / 2), F.col("hash"))).alias(role)
+        for role, overlap in needed.items()
+    ]
+    by_seed = summaries.select("*", F.posexplode("hashes").alias("seed", "hash"))
+    buckets = materialize(by_seed.groupBy("set_id", "files", "shared", "seed").agg(*least_hashes))
+
+    smaller = buckets.select(F.col("as_smaller").alias("bucket"), "set_id", "files", "shared").dropna()
+    larger = buckets.select("as_larger", "set_id", "files").toDF("bucket", "other_id", "other_files")
+    tiling = Lookup(smaller.groupBy("bucket").agg(F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles")), ["bucket"])
+    return (
+        tiling.join(smaller, "set_id").withColumn("tile", F.pmod("set_id", "tiles")),
+        tiling.join(larger, "other_id").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))),
     )
-    in_order = F.array("files", "set_id") < F.array("other_files", "other_id")
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs (set_id, other_id) that meet in a tile and whose sizes allow them to be similar."""
     # A fixed task count keeps Spark from merging tiles because their input, unlike their output, is small.
-    tiles = smaller.repartition(shuffle_tasks(summaries.sparkSession), "bucket", "tile")
-    pairs = tiles.join(larger.hint("merge"), ["bucket", "tile"]).where(in_order & may_match("other_files"))
-    return pairs.select("set_id", "other_id").distinct()
+    tiles = smaller.repartition(shuffle_tasks(smaller.sparkSession), "bucket", "tile")
+    return (
+        tiles.join(larger.hint("merge"), ["bucket", "tile"])
+        .where(F.array("files", "set_id") < F.array("other_files", "other_id"))
+        .where(F.col("shared") >= _needed_overlap(F.col("files"), F.col("other_files"), min_similarity))
+        .select("set_id", "other_id")
+        .distinct()
+    )
 
 
 def _measured(candidates: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add each pair's ``similarity_estimate``."""
-    pairs = candidates.repartition(shuffle_tasks(candidates.sparkSession), "set_id", "other_id")
-    pairs = materialize(pairs)
+    sketch = F.theta_union_agg("sketch", _SKETCH_LG_ITEMS).alias("sketch")
+    sets = summaries.groupBy("set_id", "files", "shared").agg(sketch)
+    pairs = materialize(candidates.repartition(shuffle_tasks(candidates.sparkSession), "other_id", "set_id"))
     for key, partner, side in (("set_id", "other_id", "one"), ("other_id", "set_id", "other")):
-        facts = summaries.select(F.col("set_id").alias(key), F.struct("files", "shared", "sketch").alias(side))
+        facts = sets.select(F.col("set_id").alias(key), F.struct("files", "shared", "sketch").alias(side))
         pairs = join_lookup(pairs, facts, [key], partner)
     in_both = F.theta_sketch_estimate(F.theta_intersection("one.sketch", "other.sketch"))
     in_either = F.theta_sketch_estimate(F.theta_union("one.sketch", "other.sketch", _SKETCH_LG_ITEMS + 2))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lakesounder.operators import activity, logs, merging
 from lakesounder.scaling.joins import Lookup
 from lakesounder.sources.log_actions import FILE_COLUMNS, MALFORMED, parse_actions
 from lakesounder.sources.schemas import COMMIT_KEY
-from lakesounder.streaming.runner import JobWithSideTable, StreamJob, first_arrivals
+from lakesounder.streaming.runner import StreamJob, first_arrivals
 
 COMMIT_TOTALS = "commit_totals"
 DAILY_WRITES = "daily_writes"
@@ -33,30 +34,24 @@ def _actions(lines: DataFrame, *extra_columns: str) -> DataFrame:
     return parse_actions(lines, [*FILE_COLUMNS, *extra_columns]).where(~logs.is_action(MALFORMED))
 
 
+@dataclass(frozen=True)
 class WriteActivityStream(StreamJob):
     """Keeps any of the ``ACTIVITY_REPORTS`` current, each as a saved table of its name.
 
     Spark's state lets each action through once. A batch is added to the saved totals per commit, and the reports are
     made anew for the tables that it touched, so a late line lands on its own day and may join two sessions.
-
-    By default no line is ever too late, and the state grows with the logs. Given ``max_lateness``, such as
-    "60 days", older lines are dropped and the state stays bounded.
     """
 
     name = "write_activity"
     source = "log_lines"
 
-    def __init__(self, reports: Sequence[str] = tuple(ACTIVITY_REPORTS), max_lateness: str | None = None) -> None:
-        self.reports = {name: ACTIVITY_REPORTS[name] for name in reports}
-        self.max_lateness = max_lateness
+    reports: Sequence[str] = tuple(ACTIVITY_REPORTS)
+    # See ``first_arrivals``.
+    forget_after: str | None = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         actions = _actions(rows, "data_change").drop("line")
-        identity = [*COMMIT_KEY, "action", "path"]
-        if self.max_lateness is None:
-            return first_arrivals(actions, identity).drop("path")
-        timely = actions.withWatermark("committed_at", self.max_lateness)
-        return first_arrivals(timely, identity, "committed_at").drop("path")
+        return first_arrivals(actions, [*COMMIT_KEY, "action", "path"], self.forget_after)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.commit_totals(batch)
@@ -71,15 +66,16 @@ class WriteActivityStream(StreamJob):
         def replace_touched(saved: DataFrame, fresh: DataFrame) -> DataFrame:
             return touched.join(saved, F.struct(*saved.columns), "left_anti").unionByName(fresh)
 
-        for name, report in self.reports.items():
-            table = inventory.table(name)
+        for name in self.reports:
+            table, report = inventory.table(name), ACTIVITY_REPORTS[name]
             if table.last_step(step.writer) == step.number - 1:
                 table.merge(report(their_commits), replace_touched, step)
             else:
                 table.replace(report(totals.read()), step)
 
 
-class LiveSnapshotStream(JobWithSideTable):
+@dataclass(frozen=True)
+class LiveSnapshotStream(StreamJob):
     """Keeps each table's current version, file count and size, without describing it again.
 
     A side table gets one row per file and batch, with the highest versions that added and removed the file. A batch
@@ -90,6 +86,9 @@ class LiveSnapshotStream(JobWithSideTable):
     name = LIVE_SNAPSHOT
     source = "log_lines"
 
+    # The side table is only appended to, and is rewritten this often with one row per file.
+    batches_per_rewrite: int = 50
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         # Actions that name no file fall into one group with a null path, which only carries their version.
         states = logs.file_state_aggregates("size_bytes")
@@ -119,7 +118,7 @@ class LiveSnapshotStream(JobWithSideTable):
         # The figures go first. If the batch is retried they skip it, and only then has the side table changed.
         snapshot.merge(changes, _add_changes, step)
         history.append(named)
-        if self.rewrite_is_due(step):
+        if (step.number + 1) % self.batches_per_rewrite == 0:
             history.replace(_one_row_per_file(history.read()))
 
 

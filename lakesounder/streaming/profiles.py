@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from lakesounder.inventory import Inventory, Step, saves
 from lakesounder.operators import merging, tables, walks
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.schemas import WALK_KEY
-from lakesounder.streaming.runner import JobWithSideTable, StreamJob, first_arrivals
+from lakesounder.streaming.runner import StreamJob, first_arrivals
 
 FOOTPRINT = "storage_footprint"
 WALK_PARTITIONS = "storage_footprint_partitions"
@@ -30,7 +32,8 @@ class TableStatsStream(StreamJob):
         saves.save_table_stats(inventory, summary, step)
 
 
-class FootprintStream(JobWithSideTable):
+@dataclass(frozen=True)
+class FootprintStream(StreamJob):
     """Keeps each table's storage totals at those of its newest walk, whose entries may arrive over many batches.
 
     Spark's state lets each entry through once, so a batch's files and bytes can simply be added. Partitions are
@@ -40,8 +43,14 @@ class FootprintStream(JobWithSideTable):
     name = FOOTPRINT
     source = "storage_entries"
 
+    # See ``first_arrivals``.
+    forget_after: str | None = None
+    # The side table gains files in every batch, and is rewritten this often without the superseded walks.
+    batches_per_rewrite: int = 50
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return first_arrivals(walks.listed_entries(rows).drop("modification_time"), [*WALK_KEY, "relative_path"])
+        listed = walks.listed_entries(rows).drop("modification_time")
+        return first_arrivals(listed, [*WALK_KEY, "relative_path"], self.forget_after)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         sub_path, is_file = paths.first_segment("relative_path"), paths.is_file("relative_path", "size_bytes")
@@ -63,7 +72,7 @@ class FootprintStream(JobWithSideTable):
         # The totals go first. If the batch is retried they skip it, and only then has the side table changed.
         footprint.merge(increments, _add_to_newest_walk, step)
         seen.append(new_partitions)
-        if self.rewrite_is_due(step):
+        if (step.number + 1) % self.batches_per_rewrite == 0:
             current_walks = footprint.read().select(*WALK_KEY)
             seen.replace(join_lookup(seen.read(), current_walks, WALK_KEY, "partition", "left_semi"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ class StreamJob(ABC):
     """Keeps saved tables current from the rows of one raw table."""
 
     # Names the job's checkpoint and its steps in the saved tables.
-    name: str
+    name: ClassVar[str]
     # The raw table whose rows it reads.
-    source: str
+    source: ClassVar[str]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
@@ -47,23 +48,17 @@ class StreamJob(ABC):
         """Merge a batch's summary into the saved tables. After a crash this is called again with the same step."""
 
 
-class JobWithSideTable(StreamJob, ABC):
-    """A job that appends to a side table in every batch, and now and then rewrites it without the obsolete rows."""
+def first_arrivals(rows: DataFrame, identity: Sequence[str], forget_after: str | None = None) -> DataFrame:
+    """Let each row of a stream through once. No row is ever dropped for being late.
 
-    def __init__(self, batches_per_rewrite: int = 50) -> None:
-        self.batches_per_rewrite = batches_per_rewrite
-
-    def rewrite_is_due(self, step: Step) -> bool:
-        return (step.number + 1) % self.batches_per_rewrite == 0
-
-
-def first_arrivals(rows: DataFrame, identity: Sequence[str], event_time: str | None = None) -> DataFrame:
-    """Let each row of a stream through once. With an ``event_time`` that has a watermark, old rows are forgotten.
-
-    The state holds a 128-bit digest of the identifying columns, a tenth the size of the paths among them.
+    Spark's state holds a 128-bit digest per row, and by default keeps it for good. Given ``forget_after``, such as
+    "60 days", the state stays bounded, and a repeat that comes later than that after the first counts again.
     """
-    digest = F.unhex(F.md5(F.to_json(F.struct(*identity))))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest", *filter(None, [event_time])]).drop("_digest")
+    marked = rows.withColumn("_digest", F.unhex(F.md5(F.to_json(F.struct(*identity)))))
+    if forget_after is None:
+        return marked.dropDuplicates(["_digest"]).drop("_digest")
+    timed = marked.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", forget_after)
+    return timed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_arrived")
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

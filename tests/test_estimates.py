@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,16 +51,17 @@ def test_copies_are_found_among_large_equal_and_crowded_tables(spark, tmp_path,
     assert len(rows) >= 190 + 209 + 6
 
 
-def test_a_file_that_every_table_has_makes_no_candidates(spark, tmp_path, monkeypatch):
+def test_a_file_that_every_table_has_draws_no_crowd(spark, tmp_path):
     entries = []
     for number in range(100):
         entries += table_of(f"lone {number}", ["everywhere", f"own {number}"])
-        for twin in "ab":
-            entries += table_of(f"{twin} {number}", ["everywhere", twin + str(number), *range(number * 6, number * 6 + 6)])
-    compared, measured = [], copies._measured
-    monkeypatch.setattr(copies, "_measured", lambda pairs, sets: compared.append(pairs.count()) or measured(pairs, sets))
-    lake = write_lake(spark, tmp_path, storage_entries=entries)
-    assert [copies.copied_tables(walks.listed_files(lake.entries)).count()] == compared == [100]
+        entries += table_of(f"original {number}", ["everywhere", f"copied {number}"])
+        entries += table_of(f"copy {number}", ["everywhere", f"copied {number}", f"extra {number}"])
+    listed = walks.listed_files(write_lake(spark, tmp_path, storage_entries=entries).entries)
+    with patch.object(copies, "_candidates", wraps=copies._candidates) as candidates:
+        assert copies.copied_tables(listed).count() == 100
+    for members in candidates.call_args.args[:2]:
+        assert members.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 2
 
 
 @pytest.mark.parametrize("sizes", [[3.3], [1.0, 2.0, 9.0], [1.0, 1.0001, 1.0002, 1.0003, 9.0]])

@@ -79,9 +79,12 @@ def test_a_report_that_is_added_later_covers_all_tables(inventory, deliver):
     assert rows_of(inventory.table(logs.WRITE_SESSIONS).read(), "table_root") == [("early",), ("late",)]
 
 
-def test_bounded_lateness_drops_only_older_lines(spark, inventory, deliver):
-    job = logs.WriteActivityStream([logs.DAILY_WRITES], max_lateness="1 hour")
-    deliver(job, commit("t", 2, add("a", 1), at=minutes(100)))
-    deliver(job, commit("t", 1, add("b", 10), at=minutes(50)) + commit("t", 0, add("c", 100)))
-    assert rows_of(inventory.table(logs.DAILY_WRITES).read(), "bytes_added") == [(11,)]
+@pytest.mark.parametrize(("forget_after", "bytes_added"), [("1 hour", 111), ("1 millisecond", 112)])
+def test_bounded_state_forgets_repeats_but_drops_no_late_line(spark, inventory, deliver, forget_after, bytes_added):
+    job = logs.WriteActivityStream([logs.DAILY_WRITES], forget_after)
+    first = commit("t", 2, add("a", 1), at=minutes(900))
+    deliver(job, first)
+    deliver(job, commit("t", 1, add("b", 10)))
+    deliver(job, first + commit("t", 0, add("c", 100)))
+    assert rows_of(inventory.table(logs.DAILY_WRITES).read(), "bytes_added") == [(bytes_added,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
