@@ -67,7 +67,7 @@ class Inventory:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Inventory:
         """An empty inventory for a one-off report, on shared scratch storage and under a database name of its own."""
-        return cls(spark, scratch_folder(spark, "inventory"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark, "inventory").uri, f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
 
     def reopened(self) -> Inventory:
         """The same inventory as a new process would see it, knowing only what storage holds."""
@@ -120,8 +120,8 @@ class SavedTable:
         return True
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Make the rows the table's whole content."""
-        self.merge(rows, lambda _saved, source: source, step)
+        """Make the rows the table's whole content, and their columns its columns."""
+        self._save(lambda _saved: rows, step)
 
     def merge(
         self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
@@ -130,23 +130,13 @@ class SavedTable:
 
         If the table already includes ``step`` nothing is written, so even a merge that adds up is safe to retry.
         """
-        base = self._current()
-        if step and self.includes(step):
-            self.register()
-            return
-        self._check_catalog_entry()
-        if base.data_folder is None:
-            rows = combine(source.limit(0), source)
-        else:
-            saved = self._rows_of(base)
-            rows = combine(saved, source).select(*saved.columns).to(saved.schema)
-        target = self._folder.new_folder("data")
-        rows.write.parquet(target.uri)
-        steps = {**base.steps, **dict([step] if step else [])}
-        self._commit(_Version(base.number + 1, target.name, rows.schema.toNullable().jsonValue(), steps))
-        self._written.append(target)
-        if len(self._written) > KEPT_VERSIONS:
-            self._written.popleft().remove()
+
+        def merged(saved: DataFrame | None) -> DataFrame:
+            if saved is None:
+                return combine(source.limit(0), source)
+            return combine(saved, source).select(*saved.columns).to(saved.schema)
+
+        self._save(merged, step)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting the others. This is not atomic: use it only where repeated rows do no harm."""
@@ -189,6 +179,21 @@ class SavedTable:
             f"TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self._folder.uri)})"
         )
 
+    def _save(self, new_rows: Callable[[DataFrame | None], DataFrame], step: Step | None) -> None:
+        base = self._current()
+        if step and self.includes(step):
+            self.register()
+            return
+        self._check_catalog_entry()
+        rows = new_rows(self._rows_of(base) if base.data_folder else None)
+        target = self._folder.new_folder("data")
+        rows.write.parquet(target.uri)
+        steps = base.steps | {step.writer: step.number} if step else base.steps
+        self._commit(_Version(base.number + 1, target.name, rows.schema.toNullable().jsonValue(), steps))
+        self._written.append(target)
+        if len(self._written) > KEPT_VERSIONS:
+            self._written.popleft().remove()
+
     def _check_catalog_entry(self) -> bool:
         """Whether the catalog lists this table. Somebody else's table of the same name is an error."""
         if not self._spark.catalog.tableExists(self.sql_name):

@@ -34,7 +34,7 @@ def _per_commit(rows: DataFrame, **sums: Column) -> DataFrame:
 
 
 def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
-    """One row per commit and file it touches, with the last non-null ``remembered`` of earlier commits as ``before``."""
+    """One row per commit and file. ``before`` is the file's last non-null ``remembered`` from an earlier commit."""
     changes = (
         logs.file_actions(actions)
         .groupBy(*logs.FILE_KEY, "version")

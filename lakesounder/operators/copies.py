@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
-from lakesounder.operators import walks
 from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize
 from lakesounder.scaling.skew import shuffle_tasks
@@ -159,10 +158,10 @@ def _table_pairs(set_pairs: DataFrame, tables: DataFrame) -> DataFrame:
 
     left, right = F.least("one", "other"), F.greatest("one", "other")
     once = (F.col("set_id") != F.col("other_id")) | (F.col("one") < F.col("other"))
-    roots_differ = paths.without_trailing_slashes("one.table_path") != paths.without_trailing_slashes("other.table_path")
+    root, other_root = (paths.without_trailing_slashes(f"{side}.table_path") for side in ("one", "other"))
     return (
         join_lookup(halves, partners, ["other_id"], "one")
-        .where(once & roots_differ)
+        .where(once & (root != other_root))
         .select(
             left["table_path"].alias("left_path"),
             right["table_path"].alias("right_path"),

@@ -98,7 +98,7 @@ def table_growth(details: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def forecast_table_size(details: DataFrame, runs: DataFrame, horizon_days: float = 30) -> DataFrame:
-    """Fit a least-squares line to each table's size over time, and read it off ``horizon_days`` after the last point."""
+    """Fit a least-squares line to each table's size over time, and extend it ``horizon_days`` past the last point."""
     # Measuring from the table's own last time and least size keeps the sums small, and so precise.
     table = Window.partitionBy(*TABLE_KEY)
     points = _size_observations(details, runs).withColumns(

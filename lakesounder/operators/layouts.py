@@ -51,7 +51,8 @@ def cluster_layouts(features: DataFrame, clusters: int = 5, seed: int = 1) -> Da
         centres = [*(centres[cluster.centre] for cluster in found), layout]
 
     by_file_size = [cluster.centre for cluster in sorted(found, key=lambda cluster: cluster.log_file_bytes)]
-    return points.withColumn("cluster_no", F.array_position(F.lit(by_file_size), _nearest(centres)["centre"]).cast("int"))
+    cluster_no = F.array_position(F.lit(by_file_size), _nearest(centres)["centre"])
+    return points.withColumn("cluster_no", cluster_no.cast("int"))
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -78,30 +78,34 @@ def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts:
     Of the checkpoint's own commit only the time is kept; it is the table's last change if nothing follows.
     """
     started = Lookup(starts.dropna(subset="checkpoint_version"), ["table_root"])
-    lines = started.join(lines, F.struct("version", "line"), "left")
-    later_lines = lines.where(F.col("version") > F.coalesce("checkpoint_version", F.lit(-1)))
-    later = parse_actions(later_lines, [*FILE_COLUMNS, "meta_data", "protocol"]).drop("line", "checkpoint_version")
-    at_start = F.col("version") == F.col("checkpoint_version")
-    own_commit = lines.where(at_start).select(*COMMIT_KEY, "committed_at")
-    checkpoints = started.join(checkpoints, "add_file.path")
-    stored = checkpoints.where(at_start).select(
-        *COMMIT_KEY,
-        F.when(F.col("add_file").isNotNull(), ADD).otherwise(OTHER).alias("action"),
-        "add_file.path",
-        F.col("add_file.size").alias("size_bytes"),
-        "meta_data",
-        "protocol",
+    start = F.coalesce("checkpoint_version", F.lit(-1))
+    recent_lines = (
+        started.join(lines, F.struct("version", "line"), "left")
+        .where(F.col("version") >= start)
+        .withColumn("applied", F.col("version") > start)
+        .withColumn("line", F.when(F.col("applied"), F.col("line")).otherwise("{}"))
     )
-    return (
-        later.withColumn("applied", F.lit(True))
-        .unionByName(own_commit.distinct(), allowMissingColumns=True)
-        .unionByName(stored, allowMissingColumns=True)
+    committed = parse_actions(recent_lines, [*FILE_COLUMNS, "meta_data", "protocol"]).drop("line", "checkpoint_version")
+    stored = (
+        started.join(checkpoints, "add_file.path")
+        .where(F.col("version") == start)
+        .select(
+            *COMMIT_KEY,
+            F.when(F.col("add_file").isNotNull(), ADD).otherwise(OTHER).alias("action"),
+            "add_file.path",
+            F.col("add_file.size").alias("size_bytes"),
+            "meta_data",
+            "protocol",
+        )
     )
+    return committed.unionByName(stored, allowMissingColumns=True)
 
 
 def _applied_commits(actions: DataFrame) -> DataFrame:
-    commits = actions.groupBy(*COMMIT_KEY, "applied").agg(
-        F.max("committed_at").alias("committed_at"), F.bool_or(logs.is_action(MALFORMED)).alias("has_malformed")
+    commits = actions.groupBy(*COMMIT_KEY).agg(
+        F.max("committed_at").alias("committed_at"),
+        F.bool_or("applied").alias("applied"),
+        F.bool_or(logs.is_action(MALFORMED)).alias("has_malformed"),
     )
     return commits.groupBy("table_root").agg(
         F.max("version").alias("last_version"),

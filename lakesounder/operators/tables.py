@@ -157,5 +157,5 @@ def table_property_usage(details: DataFrame) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact row count of each named table, also in millions. One job counts them all and reads no column."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    counts = [rows.agg(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name, rows in tables.items()]
     return union_all(counts).withColumn("row_count_mm", units.millions("row_count"))

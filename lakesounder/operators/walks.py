@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.operators.runs import is_newest_run
+from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.sources.schemas import WALK_KEY
 
 
@@ -55,7 +56,12 @@ def in_walks(entries: DataFrame, walks: DataFrame) -> DataFrame:
 
 def newest_entries(entries: DataFrame) -> DataFrame:
     """The raw entries of the newest walks: the best knowledge of what storage holds now."""
-    return in_walks(entries, newest_walks(entries))
+    newest = Lookup(newest_walks(entries), WALK_KEY)
+    if newest.fits_broadcast:
+        return newest.join(entries, "path", "left_semi")
+    # Whatever the last run walked is newest without a join, and the tables that it skipped are far fewer.
+    last_run = is_newest_run(newest.facts)
+    return entries.where(last_run).unionByName(in_walks(entries.where(~last_run), newest.facts.where(~last_run)))
 
 
 def newest_data_files(entries: DataFrame) -> DataFrame:

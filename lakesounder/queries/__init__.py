@@ -18,10 +18,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every report by name: the public functions of the packages below this one."""
-    topics = [importlib.import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__) if info.ispkg]
+    packages = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if module.ispkg)
     return {
         name: function
-        for topic in topics
+        for topic in map(importlib.import_module, packages)
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }

@@ -20,7 +20,8 @@ def _after_replay(spark: SparkSession, lake_dir: str, job: StreamJob, table: str
 def stream_table_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Table statistics, kept current from a stream of descriptions."""
     saved = _after_replay(spark, lake_dir, profiles.TableStatsStream(), saves.TABLE_STATS)
-    return saved.select(*TABLE_KEY, "run_id", "num_files", "size_bytes", "size_gb", "avg_file_size_mb", "partition_flag")
+    figures = ("num_files", "size_bytes", "size_gb", "avg_file_size_mb", "partition_flag")
+    return saved.select(*TABLE_KEY, "run_id", *figures)
 
 
 def stream_storage_footprint(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -73,6 +73,9 @@ def _measured_bytes(frame: DataFrame) -> int:
 def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: ColumnLike, how: str) -> DataFrame:
     """Each row goes to one slice of its key, and the facts go to every slice of theirs."""
     hot = HotKeys(rows, on)
-    salted = hot.with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), SLICES).cast("int"))
+    # The join sorts by its first key. A hash decides that order at once, where paths agree for dozens of bytes.
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    salted = hot.with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), SLICES))
     copies = hot.with_slices(facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))
-    return salted.drop(SLICES).join(copies.drop(SLICES).hint("merge"), [*on, "_salt"], how).drop("_salt")
+    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copies))
+    return left.drop(SLICES).join(right.drop(SLICES).hint("merge"), ["_salt", *on], how).drop("_salt")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesounder.sources.storage import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, not yet created folder on shared storage."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, not yet created folder on shared storage."""
+    return OwnFolder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,5 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet: dearer to write, but later steps read only the columns and rows they ask for."""
     folder = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder.uri)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

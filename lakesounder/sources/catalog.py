@@ -146,7 +146,7 @@ def _ask_about_each(subjects: DataFrame, ask: Callable[[Row], list[dict]], schem
             is_last = len(page) < PAGE_SIZE
             if is_last and folder is None:
                 return answers
-            folder = folder or scratch_folder(spark, "catalog")
+            folder = folder or scratch_folder(spark, "catalog").uri
             answers.write.mode("append").parquet(folder)
             if is_last:
                 return spark.read.schema(schema).parquet(folder)

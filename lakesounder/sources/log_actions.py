@@ -76,7 +76,10 @@ def _typed(column: str) -> Column:
 
     match column:
         case "num_records":
-            return F.get_json_object(field("stats"), "$.numRecords").try_cast("bigint")
+            # Writers nearly always put the count first, where it can be had without a second JSON parser.
+            leading = F.regexp_extract(field("stats"), r'^\{"numRecords":(\d+)[,}]', 1)
+            anywhere = F.get_json_object(field("stats"), "$.numRecords")
+            return F.coalesce(F.nullif(leading, F.lit("")), anywhere).try_cast("bigint")
         case "source_root":
             return field("operationParameters.source")
         case "protocol":

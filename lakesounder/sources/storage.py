@@ -27,7 +27,8 @@ class StoragePath:
         return self._file_system.exists(self._path)
 
     def child_names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)] if self.exists() else []
+        children = self._file_system.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -66,3 +67,7 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._file_system.deleteOnExit(self._path)

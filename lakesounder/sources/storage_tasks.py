@@ -10,13 +10,12 @@ import io
 import os
 import re
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+from pyarrow import fs, parquet
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,18 +75,26 @@ _CHECKSUM_HEADER = b"crc\0"
 _Entry = tuple[str, int | None, int | None]
 
 
+class _Outcome(NamedTuple):
+    relative_path: str
+    outcome: str
+    size_bytes: int | None = None
+    modification_time: int | None = None
+    error: str | None = None
+
+
 class FileSystems:
     """Finds the file system for a URI, connecting once per host or bucket. Paths are taken as stored, not decoded."""
 
-    connect = staticmethod(pa.fs.FileSystem.from_uri)
+    connect = staticmethod(fs.FileSystem.from_uri)
 
     def __init__(self) -> None:
-        self._open: dict[tuple[str, str | None], tuple[pa.fs.FileSystem, str]] = {}
+        self._open: dict[tuple[str, str | None], tuple[fs.FileSystem, str]] = {}
 
-    def locate(self, uri: str) -> tuple[pa.fs.FileSystem, str]:
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(uri).groups()
         if scheme in (None, "file"):
-            return pa.fs.LocalFileSystem(), path
+            return fs.LocalFileSystem(), path
         if (scheme, authority) not in self._open:
             base = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
             self._open[scheme, authority] = self.connect(base)
@@ -109,40 +116,37 @@ def explore(batches: Iterable[pa.RecordBatch], folder_budget: int, file_budget:
     return _in_batches(rows, EXPLORED)
 
 
-def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, file_budget: int) -> Iterator[tuple]:
+def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, file_budget: int) -> Iterator[_Outcome]:
     root = start["table_path"].rstrip("/")
-    waiting = deque([start["relative_path"]])
-    for _ in range(folder_budget):
-        if not waiting:
-            return
-        parent, slash, file_name = waiting.popleft().rpartition("/")
+    waiting, folders_left = [start["relative_path"]], folder_budget - 1
+    while waiting:
+        parent, slash, file_name = waiting.pop().rpartition("/")
         folder = parent + slash
         try:
-            file_system, path = file_systems.locate(f"{root}/{folder}")
-            if file_name:
-                entries = _mounted_file(path, file_name)
-            elif isinstance(file_system, pa.fs.LocalFileSystem):
-                entries = _mounted_folder(path, file_budget)
-            else:
-                entries = _remote_folder(file_system, path)
-            for name, size, modified in entries:
-                yield folder + name, PENDING if size is None else FOUND, size, modified, None
-                if not name.endswith("/"):
-                    continue
-                if len(waiting) < folder_budget:
+            for name, size, modified in _entries(*file_systems.locate(f"{root}/{folder}"), file_name, file_budget):
+                yield _Outcome(folder + name, PENDING if size is None else FOUND, size, modified)
+                if name.endswith("/") and folders_left:
                     waiting.append(folder + name)
-                else:
-                    yield folder + name, PENDING, None, None, None
+                    folders_left -= 1
+                elif name.endswith("/"):
+                    yield _Outcome(folder + name, PENDING)
         except (OSError, ValueError) as error:
-            yield folder, UNREADABLE, None, None, _message(error)
-    for folder in waiting:
-        yield folder, PENDING, None, None, None
+            yield _Outcome(folder, UNREADABLE, error=_message(error))
+
+
+def _entries(file_system: fs.FileSystem, folder: str, file_name: str, file_budget: int) -> Iterator[_Entry]:
+    """The folder's entries, or only the named file if an earlier pass handed that back."""
+    if file_name:
+        return _mounted_file(folder, file_name)
+    if isinstance(file_system, fs.LocalFileSystem):
+        return _mounted_folder(folder, file_budget)
+    return _remote_folder(file_system, folder)
 
 
-def _remote_folder(file_system: pa.fs.FileSystem, folder: str) -> Iterator[_Entry]:
-    for info in file_system.get_file_info(pa.fs.FileSelector(folder.rstrip("/"))):
+def _remote_folder(file_system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
+    for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
         modified = None if info.mtime_ns is None else info.mtime_ns // 10**6
-        if info.type == pa.fs.FileType.Directory:
+        if info.type == fs.FileType.Directory:
             yield info.base_name + "/", 0, modified
         else:
             yield info.base_name, info.size or 0, modified
@@ -220,7 +224,7 @@ def read_checkpoints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         try:
             file_system, path = file_systems.locate(shard["path"])
             with file_system.open_input_file(path) as file:
-                for batch in pa.parquet.ParquetFile(file).iter_batches(_BATCH_ROWS, columns=list(_CHECKPOINT_COLUMNS)):
+                for batch in parquet.ParquetFile(file).iter_batches(_BATCH_ROWS, columns=list(_CHECKPOINT_COLUMNS)):
                     flat = pa.Table.from_batches([batch]).flatten()
                     stored = {name: flat[name].combine_chunks() for name in flat.column_names}
                     yield _checkpoint_batch(stored, shard, batch.num_rows)
@@ -244,7 +248,7 @@ def count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows_in(uri: str) -> int:
         file_system, path = file_systems.locate(uri)
         with file_system.open_input_file(path) as file:
-            return pa.parquet.read_metadata(file).num_rows
+            return parquet.read_metadata(file).num_rows
 
     return _in_batches(((file["table_root"], rows_in(file["path"])) for file in _records(batches)), ROW_COUNTS)
 

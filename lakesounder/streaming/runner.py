@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesounder.inventory import Inventory, Step
-from lakesounder.scaling.scratch import shared_folder
+from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
-from lakesounder.sources.storage import StoragePath
 
 # State has one key per file or log action, which is more than executor memory holds. RocksDB keeps it on disk.
 _STATE_ON_DISK = {
@@ -76,11 +75,10 @@ def follow(job: StreamJob, rows: DataFrame, inventory: Inventory, interval: str
     checkpoint lies in the inventory, so that the stream's position and the saved tables always stay together.
     """
     spark = inventory.spark
-    scratch = StoragePath(spark, shared_folder(spark))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Writing the summary runs the stateful part exactly once, however often the merges read it.
-        summary, staging = job.summarize(batch), scratch.new_folder("batch")
+        summary, staging = job.summarize(batch), scratch_folder(spark, "batch")
         summary.write.parquet(staging.uri)
         job.apply(inventory, spark.read.schema(summary.schema).parquet(staging.uri), Step(job.name, batch_id))
         staging.remove()
@@ -102,7 +100,7 @@ def replay(job: StreamJob, lake: Lake, inventory: Inventory, deliveries: int = 3
     next it resumes from its checkpoint, just as a job on a schedule does.
     """
     spark = lake.spark
-    folder = StoragePath(spark, shared_folder(spark)).new_folder("replay")
+    folder = scratch_folder(spark, "replay")
     waiting, feed = folder / "waiting", folder / "feed"
     dealt = lake.read(job.source).withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting.uri)

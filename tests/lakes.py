@@ -83,8 +83,7 @@ def operation(name: str, **parameters: str) -> dict:
 
 
 # Run ids have gaps, and two runs start at the same moment.
-_RUNS = {3: START, 5: START + timedelta(days=7), 6: START + timedelta(days=7), 9: START + timedelta(days=20, hours=5)}
-_RUNS[12] = START + timedelta(days=41)
+_RUNS = {run: START + timedelta(hours=hours) for run, hours in {3: 0, 5: 168, 6: 168, 9: 485, 12: 984}.items()}
 _DATABASES = [("hive_metastore", "sales"), ("hive_metastore", "Sales"), ("prod.é", "sales"), ("prod.é", "it's 😀")]
 _ROOTS = [
     *(f"s3://bucket/lake/t{suffix}" for suffix in ("", "_2", "/inner", "/inner/k=1/deep", "+ %41", "😀", "￮")),
@@ -95,7 +94,10 @@ _FOLDERS = [
     *("k=__HIVE_DEFAULT_PARTITION__/", "=v/", "fmt=parquet/", "old.parquet/", "_tmp/", "k=1/.staging/", "é=😀/"),
     *("inner/", "inner/k=1/deep/", "_delta_log/", "_DELTA_LOG/"),
 ]
-_NAMES = ["a.parquet", "b.parquet", "c 1+1.parquet", "d.parquet", "e.PARQUET", "_SUCCESS", ".keep", "k=1", "odd/", "k=3/"]
+_NAMES = [
+    *("a.parquet", "b.parquet", "c 1+1.parquet", "d.parquet", "e.PARQUET"),
+    *("_SUCCESS", ".keep", "k=1", "odd/", "k=3/"),
+]
 _SIZES = [0, 1, 7, 7, 4096, MB - 1, MB, 31 * MB, 32 * MB - 1, 32 * MB, 64 * MB, 128 * MB, 5 * GB + 1]
 _LAYOUTS = [None, [], ["k"], ["k", "d"], ["d", "k"], ["é"]]
 _PROPERTIES = [None, "{}", '{"a.b": "Gold", "e": ""}', '{"a.b":"gold"}', '{"a.b": "gold"', '{"e": ""} x', "[]", "7", ""]
@@ -103,7 +105,7 @@ _OPERATIONS = ["WRITE", "WRITE", "WRITE", "MERGE"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """A random lake that keeps the promises of the raw tables but is as awkward as they allow."""
+    """A random lake that is as awkward as the format of the raw tables allows."""
     dice, tables = random.Random(seed), defaultdict(list)
     pools = {root: sorted({dice.choice(_FOLDERS) + dice.choice(_NAMES) for _ in range(30)}) for root in _ROOTS}
     pools[_ROOTS[0]] = sorted({*pools[_ROOTS[0]], *(f"inner/{path}" for path in pools[_ROOTS[2]])})
@@ -177,7 +179,8 @@ def _add_backup(dice: random.Random, tables: dict, root: str, kept_share: float)
 def _add_log(dice: random.Random, tables: dict, root: str, pools: dict[str, list[str]]) -> None:
     number = _ROOTS.index(root)
     # Roots 7 to 12 form a chain of clones, 13 and 14 a cycle that 15 runs into, and 16 stems from a table with no log.
-    source = {**{n: _ROOTS[n - 1] for n in range(7, 13)}, 13: _ROOTS[14], 14: _ROOTS[13], 15: _ROOTS[14], 16: _ROOTS[-1]}
+    links = {clone: clone - 1 for clone in range(7, 13)} | {13: 14, 14: 13, 15: 14, 16: -1}
+    source = {clone: _ROOTS[original] for clone, original in links.items()}
     spellings = [quote(path, safe="/=+") for path in pools[root]]
     if number in source:
         spellings += [quote(f"{source[number]}/{path}", safe="/=+:") for path in pools[source[number]][:12]]
@@ -215,7 +218,7 @@ def _file_actions(dice: random.Random, spellings: list[str], state: dict[str, in
         state[path] = dice.choice(_SIZES)
         values = dice.choice([{}, {"k": "1", "k-2": None}, {"k-2": None, "k": "1"}, {"k": "a/b"}, {"k": ""}])
         counted = {"stats": json.dumps({"minValues": {"numRecords": -1}, "numRecords": dice.choice([0, 5000, 145000])})}
-        stats = dice.choice([*[counted] * 14, {}, {"stats": "{}"}])
+        stats = dice.choice([*[counted, {"stats": '{"numRecords":70}'}] * 7, {}, {"stats": "{}"}])
         actions.append(add(path, state[path], partitionValues=values, dataChange=dice.random() < 0.8, **stats))
     return actions
 

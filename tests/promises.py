@@ -22,7 +22,8 @@ def by_key(rows: list[dict], *key: str) -> dict[tuple, dict]:
 
 
 def check_size_quantiles(rows: list[dict], lake_dir: str) -> None:
-    sql = "SELECT table_path, run_id, list(size_bytes ORDER BY size_bytes) AS sizes FROM files WHERE NOT is_hidden GROUP BY ALL"
+    sql = """SELECT table_path, run_id, list(size_bytes ORDER BY size_bytes) AS sizes
+             FROM files WHERE NOT is_hidden GROUP BY ALL"""
     walks, found = by_key(sql_rows(lake_dir, sql), "table_path", "run_id"), by_key(rows, "table_path", "run_id")
     assert found.keys() == walks.keys()
     for key, row in found.items():
@@ -88,7 +89,8 @@ def check_layout_clusters(rows: list[dict], lake_dir: str) -> None:
 
 _LABELS = """
     WITH runs AS (
-        SELECT run_id, lead(run_id) OVER (ORDER BY run_id) AS next_run, row_number() OVER (ORDER BY run_id DESC) AS from_end
+        SELECT run_id, lead(run_id) OVER (ORDER BY run_id) AS next_run,
+               row_number() OVER (ORDER BY run_id DESC) AS from_end
         FROM profile_runs
     )
     SELECT d.run_id, d.catalog_name, d.database_name, d.table_name,
@@ -144,7 +146,8 @@ def check_compaction_plan(rows: list[dict], lake_dir: str) -> None:
 
 def check_layout_advice(rows: list[dict], lake_dir: str) -> None:
     sql = """FROM saved_stats
-             SEMI JOIN (FROM table_details QUALIFY run_id = max(run_id) OVER ()) USING (catalog_name, database_name, table_name)
+             SEMI JOIN (FROM table_details QUALIFY run_id = max(run_id) OVER ())
+                 USING (catalog_name, database_name, table_name)
              WHERE location IS NOT NULL"""
     assert by_key(rows, *TABLE_KEY).keys() == by_key(sql_rows(lake_dir, sql), *TABLE_KEY).keys()
     for row in rows:

@@ -45,7 +45,8 @@ def test_listing_leaves_out_temporary_views_and_the_current_database_alone(spark
 def test_a_missing_database_is_an_error_by_name_but_not_within_a_catalog(spark):
     with pytest.raises(AnalysisException):
         catalog.list_tables(spark, "gone").collect()
-    assert catalog.tables_of(frame(spark, [("spark_catalog", "gone")], "catalog_name string, database_name string")).isEmpty()
+    gone = frame(spark, [("spark_catalog", "gone")], "catalog_name string, database_name string")
+    assert catalog.tables_of(gone).isEmpty()
 
 
 def test_each_table_gets_its_own_entry_or_its_own_error(spark, location):

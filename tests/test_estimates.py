@@ -92,7 +92,8 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
         detail(name, location=name, partition_columns=["y", "m"], size_bytes=sum(sizes.values()))
         for name, sizes in folders.items()
     ]
-    details += [detail("growing", location="growing/", size_bytes=4000 * GB), detail("merged", location="merged", size_bytes=GB)]
+    details.append(detail("growing", location="growing/", size_bytes=4000 * GB))
+    details.append(detail("merged", location="merged", size_bytes=GB))
 
     columns = [{"name": "payload", "type": {"type": "array"}}, {"name": "day", "type": "date"}]
     lines = commit("growing", 0, {"metaData": {"schemaString": json.dumps({"fields": columns})}})
@@ -105,8 +106,8 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
     entries = [entry(name, f"{folder}f", size) for name, sizes in folders.items() for folder, size in sizes.items()]
     lake = write_lake(spark, tmp_path, table_details=details, storage_entries=entries, log_lines=lines)
     advice = recommend_table_layout(spark, lake.folder)
-    shown = ("partition_advice", "recommended_partition_columns", "target_file_mb", "vacuum_every_days", "compact_every_days")
-    assert rows_of(advice, "table_name", *shown) == [
+    layout = ("partition_advice", "recommended_partition_columns", "target_file_mb")
+    assert rows_of(advice, "table_name", *layout, "vacuum_every_days", "compact_every_days") == [
         ("fine", "keep", "y,m", 128, None, None),
         ("growing", "partition", "day", 1024, None, None),
         ("lopsided", "unpartition", "", 128, None, None),

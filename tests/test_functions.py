@@ -32,7 +32,8 @@ def evaluate(spark, expression, values, data_type="string"):
         (paths.roots_above, {"s3://a/b": ["s3:", "s3://a"]}),
         (paths.is_hidden, {"_log/a": True, "a/.b": True, "a_b/c.d": False, "k=_x/f": False}),
         (paths.counts_as_partition, {"_SUCCESS": True, "a.PARQUET": True, "fmt=parquet": False, "_delta_log": False}),
-        (paths.in_partition_folder, {"fmt=parquet/a": True, "k=/a": True, "k=1": False, "=v/a": False, "a/k=1/b": False}),
+        (paths.in_partition_folder, {"fmt=parquet/a": True, "k=/a": True}),
+        (paths.in_partition_folder, {"k=1": False, "=v/a": False, "a/k=1/b": False}),
         (
             paths.partition_value,
             {
@@ -90,9 +91,11 @@ def test_a_line_is_malformed_exactly_when_it_is_no_json_object(spark):
             return False
 
     # Made-up lines, cut and garbled on purpose.
-    whole = [json.dumps(action) for action in (add("a", 12, stats='{"n":[1]}'), operation("WRITE"), {"txn": {"v": [1]}})]
+    actions = (add("a", 12, stats='{"n":[1]}'), operation("WRITE"), {"txn": {"v": [1]}})
+    whole = [json.dumps(action) for action in actions]
+    tails = (" ", "x", "}", ",", "]", ",null", ",null]", ",{}]", "]}", ',"k":1')
     lines = [line[:cut] for line in whole for cut in range(len(line) + 1)]
-    lines += [line + tail for line in whole for tail in (" ", "x", "}", ",", "]", ",null", ",null]", ",{}]", "]}", ',"k":1', line)]
+    lines += [line + tail for line in whole for tail in (*tails, line)]
     dice = random.Random(0)
     for line in whole * 1000:
         place = dice.randrange(len(line))
@@ -105,6 +108,11 @@ def test_a_line_is_malformed_exactly_when_it_is_no_json_object(spark):
 
 
 def test_actions_are_named_by_their_key(spark):
-    cases = {'{"commitInfo": null}': "commitInfo", '{"add": {"size": "x"}}': "add", '{"Add": {}}': "other", "{}": "other"}
+    cases = {
+        '{"commitInfo": null}': "commitInfo",
+        '{"add": {"size": "x"}}': "add",
+        '{"Add": {}}': "other",
+        "{}": "other",
+    }
     parsed = parse_actions(frame(spark, [(line,) for line in cases], "line string"))
     assert {row.line: row.action for row in parsed.collect()} == cases

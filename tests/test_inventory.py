@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakesounder.inventory import Inventory, Step, archive, mirror, periods, saves
@@ -56,7 +57,8 @@ def test_bad_keys_are_quarantined_once_and_leave_the_target_alone(inventory, pai
     for _ in range(2):
         saves.checked_upsert(table, quarantine, pairs((1, "x"), (1, "y"), (None, "z"), (2, "ok"), (2, "ok")), ["key"])
         assert rows_of(table.read()) == [(1, "safe"), (2, "ok")]
-        assert rows_of(quarantine.read()) == [(None, "z", "null_key"), (1, "x", "conflicting_key"), (1, "y", "conflicting_key")]
+        rejected = [(None, "z", "null_key"), (1, "x", "conflicting_key"), (1, "y", "conflicting_key")]
+        assert rows_of(quarantine.read()) == rejected
 
 
 def test_creating_an_existing_table_changes_nothing(inventory, pairs):
@@ -65,6 +67,16 @@ def test_creating_an_existing_table_changes_nothing(inventory, pairs):
     assert rows_of(inventory.table("t").read()) == [(1, "first")]
 
 
+def test_replacing_may_change_the_columns_but_merging_may_not(spark, inventory, pairs):
+    table = inventory.table("t")
+    table.replace(pairs((1, "a")))
+    wider = pairs((2, "b")).withColumn("extra", F.lit(True))
+    with pytest.raises(AnalysisException):
+        saves.upsert_into(table, wider, ["key"])
+    table.replace(wider)
+    assert rows_of(spark.table(table.sql_name)) == [(2, "b", True)]
+
+
 def test_an_unfinished_write_is_never_visible(spark, inventory, pairs):
     table = inventory.table("t")
     table.replace(pairs((1, "intact")))
@@ -148,23 +160,27 @@ def test_only_a_process_own_old_versions_are_removed(inventory, pairs):
     assert {uri.rpartition("/")[2] for uri in table.unused_folders()} == unused
 
 
+def save_stats(inventory, lake, runs):
+    saves.save_table_stats(inventory, tables.table_stats(lake.details.where(runs)))
+
+
+def save_files(inventory, lake, runs):
+    saves.save_file_stats(inventory, files.file_stats(walks.listed_files(lake.entries.where(runs))))
+
+
+def sync_mirror(inventory, lake, runs):
+    mirror.sync_files(inventory, lake.entries.where(runs), lake.failures)
+
+
+def save_periods(inventory, lake, runs):
+    periods.save_stats_history(inventory, lake.details.where(runs))
+
+
 RUN_BY_RUN = {
-    inventory_queries.save_table_stats: (
-        saves.TABLE_STATS,
-        lambda inventory, lake, run: saves.save_table_stats(inventory, tables.table_stats(lake.details.where(run))),
-    ),
-    inventory_queries.save_file_stats: (
-        saves.FILE_STATS,
-        lambda inventory, lake, run: saves.save_file_stats(inventory, files.file_stats(walks.listed_files(lake.entries.where(run)))),
-    ),
-    inventory_queries.sync_file_inventory: (
-        mirror.FILE_MIRROR,
-        lambda inventory, lake, run: mirror.sync_files(inventory, lake.entries.where(run), lake.failures),
-    ),
-    inventory_queries.table_stats_history: (
-        periods.STATS_HISTORY,
-        lambda inventory, lake, run: periods.save_stats_history(inventory, lake.details.where(run)),
-    ),
+    inventory_queries.save_table_stats: (saves.TABLE_STATS, save_stats),
+    inventory_queries.save_file_stats: (saves.FILE_STATS, save_files),
+    inventory_queries.sync_file_inventory: (mirror.FILE_MIRROR, sync_mirror),
+    inventory_queries.table_stats_history: (periods.STATS_HISTORY, save_periods),
 }
 
 

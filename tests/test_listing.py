@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.fs
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from lakesounder.sources import storage_tasks
@@ -109,7 +109,7 @@ def test_other_schemes_go_through_their_own_file_system(root, monkeypatch):
 
     def connect(uri):
         connections.append(uri)
-        return pa.fs.SubTreeFileSystem(str(root.parent.parent), pa.fs.LocalFileSystem()), root.parent.name
+        return fs.SubTreeFileSystem(str(root.parent.parent), fs.LocalFileSystem()), root.parent.name
 
     monkeypatch.setattr(storage_tasks.FileSystems, "connect", staticmethod(connect))
     rows = explore_in_process(f"s3a://bucket/{root.name}/")

@@ -125,8 +125,7 @@ def database(spark, tmp_path, database_name):
     spark.sql(f"CREATE VIEW {database_name}.a_view AS SELECT 1 AS one")
 
     logged = tmp_path / "logged"
-    adds = [add(name, size, stats=json.dumps({"numRecords": 2})) for name, size in (("old.parquet", 10), ("new.parquet", 20))]
-    write_commit(logged, 0, METADATA, *adds)
+    write_commit(logged, 0, METADATA, add("old.parquet", 10), add("new.parquet", 20))
     write_commit(logged, 1, remove("old.parquet"))
     for name in ("old.parquet", "new.parquet"):
         pq.write_table(pa.table({"id": [1, 2]}), logged / name)
@@ -155,11 +154,13 @@ def test_collected_runs_feed_the_reports(spark, tmp_path, database):
         ("logged", "delta", 1, None),
         ("plain", "parquet", None, None),
     ]
-    assert rows_of(storage_breakdown(spark, lake.folder), "category", "file_count") == [("live", 1), ("log", 2), ("removed", 1)]
+    breakdown = storage_breakdown(spark, lake.folder)
+    assert rows_of(breakdown, "category", "file_count") == [("live", 1), ("log", 2), ("removed", 1)]
 
     spark.sql(f"DROP VIEW {database}.a_view")
     second = collect_run(lake, database=database, skip_unchanged=True)
-    assert rows_of(catalog_changes(spark, lake.folder), "run_id", "table_name", "change_type") == [(second, "a_view", "dropped")]
+    changes = catalog_changes(spark, lake.folder)
+    assert rows_of(changes, "run_id", "table_name", "change_type") == [(second, "a_view", "dropped")]
     assert lake.log_lines.count() == 4
     walked_again = rows_of(lake.entries.where(F.col("run_id") == second).select("table_path").distinct())
     assert [path.rpartition("/")[2] for (path,) in walked_again] == ["plain"]

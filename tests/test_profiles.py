@@ -58,7 +58,9 @@ def lake(spark, tmp_path_factory):
         table_listings=[{**row, "is_temporary": not row["database_name"]} for row in listings],
         table_details=details,
         storage_entries=[
-            entry(f"file:/lake/{name}", path, size * MB, run=2) for name in FILE_MB for path, size in FILE_MB[name].items()
+            entry(f"file:/lake/{name}", path, size * MB, run=2)
+            for name, sizes in FILE_MB.items()
+            for path, size in sizes.items()
         ],
     )
 

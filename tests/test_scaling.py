@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -21,8 +22,8 @@ def skewed(spark, rows):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count"), F.max(F.hash("*"))).collect()]
-    return max(sizes) / sum(sizes)
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
 
 
 @pytest.fixture
@@ -102,7 +103,7 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
 
 
 def test_scratch_lies_in_the_configured_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
+    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test").uri
 
 
 def test_a_cluster_must_name_a_shared_folder():
