@@ -19,7 +19,6 @@ def with_parsed_object(rows: DataFrame, text: str, schema: str, name: str) -> Da
     parsed = F.from_json(envelope, f"values array<{schema} >, finished boolean, flawed string", _OPTIONS)
     values, finished, flawed = (F.col(name)[field] for field in ("values", "finished", "flawed"))
     is_complete = finished & (F.array_size(values) == 1) & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
-    # Spark copies no expression through explode, so the text is parsed once however often the result is used.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.explode(F.array(F.when(is_complete, F.get(values, 0))))
-    )
+    value = F.when(is_complete, F.get(values, 0))
+    # Spark moves no filter through explode, so the text is parsed once however the result is used.
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(value)))

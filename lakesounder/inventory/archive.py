@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
-from lakesounder.inventory.saves import upsert_into
-from lakesounder.inventory.store import Inventory
+from lakesounder.inventory.store import Inventory, SavedTable
 from lakesounder.operators import sketches
 from lakesounder.operators.logs import is_action
 from lakesounder.operators.merging import combine_matches
@@ -24,19 +23,25 @@ WALK_SKETCHES = "walk_sketches"
 def load_log_actions(inventory: Inventory, lines: DataFrame) -> None:
     """Save each distinct log line once: actions as typed rows, malformed lines with their text in a quarantine.
 
-    A digest of the text identifies a line within its commit, so loading overlapping parts of a log doubles nothing.
+    Lines never change, so both tables are only appended to. A digest of the text tells which lines of a commit they
+    already hold, so a rerun or an overlapping load adds just what is missing.
     """
-    digest = F.xxhash64("line").alias("line_digest")
-    full_path = paths.resolve_log_path("table_root", "path").alias("full_path")
-    valid = parse_actions(lines.distinct()).where(~is_action(MALFORMED)).select("*", full_path, digest).drop("line")
-    # Checking all lines a second time, with no fields to read, is cheaper than staging the parsed ones.
-    malformed = parse_actions(lines, []).where(is_action(MALFORMED)).select(*lines.columns, digest).distinct()
-    key = [*COMMIT_KEY, "line_digest"]
-    side_by_side(
-        inventory.spark,
-        lambda: upsert_into(inventory.table(LOG_ACTIONS), valid, key),
-        lambda: upsert_into(inventory.table(LOG_QUARANTINE), malformed, key),
+    actions, quarantine = inventory.table(LOG_ACTIONS), inventory.table(LOG_QUARANTINE)
+    lines = lines.withColumn("line_digest", F.xxhash64("line"))
+    valid = (
+        parse_actions(_not_in(actions, lines))
+        .where(~is_action(MALFORMED))
+        .withColumn("full_path", paths.resolve_log_path("table_root", "path"))
+        .drop("line")
     )
+    # Checking all lines a second time, with no fields to read, is cheaper than staging the parsed ones.
+    malformed = _not_in(quarantine, parse_actions(lines, []).where(is_action(MALFORMED)).drop("action"))
+    side_by_side(inventory.spark, lambda: actions.append(valid), lambda: quarantine.append(malformed))
+
+
+def _not_in(table: SavedTable, lines: DataFrame) -> DataFrame:
+    distinct = lines.distinct()
+    return distinct.join(table.read(), [*COMMIT_KEY, "line_digest"], "left_anti") if table.exists() else distinct
 
 
 def saved_actions(inventory: Inventory) -> DataFrame:

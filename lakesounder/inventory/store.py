@@ -139,9 +139,9 @@ class SavedTable:
         self._save(merged, step)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the others. This is not atomic: use it only where repeated rows do no harm."""
+        """Add rows without rewriting the others. A crash may leave only some of them; a retry must allow for that."""
         if not self.create_if_absent(rows):
-            rows.write.mode("append").parquet(self._data_uri(self._current()))
+            rows.to(self.read().schema).write.mode("append").parquet(self._data_uri(self._current()))
             self._spark.catalog.refreshTable(self.sql_name)
 
     def drop(self) -> None:

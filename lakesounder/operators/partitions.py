@@ -16,11 +16,15 @@ from lakesounder.sources.schemas import RUN_TABLE_KEY, WALK_KEY
 
 
 def sub_path_totals(files: DataFrame) -> DataFrame:
-    """Per walk and first segment: ``file_count``, ``size_bytes`` and whether it is a ``strict`` partition folder."""
-    return files.groupBy(*WALK_KEY, walks.sub_path()).agg(
+    """Per walk and first segment: ``file_count``, ``size_bytes`` and whether it is a ``strict`` partition folder.
+
+    What is a partition by neither rule shares one row with a null ``sub_path``, so a flat table is a single row.
+    """
+    segment, strict = paths.first_segment("relative_path"), paths.in_partition_folder("relative_path")
+    return files.groupBy(*WALK_KEY, F.when(paths.counts_as_partition(segment) | strict, segment).alias("sub_path")).agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("size_bytes"),
-        F.bool_or(paths.in_partition_folder("relative_path")).alias("strict"),
+        F.bool_or(strict).alias("strict"),
     )
 
 
