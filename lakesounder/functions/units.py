@@ -60,7 +60,7 @@ def power_of_two_floor(value: ColumnLike) -> Column:
 
 
 def whole_times(value: ColumnLike, step: int) -> Column:
-    """Integer division, exact for any bigint. It rounds toward zero."""
+    """Integer division, exact for any bigint. The remainder is dropped."""
     return F.call_function("div", as_column(value), F.lit(step))
 
 

@@ -1,4 +1,4 @@
-"""Recommendations for each table: how to partition it, how large its files should be, and how often to clean it."""
+"""Recommendations for each table: how to partition it, how large its files should be, and when to clean it."""
 
 from __future__ import annotations
 
@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
-from lakesounder.functions.columns import or_zero, total
-from lakesounder.operators import logs, walks
+from lakesounder.functions.columns import or_zero
 from lakesounder.operators.files import SMALL_FILE_BYTES
 from lakesounder.operators.merging import newest_per_key
 from lakesounder.operators.runs import is_newest_run
-from lakesounder.operators.tables import described
+from lakesounder.operators.tables import declared_columns, described
 from lakesounder.scaling.scratch import materialize
-from lakesounder.sources.log_actions import ADD, MALFORMED, METADATA, REMOVE
-from lakesounder.sources.schemas import COMMIT_KEY, TABLE_KEY
-
-# Operations that rewrite a whole file to change a few of its rows.
-ROW_LEVEL_OPERATIONS = ("DELETE", "MERGE", "UPDATE")
+from lakesounder.sources.schemas import TABLE_KEY
 
 
 @dataclass(frozen=True)
@@ -41,58 +36,58 @@ class LayoutPolicy:
     tolerated_small_files: int = 50
     # The schedules on offer, in days, shortest first.
     schedules: tuple[int, ...] = (1, 7, 30, 90)
-    # Rates are taken over at least this many days, so that a young table's first load does not look like a habit.
-    min_history_days: float = 7.0
+
+
+DEFAULT_POLICY = LayoutPolicy()
 
 
 def recommend_table_layout(
-    details: DataFrame, entries: DataFrame, actions: DataFrame, policy: LayoutPolicy = LayoutPolicy()
+    details: DataFrame, files: DataFrame, habits: DataFrame, policy: LayoutPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per table that still exists and has a location: the advice, and the figures that it rests on.
+    """One row per table that still exists and has a location: the advice, then the figures that it rests on.
 
-    ``partition_advice`` is one of: ``keep``; ``coarsen`` (drop the inner columns); ``unpartition``; ``partition`` (by
-    the table's first date column, as it grows enough every day); ``unknown`` (its folder was never listed). A
-    schedule is null for a table whose log shows no need for that kind of cleanup.
+    ``files`` are the data files of the newest walks, and ``habits`` come from ``habits.write_habits``. The flags
+    ``vacuum_now`` and ``compact_now`` are about what has piled up already, the schedules about what keeps coming; a
+    schedule is null if the log shows no need for it.
     """
-    levels = materialize(_partition_levels(walks.newest_data_files(entries)))
-    listed = levels.where(F.col("depth") == 0).select("location", F.col("level_bytes").alias("listed_bytes"))
+    folders = materialize(_folder_totals(files))
+    # A folder's only small file has nothing to be merged with.
+    mergeable = F.sum(F.greatest(F.col("small_files") - 1, F.lit(0))).alias("mergeable_files")
+    listed = folders.groupBy("location").agg(F.sum("bytes").alias("listed_bytes"), mergeable)
     tables = materialize(
         _current_tables(details)
         .join(listed, "location", "left")
         .withColumn("size_bytes", F.coalesce("size_bytes", "listed_bytes"))
     )
     profile = (
-        tables.join(_worthwhile_depth(tables, levels, policy), list(TABLE_KEY), "left")
+        tables.join(_worthwhile_depth(tables, folders, policy), list(TABLE_KEY), "left")
         .withColumn("table_root", paths.without_trailing_slashes("location"))
-        .join(_write_habits(actions, policy), "table_root", "left")
+        .join(habits, "table_root", "left")
+        .withColumn("partition_advice", _partition_advice(policy))
     )
 
-    declared_depth, depth = F.array_size("declared"), or_zero("worthwhile_depth")
-    grows_daily = F.col("date_column").isNotNull() & (F.col("net_bytes_per_day") >= policy.min_partition_bytes)
-    advice = (
-        F.when(declared_depth == 0, F.when(grows_daily, "partition").otherwise("keep"))
-        .when(F.col("listed_bytes").isNull(), "unknown")
-        .when(depth == declared_depth, "keep")
-        .when(depth > 0, "coarsen")
-        .otherwise("unpartition")
-    )
     columns = (
         F.when(F.col("partition_advice") == "partition", F.array("date_column"))
         .when(F.col("partition_advice") == "unknown", F.col("declared"))
-        .otherwise(F.slice("declared", 1, depth))
+        .otherwise(F.slice("declared", 1, or_zero("worthwhile_depth")))
     )
-    days_to_waste = F.try_divide(F.col("size_bytes") * policy.tolerated_waste, "removed_bytes_per_day")
+    tolerated_bytes = F.col("size_bytes") * policy.tolerated_waste
+    days_to_waste = F.try_divide(tolerated_bytes, "removed_bytes_per_day")
     days_to_clutter = F.try_divide(F.lit(policy.tolerated_small_files), "small_files_per_day")
-    return profile.withColumn("partition_advice", advice).select(
+    return profile.select(
         *TABLE_KEY,
         "location",
-        "size_bytes",
         F.array_join("declared", ",").alias("partition_columns"),
         "partition_advice",
         F.array_join(columns, ",").alias("recommended_partition_columns"),
         units.whole_times(_target_file_bytes(policy), units.MB).cast("int").alias("target_file_mb"),
+        (F.col("listed_bytes") - F.col("size_bytes") > tolerated_bytes).alias("vacuum_now"),
         _schedule(days_to_waste, policy).alias("vacuum_every_days"),
+        (F.col("mergeable_files") >= policy.tolerated_small_files).alias("compact_now"),
         _schedule(days_to_clutter, policy).alias("compact_every_days"),
+        "size_bytes",
+        "listed_bytes",
+        "mergeable_files",
         "row_level_share",
         "removed_bytes_per_day",
         "small_files_per_day",
@@ -101,92 +96,59 @@ def recommend_table_layout(
 
 def _current_tables(details: DataFrame) -> DataFrame:
     """The last good description of each table that the newest run met, even if it failed to describe it."""
-    declared = F.coalesce("partition_columns", F.array().cast("array<string>")).alias("declared")
-    last_good = newest_per_key(described(details, "location", "size_bytes", declared), TABLE_KEY)
-    present = details.where(is_newest_run(details))
-    return last_good.dropna(subset="location").join(present, list(TABLE_KEY), "left_semi").drop("run_id")
+    last_good = newest_per_key(described(details, "location", "size_bytes", declared_columns()), TABLE_KEY)
+    present = details.where(is_newest_run(details)).select(*TABLE_KEY).distinct()
+    return last_good.dropna(subset="location").join(present, list(TABLE_KEY)).drop("run_id")
 
 
-def _partition_levels(files: DataFrame) -> DataFrame:
-    """Per location and sequence of partition keys found on storage: its folders, their bytes and the largest one."""
-    direct = files.groupBy("table_path", paths.parent_folder("relative_path").alias("folder")).agg(
-        F.sum("size_bytes").alias("bytes")
-    )
-    segments = paths.folder_segments("folder")
-    prefixes = F.transform(F.sequence(F.lit(0), F.size(segments)), lambda depth: F.slice(segments, 1, depth))
-    return (
-        direct.select("table_path", "bytes", F.posexplode(prefixes).alias("depth", "prefix"))
-        .groupBy("table_path", "depth", "prefix")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("keys", F.transform("prefix", paths.partition_key))
-        .groupBy(F.col("table_path").alias("location"), "depth", "keys")
-        .agg(F.count("*").alias("folders"), F.sum("bytes").alias("level_bytes"), F.max("bytes").alias("largest_bytes"))
+def _folder_totals(files: DataFrame) -> DataFrame:
+    folder = paths.parent_folder("relative_path").alias("folder")
+    return files.groupBy(F.col("table_path").alias("location"), folder).agg(
+        F.sum("size_bytes").alias("bytes"), F.count_if(F.col("size_bytes") < SMALL_FILE_BYTES).alias("small_files")
     )
 
 
-def _worthwhile_depth(tables: DataFrame, levels: DataFrame, policy: LayoutPolicy) -> DataFrame:
+def _worthwhile_depth(tables: DataFrame, folders: DataFrame, policy: LayoutPolicy) -> DataFrame:
     """Per table: how many of its leading partition columns give folders that are large and even enough.
 
-    Folder counts come from storage, but bytes from the current version, since storage also holds old ones.
+    Folder counts come from storage, but the table's size from its current version, since storage also holds old ones.
     """
-    declared_levels = tables.select("*", F.posexplode("declared").alias("index", "column")).withColumn(
-        "keys", F.slice("declared", 1, F.col("index") + 1)
-    )
-    large = F.col("size_bytes") / F.col("folders") >= policy.min_partition_bytes
-    even = F.col("largest_bytes") <= F.col("level_bytes") * policy.max_partition_share
-    worthwhile = declared_levels.join(levels, ["location", "keys"]).where(large & even)
-    return worthwhile.groupBy(*TABLE_KEY).agg(F.max("depth").alias("worthwhile_depth"))
-
-
-def _write_habits(actions: DataFrame, policy: LayoutPolicy) -> DataFrame:
-    """Per log: daily rates of growth, waste and small files since the first load, and the table's date column."""
-    fields = F.from_json("table_schema", "fields array<struct<name string, type string>>")["fields"]
-    date_column = F.get(F.filter(fields, lambda field: field["type"] == "date"), 0)["name"]
-    once = (
-        actions.where(~logs.is_action(MALFORMED))
-        .withColumn("date_column", F.when(logs.is_action(METADATA), date_column))
-        .select(*COMMIT_KEY, "committed_at", "action", "path", "size_bytes", "operation", "date_column")
-        .distinct()
-    )
-    after_load = F.col("version") > 0
-    added, removed = logs.is_action(ADD) & after_load, logs.is_action(REMOVE)
-    measures = {
-        "added_bytes": total("size_bytes", added),
-        "removes": F.count_if(removed),
-        "sized_removes": F.count_if(removed & F.col("size_bytes").isNotNull()),
-        "stated_bytes": total("size_bytes", removed),
-        "all_adds": F.count_if(logs.is_action(ADD)),
-        "all_added_bytes": total("size_bytes", logs.is_action(ADD)),
-        "small_files": F.count_if(added & (F.col("size_bytes") < SMALL_FILE_BYTES)),
-        "row_level_commits": F.count_if(F.col("operation").isin(*ROW_LEVEL_OPERATIONS) & after_load),
-        "named_commits": F.count_if(F.col("operation").isNotNull() & after_load),
-    }
-    partial = once.groupBy("table_root", "date_column").agg(
-        F.min("committed_at").alias("first_commit"),
-        F.max("committed_at").alias("last_commit"),
-        F.max(F.when(logs.is_action(METADATA), F.col("version"))).alias("schema_version"),
-        *(measure.alias(name) for name, measure in measures.items()),
+
+    def leading_parts(items: Column) -> Column:
+        return F.explode(F.transform(items, lambda _, index: F.slice(items, 1, index + 1)))
+
+    levels = (
+        folders.withColumn("segments", leading_parts(paths.folder_segments("folder")))
+        .groupBy("location", "segments")
+        .agg(F.sum("bytes").alias("bytes"))
+        .groupBy("location", F.transform("segments", paths.partition_key).alias("keys"))
+        .agg(F.count("*").alias("partitions"), F.try_divide(F.max("bytes"), F.sum("bytes")).alias("largest_share"))
     )
-    habits = materialize(
-        partial.groupBy("table_root").agg(
-            F.min("first_commit").alias("first_commit"),
-            F.max("last_commit").alias("last_commit"),
-            F.max_by("date_column", "schema_version").alias("date_column"),
-            *(F.sum(name).alias(name) for name in measures),
-        )
+    large = F.col("size_bytes") / F.col("partitions") >= policy.min_partition_bytes
+    return (
+        tables.withColumn("keys", leading_parts(F.col("declared")))
+        .join(levels, ["location", "keys"])
+        .where(large & (F.col("largest_share") <= policy.max_partition_share))
+        .groupBy(*TABLE_KEY)
+        .agg(F.max(F.array_size("keys")).alias("worthwhile_depth"))
     )
-    now = F.timestamp_micros(F.lit(habits.agg(F.unix_micros(F.max("last_commit"))).first()[0]).cast("bigint"))
-    days = F.greatest(units.days_between("first_commit", now), F.lit(policy.min_history_days))
-    # A remove that states no size is taken to be as large as the table's average file.
-    average_file = or_zero(F.try_divide("all_added_bytes", "all_adds"))
-    removed_bytes = F.col("stated_bytes") + (F.col("removes") - F.col("sized_removes")) * average_file
-    return habits.select(
-        "table_root",
-        "date_column",
-        F.try_divide("row_level_commits", "named_commits").alias("row_level_share"),
-        ((F.col("added_bytes") - removed_bytes) / days).alias("net_bytes_per_day"),
-        (removed_bytes / days).alias("removed_bytes_per_day"),
-        (F.col("small_files") / days).alias("small_files_per_day"),
+
+
+def _partition_advice(policy: LayoutPolicy) -> Column:
+    """What to do about a table's partitioning.
+
+    ``keep`` it; ``coarsen`` it by dropping inner columns; ``unpartition``; ``partition`` by the first date column,
+    because a day's growth fills a partition; or ``unknown``, for a sizable table whose folder was never listed.
+    """
+    declared_depth, depth = F.array_size("declared"), or_zero("worthwhile_depth")
+    grows_daily = F.col("date_column").isNotNull() & (F.col("net_bytes_per_day") >= policy.min_partition_bytes)
+    return (
+        F.when(declared_depth == 0, F.when(grows_daily, "partition").otherwise("keep"))
+        .when(F.col("size_bytes") < policy.min_partition_bytes, "unpartition")
+        .when(F.col("listed_bytes").isNull(), "unknown")
+        .when(depth == declared_depth, "keep")
+        .when(depth > 0, "coarsen")
+        .otherwise("unpartition")
     )
 
 

@@ -150,14 +150,13 @@ def retention_what_if(actions: DataFrame, choices_days: Sequence[int] = RETENTIO
 
     Ages are measured from the latest commit in any log, so the answer does not depend on when it is asked.
     """
-    now = actions.agg(F.unix_micros(F.max("committed_at"))).first()[0]
     removed = (
         logs.file_actions(logs.in_whole_logs(actions))
         .groupBy(*logs.FILE_KEY)
         .agg(*logs.file_state_aggregates("size_bytes"), logs.removal_time())
         .where(F.col("added_version").isNotNull() & ~logs.is_live())
     )
-    age = F.lit(now).cast("bigint") - F.unix_micros("removed_at")
+    age = F.unix_micros(logs.latest_instant(actions, "committed_at")) - F.unix_micros("removed_at")
     expired = age >= F.col("retention_days") * units.MICROS_PER_DAY
     return (
         removed.withColumn("retention_days", F.explode(F.lit(sorted(set(choices_days)))))

@@ -10,7 +10,7 @@ from lakesounder.functions.columns import flag, total
 from lakesounder.operators import walks
 from lakesounder.operators.runs import with_run_facts
 from lakesounder.operators.tables import DELTA, described
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.joins import Lookup
 from lakesounder.scaling.ordering import with_position_in_few_groups, with_totals_by_step
 from lakesounder.sources.schemas import RUN_TABLE_KEY, WALK_KEY
 
@@ -40,9 +40,8 @@ def file_stats(files: DataFrame) -> DataFrame:
 
 def table_files(details: DataFrame, entries: DataFrame) -> DataFrame:
     """Each described table with every file that the same run found at its location."""
-    tables = described(details, F.col("location").alias("table_path")).dropna(subset="table_path")
-    walked = tables.join(entries.select(*WALK_KEY).distinct(), list(WALK_KEY), "left_semi")
-    return join_lookup(walks.walk_files(entries), walked, WALK_KEY, "relative_path").select(
+    tables = Lookup(walks.only_walked(described(details, F.col("location").alias("table_path")), entries), WALK_KEY)
+    return tables.join(walks.walk_files(entries), "relative_path", skewed_like=entries).select(
         *RUN_TABLE_KEY,
         "table_path",
         walks.full_path(),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesounder.functions.columns import ColumnLike, as_column
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.log_actions import ADD, MALFORMED, REMOVE
 from lakesounder.sources.schemas import COMMIT_KEY
@@ -28,6 +29,11 @@ def file_actions(actions: DataFrame) -> DataFrame:
     return actions.where(is_action(ADD, REMOVE) & F.col("path").isNotNull())
 
 
+def latest_instant(rows: DataFrame, column: str) -> Column:
+    """The greatest value of a timestamp column, as a constant. It stands for "now", so results do not age."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(column))).first()[0]).cast("bigint"))
+
+
 def log_extents(actions: DataFrame) -> DataFrame:
     """Per log: ``first_version``, ``last_version``, ``commit_count`` and whether it ``has_malformed`` lines."""
     commits = actions.groupBy(*COMMIT_KEY).agg(F.bool_or(is_action(MALFORMED)).alias("has_malformed"))
@@ -69,9 +75,9 @@ def removal_time() -> Column:
     return F.max_by("committed_at", F.when(is_action(REMOVE), F.col("version"))).alias("removed_at")
 
 
-def is_live() -> Column:
+def is_live(added: ColumnLike = "added_version", removed: ColumnLike = "removed_version") -> Column:
     """Whether a file's state puts it in the current version. An add beats a remove in the same commit."""
-    return F.coalesce(F.col("added_version") >= F.coalesce("removed_version", "added_version"), F.lit(False))
+    return F.coalesce(as_column(added) >= F.coalesce(removed, added), F.lit(False))
 
 
 def live_files(actions: DataFrame, add_columns: Sequence[str] = ("size_bytes",)) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lakesounder.functions import paths, units
 from lakesounder.functions.columns import total
 from lakesounder.operators import walks
-from lakesounder.operators.tables import described
+from lakesounder.operators.tables import declared_columns, described
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.ordering import median_of_ranked, with_position, with_position_and_count
-from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.scratch import materialize, stage
 from lakesounder.sources.schemas import RUN_TABLE_KEY, WALK_KEY
 
 
@@ -126,9 +126,9 @@ def partition_layout_check(details: DataFrame, folders: DataFrame) -> DataFrame:
 
     A folder is checked once for each distinct layout declared on its location, however many tables share that.
     """
-    declared = F.coalesce("partition_columns", F.array().cast("array<string>")).alias("declared")
-    layout_key = [*WALK_KEY, "declared"]
-    tables = described(details, F.col("location").alias("table_path"), declared).dropna(subset="table_path")
+    folders, layout_key = stage(folders), [*WALK_KEY, "declared"]
+    tables = described(details, F.col("location").alias("table_path"), declared_columns())
+    tables = materialize(walks.only_walked(tables, folders))
 
     # zip_with pads the shorter array with nulls, so a folder of the wrong depth fails too.
     matches = F.zip_with(
@@ -136,7 +136,7 @@ def partition_layout_check(details: DataFrame, folders: DataFrame) -> DataFrame:
     )
     misplaced = ~F.col("fits")
     checked = (
-        join_lookup(materialize(folders), tables.select(*layout_key).distinct(), WALK_KEY, "folder")
+        join_lookup(folders, tables.select(*layout_key).distinct(), WALK_KEY, "folder")
         .withColumn("fits", F.forall(matches, lambda match: match.eqNullSafe(True)))
         .groupBy(*layout_key)
         .agg(

@@ -37,6 +37,11 @@ def described(details: DataFrame, *columns: ColumnLike) -> DataFrame:
     return details.where(F.col("error").isNull()).select(*RUN_TABLE_KEY, *columns).distinct()
 
 
+def declared_columns() -> Column:
+    """A table's partition columns as ``declared``: an empty list, never null, if it has none."""
+    return F.coalesce("partition_columns", F.array().cast("array<string>")).alias("declared")
+
+
 def partition_flag() -> Column:
     """1 for a table that declares a partition column, else 0."""
     return flag(F.array_size("partition_columns") > 0).alias("partition_flag")

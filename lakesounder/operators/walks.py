@@ -49,6 +49,12 @@ def newest_walks(entries: DataFrame) -> DataFrame:
     return entries.groupBy("table_path").agg(F.max("run_id").alias("run_id"))
 
 
+def only_walked(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows whose ``table_path`` and ``run_id`` name a walk among the entries."""
+    walked = entries.select(*WALK_KEY).distinct()
+    return rows.where(F.col("table_path").isNotNull()).join(walked, list(WALK_KEY), "left_semi")
+
+
 def in_walks(entries: DataFrame, walks: DataFrame) -> DataFrame:
     """The raw entries of the given walks."""
     return join_lookup(entries, walks.select(*WALK_KEY), WALK_KEY, "path", "left_semi")

@@ -31,7 +31,7 @@ class TableProfile:
     def __init__(self, details: DataFrame, entries: DataFrame) -> None:
         self.table_details = materialize(tables.table_stats(details))
         locations = self.table_details.select(F.col("location").alias("table_path"), "run_id").distinct()
-        own_walks = entries.select(*WALK_KEY).distinct().join(locations, list(WALK_KEY))
+        own_walks = walks.only_walked(locations, entries)
         self._files = materialize(walks.walk_files(walks.in_walks(entries, own_walks)).drop("modification_time"))
         self._sub_paths = materialize(partitions.sub_path_totals(self._files))
         self.file_stats = files.file_stats(self._files)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesounder.operators import advice, cleanup, sharing
+from lakesounder.operators import advice, cleanup, habits, sharing, walks
 from lakesounder.operators.runs import is_newest_run
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.log_actions import FILE_COLUMNS, parse_actions, staged_actions
@@ -53,5 +53,6 @@ def compaction_plan(spark: SparkSession, lake_dir: str) -> DataFrame:
 def recommend_table_layout(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Partition columns, a target file size and cleanup schedules for each table."""
     lake = Lake(spark, lake_dir)
+    files = walks.newest_data_files(lake.entries)
     actions = parse_actions(lake.log_lines, [*FILE_COLUMNS, "operation", "table_schema"])
-    return advice.recommend_table_layout(lake.details, lake.entries, actions)
+    return advice.recommend_table_layout(lake.details, files, habits.write_habits(actions))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakesounder.operators import history, merging, sharing, tables
 from lakesounder.sources.lake import Lake
@@ -44,8 +45,8 @@ def describe_database(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def row_count_millions(spark: SparkSession, lake_dir: str, names: tuple[str, ...] = COUNTED_TABLES) -> DataFrame:
     """The rows of the named Parquet tables in the folder, whatever their schema, exactly and in millions."""
-    lake = Lake(spark, lake_dir)
-    return tables.row_counts({name: spark.read.parquet(lake.path_of(name)) for name in names})
+    lake, no_columns = Lake(spark, lake_dir), StructType()
+    return tables.row_counts({name: spark.read.schema(no_columns).parquet(lake.path_of(name)) for name in names})
 
 
 def storage_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -33,16 +33,27 @@ class Lookup:
         self.on = list(on)
         self.fits_broadcast = _measured_bytes(self.facts) <= _broadcast_limit(facts.sparkSession)
 
-    def join(self, rows: DataFrame, spread_by: ColumnLike, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, spread_by: ColumnLike, how: str = "inner", skewed_like: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows``, on the left, to the facts. ``spread_by`` is a column of ``rows`` that varies within a key.
 
-        Finding hot keys reads the key columns of ``rows`` once more, so a scan or a materialized frame is best.
+        Finding hot keys reads the key columns of ``rows`` once more. If that would repeat a shuffle, name a scan with
+        about the same keys as ``skewed_like``.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.facts), self.on, how)
-        return _salted_join(rows, self.facts, self.on, spread_by, how)
+
+        # Each row goes to one slice of its key, and the facts go to every slice of theirs.
+        hot = HotKeys(rows if skewed_like is None else skewed_like, self.on)
+        salted = hot.with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), SLICES))
+        copies = hot.with_slices(self.facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))
+        # The join sorts by its first key. A hash decides that order at once, where paths agree for dozens of bytes.
+        key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self.on))
+        left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copies))
+        return left.drop(SLICES).join(right.drop(SLICES).hint("merge"), ["_salt", *self.on], how).drop("_salt")
 
 
 def join_lookup(
@@ -68,14 +79,3 @@ def _measured_bytes(frame: DataFrame) -> int:
 
     row_bytes = sum(map(content_bytes, frame.schema), F.lit(_BYTES_PER_FIELD * len(frame.schema)))
     return frame.agg(total(row_bytes)).first()[0]
-
-
-def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], spread_by: ColumnLike, how: str) -> DataFrame:
-    """Each row goes to one slice of its key, and the facts go to every slice of theirs."""
-    hot = HotKeys(rows, on)
-    # The join sorts by its first key. A hash decides that order at once, where paths agree for dozens of bytes.
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    salted = hot.with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), SLICES))
-    copies = hot.with_slices(facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))
-    left, right = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copies))
-    return left.drop(SLICES).join(right.drop(SLICES).hint("merge"), ["_salt", *on], how).drop("_salt")

@@ -16,7 +16,7 @@ from lakesounder.sources import storage_tasks
 from lakesounder.sources.storage_tasks import FOUND, PENDING, UNREADABLE
 
 FOLDER_BUDGET = 128
-FILE_BUDGET = 50_000
+ENTRY_BUDGET = 10_000
 
 # Large jobs are cut into tasks of about this many starting points, so that a lost executor costs little work.
 _STARTS_PER_TASK = 10_000
@@ -49,7 +49,7 @@ def list_storage(
     locations: DataFrame,
     skip_unreadable: bool = False,
     folder_budget: int = FOLDER_BUDGET,
-    file_budget: int = FILE_BUDGET,
+    entry_budget: int = ENTRY_BUDGET,
 ) -> Listing:
     """List everything below each ``table_path``, at any depth, with log, marker, dot and empty files.
 
@@ -60,9 +60,9 @@ def list_storage(
 
     An unreadable folder raises ``UnreadableFolderError``. With ``skip_unreadable`` it is reported in ``failures``.
     """
-    if folder_budget < 1:
-        raise ValueError("A task must be allowed to open at least one folder")
-    explore = partial(storage_tasks.explore, folder_budget=folder_budget, file_budget=file_budget)
+    if min(folder_budget, entry_budget) < 1:
+        raise ValueError("The budgets must let a task open at least one folder")
+    explore = partial(storage_tasks.explore, folder_budget=folder_budget, entry_budget=entry_budget)
     schema = from_arrow_schema(storage_tasks.EXPLORED)
 
     pending = materialize(locations.select("table_path").dropna().distinct().withColumn("relative_path", F.lit("")))

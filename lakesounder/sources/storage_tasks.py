@@ -102,29 +102,30 @@ class FileSystems:
         return file_system, base.rstrip("/") + path
 
 
-def explore(batches: Iterable[pa.RecordBatch], folder_budget: int, file_budget: int) -> Iterator[pa.RecordBatch]:
+def explore(batches: Iterable[pa.RecordBatch], folder_budget: int, entry_budget: int) -> Iterator[pa.RecordBatch]:
     """Work through (table_path, relative_path) rows, handing back as ``PENDING`` whatever exceeds the budgets.
 
-    From each row a task opens at most ``folder_budget`` folders, and in each it looks up at most ``file_budget`` files.
+    From each row a task opens at most ``folder_budget`` folders, and no more once it has met ``entry_budget`` entries.
     """
     file_systems = FileSystems()
     rows = (
         (start["table_path"], *outcome)
         for start in _records(batches)
-        for outcome in _explore_from(file_systems, start, folder_budget, file_budget)
+        for outcome in _explore_from(file_systems, start, folder_budget, entry_budget)
     )
     return _in_batches(rows, EXPLORED)
 
 
-def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, file_budget: int) -> Iterator[_Outcome]:
+def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, entry_budget: int) -> Iterator[_Outcome]:
     root = start["table_path"].rstrip("/")
-    waiting, folders_left = [start["relative_path"]], folder_budget - 1
-    while waiting:
+    waiting, folders_left, entries_left = [start["relative_path"]], folder_budget - 1, entry_budget
+    while waiting and entries_left > 0:
         parent, slash, file_name = waiting.pop().rpartition("/")
         folder = parent + slash
         try:
-            for name, size, modified in _entries(*file_systems.locate(f"{root}/{folder}"), file_name, file_budget):
+            for name, size, modified in _entries(*file_systems.locate(f"{root}/{folder}"), file_name, entry_budget):
                 yield _Outcome(folder + name, PENDING if size is None else FOUND, size, modified)
+                entries_left -= 1
                 if name.endswith("/") and folders_left:
                     waiting.append(folder + name)
                     folders_left -= 1
@@ -132,14 +133,15 @@ def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, fi
                     yield _Outcome(folder + name, PENDING)
         except (OSError, ValueError) as error:
             yield _Outcome(folder, UNREADABLE, error=_message(error))
+    yield from (_Outcome(folder, PENDING) for folder in waiting)
 
 
-def _entries(file_system: fs.FileSystem, folder: str, file_name: str, file_budget: int) -> Iterator[_Entry]:
+def _entries(file_system: fs.FileSystem, folder: str, file_name: str, entry_budget: int) -> Iterator[_Entry]:
     """The folder's entries, or only the named file if an earlier pass handed that back."""
     if file_name:
         return _mounted_file(folder, file_name)
     if isinstance(file_system, fs.LocalFileSystem):
-        return _mounted_folder(folder, file_budget)
+        return _mounted_folder(folder, entry_budget)
     return _remote_folder(file_system, folder)
 
 
@@ -152,14 +154,14 @@ def _remote_folder(file_system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
             yield info.base_name, info.size or 0, modified
 
 
-def _mounted_folder(folder: str, file_budget: int) -> Iterator[_Entry]:
+def _mounted_folder(folder: str, entry_budget: int) -> Iterator[_Entry]:
     """Stream a folder. Here each size costs a call of its own, so in a huge folder those calls are handed back."""
     with os.scandir(os.fsencode(folder)) as children:
         for index, child in enumerate(children):
             name = child.name.decode()
             if child.is_dir(follow_symlinks=False):
                 yield from ((name + "/", 0, modified) for _, _, modified in _looked_up(folder, name))
-            elif index < file_budget:
+            elif index < entry_budget:
                 yield from _mounted_file(folder, name)
             else:
                 yield name, None, None

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions.columns import total
+from lakesounder.functions.columns import or_zero, total
 from lakesounder.inventory import Inventory, Step
 from lakesounder.operators import activity, logs, merging
 from lakesounder.scaling.joins import Lookup
 from lakesounder.sources.log_actions import FILE_COLUMNS, MALFORMED, parse_actions
 from lakesounder.sources.schemas import COMMIT_KEY
-from lakesounder.streaming.runner import StreamJob, first_arrivals
+from lakesounder.streaming.runner import StreamJob, add_batch, first_arrivals
 
 COMMIT_TOTALS = "commit_totals"
 DAILY_WRITES = "daily_writes"
@@ -58,7 +58,7 @@ class WriteActivityStream(StreamJob):
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
         totals = inventory.table(COMMIT_TOTALS)
-        totals.merge(summary, lambda saved, new: merging.add_up(saved, new, activity.TIMED_COMMIT_KEY), step)
+        add_batch(totals, summary, lambda saved, new: merging.add_up(saved, new, activity.TIMED_COMMIT_KEY), step)
 
         touched = Lookup(summary.select("table_root").distinct(), ["table_root"])
         their_commits = touched.join(totals.read(), "version", "left_semi")
@@ -71,6 +71,7 @@ class WriteActivityStream(StreamJob):
             if table.last_step(step.writer) == step.number - 1:
                 table.merge(report(their_commits), replace_touched, step)
             else:
+                # The report is new or has missed batches, so the tables that this one did not touch need it too.
                 table.replace(report(totals.read()), step)
 
 
@@ -98,30 +99,38 @@ class LiveSnapshotStream(StreamJob):
         snapshot, history = inventory.table(LIVE_SNAPSHOT), inventory.table(FILE_STATES)
         named = summary.dropna(subset="path")
         known = history.read() if history.exists() else named.limit(0)
-        before = known.join(named, list(logs.FILE_KEY), "left_semi").withColumn("known", F.lit(True))
-
-        def state(among: Column) -> Column:
-            added, removed = (F.when(among, F.col(name)) for name in ("added_version", "removed_version"))
-            live = F.max(added) >= F.coalesce(F.max(removed), F.max(added))
-            return F.when(live, F.coalesce(F.max_by("size_bytes", added), F.lit(0)))
-
-        files = (
-            before.unionByName(summary, allowMissingColumns=True)
-            .groupBy(*logs.FILE_KEY)
-            .agg(F.max("version").alias("version"), state(F.col("known")).alias("was"), state(F.lit(True)).alias("now"))
-        )
-        changes = files.groupBy("table_root").agg(
-            F.max("version").alias("version"),
-            (F.count("now") - F.count("was")).alias("num_files"),
-            (total("now") - total("was")).alias("size_bytes"),
-        )
         # The figures go first. If the batch is retried they skip it, and only then has the side table changed.
-        snapshot.merge(changes, _add_changes, step)
+        add_batch(snapshot, _changes(known, summary), _add_changes, step)
         history.append(named)
         if (step.number + 1) % self.batches_per_rewrite == 0:
             history.replace(_one_row_per_file(history.read()))
 
 
+def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per table: the files and bytes that are live with the ``arrived`` file states, less those that were without."""
+
+    def bytes_if_live(among: Column) -> Column:
+        added, removed = (F.when(among, F.col(name)) for name in ("added_version", "removed_version"))
+        return F.when(logs.is_live(F.max(added), F.max(removed)), or_zero(F.max_by("size_bytes", added)))
+
+    files = (
+        known.join(arrived, list(logs.FILE_KEY), "left_semi")
+        .withColumn("known", F.lit(True))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*logs.FILE_KEY)
+        .agg(
+            F.max("version").alias("version"),
+            bytes_if_live(F.col("known")).alias("before"),
+            bytes_if_live(F.lit(True)).alias("after"),
+        )
+    )
+    return files.groupBy("table_root").agg(
+        F.max("version").alias("version"),
+        (F.count("after") - F.count("before")).alias("num_files"),
+        (total("after") - total("before")).alias("size_bytes"),
+    )
+
+
 def _add_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("num_files", "size_bytes")]
     return saved.unionByName(changes).groupBy("table_root").agg(F.max("version").alias("version"), *sums)

@@ -13,7 +13,7 @@ from lakesounder.inventory import Inventory, Step, saves
 from lakesounder.operators import merging, tables, walks
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.schemas import WALK_KEY
-from lakesounder.streaming.runner import StreamJob, first_arrivals
+from lakesounder.streaming.runner import StreamJob, add_batch, first_arrivals
 
 FOOTPRINT = "storage_footprint"
 WALK_PARTITIONS = "storage_footprint_partitions"
@@ -70,7 +70,7 @@ class FootprintStream(StreamJob):
         increments = _sum_per_walk(summary.unionByName(counted, allowMissingColumns=True).drop("partition"))
 
         # The totals go first. If the batch is retried they skip it, and only then has the side table changed.
-        footprint.merge(increments, _add_to_newest_walk, step)
+        add_batch(footprint, increments, _add_to_newest_walk, step)
         seen.append(new_partitions)
         if (step.number + 1) % self.batches_per_rewrite == 0:
             current_walks = footprint.read().select(*WALK_KEY)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakesounder.inventory import Inventory, Step
+from lakesounder.inventory import Inventory, SavedTable, Step
 from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
@@ -60,6 +60,18 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str], forget_after: str |
     return timed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_arrived")
 
 
+def add_batch(
+    table: SavedTable, increments: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame], step: Step
+) -> None:
+    """Add a batch to running totals exactly once. Totals that lack earlier batches would be wrong for good."""
+    if step.number > 0 and not table.includes(Step(step.writer, step.number - 1)):
+        raise RuntimeError(
+            f"{table.sql_name} lacks earlier batches of the stream {step.writer}, perhaps because it was dropped. "
+            "Start the stream in a new inventory."
+        )
+    table.merge(increments, add, step)
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a raw table."""
     reader = spark.readStream.schema(RAW_TABLES[table]).option("recursiveFileLookup", True)

@@ -86,13 +86,13 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
         "fine": {f"y={year}/m={month}/": 2 * GB for year in range(2) for month in range(3)},
         "too deep": {f"y={year}/m={month}/": 200 * MB for year in range(3) for month in range(12)},
         "lopsided": {"y=0/m=0/": 90 * GB, "y=1/m=0/": GB},
-        "unlisted": {},
     }
     details = [
         detail(name, location=name, partition_columns=["y", "m"], size_bytes=sum(sizes.values()))
         for name, sizes in folders.items()
     ]
     details.append(detail("growing", location="growing/", size_bytes=4000 * GB))
+    details.append(detail("unlisted", location="unlisted", partition_columns=["y", "m"], size_bytes=50 * GB))
     details.append(detail("merged", location="merged", size_bytes=GB))
 
     columns = [{"name": "payload", "type": {"type": "array"}}, {"name": "day", "type": "date"}]
@@ -104,6 +104,7 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
         lines += commit("merged", day, operation("MERGE"), remove(f"{day}", size=GB), *crumbs, at=time)
 
     entries = [entry(name, f"{folder}f", size) for name, sizes in folders.items() for folder, size in sizes.items()]
+    entries += table_of("merged", range(60)) + [entry("merged", "old versions", 9 * GB)]
     lake = write_lake(spark, tmp_path, table_details=details, storage_entries=entries, log_lines=lines)
     advice = recommend_table_layout(spark, lake.folder)
     layout = ("partition_advice", "recommended_partition_columns", "target_file_mb")
@@ -116,3 +117,5 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
         ("too deep", "coarsen", "y", 128, None, None),
         ("unlisted", "unknown", "y,m", 128, None, None),
     ]
+    for flag in ("vacuum_now", "compact_now"):
+        assert rows_of(advice.where(flag), "table_name") == [("merged",)]

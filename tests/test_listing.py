@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ def locations(spark, *table_paths):
     return frame(spark, [(path and str(path),) for path in table_paths], "table_path string")
 
 
-@pytest.mark.parametrize("budgets", [{}, {"folder_budget": 3, "file_budget": 2}])
+@pytest.mark.parametrize("budgets", [{}, {"folder_budget": 3, "entry_budget": 4}])
 def test_listing_finds_everything_once_whatever_the_budgets(spark, root, budgets):
     os.utime(root / "_SUCCESS", ns=(0, 1_700_000_000_123_000_000))
     listing = list_storage(locations(spark, root, root, None), **budgets)
@@ -85,9 +86,15 @@ def test_no_locations_give_an_empty_listing(spark):
     assert list_storage(locations(spark)).files().count() == 0
 
 
-def explore_in_process(location):
+def explore_in_process(location, entry_budget=1000):
     start = pa.record_batch({"table_path": [location], "relative_path": [""]})
-    return [row for batch in storage_tasks.explore([start], 1000, 1000) for row in batch.to_pylist()]
+    return [row for batch in storage_tasks.explore([start], 1000, entry_budget) for row in batch.to_pylist()]
+
+
+def test_a_task_hands_back_what_exceeds_its_budget(root):
+    for folder, found, pending in (("flat", 4, 5), ("wide", 9, 9)):
+        outcomes = Counter(row["outcome"] for row in explore_in_process(str(root / folder), entry_budget=4))
+        assert outcomes == {storage_tasks.FOUND: found, storage_tasks.PENDING: pending}
 
 
 def test_an_unreadable_subfolder_costs_only_its_own_files(root, monkeypatch):

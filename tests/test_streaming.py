@@ -73,6 +73,13 @@ def test_a_late_commit_joins_two_sessions_and_counts_once(inventory, deliver, sa
     assert rows_of(inventory.table(logs.SMALL_FILE_ALERTS).read(), "commits", "tiny_files") == [(3, 10)] * 4
 
 
+def test_totals_that_were_dropped_are_not_silently_restarted(inventory, deliver):
+    deliver(logs.LiveSnapshotStream(), commit("t", 0, add("a", 1)))
+    inventory.table(logs.LIVE_SNAPSHOT).drop()
+    with pytest.raises(StreamingQueryException, match="lacks earlier batches"):
+        deliver(logs.LiveSnapshotStream(), commit("t", 1, add("b", 1)))
+
+
 def test_a_report_that_is_added_later_covers_all_tables(inventory, deliver):
     deliver(logs.WriteActivityStream([logs.DAILY_WRITES]), commit("early", 0, add("a", 1)))
     deliver(logs.WriteActivityStream([logs.WRITE_SESSIONS]), commit("late", 0, add("a", 1)))
