@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.inventory import DEFAULT_DATABASE, Inventory, saves
 from lakesounder.plans.catalog_profile import DEFAULT_CATALOG, profile_catalog
-from lakesounder.plans.collection import collect_run
+from lakesounder.plans.collection import Depth, collect_run
 from lakesounder.plans.database_profile import profile_database
 from lakesounder.plans.lake_refresh import refresh_lake
 from lakesounder.plans.stored_profile import profile_stored_tables
@@ -30,6 +30,10 @@ STREAMS = {job.name: job for job in (TableStatsStream, FootprintStream, LiveSnap
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, getattr(args, "since_run", None))
+
+
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> Inventory:
     if args.inventory is None:
         return Inventory.scratch(spark)
@@ -38,33 +42,33 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> Inventory:
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Gather one run from the live catalog and storage into the raw tables."""
-    lake = Lake(spark, args.lake)
-    run_id = collect_run(lake, args.catalog, args.database, args.skip_unchanged)
+    lake = _lake(spark, args)
+    run_id = collect_run(lake, args.catalog, args.database, Depth[args.depth.upper()], args.skip_unchanged)
     return lake.runs.where(F.col("run_id") == run_id)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring the four core inventory tables up to date, resuming if an earlier attempt stopped."""
     inventory = _inventory(spark, args)
-    refresh_lake(Lake(spark, args.lake), inventory, args.refresh_id, since_run=args.since_run)
+    refresh_lake(_lake(spark, args), inventory, args.refresh_id)
     return saves.database_summary(inventory)
 
 
 def _profile_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save a catalog's databases and tables, and rank the databases by table count."""
-    profile = profile_catalog(Lake(spark, args.lake), _inventory(spark, args), None if args.all else args.catalog)
+    profile = profile_catalog(_lake(spark, args), _inventory(spark, args), None if args.all else args.catalog)
     return profile.tables_per_database
 
 
 def _profile_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save table statistics and show the largest tables."""
-    return profile_database(Lake(spark, args.lake), _inventory(spark, args), args.database, args.catalog).top_tables
+    return profile_database(_lake(spark, args), _inventory(spark, args), args.database, args.catalog).top_tables
 
 
 def _profile_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sum up how tables lie on storage; with an inventory, save their files and all table reports."""
     inventory = _inventory(spark, args) if args.inventory else None
-    return profile_tables(Lake(spark, args.lake), inventory, args.table).summary
+    return profile_tables(_lake(spark, args), inventory, args.table).summary
 
 
 def _profile_live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,7 +84,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep saved tables current from the files that arrive in a raw table."""
     job = STREAMS[args.stream]()
-    rows = read_feed(spark, Lake(spark, args.lake).path_of(job.source), job.source, args.files_per_batch)
+    rows = read_feed(spark, _lake(spark, args).path_of(job.source), job.source, args.files_per_batch)
     follow(job, rows, _inventory(spark, args), args.every).awaitTermination()
 
 
@@ -105,8 +109,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--inventory-database", default=DEFAULT_DATABASE, help="their database in the catalog")
         return options
 
-    lake, output = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    lake, since, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("lake", help="folder of the raw tables")
+    since.add_argument("--since-run", type=int, help="leave out the runs before this one")
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
     needs_inventory, may_save = inventory_options(required=True), inventory_options(required=False)
@@ -114,21 +119,21 @@ def _parser() -> argparse.ArgumentParser:
     command = add("collect", _collect, lake, output)
     command.add_argument("--catalog", help="default: the session's current catalog")
     command.add_argument("--database", help="default: all databases")
+    command.add_argument("--depth", choices=[depth.name.lower() for depth in Depth], default="storage")
     command.add_argument("--skip-unchanged", action="store_true", help="do not list unchanged tables again")
 
-    command = add("refresh", _refresh, lake, needs_inventory, output)
+    command = add("refresh", _refresh, lake, since, needs_inventory, output)
     command.add_argument("--refresh-id", default=f"{datetime.now(UTC):%Y-%m-%d}", help="default: today's date")
-    command.add_argument("--since-run", type=int, help="leave out the runs before this one")
 
-    command = add("profile-catalog", _profile_catalog, lake, may_save, output)
+    command = add("profile-catalog", _profile_catalog, lake, since, may_save, output)
     command.add_argument("--catalog", default=DEFAULT_CATALOG, help="default: %(default)s")
     command.add_argument("--all", action="store_true", help="all catalogs")
 
-    command = add("profile-database", _profile_database, lake, may_save, output)
+    command = add("profile-database", _profile_database, lake, since, may_save, output)
     command.add_argument("--catalog", help="default: all catalogs")
     command.add_argument("--database", help="default: all databases")
 
-    command = add("profile-table", _profile_table, lake, may_save, output)
+    command = add("profile-table", _profile_table, lake, since, may_save, output)
     name_parts = ("CATALOG", "DATABASE", "TABLE")
     command.add_argument("--table", nargs=3, action="append", metavar=name_parts, help="default: all tables")
 

@@ -49,9 +49,9 @@ def _is_whole() -> Column:
     return (F.col("commit_count") - 1 == F.col("last_version")) & ~F.col("has_malformed")
 
 
-def whole_logs(actions: DataFrame) -> DataFrame:
-    """The ``table_root`` of each *whole* log: one that runs from version 0 with no gap and no malformed line."""
-    return log_extents(actions).where(_is_whole()).select("table_root")
+def whole_logs(actions: DataFrame, *extents: str) -> DataFrame:
+    """The ``table_root`` and named ``log_extents`` of each *whole* log: from version 0, with no gap or bad line."""
+    return log_extents(actions).where(_is_whole()).select("table_root", *extents)
 
 
 def in_whole_logs(actions: DataFrame) -> DataFrame:

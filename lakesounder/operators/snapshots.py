@@ -141,6 +141,33 @@ def log_health(actions: DataFrame, checkpoints: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_audit(actions: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Compare each whole log with the newest complete checkpoint that it reaches, file by file.
+
+    Readers trust a checkpoint and never see the commits before it, so a wrong one silently loses or revives data.
+    """
+    reached = join_lookup(checkpoints, logs.whole_logs(actions, "last_version"), ["table_root"], "add_file.path")
+    status = logs.checkpoint_status(reached.where(F.col("version") <= F.col("last_version")))
+    audited = Lookup(status.select("table_root", "checkpoint_version").dropna(), ["table_root"])
+
+    stored = audited.join(checkpoints.where(F.col("add_file").isNotNull()), "add_file.path")
+    stored = stored.where(F.col("version") == F.col("checkpoint_version"))
+    stored = stored.select("table_root", "add_file.path", F.col("add_file.size").alias("stored_bytes")).distinct()
+    earlier = audited.join(actions, F.struct("version", "path")).where(F.col("version") <= F.col("checkpoint_version"))
+    in_checkpoint, in_log = F.col("stored_bytes"), F.col("size_bytes")
+    counts = (
+        stored.join(logs.live_files(earlier), list(logs.FILE_KEY), "full")
+        .groupBy("table_root")
+        .agg(
+            F.count_if(in_checkpoint == in_log).alias("agreed_files"),
+            F.count_if(in_checkpoint.isNull()).alias("omitted_files"),
+            F.count_if(in_log.isNull()).alias("extra_files"),
+            F.count_if(in_checkpoint != in_log).alias("resized_files"),
+        )
+    )
+    return audited.facts.join(counts, "table_root", "left").fillna(0)
+
+
 def row_counts_from_log(actions: DataFrame) -> DataFrame:
     """The rows of each table with a whole log, from its files' statistics. Unknown if any live file lacks them."""
     counts = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from enum import IntEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from lakesounder.operators.listings import rescan_plan
 from lakesounder.operators.tables import DELTA
 from lakesounder.plans.batches import named
 from lakesounder.plans.stored_logs import StoredLogs
-from lakesounder.scaling.frames import side_by_side
+from lakesounder.scaling.frames import local_frame, side_by_side
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources import log_files
 from lakesounder.sources.catalog import catalog_entries, list_databases, tables_of
@@ -22,6 +23,17 @@ from lakesounder.sources.listing import list_storage
 from lakesounder.sources.schemas import COMMIT_KEY, RAW_TABLES, TABLE_KEY
 
 
+class Depth(IntEnum):
+    """How far a run looks. Each depth includes those before it, and is all that one of the profiles needs."""
+
+    # Database and table names, for the catalog profile.
+    NAMES = 1
+    # Each table's description, for the database profile. Of storage, only the recent log files are read.
+    DETAILS = 2
+    # A walk of each table's folder and the new commits of its log, for the table profile and all other reports.
+    STORAGE = 3
+
+
 def new_run_id() -> int:
     """The id for a run that starts now: the time in epoch milliseconds, so a crashed run's id is never used again."""
     return time.time_ns() // 10**6
@@ -47,43 +59,57 @@ def describe_catalog_tables(names: DataFrame, run_id: int) -> tuple[DataFrame, S
 
 
 def collect_run(
-    lake: Lake, catalog: str | None = None, database: str | None = None, skip_unchanged: bool = False
+    lake: Lake,
+    catalog: str | None = None,
+    database: str | None = None,
+    depth: Depth = Depth.STORAGE,
+    skip_unchanged: bool = False,
 ) -> int:
-    """List and describe the tables of a catalog or of one database, walk their folders and archive their logs.
+    """Gather one run over a catalog or one of its databases, append it to the raw tables and return its id.
 
     With ``skip_unchanged``, a folder is not walked if its table has not changed since its last complete walk.
-    Nothing is appended until everything has been gathered, and the run's own row comes last. Returns the run's id.
+    Nothing is appended until everything has been gathered, and the run's own row comes last.
     """
     spark, run_id = lake.spark, new_run_id()
     databases = list_databases(spark, catalog).where(named(database=database))
     if database is not None and databases.isEmpty():
         raise LookupError(f"There is no database {database}")
     tables = tables_of(databases)
-    details, stored_logs = describe_catalog_tables(tables, run_id)
+    findings = {"database_listings": databases, "table_listings": tables.withColumn("is_temporary", F.lit(False))}
+    if depth >= Depth.DETAILS:
+        details, stored_logs = describe_catalog_tables(tables, run_id)
+        findings["table_details"] = details
+        if depth >= Depth.STORAGE:
+            findings |= _walk_folders(lake, details, skip_unchanged) | _new_log_rows(lake, stored_logs)
+
+    def append(table: str) -> None:
+        rows = findings[table] if table in findings else local_frame(spark, [], RAW_TABLES[table])
+        as_raw_table(rows, table, run_id).write.mode("append").parquet(lake.path_of(table))
+
+    # Tables that this run has no rows for are still created, so that every report finds its input.
+    due = [table for table in RAW_TABLES if table in findings or not lake.has(table)]
+    side_by_side(spark, *(partial(append, table) for table in due))
+    findings["profile_runs"] = spark.range(1).select(F.timestamp_millis(F.lit(run_id)).alias("started_at"))
+    append("profile_runs")
+    return run_id
+
 
-    to_walk = details
+def _walk_folders(lake: Lake, details: DataFrame, skip_unchanged: bool) -> dict[str, DataFrame]:
+    due = details
     if skip_unchanged and lake.has("profile_runs"):
-        to_walk = rescan_plan(details, lake.entries, lake.failures, lake.runs).where("rescan")
-    listing = list_storage(to_walk.select(F.col("location").alias("table_path")), skip_unreadable=True)
+        due = rescan_plan(details, lake.entries, lake.failures, lake.runs).where("rescan")
+    listing = list_storage(due.select(F.col("location").alias("table_path")), skip_unreadable=True)
+    return {"storage_entries": listing.entries, "listing_failures": listing.failures}
+
+
+def _new_log_rows(lake: Lake, stored_logs: StoredLogs) -> dict[str, DataFrame]:
+    """A commit file that cannot be read to its end is left for the next run rather than archived in part."""
     new_commits = materialize(_not_archived(lake, "log_lines", stored_logs.files))
-    findings = {
-        "database_listings": databases,
-        "table_listings": tables.withColumn("is_temporary", F.lit(False)),
-        "table_details": details,
-        "storage_entries": listing.entries,
-        "listing_failures": listing.failures,
+    return {
         "log_lines": log_files.fully_read(log_files.read_commits(new_commits), "line"),
         "log_checkpoints": _not_archived(lake, "log_checkpoints", stored_logs.checkpoints),
     }
 
-    def append(table: str, rows: DataFrame) -> None:
-        as_raw_table(rows, table, run_id).write.mode("append").parquet(lake.path_of(table))
-
-    side_by_side(spark, *(partial(append, table, rows) for table, rows in findings.items()))
-    started_at = F.timestamp_millis(F.lit(run_id)).alias("started_at")
-    append("profile_runs", spark.range(1, numPartitions=1).select(started_at))
-    return run_id
-
 
 def _not_archived(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     if not lake.has(table):

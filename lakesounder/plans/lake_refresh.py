@@ -15,14 +15,12 @@ from lakesounder.sources.lake import Lake
 logger = logging.getLogger(__name__)
 
 
-def refresh_lake(
-    lake: Lake, inventory: Inventory, refresh_id: str, since_run: int | None = None, max_saves: int | None = None
-) -> bool:
+def refresh_lake(lake: Lake, inventory: Inventory, refresh_id: str, max_saves: int | None = None) -> bool:
     """Upsert the lake's runs into the four core inventory tables. Returns whether the refresh is finished.
 
     Each table records, in the same step that makes its new rows visible, how far the refresh ``refresh_id`` has
     come. Called again with that id, after a crash or after ``max_saves`` ended it early, the refresh does only what is
-    left. A new id merges all runs from ``since_run`` on again, which is how rows that came late get in.
+    left. A new id merges all of the lake's runs again, which is how rows that came late get in.
     """
     feeds = (
         (saves.DATABASES, saves.save_databases, lake.databases),
@@ -32,9 +30,8 @@ def refresh_lake(
     )
     run_ids = union_all([raw.select("run_id") for raw in (lake.databases, lake.listings, lake.details, lake.entries)])
     oldest, newest = run_ids.agg(or_zero(F.min("run_id")), or_zero(F.max("run_id"))).first()
-    first_run = oldest if since_run is None else since_run
     # History first, then the newest run. An empty lake still takes one step, which creates the tables.
-    milestones = [newest - 1, newest] if first_run < newest else [newest]
+    milestones = [newest - 1, newest] if oldest < newest else [newest]
 
     writer, saves_made = f"refresh {refresh_id}", 0
     for milestone in milestones:
@@ -46,7 +43,7 @@ def refresh_lake(
             if saves_made == max_saves:
                 return False
             reached = table.last_step(writer)
-            first_due = first_run if reached is None else reached + 1
+            first_due = oldest if reached is None else reached + 1
             save(inventory, rows.where(F.col("run_id").between(first_due, milestone)), step)
             saves_made += 1
             logger.info("Refresh %s has saved %s through run %d", refresh_id, name, milestone)

@@ -24,6 +24,12 @@ def log_health(spark: SparkSession, lake_dir: str) -> DataFrame:
     return snapshots.log_health(parse_actions(lake.log_lines, []), lake.checkpoints)
 
 
+def checkpoint_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whether each table's newest checkpoint holds exactly the files that its commits say it should."""
+    lake = Lake(spark, lake_dir)
+    return snapshots.checkpoint_audit(staged_actions(lake.log_lines), lake.checkpoints)
+
+
 def row_counts_from_log(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The row count of every delta table, without reading its data."""
     return snapshots.row_counts_from_log(staged_actions(Lake(spark, lake_dir).log_lines, "num_records"))

@@ -20,6 +20,8 @@ class Lake:
 
     spark: SparkSession
     folder: str
+    # Hides the rows of earlier runs, so that a scheduled job need not go through all history again.
+    since_run: int | None = None
 
     def path_of(self, table: str) -> str:
         """Where a table lies."""
@@ -31,7 +33,10 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """A raw table, under its declared schema."""
-        return self.spark.read.schema(RAW_TABLES[table]).parquet(self.path_of(table))
+        rows = self.spark.read.schema(RAW_TABLES[table]).parquet(self.path_of(table))
+        if self.since_run is None or "run_id" not in rows.columns:
+            return rows
+        return rows.where(rows.run_id >= self.since_run)
 
     @property
     def runs(self) -> DataFrame:

@@ -51,7 +51,7 @@ class WriteActivityStream(StreamJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         actions = _actions(rows, "data_change").drop("line")
-        return first_arrivals(actions, [*COMMIT_KEY, "action", "path"], self.forget_after)
+        return first_arrivals(actions, [*COMMIT_KEY, "action", "path"], self.forget_after).drop("path")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.commit_totals(batch)

@@ -49,16 +49,22 @@ class FootprintStream(StreamJob):
     batches_per_rewrite: int = 50
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        listed = walks.listed_entries(rows).drop("modification_time")
-        return first_arrivals(listed, [*WALK_KEY, "relative_path"], self.forget_after)
+        sub_path, is_file = paths.first_segment("relative_path"), paths.is_file("relative_path", "size_bytes")
+        classified = walks.listed_entries(rows).select(
+            *WALK_KEY,
+            "relative_path",
+            "size_bytes",
+            is_file.alias("is_file"),
+            paths.is_log_folder(sub_path).alias("in_log"),
+            F.when(is_file & paths.counts_as_partition(sub_path), sub_path).alias("partition"),
+        )
+        return first_arrivals(classified, [*WALK_KEY, "relative_path"], self.forget_after).drop("relative_path")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        sub_path, is_file = paths.first_segment("relative_path"), paths.is_file("relative_path", "size_bytes")
-        partition = F.when(is_file & paths.counts_as_partition(sub_path), sub_path)
-        return batch.groupBy(*WALK_KEY, partition.alias("partition")).agg(
-            F.count_if(is_file).alias("total_file_count"),
+        return batch.groupBy(*WALK_KEY, "partition").agg(
+            F.count_if("is_file").alias("total_file_count"),
             F.sum("size_bytes").alias("total_size_bytes"),
-            total("size_bytes", paths.is_log_folder(sub_path)).alias("log_bytes"),
+            total("size_bytes", F.col("in_log")).alias("log_bytes"),
         )
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tempfile
 from collections import defaultdict
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakesounder.cli import main
 from lakesounder.operators.snapshots import Snapshots
 from lakesounder.plans.collection import collect_run
 from lakesounder.plans.stored_logs import StoredLogs
@@ -146,6 +148,24 @@ def test_stored_tables_are_profiled_from_their_names(spark, tmp_path, database):
         profile_stored_tables(spark, database, ["plain", "a_view"])
 
 
+def test_the_commands_go_from_a_live_catalog_to_each_profile(spark, tmp_path, database):
+    def run(*arguments):
+        output = tempfile.mkdtemp(dir=tmp_path) + "/result"
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
+
+    lake = Lake(spark, str(tmp_path / "raw"))
+    run("collect", lake.folder, "--database", database, "--depth", "names")
+    assert rows_of(run("profile-catalog", lake.folder, "--all")) == [("spark_catalog", database, 3, 1)]
+    assert lake.details.isEmpty()
+
+    run_id = run("collect", lake.folder, "--database", database, "--depth", "details").first().run_id
+    largest = run("profile-database", lake.folder, "--since-run", str(run_id))
+    assert rows_of(largest, "sort_position", "table_name") == [(1, "logged"), (2, "plain")]
+    assert run("profile-table", lake.folder, "--table", "spark_catalog", database, "plain").isEmpty()
+    assert rows_of(run("profile-live", database, "plain"), "row_count") == [(6000,)]
+
+
 def test_collected_runs_feed_the_reports(spark, tmp_path, database):
     lake = Lake(spark, str(tmp_path / "raw"))
     collect_run(lake, database=database, skip_unchanged=True)

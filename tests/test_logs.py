@@ -74,6 +74,15 @@ def test_time_travel_ends_at_the_last_version_that_needs_a_deleted_file(spark, l
     assert rows_of(cleanup.time_travel_horizon(spark, lake.folder)) == [(SOURCE, 1, 3, 1, 1)]
 
 
+def test_a_checkpoint_that_disagrees_with_its_log_is_found_out(spark, tmp_path):
+    lines = commit("t", 0, *(add(path, 1) for path in ("agreed", "omitted", "resized", "revived")))
+    lines += commit("t", 1, remove("revived")) + commit("t", 2, remove("agreed"))
+    shard = {"table_root": "t", "version": 1, "shard": 1, "shard_count": 1}
+    stored = [{**shard, "add_file": (path, size, 0)} for path, size in (("agreed", 1), ("resized", 2), ("revived", 1))]
+    lake = write_lake(spark, tmp_path, log_lines=lines, log_checkpoints=stored)
+    assert rows_of(logs.checkpoint_audit(spark, lake.folder)) == [("t", 1, 1, 1, 1, 1)]
+
+
 def test_starting_from_a_checkpoint_equals_starting_from_version_zero(sample_lake):
     from_zero = Snapshots(sample_lake.log_lines, sample_lake.checkpoints.limit(0)).describe().where("error IS NULL")
     from_checkpoint = Snapshots(sample_lake.log_lines, sample_lake.checkpoints).describe().where("error IS NULL")

@@ -1,5 +1,6 @@
 """The profiles on a lake small enough to work out by hand."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -134,9 +135,10 @@ def test_refresh_resumes_after_a_crash(lake, inventory, save_number, after_commi
 
 
 def test_refresh_repeats_no_finished_save_until_it_has_a_new_id(lake, inventory):
-    assert not refresh_lake(lake, inventory, "monday", since_run=2, max_saves=1)
+    recent = replace(lake, since_run=2)
+    assert not refresh_lake(recent, inventory, "monday", max_saves=1)
     with patch.object(saves, "save_databases", side_effect=AssertionError):
-        assert refresh_lake(lake, inventory.reopened(), "monday", since_run=2, max_saves=3)
+        assert refresh_lake(recent, inventory.reopened(), "monday", max_saves=3)
     assert rows_of(saves.database_summary(inventory)) == SUMMARY[1:]
 
     assert refresh_lake(lake, inventory, "tuesday")
