@@ -16,8 +16,10 @@ from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
 
-# State has one key per file or log action, which is more than executor memory holds. RocksDB keeps it on disk.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # A batch without rows would rewrite the saved tables for nothing.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State has one key per file or log action, which is more than executor memory holds. RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -51,7 +53,7 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str], forget_after: str |
     """Let each row of a stream through once. No row is ever dropped for being late.
 
     Spark's state holds a 128-bit digest per row, and by default keeps it for good. Given ``forget_after``, such as
-    "60 days", the state stays bounded, and a repeat that comes later than that after the first counts again.
+    "60 days", the state stays bounded, and a repeat that comes later than that after the first may count again.
     """
     marked = rows.withColumn("_digest", F.unhex(F.md5(F.to_json(F.struct(*identity)))))
     if forget_after is None:
@@ -101,7 +103,7 @@ def follow(job: StreamJob, rows: DataFrame, inventory: Inventory, interval: str
         .option("checkpointLocation", f"{inventory.folder}/_streams/{job.name}")
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    with _defaults(spark, _STREAM_SETTINGS):
         return writer.start()
 
 

@@ -92,6 +92,8 @@ def test_bounded_state_forgets_repeats_but_drops_no_late_line(spark, inventory,
     first = commit("t", 2, add("a", 1), at=minutes(900))
     deliver(job, first)
     deliver(job, commit("t", 1, add("b", 10)))
-    deliver(job, first + commit("t", 0, add("c", 100)))
+    deliver(job, commit("t", 0, add("c", 100)))
+    deliver(job, first)
+    assert inventory.table(logs.DAILY_WRITES).last_step(job.name) == 3
     assert rows_of(inventory.table(logs.DAILY_WRITES).read(), "bytes_added") == [(bytes_added,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
