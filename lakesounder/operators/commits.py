@@ -11,8 +11,9 @@ from lakesounder.operators import logs
 from lakesounder.operators.runs import with_run_facts
 from lakesounder.operators.tables import DELTA, described
 from lakesounder.scaling import ordering
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.skew import max_rows_per_key
 from lakesounder.sources.log_actions import ADD, MALFORMED, REMOVE
 from lakesounder.sources.schemas import COMMIT_KEY, RUN_TABLE_KEY
 
@@ -33,9 +34,8 @@ def _per_commit(rows: DataFrame, **sums: Column) -> DataFrame:
     )
 
 
-def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
-    """One row per commit and file. ``before`` is the file's last non-null ``remembered`` from an earlier commit."""
-    changes = (
+def _per_file_and_commit(actions: DataFrame) -> DataFrame:
+    return (
         logs.file_actions(actions)
         .groupBy(*logs.FILE_KEY, "version")
         .agg(
@@ -45,8 +45,24 @@ def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
             F.max(F.when(logs.is_action(REMOVE), F.col("size_bytes"))).alias("removed_bytes"),
         )
     )
-    last_version = actions.agg(or_zero(F.max("version"))).first()[0]
-    return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", last_version)
+
+
+def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
+    """One row per commit and file. ``before`` is the file's last non-null ``remembered`` from an earlier commit.
+
+    Only a log with very many versions can change one file too often for one task, so only those logs pay for blocks.
+    """
+
+    def with_before(part: DataFrame, in_blocks: bool) -> DataFrame:
+        changes = _per_file_and_commit(part)
+        return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", in_blocks)
+
+    many = max_rows_per_key(actions.sparkSession)
+    if actions.agg(or_zero(F.max("version"))).first()[0] < many:
+        return with_before(actions, in_blocks=False)
+    long_logs = Lookup(actions.where(F.col("version") >= many).select("table_root").distinct(), ["table_root"])
+    short, long = (long_logs.join(actions, F.struct("version", "path"), how) for how in ("left_anti", "left_semi"))
+    return with_before(short, in_blocks=False).unionByName(with_before(long, in_blocks=True))
 
 
 def snapshot_history(actions: DataFrame) -> DataFrame:

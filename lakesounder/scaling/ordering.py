@@ -149,20 +149,22 @@ def median_of_ranked(value: ColumnLike) -> Column:
 
 
 def with_previous_value(
-    rows: DataFrame, by: Sequence[str], step: str, value: Column, name: str, last_step: int
+    rows: DataFrame, by: Sequence[str], step: str, value: Column, name: str, in_blocks: bool = True
 ) -> DataFrame:
-    """Add the group's last non-null ``value`` from an earlier ``step``, an integer from 0 to ``last_step``."""
+    """Add the group's last non-null ``value`` from an earlier ``step``, a non-negative integer.
+
+    Turn ``in_blocks`` off for groups that are known to be short; it takes several shuffles where a window takes one.
+    """
 
     def previous(of: Column, group: Sequence[str], along: str) -> Column:
         earlier = _groups_of(group).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(of, ignorenulls=True).over(earlier)
 
-    block_steps = max_rows_per_key(rows.sparkSession)
-    if last_step < block_steps:
+    if not in_blocks:
         return rows.withColumn(name, previous(value, by, step))
 
     block_key = [*by, _BLOCK]
-    blocked = materialize(rows.withColumn(_BLOCK, whole_times(step, block_steps)))
+    blocked = materialize(rows.withColumn(_BLOCK, whole_times(step, max_rows_per_key(rows.sparkSession))))
     block_end = F.max_by(value, F.when(value.isNotNull(), F.col(step)))
     carried = blocked.groupBy(*block_key).agg(previous(block_end, by, _BLOCK).alias("_carried"))
     return (

@@ -76,7 +76,7 @@ def test_running_totals_equal_a_plain_window(any_spark, by):
 def test_previous_value_reaches_across_empty_blocks(any_spark):
     rows, value = skewed(any_spark, 120), F.when(F.col("id") % 22 < 2, F.col("id"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    actual = ordering.with_previous_value(rows, ["key"], "id", value, "before", last_step=119)
+    actual = ordering.with_previous_value(rows, ["key"], "id", value, "before")
     assert rows_of(actual, "id", "before") == rows_of(rows.select("id", F.last(value, ignorenulls=True).over(earlier)))
 
 
