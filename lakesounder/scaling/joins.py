@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesounder.functions.columns import ColumnLike, or_zero, total
-from lakesounder.scaling.scratch import materialize
+from lakesounder.functions.columns import ColumnLike, or_zero
+from lakesounder.scaling.scratch import materialize_with_totals
 from lakesounder.scaling.skew import SLICES, HotKeys
 
 BROADCAST_SETTING = "spark.lakesounder.maxBroadcastBytes"
@@ -29,9 +30,16 @@ class Lookup:
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
-        self.facts = materialize(facts)
+        self.facts, (size,) = materialize_with_totals(facts, _row_bytes(facts.schema))
         self.on = list(on)
-        self.fits_broadcast = _measured_bytes(self.facts) <= _broadcast_limit(facts.sparkSession)
+        self.is_empty = size == 0
+        self.fits_broadcast = size <= _broadcast_limit(facts.sparkSession)
+
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame], on: Sequence[str] | None = None) -> Lookup:
+        """A lookup of some of these rows and columns, perhaps renamed, without computing or measuring again."""
+        part = copy.copy(self)
+        part.facts, part.on = narrow(self.facts), list(on or self.on)
+        return part
 
     def join(
         self, rows: DataFrame, spread_by: ColumnLike, how: str = "inner", skewed_like: DataFrame | None = None
@@ -68,7 +76,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(-1 if turned_off else DEFAULT_BROADCAST_BYTES)))
 
 
-def _measured_bytes(frame: DataFrame) -> int:
+def _row_bytes(schema: T.StructType) -> Column:
     def content_bytes(field: T.StructField) -> Column:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             return or_zero(F.octet_length(field.name))
@@ -77,5 +85,4 @@ def _measured_bytes(frame: DataFrame) -> int:
             return or_zero(F.octet_length(F.to_json(field.name))) * 4
         return F.lit(0)
 
-    row_bytes = sum(map(content_bytes, frame.schema), F.lit(_BYTES_PER_FIELD * len(frame.schema)))
-    return frame.agg(total(row_bytes)).first()[0]
+    return sum(map(content_bytes, schema), F.lit(_BYTES_PER_FIELD * len(schema)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakesounder.sources.storage import OwnFolder
 
@@ -37,6 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, *amounts: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, and sum some amounts over the rows on their way, which spares a second job."""
+    observation = Observation()
+    sums = (F.sum(amount).alias(f"sum_{number}") for number, amount in enumerate(amounts))
+    kept = materialize(rows.observe(observation, *sums))
+    return kept, [observation.get.get(f"sum_{number}") or 0 for number in range(len(amounts))]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet: dearer to write, but later steps read only the columns and rows they ask for."""
     folder = scratch_folder(rows.sparkSession, "staged")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesounder.scaling.scratch import materialize_with_totals
+
 ROWS_PER_KEY_SETTING = "spark.lakesounder.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 50_000
 
@@ -48,9 +50,9 @@ class HotKeys:
         counts = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
         largest = counts.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(most)
         hot = largest.select(self._key.alias("_key"), slices.alias(SLICES))
-        found = hot.toArrow()
-        self.slices = min(sum(found[SLICES].to_pylist()), most)
-        self._keys = F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+        keys, (slices,) = materialize_with_totals(hot, F.col(SLICES))
+        self.slices = min(slices, most)
+        self._keys = F.broadcast(keys) if slices else None
 
     def __bool__(self) -> bool:
         return self._keys is not None

@@ -38,11 +38,14 @@ class StoragePath:
             stream.close()
 
     def create_with_text(self, text: str) -> None:
+        self.create_with_bytes(text.encode())
+
+    def create_with_bytes(self, content: bytes) -> None:
         """Make the file appear with its whole content or not at all. Raises FileExistsError if it is there."""
         draft = StoragePath(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
