@@ -61,6 +61,11 @@ def parent_folder(relative_path: ColumnLike) -> Column:
     return through_last_slash(without_trailing_slashes(relative_path))
 
 
+def likely_root(path: ColumnLike) -> Column:
+    """A guess at a file's table from its path alone: the folder above its first partition or hidden folder."""
+    return through_last_slash(F.substring_index(F.replace(path, F.lit("/_"), F.lit("/=")), "=", 1))
+
+
 def entry_name(path: ColumnLike) -> Column:
     """The last segment, with its final slash if it has one."""
     path = as_column(path)

@@ -1,103 +1,87 @@
 """A file inventory that mirrors storage: unlike the plain one, it also forgets files that are gone.
 
-Many runs are applied in one pass. Each run gets one bit, rising with its id, and the lowest bit stands for the saved
-table. The runs that saw a file, or that walked a table, are then a single number that an aggregate can build.
+A walk deletes a file by not listing it, and an entry that comes late takes that back. So the mirror is derived from
+saved *evidence*, which only ever grows and does not depend on the order of arrival: the runs that saw each file, that
+walked each table, and that failed to read each folder. A save derives the mirror anew for the tables that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesounder.functions import paths, units
-from lakesounder.functions.columns import or_zero
-from lakesounder.inventory.store import Inventory, SavedTable, Step
-from lakesounder.operators.listings import in_unreadable_folders
+from lakesounder.functions import paths
+from lakesounder.inventory.partitioning import by_group
+from lakesounder.inventory.store import Inventory
 from lakesounder.scaling.joins import Lookup, join_lookup
-from lakesounder.scaling.scratch import materialize
-from lakesounder.sources.schemas import WALK_KEY
 
 FILE_MIRROR = "file_mirror"
-RUNS_PER_PASS = 60
+EVIDENCE = "file_mirror_evidence"
 
 _KEY = ("table_path", "path")
-_WRITER = "sync"
-_SAVED_BIT = 1
+_SEEN, _WALKED, _UNREADABLE = "seen", "walked", "unreadable"
 
 
 def sync_files(inventory: Inventory, entries: DataFrame, failures: DataFrame) -> None:
-    """Insert, update and delete files so that the mirror shows what the given runs, taken in order, found.
+    """Insert, update and delete files so that the mirror shows what all runs so far, taken in order, found.
 
     A walk deletes the saved files of its table that it does not list, unless they lie in a folder that it could not
-    read. A run's changes become visible together. Absence from a walk is what deletes a file, so pass runs only when
-    they are complete; runs that the mirror already includes are skipped.
+    read. Runs, entries and failures may come late, in parts or again, with the same result. The changes of one call
+    become visible together; after a stop, repeat the call.
     """
-    table = inventory.table(FILE_MIRROR)
-    synced = table.last_step(_WRITER)
-    if synced is not None:
-        entries = entries.where(F.col("run_id") > synced)
-    run_ids = sorted(row.run_id for row in entries.select("run_id").distinct().collect())
-    for start in range(0, len(run_ids), RUNS_PER_PASS):
-        runs = run_ids[start : start + RUNS_PER_PASS]
-        _apply_runs(table, entries.where(F.col("run_id").between(runs[0], runs[-1])), failures, runs)
-    table.create_if_absent(_sightings(entries))
-
-
-def _sightings(entries: DataFrame) -> DataFrame:
-    return entries.where(paths.is_file("path", "size_bytes")).select(
-        *_KEY, "size_bytes", F.col("run_id").alias("first_run_id"), F.col("run_id").alias("last_run_id")
-    )
+    partitioning = by_group("table_path", spread_by="path")
+    evidence, arrived = inventory.table(EVIDENCE), _as_evidence(entries, failures)
+    evidence.merge(arrived, _joint_evidence, partitioning=by_group("table_path"))
+
+    touched = Lookup(arrived.select("table_path").distinct(), ["table_path"])
+    known = touched.join(evidence.read_near(touched.facts, by_group("table_path")), "path", "left_semi")
 
+    def replace_touched(saved: DataFrame, survivors: DataFrame) -> DataFrame:
+        return touched.join(saved, "path", "left_anti").unionByName(survivors)
 
-def _bit_of(run_id: str, runs: Sequence[int]) -> Column:
-    return units.power_of_two(F.array_position(F.lit(runs).cast("array<bigint>"), F.col(run_id)))
+    inventory.table(FILE_MIRROR).merge(_survivors(known), replace_touched, partitioning=partitioning, near=known)
 
 
-def _apply_runs(table: SavedTable, entries: DataFrame, failures: DataFrame, runs: Sequence[int]) -> None:
-    failed = failures.select(*WALK_KEY, F.lit(True).alias("failed")).distinct()
-    walks = entries.select(*WALK_KEY).distinct().join(failed, list(WALK_KEY), "left")
-    per_table = walks.withColumn("bit", _bit_of("run_id", runs)).groupBy("table_path").agg(
-        F.bit_or("bit").alias("walked"), F.bit_or(F.when(F.col("failed"), F.col("bit"))).alias("hindered")
+def _as_evidence(entries: DataFrame, failures: DataFrame) -> DataFrame:
+    seen = entries.where(paths.is_file("path", "size_bytes")).select(*_KEY, "run_id", "size_bytes")
+    walked = entries.select("table_path", F.lit("").alias("path"), "run_id").distinct()
+    return (
+        seen.withColumn("kind", F.lit(_SEEN))
+        .unionByName(walked.withColumn("kind", F.lit(_WALKED)), allowMissingColumns=True)
+        .unionByName(failures.select(*_KEY, "run_id", F.lit(_UNREADABLE).alias("kind")), allowMissingColumns=True)
+        .select(*_KEY, "kind", F.array("run_id").alias("run_ids"), "size_bytes")
     )
-    walked = Lookup(per_table, ["table_path"])
 
-    def combine(saved: DataFrame, found: DataFrame) -> DataFrame:
-        affected = walked.join(saved, "path", "left_semi").withColumn("bit", F.lit(_SAVED_BIT))
-        sightings = affected.unionByName(found.withColumn("bit", _bit_of("last_run_id", runs)))
-        excuses = _excuses(sightings, walked.facts.dropna(subset="hindered"), failures, runs)
-        evidence = walked.join(sightings, "path").unionByName(excuses, allowMissingColumns=True)
-        return walked.join(saved, "path", "left_anti").unionByName(_survivors(evidence, runs))
 
-    table.merge(_sightings(entries), combine, Step(_WRITER, runs[-1]))
+def _all_runs() -> Column:
+    return F.array_distinct(F.flatten(F.collect_set("run_ids")))
 
 
-def _excuses(sightings: DataFrame, hindered: DataFrame, failures: DataFrame, runs: Sequence[int]) -> DataFrame:
-    """For each file and each run that missed it because its folder was unreadable, that run's bit as ``excused``."""
-    files = (
-        join_lookup(sightings, hindered, ["table_path"], "path")
-        .groupBy(*_KEY)
-        .agg(F.max("hindered").bitwiseAND(F.bitwise_not(F.bit_or("bit"))).alias("missed"))
-    )
-    misses = files.withColumn("run_id", F.explode(F.lit(runs).cast("array<bigint>"))).where(
-        F.col("missed").bitwiseAND(_bit_of("run_id", runs)) != 0
-    )
-    return in_unreadable_folders(materialize(misses), failures).select(*_KEY, _bit_of("run_id", runs).alias("excused"))
+def _joint_evidence(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+    last_size = F.max_by("size_bytes", F.array_max("run_ids")).alias("size_bytes")
+    return saved.unionByName(arrived).groupBy(*_KEY, "kind").agg(F.sort_array(_all_runs()).alias("run_ids"), last_size)
 
 
-def _survivors(evidence: DataFrame, runs: Sequence[int]) -> DataFrame:
+def _survivors(evidence: DataFrame) -> DataFrame:
     """The files that were seen after the last walk that proved them absent, dated from the first such sighting."""
-    accounted_for = F.bit_or("bit").bitwiseOR(or_zero(F.bit_or("excused")))
-    files = evidence.groupBy(*_KEY).agg(
-        F.max_by("size_bytes", "last_run_id").alias("size_bytes"),
-        F.min("first_run_id").alias("first_run_id"),
-        F.max("last_run_id").alias("last_run_id"),
-        F.bit_or("bit").alias("seen"),
-        F.max("walked").bitwiseAND(F.bitwise_not(accounted_for)).alias("absent"),
+    seen, walked, unreadable = (evidence.where(F.col("kind") == kind) for kind in (_SEEN, _WALKED, _UNREADABLE))
+    files = join_lookup(seen, walked.select("table_path", F.col("run_ids").alias("walks")), ["table_path"], "path")
+
+    unreadable = unreadable.select("table_path", F.col("path").alias("folder"), "run_ids")
+    folders = Lookup(unreadable, ["table_path", "folder"])
+    hindered = folders.narrowed(lambda rows: rows.select("table_path").distinct(), ["table_path"])
+    above = hindered.join(seen, "path", "left_semi").select(
+        *_KEY, F.explode(paths.folder_prefixes("path")).alias("folder")
+    )
+    excuses = folders.join(above, "path").groupBy(*_KEY).agg(_all_runs().alias("excused"))
+
+    accounted_for = F.concat("run_ids", F.coalesce("excused", F.array()))
+    since = F.filter("run_ids", lambda run_id: F.col("last_absence").isNull() | (run_id > F.col("last_absence")))
+    return (
+        files.join(excuses, list(_KEY), "left")
+        .withColumn("last_absence", F.array_max(F.array_except("walks", accounted_for)))
+        .select(
+            *_KEY, "size_bytes", F.array_min(since).alias("first_run_id"), F.array_max("run_ids").alias("last_run_id")
+        )
+        .dropna(subset="first_run_id")
     )
-    # Negating a power of two sets all bits from it upward; x & -x is the lowest bit of x.
-    seen_since = F.col("seen").bitwiseAND(-units.power_of_two_floor("absent"))
-    comeback = F.element_at(F.lit(runs), F.bit_count(seen_since.bitwiseAND(-seen_since) - 1))
-    first_run_id = F.when(F.col("absent") == 0, F.col("first_run_id")).otherwise(comeback).alias("first_run_id")
-    return files.where(F.col("seen") > F.col("absent")).select(*_KEY, "size_bytes", first_run_id, "last_run_id")

@@ -17,41 +17,42 @@ TRACKED = ("id", "location", "num_files", "size_bytes")
 def save_stats_history(inventory: Inventory, details: DataFrame) -> None:
     """Extend each table's open period with the given runs, or close it and open the next where the values changed.
 
-    A period lasts from ``from_run_id`` up to, but not including, ``to_run_id``. Its ``last_run_id`` is the last run
-    that confirmed it; descriptions no newer than that are skipped, so a repeated run changes nothing.
+    A period lasts from ``from_run_id`` up to, but not including, ``to_run_id``, and lists the ``run_ids`` that
+    confirmed it. So a description that comes late splits the period that it falls in, and a repeat changes nothing.
     """
+    earliest = details.agg(F.min("run_id")).first()[0]
+    is_settled = F.coalesce(F.col("to_run_id") <= F.lit(earliest), F.lit(False))
+
+    def with_rebuilt_periods(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+        return saved.where(is_settled).unionByName(_periods(saved.where(~is_settled).unionByName(arrived)))
+
     observations = described(details, *TRACKED).select(
         *TABLE_KEY,
         F.col("run_id").alias("from_run_id"),
         F.lit(None).cast("bigint").alias("to_run_id"),
         *TRACKED,
         F.lit(1).cast("bigint").alias("observations"),
-        F.col("run_id").alias("last_run_id"),
+        F.array("run_id").alias("run_ids"),
     )
-    inventory.table(STATS_HISTORY).merge(observations, _extend_periods)
-
-
-def _extend_periods(saved: DataFrame, observations: DataFrame) -> DataFrame:
-    """Closed periods pass through unshuffled. The windows see a table's open period and one row per new run."""
-    is_open = F.col("to_run_id").isNull()
-    table = Window.partitionBy(*TABLE_KEY)
-    in_order = table.orderBy("from_run_id")
-    values = F.struct(*TRACKED)
-
-    open_periods = saved.where(is_open).withColumn("confirmed", F.col("last_run_id"))
-    known = F.col("confirmed").isNull() & (F.col("from_run_id") <= F.max("confirmed").over(table))
-    periods = (
-        open_periods.unionByName(observations, allowMissingColumns=True)
-        .withColumn("known", flag(known))
-        .where(F.col("known") == 0)
+    inventory.table(STATS_HISTORY).merge(observations, with_rebuilt_periods)
+
+
+def _periods(pieces: DataFrame) -> DataFrame:
+    """Take periods apart into their runs and put them together again. The windows see one row per run."""
+    in_order, values = Window.partitionBy(*TABLE_KEY).orderBy("run_id"), F.struct(*TRACKED)
+    return (
+        pieces.repartition(*TABLE_KEY)
+        .select(*TABLE_KEY, *TRACKED, F.explode("run_ids").alias("run_id"))
+        .distinct()
         .withColumn("changed", flag(~values.eqNullSafe(F.lag(values).over(in_order))))
         .withColumn("period", F.sum("changed").over(in_order))
         .groupBy(*TABLE_KEY, "period", *TRACKED)
         .agg(
-            F.min("from_run_id").alias("from_run_id"),
-            F.sum("observations").alias("observations"),
-            F.max("last_run_id").alias("last_run_id"),
+            F.min("run_id").alias("run_id"),
+            F.count("*").alias("observations"),
+            F.sort_array(F.collect_list("run_id")).alias("run_ids"),
         )
-        .withColumn("to_run_id", F.lead("from_run_id").over(in_order))
+        .withColumn("to_run_id", F.lead("run_id").over(in_order))
+        .withColumnRenamed("run_id", "from_run_id")
+        .drop("period")
     )
-    return saved.where(~is_open).unionByName(periods.drop("period"))

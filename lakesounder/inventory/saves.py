@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesounder.functions import paths
 from lakesounder.functions.columns import total
-from lakesounder.inventory.store import Inventory, SavedTable, Step
+from lakesounder.inventory.partitioning import by_group
+from lakesounder.inventory.store import Combine, Inventory, SavedTable, Step
 from lakesounder.operators import merging
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.sources.schemas import DATABASE_KEY, TABLE_KEY
@@ -44,16 +46,14 @@ def checked_upsert(
     upsert_into(table, merging.newest_per_key(accepted, keys) if per_run else accepted, keys)
 
 
-def _keep_newest(
-    table: SavedTable, source: DataFrame, keys: Sequence[str], step: Step | None, *tie_breaks: Column
-) -> None:
+def _keep_newest(keys: Sequence[str], *tie_breaks: Column) -> Combine:
     """Upsert, except that a row never replaces one from a later run, so late and repeated runs do no harm."""
 
     def combine(saved: DataFrame, rows: DataFrame) -> DataFrame:
         both = saved.withColumn("_saved", F.lit(True)).unionByName(rows.withColumn("_saved", F.lit(False)))
         return merging.newest_per_key(both, keys, *tie_breaks, F.asc("_saved")).drop("_saved")
 
-    table.merge(source, combine, step)
+    return combine
 
 
 def save_databases(inventory: Inventory, databases: DataFrame, step: Step | None = None) -> None:
@@ -70,20 +70,21 @@ def save_tables(inventory: Inventory, tables: DataFrame, step: Step | None = Non
 def save_table_stats(inventory: Inventory, stats: DataFrame, step: Step | None = None) -> None:
     """Save ``tables.table_stats``. A table that was dropped or failed keeps its last good row."""
     rows = stats.select(*TABLE_KEY, *stats.drop(*TABLE_KEY).columns)
-    _keep_newest(inventory.table(TABLE_STATS), rows, TABLE_KEY, step)
+    inventory.table(TABLE_STATS).merge(rows, _keep_newest(TABLE_KEY), step)
 
 
 def save_file_stats(inventory: Inventory, stats: DataFrame, step: Step | None = None) -> None:
     """Save ``files.file_stats`` by path; repeats do no harm. A file in nested tables goes to the innermost."""
     innermost = (F.length("table_path").desc(), F.asc("table_path"))
-    _keep_newest(inventory.table(FILE_STATS), stats.select(*_FILE_COLUMNS), ["path"], step, *innermost)
+    # Nested tables list one path under several table_paths, so its partition must follow from the path alone.
+    partitioning = by_group(paths.likely_root("path"), spread_by="path")
+    rows = stats.select(*_FILE_COLUMNS)
+    inventory.table(FILE_STATS).merge(rows, _keep_newest(["path"], *innermost), step, partitioning)
 
 
 def rebuild(inventory: Inventory, name: str, rows: DataFrame) -> None:
-    """Drop a table, if it exists, and create it again from the rows. This is how stale rows leave the inventory."""
-    table = inventory.table(name)
-    table.drop()
-    table.create_if_absent(rows)
+    """Drop a table, if it exists, in favour of one made of the rows. This is how stale rows leave the inventory."""
+    inventory.table(name).rebuild(rows)
 
 
 def saved_files_per_table(inventory: Inventory) -> DataFrame:

@@ -1,10 +1,10 @@
 """Saved Parquet tables that change all at once or not at all.
 
-Spark cannot merge into a Parquet table or overwrite one that it is reading. So a save writes the new rows to a new
-folder, then adds a small numbered file that names this folder as current, and last points the catalog at it::
+Spark cannot merge into a Parquet table or overwrite one that it is reading. So a save writes its rows to a new folder,
+then adds a small numbered file that names the table's current folders, and last points the catalog at them::
 
-    <inventory>/<table>/data-<id>/...        the rows of one version
-    <inventory>/<table>/_versions/<n>.json   which folder is current, its schema, and the steps it includes
+    <inventory>/<table>/data-<id>/[part=<n>/]...   the rows of one save: the whole table, or the partitions it touched
+    <inventory>/<table>/_versions/<n>.json         the current folders, the schema, and the steps that are included
 
 The numbered files alone say what a table holds. A write that dies before its file exists was never made, and a
 session with an empty catalog finds everything again. Each table must have one writer at a time.
@@ -13,26 +13,37 @@ session with an empty catalog finds everything again. Each table must have one w
 from __future__ import annotations
 
 import json
+import re
 import threading
+import time
 import uuid
-from collections import deque
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakesounder.functions.columns import or_zero
+from lakesounder.inventory.partitioning import MIN_PARTITIONS, Partitioning, partitions_for
+from lakesounder.scaling.frames import local_frame
 from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.catalog import quoted
 from lakesounder.sources.storage import OwnFolder, StoragePath
 
 DEFAULT_DATABASE = "dataops"
+DEFAULT_RETENTION = timedelta(days=7)
 
-# Superseded versions stay for queries that are still reading them, until this process has saved so many newer ones.
-KEPT_VERSIONS = 5
+# A partition that has been added to this often is rewritten in one piece.
+MAX_FOLDERS_PER_PARTITION = 8
 
 _OWNER_PROPERTY = "lakesounder.folder"
+_PART = "part"
+_BYTES_PER_ROW = 32
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Step(NamedTuple):
@@ -46,21 +57,59 @@ class ConcurrentSaveError(RuntimeError):
     """Another writer changed the table during a save, which was therefore not applied."""
 
 
+class _Folder(NamedTuple):
+    """What one save wrote for one partition, or for a whole table that has none."""
+
+    save: str
+    partition: int | None = None
+    bytes: int = 0
+
+    @property
+    def path(self) -> str:
+        return self.save if self.partition is None else f"{self.save}/{_PART}={self.partition}"
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    data_folder: str | None = None
+    saved_at: float = 0.0
+    # None for a table that does not exist.
     schema: dict | None = None
+    folders: Sequence[_Folder] = ()
+    # What the table's ``Partitioning`` was given; 0 if it has none.
+    partitions: int = 0
     steps: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, text: str) -> _Version:
+        fields = json.loads(text)
+        # Early version files name a single folder.
+        single = fields.pop("data_folder", None)
+        folders = fields.pop("folders", [[single]] if single else [])
+        return cls(folders=[_Folder(*folder) for folder in folders], **fields)
+
+    @property
+    def saves(self) -> set[str]:
+        return {folder.save for folder in self.folders}
+
 
 class Inventory:
-    """A folder of saved tables, shown in the session's catalog as ``database``."""
+    """A folder of saved tables, shown in the session's catalog as ``database``.
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> None:
+    Superseded rows stay on storage for ``retention``, for the queries that are still reading them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str = DEFAULT_DATABASE,
+        retention: timedelta = DEFAULT_RETENTION,
+    ) -> None:
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self.database = database
+        self.retention = retention
         self._tables: dict[str, SavedTable] = {}
         self._lock = threading.Lock()
 
@@ -71,7 +120,7 @@ class Inventory:
 
     def reopened(self) -> Inventory:
         """The same inventory as a new process would see it, knowing only what storage holds."""
-        return Inventory(self.spark, self.folder, self.database)
+        return Inventory(self.spark, self.folder, self.database, self.retention)
 
     def table(self, name: str) -> SavedTable:
         """The table of that name, which need not exist yet."""
@@ -80,9 +129,17 @@ class Inventory:
                 self._tables[name] = SavedTable(self, name)
             return self._tables[name]
 
+    def expired_folders(self) -> list[str]:
+        """``SavedTable.expired_folders`` of all tables."""
+        names = sorted(StoragePath(self.spark, self.folder).child_names())
+        return [folder for name in names for folder in self.table(name).expired_folders()]
+
 
 class SavedTable:
-    """One table of an inventory. The first save creates it, and the inventory's database if that is absent."""
+    """One table of an inventory. The first save creates it, and the inventory's database if that is absent.
+
+    A table that is saved with a ``Partitioning`` must always be given one that numbers its rows the same way.
+    """
 
     def __init__(self, inventory: Inventory, name: str) -> None:
         self.inventory = inventory
@@ -91,17 +148,26 @@ class SavedTable:
         self._spark = inventory.spark
         self._folder = StoragePath(inventory.spark, f"{inventory.folder}/{name}")
         self._known = _Version()
-        self._written: deque[OwnFolder] = deque()
+        self._written: dict[str, OwnFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._current().data_folder is not None
+        return self._current().schema is not None
 
     def read(self) -> DataFrame:
-        """The current version. Later saves do not change the frame."""
+        """The current version. Later saves do not change the frame for as long as the inventory's retention."""
         version = self._current()
-        if version.data_folder is None:
+        if version.schema is None:
             raise LookupError(f"The inventory at {self.inventory.folder} has no table {self.name}")
-        return self._rows_of(version)
+        return self._rows_of(version, version.folders)
+
+    def read_near(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+        """Only the partitions that a merge of these rows would read."""
+        version = self._current()
+        if not version.partitions:
+            return self.read()
+        touched = _rows_per_partition(rows, partitioning, version.partitions)
+        return self._rows_of(version, _within_reach(version, partitioning, touched))
 
     def last_step(self, writer: str) -> int | None:
         """The number of the writer's last step that the table includes."""
@@ -119,97 +185,174 @@ class SavedTable:
         self.replace(rows)
         return True
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
+    def replace(self, rows: DataFrame, step: Step | None = None, partitioning: Partitioning | None = None) -> None:
         """Make the rows the table's whole content, and their columns its columns."""
-        self._save(lambda _saved: rows, step)
+        base = self._current()
+        self._save(_Version(base.number, steps=base.steps), rows, None, step, partitioning)
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """``drop`` and ``replace`` in one: until the new rows are written, the old table stays as it is."""
+        self._save(_Version(self._current().number), rows, None, None, None)
 
     def merge(
-        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
+        self,
+        source: DataFrame,
+        combine: Combine,
+        step: Step | None = None,
+        partitioning: Partitioning | None = None,
+        near: DataFrame | None = None,
     ) -> None:
         """Save ``combine(saved rows, source)``. An absent table counts as empty, with the source's columns.
 
-        If the table already includes ``step`` nothing is written, so even a merge that adds up is safe to retry.
+        With a partitioning, only the partitions within reach of the source, or else of the rows ``near``, are combined
+        and rewritten. If the table already includes ``step`` nothing is written, so even a merge that adds up is safe
+        to retry.
         """
+        self._save(self._current(), source, combine, step, partitioning, near)
 
-        def merged(saved: DataFrame | None) -> DataFrame:
-            if saved is None:
-                return combine(source.limit(0), source)
-            return combine(saved, source).select(*saved.columns).to(saved.schema)
-
-        self._save(merged, step)
+    def extend(self, rows: DataFrame, combine: Combine, step: Step, partitioning: Partitioning) -> None:
+        """Add rows beside the saved ones. Only when a partition has been added to many times is it a ``merge``."""
+        self._save(self._current(), rows, combine, step, partitioning, may_add=True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the others. A crash may leave only some of them; a retry must allow for that."""
+        """Add rows in place to an unpartitioned table. A crash may leave only some; a retry must allow for that."""
         if not self.create_if_absent(rows):
-            rows.to(self.read().schema).write.mode("append").parquet(self._data_uri(self._current()))
+            (folder,) = self._current().folders
+            rows.to(self.read().schema).write.mode("append").parquet(f"{self._folder.uri}/{folder.path}")
             self._spark.catalog.refreshTable(self.sql_name)
 
     def drop(self) -> None:
         """Forget the table and its steps, so that the next save starts afresh. Its files stay on storage."""
         base = self._current()
-        if base.data_folder is None:
+        if base.schema is None:
             self.register()
         else:
             self._commit(_Version(base.number + 1))
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not need. They may be deleted while no job uses the table."""
-        current = self._current().data_folder
+    def expired_folders(self) -> list[str]:
+        """The data folders that no version of the retention period needs. They may be deleted while nothing is saved.
+
+        A process removes those that it wrote itself. Deleting the others is left to the inventory's owner.
+        """
+        version, cutoff = self._current(), time.time() - self.inventory.retention.total_seconds()
+        needed = version.saves
+        while version.number > 1 and version.saved_at > cutoff:
+            version = _Version.parse(self._version_file(version.number - 1).read_text())
+            needed |= version.saves
         names = sorted(self._folder.child_names())
-        return [f"{self._folder.uri}/{name}" for name in names if name.startswith("data-") and name != current]
+        return [f"{self._folder.uri}/{name}" for name in names if name.startswith("data-") and name not in needed]
 
     def register(self) -> None:
-        """Bring the catalog in line with storage. Every save does this; a session that only reads calls it once."""
-        version, listed = self._current(), self._check_catalog_entry()
-        if version.data_folder is None:
-            if listed:
-                self._spark.sql(f"DROP TABLE {self.sql_name}")
-            return
-        location = _literal(self._data_uri(version))
-        schema = StructType.fromJson(version.schema)
-        if listed and self._spark.table(self.sql_name).dtypes == self._rows_of(version).dtypes:
+        """Bring the catalog in line with storage. Every save does this; a session that only reads calls it once.
+
+        A table with partitions is shown as a view, the only thing that a catalog can point at many folders in one step.
+        """
+        version, listed_as = self._current(), self._catalog_entry()
+        kind = version.schema and ("VIEW" if version.partitions else "TABLE")
+        schema = version.schema and StructType.fromJson(version.schema)
+        location = kind == "TABLE" and _literal(f"{self._folder.uri}/{version.folders[0].path}")
+        if listed_as == kind == "TABLE" and self._spark.table(self.sql_name).schema.toDDL() == schema.toDDL():
             self._spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
             return
-        if listed:
-            self._spark.sql(f"DROP TABLE {self.sql_name}")
-        database = quoted(self.inventory.database)
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.inventory.folder)}")
-        self._spark.sql(
-            f"CREATE TABLE {self.sql_name} ({schema.toDDL()}) USING parquet LOCATION {location} "
-            f"TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self._folder.uri)})"
-        )
-
-    def _save(self, new_rows: Callable[[DataFrame | None], DataFrame], step: Step | None) -> None:
-        base = self._current()
+        if listed_as and not listed_as == kind == "VIEW":
+            self._spark.sql(f"DROP {listed_as} {self.sql_name}")
+        if not kind:
+            return
+        if not listed_as:
+            database = quoted(self.inventory.database)
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.inventory.folder)}")
+        owner = f"TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self._folder.uri)})"
+        if kind == "VIEW":
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} {owner} AS {self._select(version, schema)}")
+        else:
+            columns = schema.toDDL()
+            self._spark.sql(f"CREATE TABLE {self.sql_name} ({columns}) USING parquet LOCATION {location} {owner}")
+
+    def _select(self, version: _Version, schema: StructType) -> str:
+        if not version.folders:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema)
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        any_folder = "{" + ",".join(folder.path for folder in version.folders) + "}"
+        return f"SELECT * FROM {quoted('parquet', f'{_without_wildcards(self._folder.uri)}/{any_folder}')}"
+
+    def _save(
+        self,
+        base: _Version,
+        source: DataFrame,
+        combine: Combine | None,
+        step: Step | None,
+        partitioning: Partitioning | None,
+        near: DataFrame | None = None,
+        may_add: bool = False,
+    ) -> None:
         if step and self.includes(step):
             self.register()
             return
-        self._check_catalog_entry()
-        rows = new_rows(self._rows_of(base) if base.data_folder else None)
-        target = self._folder.new_folder("data")
-        rows.write.parquet(target.uri)
-        steps = base.steps | {step.writer: step.number} if step else base.steps
-        self._commit(_Version(base.number + 1, target.name, rows.schema.toNullable().jsonValue(), steps))
-        self._written.append(target)
-        if len(self._written) > KEPT_VERSIONS:
-            self._written.popleft().remove()
+        self._catalog_entry()
+        partitions, affected = self._affected(base, source if near is None else near, partitioning)
+        most_folders = max(Counter(folder.partition for folder in affected).values(), default=0)
+        if combine is None or (may_add and partitions == base.partitions and most_folders < MAX_FOLDERS_PER_PARTITION):
+            rows, affected = source, []
+        else:
+            rows = combine(self._rows_of(base, affected) if base.schema else source.limit(0), source)
+        if base.schema:
+            rows = rows.to(StructType.fromJson(base.schema))
 
-    def _check_catalog_entry(self) -> bool:
-        """Whether the catalog lists this table. Somebody else's table of the same name is an error."""
+        folders = [*(set(base.folders) - set(affected)), *self._write(rows, partitioning, partitions)]
+        steps = base.steps | {step.writer: step.number} if step else base.steps
+        schema = rows.schema.toNullable().jsonValue()
+        self._commit(_Version(base.number + 1, 0.0, schema, sorted(folders), partitions, steps))
+
+    def _affected(
+        self, base: _Version, rows: DataFrame, partitioning: Partitioning | None
+    ) -> tuple[int, Sequence[_Folder]]:
+        """The number of partitions after a save of these rows, and the folders that it must rewrite."""
+        if partitioning is None:
+            return 0, base.folders
+        if partitioning.known is not None:
+            return 1, _within_reach(base, partitioning, partitioning.known) if base.partitions else base.folders
+        touched = _rows_per_partition(rows, partitioning, base.partitions or MIN_PARTITIONS)
+        size = max(sum(folder.bytes for folder in base.folders), touched.total() * _BYTES_PER_ROW)
+        if (partitions := partitions_for(self._spark, size)) > base.partitions:
+            return partitions, base.folders
+        return base.partitions, _within_reach(base, partitioning, touched)
+
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None, partitions: int) -> list[_Folder]:
+        target = self._folder.new_folder("data")
+        self._written[target.name] = target
+        if partitioning is None:
+            rows.write.parquet(target.uri)
+            return [_Folder(target.name)]
+        numbered = rows.withColumn(_PART, or_zero(partitioning.number(partitions)))
+        if partitioning.known is None:
+            # Otherwise every task would write a file to each of very many partitions.
+            numbered = numbered.hint("rebalance", _PART)
+        numbered.write.partitionBy(_PART).parquet(target.uri)
+        numbers = {name: name.removeprefix(f"{_PART}=") for name in target.child_names() if name.startswith(_PART)}
+        return [_Folder(target.name, int(number), (target / name).size()) for name, number in numbers.items()]
+
+    def _catalog_entry(self) -> str | None:
+        """Whether the catalog lists this table as a TABLE or a VIEW. Somebody else's of the same name is an error."""
         if not self._spark.catalog.tableExists(self.sql_name):
-            return False
+            return None
         owner = self._spark.sql(f"SHOW TBLPROPERTIES {self.sql_name} ({_literal(_OWNER_PROPERTY)})").collect()[0]
         if owner["value"] != self._folder.uri:
             raise ValueError(f"{self.sql_name} exists and does not belong to the inventory at {self.inventory.folder}")
-        return True
+        return "VIEW" if self._spark.catalog.getTable(self.sql_name).tableType == "VIEW" else "TABLE"
 
     def _commit(self, version: _Version) -> None:
+        version = replace(version, saved_at=time.time())
         try:
             self._version_file(version.number).create_with_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentSaveError(f"{self.sql_name} already has a version {version.number}") from error
         self._known = version
         self.register()
+        for name in self._written.keys() - version.saves:
+            age = version.saved_at - self._superseded_at.setdefault(name, version.saved_at)
+            if age >= self.inventory.retention.total_seconds():
+                self._written.pop(name).remove()
+                del self._superseded_at[name]
 
     def _current(self) -> _Version:
         # Versions have no gaps, so the last is found in strides that double, without listing them all.
@@ -220,17 +363,30 @@ class SavedTable:
             else:
                 stride //= 2
         if number != self._known.number:
-            self._known = _Version(**json.loads(self._version_file(number).read_text()))
+            self._known = _Version.parse(self._version_file(number).read_text())
         return self._known
 
     def _version_file(self, number: int) -> StoragePath:
         return self._folder / f"_versions/{number:010d}.json"
 
-    def _data_uri(self, version: _Version) -> str:
-        return f"{self._folder.uri}/{version.data_folder}"
+    def _rows_of(self, version: _Version, folders: Sequence[_Folder]) -> DataFrame:
+        schema, root = StructType.fromJson(version.schema), _without_wildcards(self._folder.uri)
+        if not folders:
+            return local_frame(self._spark, [], schema.toDDL())
+        return self._spark.read.schema(schema).parquet(*(f"{root}/{folder.path}" for folder in folders))
+
+
+def _rows_per_partition(rows: DataFrame, partitioning: Partitioning, partitions: int) -> Counter[int]:
+    return Counter(dict(rows.groupBy(or_zero(partitioning.number(partitions))).count().collect()))
+
+
+def _within_reach(version: _Version, partitioning: Partitioning, touched: Iterable[int]) -> list[_Folder]:
+    reached = partitioning.within_reach({folder.partition for folder in version.folders}, touched)
+    return [folder for folder in version.folders if folder.partition in reached]
+
 
-    def _rows_of(self, version: _Version) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(version.schema)).parquet(self._data_uri(version))
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _literal(text: str) -> str:

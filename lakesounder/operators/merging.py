@@ -43,7 +43,7 @@ def combine_matches(
 def add_up(target: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the increments to the target's rows of the same key; all columns but the key are summed."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    return combine_matches(target, increments, keys, lambda rows: rows.groupBy(*keys).agg(*sums))
+    return target.unionByName(increments).groupBy(*keys).agg(*sums)
 
 
 def with_rejection_reason(source: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -69,14 +69,16 @@ def saved_files_per_table(spark: SparkSession, lake_dir: str) -> DataFrame:
 def sync_file_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The saved mirror of storage, from which files vanish once a listing proves them gone."""
     lake = Lake(spark, lake_dir)
-    inventory = _after_all_runs(lambda inventory, rows: mirror.sync_files(inventory, rows, lake.failures), lake.entries)
+    inventory = Inventory.scratch(spark)
+    for batch in run_batches(lake.entries):
+        mirror.sync_files(inventory, lake.entries.where(batch), lake.failures.where(batch))
     return inventory.table(mirror.FILE_MIRROR).read()
 
 
 def table_stats_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The saved periods in which each table's id, location, file count and size stayed the same."""
     inventory = _after_all_runs(periods.save_stats_history, Lake(spark, lake_dir).details)
-    return inventory.table(periods.STATS_HISTORY).read().drop("last_run_id")
+    return inventory.table(periods.STATS_HISTORY).read().drop("run_ids")
 
 
 def _with_tables_by_id(spark: SparkSession, lake_dir: str) -> Inventory:

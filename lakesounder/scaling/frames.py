@@ -40,6 +40,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     All jobs are waited for, even if one fails; then the first failure is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

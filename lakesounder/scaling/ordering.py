@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions.columns import ColumnLike, as_column, or_zero
 from lakesounder.functions.units import whole_times
-from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.scaling.scratch import materialize, materialize_with_totals, stage
 from lakesounder.scaling.skew import SLICES, HotKeys, max_rows_per_key
 
 _BLOCK = "_block"
@@ -35,8 +35,8 @@ def with_running_totals(
     """
     if not by:
         return with_running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, running, totals).drop("_all")
-    rows = materialize(rows)
-    if not (hot := HotKeys(rows, by)):
+    rows, (count,) = materialize_with_totals(rows, F.lit(1))
+    if count <= max_rows_per_key(rows.sparkSession) or not (hot := HotKeys(rows, by)):
         return _sum_by_window(rows, by, order, running, totals or {})
     marked = hot.with_slices(rows)
     crowded = _in_blocks(marked.where(F.col(SLICES) > 1), [*by, *order], hot.slices)
@@ -57,6 +57,13 @@ def with_totals_by_step(rows: DataFrame, by: Sequence[str], step: str, running:
     return _sum_over_blocks(blocked.drop(SLICES), blocked.where(is_hot), by, [step], running, {})
 
 
+def with_totals_in_small_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], running: Mapping[str, ColumnLike]
+) -> DataFrame:
+    """Add running sums by a plain window, where the caller has made sure that no group is too large for it."""
+    return _sum_by_window(rows, by, order, running, {})
+
+
 def _in_blocks(rows: DataFrame, order: Sequence[ColumnLike], blocks: int) -> DataFrame:
     # Spark picks the cuts from a sample, so the result is materialized to give every later step the same blocks.
     ranged = rows.repartitionByRange(blocks, *order)
@@ -131,8 +138,9 @@ def with_position_in_few_groups(
     in_order = rows.orderBy(*by, *order)
     indexed = stage(in_order.withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     earlier_blocks = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offset = or_zero(F.sum(F.count("*")).over(earlier_blocks)) + 1 - F.min("_id")
-    offsets = indexed.groupBy(_BLOCK, *by).agg(offset.alias("_offset"))
+    blocks = indexed.groupBy(_BLOCK, *by).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first")).coalesce(1)
+    offset = or_zero(F.sum("_rows").over(earlier_blocks)) + 1 - F.col("_first")
+    offsets = blocks.select(_BLOCK, *by, offset.alias("_offset"))
     position = (F.col("_id") + F.col("_offset")).alias(name)
     return indexed.join(F.broadcast(offsets), [_BLOCK, *by]).select(*rows.columns, position)
 

@@ -30,6 +30,10 @@ class StoragePath:
         children = self._file_system.listStatus(self._path) if self.exists() else []
         return [child.getPath().getName() for child in children]
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

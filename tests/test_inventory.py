@@ -1,5 +1,6 @@
-import json
+import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -8,14 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakesounder.inventory import Inventory, Step, archive, mirror, periods, saves
-from lakesounder.inventory.store import KEPT_VERSIONS, ConcurrentSaveError
+from lakesounder.inventory.partitioning import PARTITION_BYTES_SETTING
+from lakesounder.inventory.store import ConcurrentSaveError
 from lakesounder.operators import commits, files, merging, sketches, tables, walks
 from lakesounder.queries import inventory as inventory_queries
 from lakesounder.queries import logs as log_queries
 from lakesounder.queries.definitions import sql_definition
+from lakesounder.scaling.frames import local_frame
+from lakesounder.sources.schemas import RAW_TABLES, RUN_TABLE_KEY
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.crashes import SimulatedCrash, crash_at_save
-from tests.lakes import frame
+from tests.lakes import detail, entry, frame
 from tests.promises import check_files_ever_seen
 
 PAIRS = "key int, value string"
@@ -145,19 +149,62 @@ def test_somebody_elses_table_is_neither_replaced_nor_dropped(spark, inventory,
     assert rows_of(spark.table(table.sql_name)) == [(1, "theirs")]
 
 
-def test_only_a_process_own_old_versions_are_removed(inventory, pairs):
+def test_a_rebuild_that_fails_leaves_the_old_table(spark, inventory, pairs):
+    inventory.table("t").replace(pairs((1, "intact")), Step("writer", 5))
+    with pytest.raises(Exception, match="disk full"):
+        saves.rebuild(inventory, "t", spark.range(1).selectExpr("string(raise_error('disk full')) AS value"))
+    assert rows_of(spark.table(inventory.table("t").sql_name)) == [(1, "intact")]
+    saves.rebuild(inventory, "t", pairs((2, "new")))
+    assert rows_of(inventory.table("t").read()) == [(2, "new")] and inventory.table("t").last_step("writer") is None
+
+
+def test_superseded_rows_stay_for_the_retention_and_only_their_writer_removes_them(inventory, pairs):
     folder = Path(inventory.folder.removeprefix("file:")) / "t"
     inventory.table("t").replace(pairs())
-    inherited = set(folder.glob("data-*"))
+    (inherited,) = folder.glob("data-*")
     table = inventory.reopened().table("t")
-    for _ in range(KEPT_VERSIONS + 2):
+    table.replace(pairs((1, "still read")))
+    reading = table.read()
+    for _ in range(7):
+        table.replace(pairs())
+    assert rows_of(reading) == [(1, "still read")] and inventory.reopened().expired_folders() == []
+
+    with patch("time.time", return_value=time.time() + inventory.retention.total_seconds() + 1):
+        assert len(inventory.reopened().expired_folders()) == 8
         table.replace(pairs())
-    assert inherited < set(folder.glob("data-*"))
-    assert len(set(folder.glob("data-*"))) == KEPT_VERSIONS + 1
+        assert inventory.reopened().expired_folders() == [f"{inventory.folder}/t/{inherited.name}"]
+    assert len(list(folder.glob("data-*"))) == 3 and inherited.exists()
 
-    current = json.loads(max(folder.glob("_versions/*.json")).read_text())["data_folder"]
-    unused = {path.name for path in folder.glob("data-*")} - {current}
-    assert {uri.rpartition("/")[2] for uri in table.unused_folders()} == unused
+
+def files_of(spark, run, **counts):
+    rows = [entry(f"s3://{name}", f"k={n}/f", run, run) for name, count in counts.items() for n in range(count)]
+    return files.file_stats(walks.listed_files(local_frame(spark, rows, RAW_TABLES["storage_entries"])))
+
+
+def test_saving_a_small_table_leaves_the_other_partitions_untouched(spark, tmp_path, database_name):
+    inventory = Inventory(spark, str(tmp_path / "it's a {folder} 100%"), database_name)
+    table = inventory.table(saves.FILE_STATS)
+    saves.save_file_stats(inventory, files_of(spark, 1, **{f"t{number}": 20 for number in range(50)}))
+    before = set(table.read().inputFiles())
+    with pytest.raises(SimulatedCrash), crash_at_save(1):
+        saves.save_file_stats(inventory, files_of(spark, 9, t7=21))
+    saves.save_file_stats(inventory, files_of(spark, 2, t7=21))
+
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 16 and len(before - after) <= 4
+    for rows in table.read(), spark.table(table.sql_name):
+        assert rows_of(rows.groupBy("run_id").count()) == [(1, 980), (2, 21)]
+    assert spark.table(table.sql_name).dtypes == table.read().dtypes
+
+
+def test_a_table_that_has_outgrown_its_partitions_is_divided_anew(spark, tmp_path, database_name):
+    session = spark.newSession()
+    inventory = Inventory(session, str(tmp_path), database_name)
+    saves.save_file_stats(inventory, files_of(session, 1, **{f"t{number}": 5 for number in range(20)}))
+    session.conf.set(PARTITION_BYTES_SETTING, "1000")
+    saves.save_file_stats(inventory, files_of(session, 2, t0=6))
+    saved = inventory.table(saves.FILE_STATS).read()
+    assert len(saved.inputFiles()) > 16 and saved.count() == 101
 
 
 def save_stats(inventory, lake, runs):
@@ -176,7 +223,14 @@ def save_periods(inventory, lake, runs):
     periods.save_stats_history(inventory, lake.details.where(runs))
 
 
+def upsert_by_id(inventory, lake, runs):
+    described = lake.details.where(runs & F.col("error").isNull())
+    rows = described.select("id", *RUN_TABLE_KEY, "location", "num_files", "size_bytes")
+    saves.checked_upsert(inventory.table("by_id"), inventory.table("rejects"), rows, ["id"])
+
+
 RUN_BY_RUN = {
+    inventory_queries.upsert: ("by_id", upsert_by_id),
     inventory_queries.save_table_stats: (saves.TABLE_STATS, save_stats),
     inventory_queries.save_file_stats: (saves.FILE_STATS, save_files),
     inventory_queries.sync_file_inventory: (mirror.FILE_MIRROR, sync_mirror),
@@ -198,18 +252,32 @@ def test_saving_run_by_run_and_the_last_run_twice_gives_the_same_table(inventory
     assert_saved_as_defined(inventory, table, query, odd_lake)
 
 
-@pytest.mark.parametrize("query", [inventory_queries.save_table_stats, inventory_queries.save_file_stats])
-def test_late_runs_do_not_replace_newer_rows(inventory, odd_lake, query):
+@pytest.mark.parametrize("query", [query for query in RUN_BY_RUN if query is not inventory_queries.upsert])
+def test_late_runs_and_late_rows_give_the_same_table_as_saving_in_order(inventory, odd_lake, query):
     table, save = RUN_BY_RUN[query]
-    save(inventory, odd_lake, F.col("run_id") > 6)
-    save(inventory, odd_lake, F.col("run_id") <= 6)
+    is_late = F.col("run_id").isin(3, 6) | (F.hash("run_id", "size_bytes") % 3 == 0)
+    save(inventory, odd_lake, ~is_late)
+    save(inventory, odd_lake, is_late)
     assert_saved_as_defined(inventory, table, query, odd_lake)
 
 
-def test_the_mirror_takes_more_runs_than_fit_one_pass(inventory, odd_lake, monkeypatch):
-    monkeypatch.setattr(mirror, "RUNS_PER_PASS", 2)
-    mirror.sync_files(inventory, odd_lake.entries, odd_lake.failures)
-    assert_saved_as_defined(inventory, mirror.FILE_MIRROR, inventory_queries.sync_file_inventory, odd_lake)
+def test_a_late_description_splits_its_period(spark, inventory):
+    for run, size in (1, 1), (3, 1), (2, 2):
+        details = local_frame(spark, [detail("t", run, size_bytes=size)], RAW_TABLES["table_details"])
+        periods.save_stats_history(inventory, details)
+    saved = inventory.table(periods.STATS_HISTORY).read()
+    assert rows_of(saved, "from_run_id", "to_run_id", "size_bytes") == [(1, 2, 1), (2, 3, 2), (3, None, 1)]
+
+
+def test_a_late_entry_or_failure_takes_a_deletion_back(spark, inventory):
+    def sync(entries, failures=()):
+        raw = local_frame(spark, entries, RAW_TABLES["storage_entries"])
+        mirror.sync_files(inventory, raw, local_frame(spark, failures, RAW_TABLES["listing_failures"]))
+        return rows_of(inventory.table(mirror.FILE_MIRROR).read(), "path", "first_run_id", "last_run_id")
+
+    assert sync([entry("t", "a"), entry("t", "k/b"), entry("t", "folder/", run=2)]) == []
+    assert sync([entry("t", "a", run=2)], [entry("t", "k/", run=2)]) == [("t/a", 1, 2), ("t/k/b", 1, 1)]
+    assert sync([entry("t", "folder/", run=3)]) == []
 
 
 def test_overlapping_loads_double_no_action_and_can_stand_in_for_the_log(inventory, odd_lake):
