@@ -12,14 +12,23 @@ from lakesounder.sources.log_actions import ADD, REMOVE
 from lakesounder.sources.schemas import COMMIT_KEY
 
 TINY_FILE_BYTES = units.MB
+MAX_PAUSE_MINUTES = 30
 TIMED_COMMIT_KEY = (*COMMIT_KEY, "committed_at")
+# The action of a row that stands for a commit itself.
+COMMIT = "commit"
+
+_SESSION_VOLUMES = ("commits", "files_added", "bytes_added")
 
 
 def commit_totals(actions: DataFrame) -> DataFrame:
-    """What each commit wrote and removed, from actions without repeats. Totals of parts of a commit add up."""
+    """What each commit wrote and removed, from its ``COMMIT`` row and its actions, all without repeats.
+
+    Totals of parts of a commit add up.
+    """
     added = is_action(ADD)
     tiny = added & (F.col("size_bytes") < TINY_FILE_BYTES)
     return actions.groupBy(*TIMED_COMMIT_KEY).agg(
+        F.count_if(is_action(COMMIT)).alias("commits"),
         F.count_if(added).alias("files_added"),
         total("size_bytes", added).alias("bytes_added"),
         total("size_bytes", added & ~F.col("data_change")).alias("rewritten_bytes"),
@@ -31,9 +40,9 @@ def commit_totals(actions: DataFrame) -> DataFrame:
 
 def daily_writes(commits: DataFrame) -> DataFrame:
     """Per table and UTC day: commits, files and bytes. Rewritten bytes are those written without changing data."""
-    volumes = ("files_added", "bytes_added", "rewritten_bytes", "files_removed")
+    volumes = ("commits", "files_added", "bytes_added", "rewritten_bytes", "files_removed")
     return commits.groupBy("table_root", units.utc_date("committed_at").alias("commit_date")).agg(
-        F.count("*").alias("commits"), *(F.sum(name).alias(name) for name in volumes)
+        *(F.sum(name).alias(name) for name in volumes)
     )
 
 
@@ -48,31 +57,42 @@ def small_file_alerts(commits: DataFrame, min_files: int = 10) -> DataFrame:
     )
 
 
-def write_sessions(commits: DataFrame, max_pause_minutes: int = 30) -> DataFrame:
-    """Each table's bursts of writing: stretches of commits with no pause longer than ``max_pause_minutes``.
+def highest_alerts(saved: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Of two alerts for one window, the one that has seen more of it. A window's figures only ever rise."""
+    figures = (F.max(name).alias(name) for name in ("tiny_files", "tiny_bytes", "commits"))
+    return saved.unionByName(fresh).groupBy("table_root", "window_start").agg(*figures)
+
+
+def write_sessions(commits: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTES) -> DataFrame:
+    """Each table's bursts of writing: stretches of commits with no pause longer than ``max_pause_minutes``."""
+    return join_sessions(as_sessions(commits), max_pause_minutes)
 
-    Commits are first summed into time slots as long as that pause, within which no session can end. The window that
-    joins slots into sessions thus sees one row per slot, however busy a table is.
+
+def as_sessions(commits: DataFrame) -> DataFrame:
+    """Each commit as a session of its own."""
+    ends = (F.col("committed_at").alias(name) for name in ("first_commit_at", "last_commit_at"))
+    return commits.select("table_root", *ends, *_SESSION_VOLUMES)
+
+
+def join_sessions(sessions: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTES) -> DataFrame:
+    """Join the sessions of a table that overlap or lie within ``max_pause_minutes`` of each other.
+
+    Those that begin in the same time slot of that length are joined first, by an aggregate. The window that joins the
+    slots thus sees one row per slot, however busy a table is.
     """
     pause = max_pause_minutes * units.MICROS_PER_MINUTE
-    volumes = [F.sum(name).alias(name) for name in ("files_added", "bytes_added")]
-    slots = commits.groupBy("table_root", units.time_slot("committed_at", pause).alias("slot")).agg(
-        F.min("committed_at").alias("first_commit_at"),
-        F.max("committed_at").alias("last_commit_at"),
-        F.count("*").alias("commits"),
-        *volumes,
-    )
+    joined = [
+        F.min("first_commit_at").alias("first_commit_at"),
+        F.max("last_commit_at").alias("last_commit_at"),
+        *(F.sum(name).alias(name) for name in _SESSION_VOLUMES),
+    ]
+    slots = sessions.groupBy("table_root", units.time_slot("first_commit_at", pause).alias("slot")).agg(*joined)
     in_order = Window.partitionBy("table_root").orderBy("slot")
-    quiet = F.unix_micros("first_commit_at") - F.unix_micros(F.lag("last_commit_at").over(in_order))
+    busy_until = F.max("last_commit_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("starts_session", flag(quiet > pause))
+        slots.withColumn("starts_session", flag(F.unix_micros("first_commit_at") - F.unix_micros(busy_until) > pause))
         .withColumn("session", F.sum("starts_session").over(in_order))
         .groupBy("table_root", "session")
-        .agg(
-            F.min("first_commit_at").alias("first_commit_at"),
-            F.max("last_commit_at").alias("last_commit_at"),
-            F.sum("commits").alias("commits"),
-            *volumes,
-        )
+        .agg(*joined)
         .drop("session")
     )

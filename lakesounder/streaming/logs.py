@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesounder.functions import units
 from lakesounder.functions.columns import or_zero, total
-from lakesounder.inventory import Inventory, Step
+from lakesounder.inventory import Inventory, SavedTable, Step
+from lakesounder.inventory.partitioning import Partitioning, by_day, by_group
 from lakesounder.operators import activity, logs, merging
-from lakesounder.scaling.joins import Lookup
-from lakesounder.sources.log_actions import FILE_COLUMNS, MALFORMED, parse_actions
+from lakesounder.scaling.frames import side_by_side
+from lakesounder.scaling.scratch import materialize
+from lakesounder.sources.log_actions import ADD, FILE_COLUMNS, MALFORMED, REMOVE, parse_actions
 from lakesounder.sources.schemas import COMMIT_KEY
-from lakesounder.streaming.runner import StreamJob, add_batch, first_arrivals
+from lakesounder.streaming.runner import DIGEST, StreamJob, digest_of, first_arrivals, require_earlier_batches
 
 COMMIT_TOTALS = "commit_totals"
+COUNTED_ACTIONS = "commit_totals_actions"
 DAILY_WRITES = "daily_writes"
 SMALL_FILE_ALERTS = "small_file_alerts"
 WRITE_SESSIONS = "write_sessions"
@@ -38,72 +44,90 @@ def _actions(lines: DataFrame, *extra_columns: str) -> DataFrame:
 class WriteActivityStream(StreamJob):
     """Keeps any of the ``ACTIVITY_REPORTS`` current, each as a saved table of its name.
 
-    Spark's state lets each action through once. A batch is added to the saved totals per commit, and the reports are
-    made anew for the tables that it touched, so a late line lands on its own day and may join two sessions.
+    All its tables are partitioned by time. A repeated line has the time of its original, so a batch is checked against
+    the digests of just its own days, however late it comes. What is new is added to the totals per commit and to the
+    reports of those days; a late commit may join two sessions.
     """
 
     name = "write_activity"
     source = "log_lines"
 
     reports: Sequence[str] = tuple(ACTIVITY_REPORTS)
-    # See ``first_arrivals``.
-    forget_after: str | None = None
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        actions = _actions(rows, "data_change").drop("line")
-        return first_arrivals(actions, [*COMMIT_KEY, "action", "path"], self.forget_after).drop("path")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return activity.commit_totals(batch)
+        # Beside its adds and removes, each commit has a row of its own, so that it too is counted when it is new.
+        names_file = logs.is_action(ADD, REMOVE)
+        kinds = F.array_compact(F.array(F.lit(activity.COMMIT), F.when(names_file, F.col("action"))))
+        rows = _actions(batch, "data_change").withColumn("action", F.explode(kinds))
+        path, size, changes = (F.when(names_file, F.col(name)) for name in (*FILE_COLUMNS, "data_change"))
+        return rows.groupBy(*activity.TIMED_COMMIT_KEY, "action", digest_of(*COMMIT_KEY, "action", path)).agg(
+            F.max(size).alias("size_bytes"), F.max(changes).alias("data_change")
+        )
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
-        totals = inventory.table(COMMIT_TOTALS)
-        add_batch(totals, summary, lambda saved, new: merging.add_up(saved, new, activity.TIMED_COMMIT_KEY), step)
+        totals, counted = inventory.table(COMMIT_TOTALS), inventory.table(COUNTED_ACTIONS)
+        require_earlier_batches(step, totals, counted)
+        by_commit_day = by_day(units.utc_date("committed_at"))
+        fresh = materialize(first_arrivals(summary, counted, by_commit_day))
+        increments = materialize(activity.commit_totals(fresh))
 
-        touched = Lookup(summary.select("table_root").distinct(), ["table_root"])
-        their_commits = touched.join(totals.read(), "version", "left_semi")
+        totals.merge(increments, partial(merging.add_up, keys=activity.TIMED_COMMIT_KEY), step, by_commit_day)
+        updates = (partial(_update_report, inventory.table(name), totals, increments, step) for name in self.reports)
+        side_by_side(inventory.spark, *updates)
+        # The digests go last. If the batch is retried before they are saved, it finds the same actions to be new.
+        counted.extend(fresh.select("committed_at", DIGEST), DataFrame.unionByName, step, by_commit_day)
 
-        def replace_touched(saved: DataFrame, fresh: DataFrame) -> DataFrame:
-            return touched.join(saved, F.struct(*saved.columns), "left_anti").unionByName(fresh)
 
-        for name in self.reports:
-            table, report = inventory.table(name), ACTIVITY_REPORTS[name]
-            if table.last_step(step.writer) == step.number - 1:
-                table.merge(report(their_commits), replace_touched, step)
-            else:
-                # The report is new or has missed batches, so the tables that this one did not touch need it too.
-                table.replace(report(totals.read()), step)
+def _report_partitioning(name: str) -> Partitioning:
+    if name == WRITE_SESSIONS:
+        # A session lies where it ends, which may be just before a new commit or any time after it.
+        return by_day(units.utc_date("last_commit_at"), before=1, after=math.inf)
+    return by_day(F.col("commit_date") if name == DAILY_WRITES else units.utc_date("window_start"))
+
+
+def _update_report(table: SavedTable, totals: SavedTable, increments: DataFrame, step: Step) -> None:
+    report, partitioning = ACTIVITY_REPORTS[table.name], _report_partitioning(table.name)
+    if table.last_step(step.writer) != step.number - 1:
+        # The report is new or has missed batches, so the days that this one did not touch need it too.
+        table.replace(report(totals.read()), step, partitioning)
+    elif table.name == SMALL_FILE_ALERTS:
+        # Windows below the threshold are not saved, so there is nothing to add to. They reach a day to either side.
+        nearby = totals.read_near(increments, by_day(units.utc_date("committed_at"), before=1, after=1))
+        table.merge(materialize(report(nearby)), activity.highest_alerts, step, partitioning)
+    elif table.name == WRITE_SESSIONS:
+        table.merge(activity.as_sessions(increments), _joint_sessions, step, partitioning)
+    else:
+        table.merge(report(increments), partial(merging.add_up, keys=["table_root", "commit_date"]), step, partitioning)
+
+
+def _joint_sessions(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+    return activity.join_sessions(saved.unionByName(arrived))
 
 
-@dataclass(frozen=True)
 class LiveSnapshotStream(StreamJob):
     """Keeps each table's current version, file count and size, without describing it again.
 
-    A side table gets one row per file and batch, with the highest versions that added and removed the file. A batch
-    changes a table's figures by the difference it makes to the state of the files that it names. A repeated or
-    outdated action makes none, so Spark need keep no state.
+    A side table, partitioned by table, has the highest versions that added and removed each file. A batch changes a
+    table's figures by the difference it makes to the state of the files that it names. A repeated or outdated action
+    makes none.
     """
 
     name = LIVE_SNAPSHOT
     source = "log_lines"
 
-    # The side table is only appended to, and is rewritten this often with one row per file.
-    batches_per_rewrite: int = 50
-
     def summarize(self, batch: DataFrame) -> DataFrame:
         # Actions that name no file fall into one group with a null path, which only carries their version.
         states = logs.file_state_aggregates("size_bytes")
         return _actions(batch).groupBy(*logs.FILE_KEY).agg(*states, F.max("version").alias("version"))
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
-        snapshot, history = inventory.table(LIVE_SNAPSHOT), inventory.table(FILE_STATES)
-        named = summary.dropna(subset="path")
-        known = history.read() if history.exists() else named.limit(0)
+        snapshot, states = inventory.table(LIVE_SNAPSHOT), inventory.table(FILE_STATES)
+        require_earlier_batches(step, snapshot, states)
+        named, by_table = summary.dropna(subset="path"), by_group("table_root", spread_by="path")
+        known = states.read_near(named, by_table) if states.exists() else named.limit(0)
         # The figures go first. If the batch is retried they skip it, and only then has the side table changed.
-        add_batch(snapshot, _changes(known, summary), _add_changes, step)
-        history.append(named)
-        if (step.number + 1) % self.batches_per_rewrite == 0:
-            history.replace(_one_row_per_file(history.read()))
+        snapshot.merge(_changes(known, summary), _add_changes, step, by_group("table_root"), near=summary)
+        states.extend(named, _one_row_per_file, step, by_table)
 
 
 def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -136,6 +160,7 @@ def _add_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
     return saved.unionByName(changes).groupBy("table_root").agg(F.max("version").alias("version"), *sums)
 
 
-def _one_row_per_file(states: DataFrame) -> DataFrame:
+def _one_row_per_file(saved: DataFrame, arrived: DataFrame) -> DataFrame:
     highest = [F.max(name).alias(name) for name in ("added_version", "removed_version", "version")]
-    return states.groupBy(*logs.FILE_KEY).agg(*highest, F.max_by("size_bytes", "added_version").alias("size_bytes"))
+    size = F.max_by("size_bytes", "added_version").alias("size_bytes")
+    return saved.unionByName(arrived).groupBy(*logs.FILE_KEY).agg(*highest, size)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
-from lakesounder.functions.columns import total
+from lakesounder.functions.columns import flag, total
 from lakesounder.inventory import Inventory, Step, saves
+from lakesounder.inventory.partitioning import by_group
 from lakesounder.operators import merging, tables, walks
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.joins import Lookup
+from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.schemas import WALK_KEY
-from lakesounder.streaming.runner import StreamJob, add_batch, first_arrivals
+from lakesounder.streaming.runner import DIGEST, StreamJob, digest_of, first_arrivals, require_earlier_batches
 
 FOOTPRINT = "storage_footprint"
-WALK_PARTITIONS = "storage_footprint_partitions"
+COUNTED_ENTRIES = "storage_footprint_entries"
+
+_COUNTED = (*WALK_KEY, DIGEST)
 
 
 class TableStatsStream(StreamJob):
@@ -32,55 +34,53 @@ class TableStatsStream(StreamJob):
         saves.save_table_stats(inventory, summary, step)
 
 
-@dataclass(frozen=True)
 class FootprintStream(StreamJob):
     """Keeps each table's storage totals at those of its newest walk, whose entries may arrive over many batches.
 
-    Spark's state lets each entry through once, so a batch's files and bytes can simply be added. Partitions are
-    counted when they first appear, which a side table of the partitions seen so far tells.
+    A side table, partitioned by table, has a digest of each entry and partition that has been counted, so that only new
+    ones are added. Entries of an older walk are discarded, and a walk's digests leave when a newer walk begins.
     """
 
     name = FOOTPRINT
     source = "storage_entries"
 
-    # See ``first_arrivals``.
-    forget_after: str | None = None
-    # The side table gains files in every batch, and is rewritten this often without the superseded walks.
-    batches_per_rewrite: int = 50
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def summarize(self, batch: DataFrame) -> DataFrame:
         sub_path, is_file = paths.first_segment("relative_path"), paths.is_file("relative_path", "size_bytes")
-        classified = walks.listed_entries(rows).select(
+        listed = walks.listed_entries(batch)
+        entries = listed.select(
             *WALK_KEY,
-            "relative_path",
-            "size_bytes",
-            is_file.alias("is_file"),
-            paths.is_log_folder(sub_path).alias("in_log"),
-            F.when(is_file & paths.counts_as_partition(sub_path), sub_path).alias("partition"),
+            digest_of(*WALK_KEY, "relative_path"),
+            flag(is_file).alias("total_file_count"),
+            F.col("size_bytes").alias("total_size_bytes"),
+            F.when(paths.is_log_folder(sub_path), F.col("size_bytes")).alias("log_bytes"),
         )
-        return first_arrivals(classified, [*WALK_KEY, "relative_path"], self.forget_after).drop("relative_path")
-
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*WALK_KEY, "partition").agg(
-            F.count_if("is_file").alias("total_file_count"),
-            F.sum("size_bytes").alias("total_size_bytes"),
-            total("size_bytes", F.col("in_log")).alias("log_bytes"),
+        partitions = listed.where(is_file & paths.counts_as_partition(sub_path)).select(
+            *WALK_KEY, digest_of(*WALK_KEY, sub_path.alias("partition")), F.lit(1).alias("partitions_count")
         )
+        both = entries.unionByName(partitions, allowMissingColumns=True)
+        return both.groupBy(*_COUNTED).agg(*(F.max(name).alias(name) for name in both.drop(*_COUNTED).columns))
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
-        footprint, seen = inventory.table(FOOTPRINT), inventory.table(WALK_PARTITIONS)
-        new_partitions = summary.select(*WALK_KEY, "partition").dropna()
-        if seen.exists():
-            new_partitions = new_partitions.join(seen.read(), new_partitions.columns, "left_anti")
-        counted = new_partitions.withColumn("partitions_count", F.lit(1))
-        increments = _sum_per_walk(summary.unionByName(counted, allowMissingColumns=True).drop("partition"))
+        footprint, counted = inventory.table(FOOTPRINT), inventory.table(COUNTED_ENTRIES)
+        require_earlier_batches(step, footprint, counted)
+        by_table, known = by_group("table_path"), summary.select(*WALK_KEY).withColumn("is_saved", F.lit(False))
+        if counted.exists():
+            saved_walks = counted.read_near(summary, by_table).select(*WALK_KEY)
+            known = known.unionByName(saved_walks.withColumn("is_saved", F.lit(True)))
+        supersedes = F.max("run_id") > F.max(F.when(F.col("is_saved"), F.col("run_id")))
+        per_table = known.groupBy("table_path").agg(F.max("run_id").alias("run_id"), supersedes.alias("supersedes"))
+        newest = Lookup(per_table, WALK_KEY)
+        fresh = materialize(first_arrivals(newest.join(summary, DIGEST, "left_semi"), counted, by_table))
+
+        def of_newest_walks(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+            walk_of = newest.narrowed(lambda rows: rows.withColumnRenamed("run_id", "newest"), ["table_path"])
+            current = walk_of.join(saved, DIGEST, "left").where(F.col("run_id") == F.coalesce("newest", "run_id"))
+            return current.select(*_COUNTED).unionByName(arrived)
 
         # The totals go first. If the batch is retried they skip it, and only then has the side table changed.
-        add_batch(footprint, increments, _add_to_newest_walk, step)
-        seen.append(new_partitions)
-        if (step.number + 1) % self.batches_per_rewrite == 0:
-            current_walks = footprint.read().select(*WALK_KEY)
-            seen.replace(join_lookup(seen.read(), current_walks, WALK_KEY, "partition", "left_semi"))
+        footprint.merge(_sum_per_walk(fresh.drop(DIGEST)), _add_to_newest_walk, step, by_table, near=fresh)
+        save = counted.extend if newest.facts.where("supersedes").isEmpty() else counted.merge
+        save(fresh.select(*_COUNTED), of_newest_walks, step, by_table)
 
 
 def _add_to_newest_walk(saved: DataFrame, increments: DataFrame) -> DataFrame:

@@ -1,31 +1,27 @@
-"""Running a stream job against an inventory, so that it survives a stop at any point."""
+"""Running a stream job against an inventory, so that it survives a stop at any point.
+
+No job keeps state in Spark. Rows may be repeated after any delay, so such state could never be dropped, and every
+executor would carry its share of all history. What must be remembered lies in partitioned side tables instead, of which
+a batch reads only what it can touch.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakesounder.functions.columns import ColumnLike
 from lakesounder.inventory import Inventory, SavedTable, Step
+from lakesounder.inventory.partitioning import Partitioning
 from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
 
-_STREAM_SETTINGS = {
-    # A batch without rows would rewrite the saved tables for nothing.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # State has one key per file or log action, which is more than executor memory holds. RocksDB keeps it on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+DIGEST = "digest"
 
 
 class StreamJob(ABC):
@@ -36,42 +32,35 @@ class StreamJob(ABC):
     # The raw table whose rows it reads.
     source: ClassVar[str]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps."""
-        return rows
-
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """Reduce one batch of prepared rows to what ``apply`` needs."""
+        """Reduce one batch of raw rows to what ``apply`` needs."""
 
     @abstractmethod
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
         """Merge a batch's summary into the saved tables. After a crash this is called again with the same step."""
 
 
-def first_arrivals(rows: DataFrame, identity: Sequence[str], forget_after: str | None = None) -> DataFrame:
-    """Let each row of a stream through once. No row is ever dropped for being late.
+def digest_of(*identity: ColumnLike) -> Column:
+    """128 bits that stand for a row, by which a side table remembers that it has been counted."""
+    return F.unhex(F.md5(F.to_json(F.struct(*identity)))).alias(DIGEST)
 
-    Spark's state holds a 128-bit digest per row, and by default keeps it for good. Given ``forget_after``, such as
-    "60 days", the state stays bounded, and a repeat that comes later than that after the first may count again.
-    """
-    marked = rows.withColumn("_digest", F.unhex(F.md5(F.to_json(F.struct(*identity)))))
-    if forget_after is None:
-        return marked.dropDuplicates(["_digest"]).drop("_digest")
-    timed = marked.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", forget_after)
-    return timed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_arrived")
+
+def first_arrivals(rows: DataFrame, counted: SavedTable, partitioning: Partitioning) -> DataFrame:
+    """The rows whose ``DIGEST`` is not yet in the side table. Only the partitions that could hold them are read."""
+    if not counted.exists():
+        return rows
+    return rows.join(counted.read_near(rows, partitioning).select(DIGEST), DIGEST, "left_anti")
 
 
-def add_batch(
-    table: SavedTable, increments: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame], step: Step
-) -> None:
-    """Add a batch to running totals exactly once. Totals that lack earlier batches would be wrong for good."""
-    if step.number > 0 and not table.includes(Step(step.writer, step.number - 1)):
-        raise RuntimeError(
-            f"{table.sql_name} lacks earlier batches of the stream {step.writer}, perhaps because it was dropped. "
-            "Start the stream in a new inventory."
-        )
-    table.merge(increments, add, step)
+def require_earlier_batches(step: Step, *tables: SavedTable) -> None:
+    """Running totals, or the side tables behind them, that lack earlier batches would be wrong for good."""
+    for table in tables:
+        if step.number > 0 and not table.includes(Step(step.writer, step.number - 1)):
+            raise RuntimeError(
+                f"{table.sql_name} lacks earlier batches of the stream {step.writer}, perhaps because it was dropped. "
+                "Start the stream in a new inventory."
+            )
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,20 +80,15 @@ def follow(job: StreamJob, rows: DataFrame, inventory: Inventory, interval: str
     spark = inventory.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Writing the summary runs the stateful part exactly once, however often the merges read it.
+        # The batch is parsed once, however often the merges read it.
         summary, staging = job.summarize(batch), scratch_folder(spark, "batch")
         summary.write.parquet(staging.uri)
         job.apply(inventory, spark.read.schema(summary.schema).parquet(staging.uri), Step(job.name, batch_id))
         staging.remove()
 
-    writer = (
-        job.prepare(rows)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{inventory.folder}/_streams/{job.name}")
-    )
+    writer = rows.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STREAM_SETTINGS):
-        return writer.start()
+    return writer.option("checkpointLocation", f"{inventory.folder}/_streams/{job.name}").start()
 
 
 def replay(job: StreamJob, lake: Lake, inventory: Inventory, deliveries: int = 3) -> None:
@@ -125,16 +109,3 @@ def replay(job: StreamJob, lake: Lake, inventory: Inventory, deliveries: int = 3
         delivery.move_to(feed / str(number))
         follow(job, read_feed(spark, feed.uri, job.source), inventory).awaitTermination()
     folder.remove()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For a moment, fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

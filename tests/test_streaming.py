@@ -1,9 +1,10 @@
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakesounder.inventory import saves
+from lakesounder.inventory import SavedTable, saves
 from lakesounder.scaling.frames import local_frame
 from lakesounder.sources.schemas import RAW_TABLES
 from lakesounder.streaming import logs, profiles
@@ -37,19 +38,20 @@ def test_an_old_or_failed_description_changes_nothing(inventory, deliver):
     assert rows_of(inventory.table(saves.TABLE_STATS).read(), "table_name", "size_bytes") == [("t", 20), ("u", None)]
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-def test_a_newer_walk_supersedes_the_older_whenever_their_entries_arrive(inventory, deliver, after_commit):
-    job = profiles.FootprintStream(batches_per_rewrite=2)
+@pytest.mark.parametrize(("save_number", "after_commit"), [(1, False), (1, True), (2, True)])
+def test_a_newer_walk_supersedes_the_older_whenever_their_entries_arrive(inventory, deliver, save_number, after_commit):
+    job = profiles.FootprintStream()
     deliver(job, [entry("t", "k=0/old", 100, run=1)])
-    with pytest.raises(StreamingQueryException), crash_at_save(1, after_commit):
+    with pytest.raises(StreamingQueryException), crash_at_save(save_number, after_commit):
         deliver(job, [entry("t", "k=1/a", 1, run=2), entry("t", "_delta_log/0.json", 2, run=2)])
     deliver(job, [entry("t", "k=1/a", 1, run=2), entry("t", "k=1/b", 4, run=2), entry("t", "k=9/late", 100, run=1)])
     assert rows_of(inventory.table(profiles.FOOTPRINT).read()) == [("t", 2, 3, 7, 2, 1)]
+    assert rows_of(inventory.table(profiles.COUNTED_ENTRIES).read(), "run_id") == [(2,)] * 4
 
 
 @pytest.mark.parametrize(("save_number", "after_commit"), [(1, False), (1, True), (2, True)])
 def test_a_remove_beats_an_older_add_that_comes_later(inventory, deliver, save_number, after_commit):
-    job = logs.LiveSnapshotStream(batches_per_rewrite=2)
+    job = logs.LiveSnapshotStream()
     deliver(job, commit("t", 2, remove("a"), add("b", 20)))
     with pytest.raises(StreamingQueryException), crash_at_save(save_number, after_commit):
         deliver(job, commit("t", 0, add("a", 1), add("b", 2), add("c", 300)))
@@ -57,7 +59,7 @@ def test_a_remove_beats_an_older_add_that_comes_later(inventory, deliver, save_n
     assert rows_of(inventory.table(logs.LIVE_SNAPSHOT).read()) == [("t", 2, 2, 420)]
 
 
-@pytest.mark.parametrize(("save_number", "after_commit"), [(1, False), (2, True)])
+@pytest.mark.parametrize(("save_number", "after_commit"), [(1, False), (2, True), (5, True)])
 def test_a_late_commit_joins_two_sessions_and_counts_once(inventory, deliver, save_number, after_commit):
     job = logs.WriteActivityStream()
     first = commit("t", 0, *(add(f"f{number}", 1) for number in range(8)))
@@ -86,14 +88,40 @@ def test_a_report_that_is_added_later_covers_all_tables(inventory, deliver):
     assert rows_of(inventory.table(logs.WRITE_SESSIONS).read(), "table_root") == [("early",), ("late",)]
 
 
-@pytest.mark.parametrize(("forget_after", "bytes_added"), [("1 hour", 111), ("1 millisecond", 112)])
-def test_bounded_state_forgets_repeats_but_drops_no_late_line(spark, inventory, deliver, forget_after, bytes_added):
-    job = logs.WriteActivityStream([logs.DAILY_WRITES], forget_after)
-    first = commit("t", 2, add("a", 1), at=minutes(900))
-    deliver(job, first)
-    deliver(job, commit("t", 1, add("b", 10)))
-    deliver(job, commit("t", 0, add("c", 100)))
-    deliver(job, first)
-    assert inventory.table(logs.DAILY_WRITES).last_step(job.name) == 3
-    assert rows_of(inventory.table(logs.DAILY_WRITES).read(), "bytes_added") == [(bytes_added,)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+def files_by_table(inventory, *names):
+    return {name: set(inventory.table(name).read().inputFiles()) for name in names}
+
+
+def test_a_small_batch_rewrites_only_its_own_time_and_a_repeat_never_counts(inventory, deliver):
+    job = logs.WriteActivityStream()
+    crumbs = [add(f"f{number}", 1) for number in range(10)]
+    quarters = [commit("t", quarter, *crumbs, at=START + timedelta(days=96 * quarter)) for quarter in range(5)]
+    deliver(job, [line for lines in quarters for line in lines])
+    names = (*logs.ACTIVITY_REPORTS, logs.COMMIT_TOTALS, logs.COUNTED_ACTIONS)
+    before = files_by_table(inventory, *names)
+
+    deliver(job, quarters[0] + commit("t", 5, add("new", 100), at=quarters[4][0]["committed_at"]))
+    for name, after in files_by_table(inventory, *names).items():
+        assert len(before[name]) == 5 and len(before[name] - after) <= 1, name
+    assert rows_of(inventory.table(logs.DAILY_WRITES).read(), "commits", "bytes_added") == [(1, 10)] * 4 + [(2, 110)]
+
+
+def test_a_session_is_joined_across_the_border_of_two_partitions(inventory, deliver):
+    job, border = logs.WriteActivityStream([logs.WRITE_SESSIONS]), datetime.fromtimestamp(20_480 * 86_400, UTC)
+    for version, offset in enumerate((-20, 10, -45, -1)):
+        deliver(job, commit("t", version, add("f", 1), at=border + timedelta(minutes=offset)))
+    assert rows_of(inventory.table(logs.WRITE_SESSIONS).read(), "commits") == [(4,)]
+
+
+def test_a_batch_reads_only_the_side_table_partitions_of_its_tables(inventory, deliver):
+    job, read_near, files_read = logs.LiveSnapshotStream(), SavedTable.read_near, []
+
+    def watched(*arguments):
+        files_read.extend((rows := read_near(*arguments)).inputFiles())
+        return rows
+
+    deliver(job, [line for number in range(200) for line in commit(f"t{number}", 0, add("a", 1))])
+    with patch.object(SavedTable, "read_near", watched):
+        deliver(job, commit("t7", 1, remove("a")))
+    assert len(files_read) == 1
+    assert inventory.table(logs.LIVE_SNAPSHOT).read().groupBy().sum("num_files").first()[0] == 199
