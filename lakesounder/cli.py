@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesounder.inventory import DEFAULT_DATABASE, Inventory, saves
+from lakesounder.operators.candidates import partition_candidates
 from lakesounder.plans.catalog_profile import DEFAULT_CATALOG, profile_catalog
 from lakesounder.plans.collection import Depth, collect_run
 from lakesounder.plans.database_profile import profile_database
 from lakesounder.plans.lake_refresh import refresh_lake
-from lakesounder.plans.stored_profile import profile_stored_tables
+from lakesounder.plans.log_archive import archive_logs, describe_archive
+from lakesounder.plans.stored_profile import STORED_REPORTS, profile_stored_tables
 from lakesounder.plans.table_profile import profile_tables
 from lakesounder.queries import all_queries
+from lakesounder.scaling.frames import local_frame
 from lakesounder.session import build_session
 from lakesounder.sources.lake import Lake
 from lakesounder.streaming.logs import LiveSnapshotStream, WriteActivityStream
@@ -73,7 +76,25 @@ def _profile_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _profile_live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Describe, list and count tables of the live catalog, without any raw tables."""
-    return profile_stored_tables(spark, args.database, args.tables, args.catalog).overview
+    profile = profile_stored_tables(spark, args.database, args.tables, args.catalog, args.skip_unreadable)
+    for failed in profile.errors.collect():
+        logging.getLogger(__name__).warning("Skipped %s: %s", failed.table_name, failed.error)
+    if args.inventory:
+        profile.save(_inventory(spark, args))
+    return profile.report(args.report)
+
+
+def _archive_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Archive the transaction logs of some table folders, without any catalog, and show each table's figures."""
+    lake = _lake(spark, args)
+    collection = archive_logs(lake, local_frame(spark, ({"location": at} for at in args.folders), "location string"))
+    described = describe_archive(lake, collection.run_id).join(collection.failures, "table_root", "left_anti")
+    return described.unionByName(collection.failures, allowMissingColumns=True)
+
+
+def _partition_candidates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show how many and how uneven the partitions of catalog tables would be under each of their columns."""
+    return partition_candidates({name: spark.table(name) for name in args.tables})
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,6 +114,12 @@ def _drop(spark: SparkSession, args: argparse.Namespace) -> None:
     _inventory(spark, args).table(args.table).drop()
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the inventory's folders that no version of the last seven days needs, so that they can be deleted."""
+    for folder in _inventory(spark, args).expired_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakesounder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -137,11 +164,19 @@ def _parser() -> argparse.ArgumentParser:
     name_parts = ("CATALOG", "DATABASE", "TABLE")
     command.add_argument("--table", nargs=3, action="append", metavar=name_parts, help="default: all tables")
 
-    command = add("profile-live", _profile_live, output)
+    command = add("profile-live", _profile_live, may_save, output)
     command.add_argument("database")
     command.add_argument("tables", nargs="+")
+    command.add_argument("--report", choices=STORED_REPORTS, default="overview", help="an inventory gets all of them")
+    command.add_argument("--skip-unreadable", action="store_true", help="go on with the other tables")
     command.add_argument("--catalog", help="default: the session's current catalog")
 
+    command = add("archive-logs", _archive_logs, lake, output)
+    command.add_argument("folders", nargs="+", help="the tables' folders")
+
+    command = add("partition-candidates", _partition_candidates, output)
+    command.add_argument("tables", nargs="+", help="names as SQL would spell them")
+
     command = add("report", _report, lake, output)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the command 'reports'")
 
@@ -152,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("drop", _drop, needs_inventory)
     command.add_argument("table")
+
+    add("expired", _expired, needs_inventory)
     return parser
 
 

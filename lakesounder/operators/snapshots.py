@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +26,35 @@ class Snapshots:
     """
 
     def __init__(self, lines: DataFrame, checkpoints: DataFrame) -> None:
-        self._starts = materialize(logs.checkpoint_status(checkpoints).select("table_root", "checkpoint_version"))
+        starts = logs.checkpoint_status(checkpoints).select("table_root", "checkpoint_version")
+        self._starts = Lookup(starts, ["table_root"])
         self._actions = stage(_actions_since_checkpoint(lines, checkpoints, self._starts))
 
     def live_files(self) -> DataFrame:
         """The files of each table's current version. Trust them only where ``describe`` shows no error."""
         return logs.live_files(self._actions)
 
-    def describe(self) -> DataFrame:
+    def describe(self, max_reader_version: int | None = SUPPORTED_READER_VERSION) -> DataFrame:
         """Each table's version, files, bytes, identity, partitioning, protocol and properties.
 
         A table whose log cannot be trusted gets an ``error`` in place of figures, and disturbs no other table:
-        ``gap`` if a commit is missing, ``malformed`` if a line is, ``protocol`` if it needs a newer reader.
+        ``gap`` if a commit is missing, ``malformed`` if a line is, ``protocol`` if it needs a newer reader than
+        ``max_reader_version``, unless that is None.
         """
         size = [F.count("*").alias("num_files"), F.sum("size_bytes").alias("size_bytes")]
-        tables = (
-            _applied_commits(self._actions)
-            .join(self.live_files().groupBy("table_root").agg(*size), "table_root", "left")
-            .join(_newest_settings(self._actions), "table_root", "left")
-            .join(self._starts, "table_root", "full")
+        has_settings = F.col("meta_data").isNotNull() | F.col("protocol").isNotNull()
+        tables = _per_table(
+            _commits(self._actions),
+            self.live_files().groupBy("table_root").agg(*size),
+            self._actions.where(has_settings).select(*COMMIT_KEY, "meta_data", "protocol"),
+            self._starts.facts,
         )
         version = F.greatest("last_version", "checkpoint_version")
         last_without_gap = F.coalesce("checkpoint_version", F.lit(-1)) + or_zero("applied_commits")
         error = (
             F.when(version.isNull() | (version != last_without_gap), "gap")
             .when(F.col("has_malformed"), "malformed")
-            .when(F.col("protocol.min_reader_version") > SUPPORTED_READER_VERSION, "protocol")
+            .when(F.col("protocol.min_reader_version") > F.lit(max_reader_version), "protocol")
         )
         no_columns = F.when(F.col("meta_data").isNotNull(), F.array().cast("array<string>"))
         figures = {
@@ -72,12 +77,11 @@ class Snapshots:
         )
 
 
-def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts: DataFrame) -> DataFrame:
+def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, started: Lookup) -> DataFrame:
     """Each table's checkpoint as actions, and the actions of later commits, which are marked ``applied``.
 
     Of the checkpoint's own commit only the time is kept; it is the table's last change if nothing follows.
     """
-    started = Lookup(starts.dropna(subset="checkpoint_version"), ["table_root"])
     start = F.coalesce("checkpoint_version", F.lit(-1))
     recent_lines = (
         started.join(lines, F.struct("version", "line"), "left")
@@ -101,26 +105,30 @@ def _actions_since_checkpoint(lines: DataFrame, checkpoints: DataFrame, starts:
     return committed.unionByName(stored, allowMissingColumns=True)
 
 
-def _applied_commits(actions: DataFrame) -> DataFrame:
-    commits = actions.groupBy(*COMMIT_KEY).agg(
+def _commits(actions: DataFrame) -> DataFrame:
+    return actions.groupBy(*COMMIT_KEY).agg(
         F.max("committed_at").alias("committed_at"),
         F.bool_or("applied").alias("applied"),
         F.bool_or(logs.is_action(MALFORMED)).alias("has_malformed"),
     )
-    return commits.groupBy("table_root").agg(
+
+
+def _per_table(*parts: DataFrame) -> DataFrame:
+    """Bring a table's commits, size, settings and checkpoint together in one aggregate, in place of three joins."""
+
+    def newest(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version")))
+
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.groupBy("table_root").agg(
         F.max("version").alias("last_version"),
-        F.max_by("committed_at", "version").alias("last_modified"),
+        newest("committed_at").alias("last_modified"),
         F.count_if("applied").alias("applied_commits"),
-        F.bool_or("has_malformed").alias("has_malformed"),
+        *(newest(name).alias(name) for name in ("meta_data", "protocol")),
+        *(F.max(name).alias(name) for name in ("has_malformed", "num_files", "size_bytes", "checkpoint_version")),
     )
 
 
-def _newest_settings(actions: DataFrame) -> DataFrame:
-    has = {name: F.col(name).isNotNull() for name in ("meta_data", "protocol")}
-    newest = [F.max_by(name, F.when(present, F.col("version"))).alias(name) for name, present in has.items()]
-    return actions.where(has["meta_data"] | has["protocol"]).groupBy("table_root").agg(*newest)
-
-
 def log_health(actions: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Per log: missing commits, malformed lines, broken checkpoints and the commits a reader must apply to open it."""
     bad_line = F.when(logs.is_action(MALFORMED), F.col("line"))

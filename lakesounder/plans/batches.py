@@ -2,15 +2,63 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesounder.inventory import Inventory, Step
+from lakesounder.scaling.frames import side_by_side
+
+logger = logging.getLogger(__name__)
+
+
+class Feed(NamedTuple):
+    """Rows of any number of runs, and the function that saves them into the inventory's ``table``."""
+
+    table: str
+    save: Callable[[Inventory, DataFrame, Step | None], None]
+    rows: DataFrame
+
+
+class SaveLimitReached(Exception):
+    """The job has made as many saves as it was allowed, and more are due."""
+
+
+@dataclass
+class Progress:
+    """Lets a job stop and resume. Each table records ``step`` in the same move that makes its new rows visible."""
+
+    step: Step | None = None
+    saves_left: int | None = None
+
+    def save(self, inventory: Inventory, *feeds: Feed) -> None:
+        """Save the feeds side by side, except those whose table already includes the step."""
+        due = []
+        for feed in feeds:
+            if self.step and inventory.table(feed.table).includes(self.step):
+                inventory.table(feed.table).register()
+            else:
+                due.append(feed)
+        allowed = due[: self.saves_left]
+        side_by_side(inventory.spark, *(partial(feed.save, inventory, feed.rows, self.step) for feed in allowed))
+        for feed in allowed:
+            logger.info("Saved %s", feed.table)
+        if self.saves_left is not None:
+            self.saves_left -= len(allowed)
+        if len(allowed) < len(due):
+            raise SaveLimitReached
+
 
 def run_batches(rows: DataFrame) -> list[Column]:
     """Filters that split the rows into all earlier runs and then the newest run.
 
-    A save rewrites its table, so saving run by run would cost one rewrite per run. The saves accept many runs at
-    once with the same result, so history goes in one step, and the newest run follows as it would on schedule.
+    The saves accept many runs at once with the same result as one by one. So history goes in one step, and the newest
+    run follows as it would on schedule.
     """
     oldest, newest = rows.agg(F.min("run_id"), F.max("run_id")).first()
     if oldest == newest:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lakesounder.inventory import Inventory, saves
 from lakesounder.operators import tables
-from lakesounder.plans.batches import named, run_batches
-from lakesounder.scaling.frames import side_by_side
+from lakesounder.operators.runs import is_newest_run
+from lakesounder.plans.batches import Feed, Progress, named
 from lakesounder.sources.lake import Lake
 
 DEFAULT_CATALOG = "hive_metastore"
@@ -25,23 +24,21 @@ class CatalogProfile:
     tables_per_database: DataFrame
 
 
-def profile_catalog(lake: Lake, inventory: Inventory, catalog: str | None = DEFAULT_CATALOG) -> CatalogProfile:
+def profile_catalog(
+    lake: Lake, inventory: Inventory, catalog: str | None = DEFAULT_CATALOG, progress: Progress | None = None
+) -> CatalogProfile:
     """Save the databases and tables of one catalog, or of all for None, and rank the saved databases.
 
     After a stop, run it again: saving a listing twice changes nothing.
     """
     databases = lake.databases.where(named(catalog))
     listed = tables.listed_tables(lake.listings.where(named(catalog)))
-    batches = run_batches(databases.select("run_id").union(listed.select("run_id")))
-    for batch in batches:
-        side_by_side(
-            lake.spark,
-            partial(saves.save_databases, inventory, databases.where(batch)),
-            partial(saves.save_tables, inventory, listed.where(batch)),
-        )
+    feeds = Feed(saves.DATABASES, saves.save_databases, databases), Feed(saves.TABLES, saves.save_tables, listed)
+    (progress or Progress()).save(inventory, *feeds)
+    newest = is_newest_run(databases.select("run_id").union(lake.listings.where(named(catalog)).select("run_id")))
     profile = CatalogProfile(
-        databases.where(batches[-1]).distinct(),
-        listed.where(batches[-1]),
+        databases.where(newest).distinct(),
+        listed.where(newest),
         tables.tables_per_database(inventory.table(saves.TABLES).read()),
     )
     profile.databases.createOrReplaceTempView("run_databases")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from enum import IntEnum
 from functools import partial
 
@@ -13,14 +12,14 @@ from pyspark.sql.types import StructType
 from lakesounder.operators.listings import rescan_plan
 from lakesounder.operators.tables import DELTA
 from lakesounder.plans.batches import named
+from lakesounder.plans.log_archive import archive_stored_logs
 from lakesounder.plans.stored_logs import StoredLogs
 from lakesounder.scaling.frames import local_frame, side_by_side
 from lakesounder.scaling.scratch import materialize
-from lakesounder.sources import log_files
 from lakesounder.sources.catalog import catalog_entries, list_databases, tables_of
-from lakesounder.sources.lake import Lake
+from lakesounder.sources.lake import Lake, new_run_id
 from lakesounder.sources.listing import list_storage
-from lakesounder.sources.schemas import COMMIT_KEY, RAW_TABLES, TABLE_KEY
+from lakesounder.sources.schemas import RAW_TABLES, TABLE_KEY
 
 
 class Depth(IntEnum):
@@ -34,11 +33,6 @@ class Depth(IntEnum):
     STORAGE = 3
 
 
-def new_run_id() -> int:
-    """The id for a run that starts now: the time in epoch milliseconds, so a crashed run's id is never used again."""
-    return time.time_ns() // 10**6
-
-
 def as_raw_table(rows: DataFrame, table: str, run_id: int) -> DataFrame:
     """The rows under the declared schema of a raw table. Columns are matched by name, and missing ones are null."""
     return rows.withColumn("run_id", F.lit(run_id)).to(StructType.fromDDL(RAW_TABLES[table]))
@@ -68,7 +62,7 @@ def collect_run(
     """Gather one run over a catalog or one of its databases, append it to the raw tables and return its id.
 
     With ``skip_unchanged``, a folder is not walked if its table has not changed since its last complete walk.
-    Nothing is appended until everything has been gathered, and the run's own row comes last.
+    Nothing is appended until the folders have been walked, and the run's own row comes last.
     """
     spark, run_id = lake.spark, new_run_id()
     databases = list_databases(spark, catalog).where(named(database=database))
@@ -80,7 +74,8 @@ def collect_run(
         details, stored_logs = describe_catalog_tables(tables, run_id)
         findings["table_details"] = details
         if depth >= Depth.STORAGE:
-            findings |= _walk_folders(lake, details, skip_unchanged) | _new_log_rows(lake, stored_logs)
+            findings |= _walk_folders(lake, details, skip_unchanged)
+            archive_stored_logs(lake, stored_logs, run_id)
 
     def append(table: str) -> None:
         rows = findings[table] if table in findings else local_frame(spark, [], RAW_TABLES[table])
@@ -100,18 +95,3 @@ def _walk_folders(lake: Lake, details: DataFrame, skip_unchanged: bool) -> dict[
         due = rescan_plan(details, lake.entries, lake.failures, lake.runs).where("rescan")
     listing = list_storage(due.select(F.col("location").alias("table_path")), skip_unreadable=True)
     return {"storage_entries": listing.entries, "listing_failures": listing.failures}
-
-
-def _new_log_rows(lake: Lake, stored_logs: StoredLogs) -> dict[str, DataFrame]:
-    """A commit file that cannot be read to its end is left for the next run rather than archived in part."""
-    new_commits = materialize(_not_archived(lake, "log_lines", stored_logs.files))
-    return {
-        "log_lines": log_files.fully_read(log_files.read_commits(new_commits), "line"),
-        "log_checkpoints": _not_archived(lake, "log_checkpoints", stored_logs.checkpoints),
-    }
-
-
-def _not_archived(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
-    if not lake.has(table):
-        return rows
-    return rows.join(lake.read(table).select(*COMMIT_KEY).distinct(), list(COMMIT_KEY), "left_anti")

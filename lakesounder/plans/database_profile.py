@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakesounder.inventory import Inventory, saves
 from lakesounder.operators import tables
-from lakesounder.plans.batches import named, run_batches
+from lakesounder.operators.runs import is_newest_run
+from lakesounder.plans.batches import Feed, Progress, named
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RUN_TABLE_KEY
 
@@ -29,25 +30,33 @@ class DatabaseProfile:
 
 
 def profile_database(
-    lake: Lake, inventory: Inventory, database: str | None = None, catalog: str | None = None, top: int = 10
+    lake: Lake,
+    inventory: Inventory,
+    database: str | None = None,
+    catalog: str | None = None,
+    top: int = 10,
+    only_listed: bool = True,
+    progress: Progress | None = None,
 ) -> DatabaseProfile:
-    """Save the statistics of the listed tables of one database, or of all for None, and show the largest.
+    """Save the statistics of the tables of one database, or of all for None, and show the largest.
 
+    With ``only_listed``, a description counts only if the same run listed the table.
     After a stop, run it again: saving a run twice changes nothing.
     """
     listings, details = lake.listings.where(named(catalog, database)), lake.details.where(named(catalog, database))
-    stats = tables.table_stats(details).join(tables.listed_tables(listings), list(RUN_TABLE_KEY), "left_semi")
-    batches = run_batches(listings)
-    for batch in batches:
-        saves.save_table_stats(inventory, stats.where(batch))
+    stats = tables.table_stats(details)
+    if only_listed:
+        stats = stats.join(listings.where(F.col("database_name") != ""), list(RUN_TABLE_KEY), "left_semi")
+    (progress or Progress()).save(inventory, Feed(saves.TABLE_STATS, saves.save_table_stats, stats))
 
-    status = tables.description_status(listings, details).where(batches[-1])
+    newest = is_newest_run(listings)
+    status = tables.description_status(listings, details).where(newest)
     is_described = F.col("status") == "described"
     detail_count, undescribed_count = status.agg(F.count_if(is_described), F.count_if(~is_described)).first()
     logger.info("The newest run described %d tables; %d more are in run_undescribed", detail_count, undescribed_count)
     profile = DatabaseProfile(
         detail_count,
-        stats.where(batches[-1]),
+        stats.where(newest),
         status.where(~is_described).select(*RUN_TABLE_KEY, "status", "error"),
         tables.top_tables(inventory.table(saves.TABLE_STATS).read(), top),
     )

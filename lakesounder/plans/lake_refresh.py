@@ -1,50 +1,42 @@
-"""The scheduled refresh: the saves of the catalog, database and table profiles together, able to stop and resume."""
+"""The scheduled refresh: the catalog, database and table profiles of the whole lake, able to stop and resume."""
 
 from __future__ import annotations
 
-import logging
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from lakesounder.functions.columns import or_zero
-from lakesounder.inventory import Inventory, Step, saves
-from lakesounder.operators import files, tables, walks
+from lakesounder.inventory import Inventory, Step
+from lakesounder.plans.batches import Progress, SaveLimitReached
+from lakesounder.plans.catalog_profile import CatalogProfile, profile_catalog
+from lakesounder.plans.database_profile import DatabaseProfile, profile_database
+from lakesounder.plans.table_profile import TableProfile, profile_tables
 from lakesounder.scaling.frames import union_all
 from lakesounder.sources.lake import Lake
 
-logger = logging.getLogger(__name__)
 
+class LakeProfile(NamedTuple):
+    catalogs: CatalogProfile
+    databases: DatabaseProfile
+    tables: TableProfile
 
-def refresh_lake(lake: Lake, inventory: Inventory, refresh_id: str, max_saves: int | None = None) -> bool:
-    """Upsert the lake's runs into the four core inventory tables. Returns whether the refresh is finished.
 
-    Each table records, in the same step that makes its new rows visible, how far the refresh ``refresh_id`` has
-    come. Called again with that id, after a crash or after ``max_saves`` ended it early, the refresh does only what is
-    left. A new id merges all of the lake's runs again, which is how rows that came late get in.
+def refresh_lake(lake: Lake, inventory: Inventory, refresh_id: str, max_saves: int | None = None) -> LakeProfile | None:
+    """Run the three profiles, with their saves, views and reports. Returns None if ``max_saves`` ended it early.
+
+    Each of the four core tables records that it has had the refresh ``refresh_id`` up to the lake's newest run. Called
+    again with that id, after a crash or an early end, the refresh saves only the others. A new id merges all of the
+    lake's runs again, which is how rows that came late get in. Unlike a single profile, the refresh also saves
+    descriptions and files whose table is missing from the rest of their run.
     """
-    feeds = (
-        (saves.DATABASES, saves.save_databases, lake.databases),
-        (saves.TABLES, saves.save_tables, tables.listed_tables(lake.listings)),
-        (saves.TABLE_STATS, saves.save_table_stats, tables.table_stats(lake.details)),
-        (saves.FILE_STATS, saves.save_file_stats, files.file_stats(walks.listed_files(lake.entries))),
-    )
     run_ids = union_all([raw.select("run_id") for raw in (lake.databases, lake.listings, lake.details, lake.entries)])
-    oldest, newest = run_ids.agg(or_zero(F.min("run_id")), or_zero(F.max("run_id"))).first()
-    # History first, then the newest run. An empty lake still takes one step, which creates the tables.
-    milestones = [newest - 1, newest] if oldest < newest else [newest]
-
-    writer, saves_made = f"refresh {refresh_id}", 0
-    for milestone in milestones:
-        for name, save, rows in feeds:
-            table, step = inventory.table(name), Step(writer, milestone)
-            if table.includes(step):
-                table.register()
-                continue
-            if saves_made == max_saves:
-                return False
-            reached = table.last_step(writer)
-            first_due = oldest if reached is None else reached + 1
-            save(inventory, rows.where(F.col("run_id").between(first_due, milestone)), step)
-            saves_made += 1
-            logger.info("Refresh %s has saved %s through run %d", refresh_id, name, milestone)
-    return True
+    progress = Progress(Step(f"refresh {refresh_id}", run_ids.agg(or_zero(F.max("run_id"))).first()[0]), max_saves)
+    try:
+        return LakeProfile(
+            profile_catalog(lake, inventory, catalog=None, progress=progress),
+            profile_database(lake, inventory, only_listed=False, progress=progress),
+            profile_tables(lake, inventory, only_described=False, progress=progress),
+        )
+    except SaveLimitReached:
+        return None

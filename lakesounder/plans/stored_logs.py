@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths
-from lakesounder.functions.columns import total
 from lakesounder.operators import logs
 from lakesounder.operators.snapshots import Snapshots
 from lakesounder.operators.tables import DELTA
@@ -17,6 +16,9 @@ from lakesounder.scaling.scratch import materialize
 from lakesounder.sources import log_files
 from lakesounder.sources.schemas import TABLE_KEY
 
+# Version 2 only renames columns, which changes neither files nor rows. Later ones can hide rows within a file.
+MAX_READER_VERSION = 2
+
 _IN_CATALOG_AND_LOG = ("description", "created_at", "partition_columns", "properties")
 _IN_LOG_ONLY = ("id", "last_modified", "num_files", "size_bytes", "min_reader_version", "min_writer_version")
 
@@ -25,10 +27,10 @@ class StoredLogs:
     """The logs found at each ``location``. The log folders are listed once, and each file is read at most once."""
 
     def __init__(self, locations: DataFrame) -> None:
-        self.files = log_files.find_log_files(locations)
+        self.files, self.failures = log_files.find_log_files(locations)
 
     def __bool__(self) -> bool:
-        return not self.files.isEmpty()
+        return not (self.files.isEmpty() and self.failures.isEmpty())
 
     @cached_property
     def _recent_files(self) -> DataFrame:
@@ -39,24 +41,31 @@ class StoredLogs:
         located = join_lookup(self.files, status, ["table_root"], "path", "left")
         return materialize(located.where(needed).select(*self.files.columns))
 
-    @cached_property
-    def checkpoints(self) -> DataFrame:
-        """The rows of each log's newest complete checkpoint."""
-        return log_files.read_checkpoints(self._recent_files)
+    @property
+    def files_to_archive(self) -> DataFrame:
+        """All commits, and each log's newest complete checkpoint."""
+        return self.files.where(F.col("shard").isNull()).unionByName(self._recent_files.dropna(subset="shard"))
 
     @cached_property
     def _snapshots(self) -> Snapshots:
-        return Snapshots(log_files.read_commits(self._recent_files).drop("error"), self.checkpoints)
+        recent = self._recent_files
+        return Snapshots(log_files.read_commits(recent).drop("error"), log_files.read_checkpoints(recent))
 
     def describe(self) -> DataFrame:
-        """``Snapshots.describe`` for every log. One of which no file could be used has a gap."""
-        described = self.files.select("table_root").distinct().join(self._snapshots.describe(), "table_root", "left")
-        return described.withColumn("error", F.when(F.col("version").isNull(), "gap").otherwise(F.col("error")))
-
-    def row_counts(self) -> DataFrame:
-        """Each table's ``row_count``, from the footers of its live files. Tables without live files are left out."""
-        live = self._snapshots.live_files().withColumn("path", paths.resolve_log_path("table_root", "path"))
-        return log_files.count_rows(materialize(live)).groupBy("table_root").agg(total("row_count").alias("row_count"))
+        """``Snapshots.describe`` for every log. One of which no file could be used has a gap.
+
+        A log folder that could not be listed has the error ``unreadable``, followed by the cause.
+        """
+        figures = self._snapshots.describe(MAX_READER_VERSION)
+        described = self.files.select("table_root").distinct().join(figures, "table_root", "left")
+        described = described.withColumn("error", F.when(F.col("version").isNull(), "gap").otherwise(F.col("error")))
+        unreadable = self.failures.withColumn("error", F.concat(F.lit("unreadable: "), "error"))
+        return described.unionByName(unreadable, allowMissingColumns=True)
+
+    def live_files(self) -> DataFrame:
+        """The ``table_root`` and full ``path`` of each file of the versions that ``describe`` describes."""
+        full_path = paths.resolve_log_path("table_root", "path").alias("path")
+        return self._snapshots.live_files().select("table_root", full_path)
 
     def complete(self, catalog_entries: DataFrame) -> DataFrame:
         """Add to catalog entries what the logs at their locations say, which overrides what the catalog says."""

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
-from lakesounder.operators import files, tables
-from lakesounder.plans.collection import as_raw_table, describe_catalog_tables, new_run_id
+from lakesounder.functions.columns import total
+from lakesounder.inventory import Inventory
+from lakesounder.operators import files, tables, walks
+from lakesounder.plans.collection import as_raw_table, describe_catalog_tables
 from lakesounder.plans.stored_logs import StoredLogs
-from lakesounder.plans.table_profile import TableProfile, UnknownTableError
-from lakesounder.scaling.frames import local_frame, union_all
+from lakesounder.plans.table_profile import REPORTS, TableProfile, UnknownTableError
+from lakesounder.scaling.frames import local_frame, side_by_side, union_all
+from lakesounder.scaling.joins import Lookup, join_lookup
+from lakesounder.scaling.ordering import with_position
+from lakesounder.scaling.scratch import materialize
+from lakesounder.sources import log_files
 from lakesounder.sources.catalog import TABLE_NAMES, quoted
+from lakesounder.sources.lake import new_run_id
 from lakesounder.sources.listing import list_storage
 from lakesounder.sources.schemas import TABLE_KEY
 
+STORED_REPORTS = ("overview", "errors", "partition_rows", *REPORTS)
+
 
 @dataclass(frozen=True)
 class StoredProfile:
@@ -25,29 +35,60 @@ class StoredProfile:
     overview: DataFrame
     # The detailed reports, from the same listing.
     reports: TableProfile
+    # Per partition folder of each delta table: its rows in the current version and in all its files.
+    partition_rows: DataFrame
+    # The tables that could not be profiled, and why.
+    errors: DataFrame
+
+    def report(self, name: str) -> DataFrame:
+        """One of ``STORED_REPORTS``."""
+        return getattr(self.reports if name in REPORTS else self, name)
+
+    def save(self, inventory: Inventory) -> None:
+        """Make each of ``STORED_REPORTS`` the whole content of the table ``live_<name>``."""
+
+        def save(name: str) -> None:
+            inventory.table(f"live_{name}").replace(self.report(name))
+
+        side_by_side(inventory.spark, *(partial(save, name) for name in STORED_REPORTS))
 
 
 def profile_stored_tables(
-    spark: SparkSession, database: str, table_names: Sequence[str], catalog: str | None = None
+    spark: SparkSession,
+    database: str,
+    table_names: Sequence[str],
+    catalog: str | None = None,
+    skip_unreadable: bool = False,
 ) -> StoredProfile:
-    """Profile tables of the live catalog. A name that is unknown, a view or has a damaged log is an error."""
+    """Profile tables of the live catalog, without changing them.
+
+    A name that is unknown or a view, a damaged log and a folder that cannot be listed are errors. With
+    ``skip_unreadable`` such a table gets a row in ``errors`` instead, and the others go on.
+    """
     catalog, run_id = catalog or spark.catalog.currentCatalog(), new_run_id()
     names = (dict(zip(TABLE_KEY, (catalog, database, name))) for name in set(table_names))
     details, stored_logs = describe_catalog_tables(local_frame(spark, names, TABLE_NAMES), run_id)
-    if failed := details.dropna(subset="error").first():
+    if not skip_unreadable and (failed := details.dropna(subset="error").first()):
         raise UnknownTableError(f"Cannot describe {database}.{failed.table_name}: {failed.error}")
-    listing = list_storage(details.select(F.col("location").alias("table_path")))
+    is_readable = F.col("error").isNull()
+    listing = list_storage(details.where(is_readable).select(F.col("location").alias("table_path")), skip_unreadable)
     entries = as_raw_table(listing.entries, "storage_entries", run_id)
+    unlisted = listing.failures.groupBy(F.col("table_path").alias("location")).agg(F.min("error").alias("unlisted"))
+    details = details.join(unlisted, "location", "left").withColumn("error", F.coalesce("error", "unlisted"))
+    details = materialize(details)
+    errors, details = details.where(~is_readable).select(*TABLE_KEY, "error"), details.where(is_readable)
 
-    reports = TableProfile(details, entries)
+    reports = TableProfile.pin(details, entries)
+    counted_files = _counted_files(details.where(F.col("format") == tables.DELTA), reports, stored_logs)
     data_files = files.data_file_totals(entries).withColumnsRenamed({"num_files": "files", "size_bytes": "bytes"})
-    figures = reports.table_details.join(_row_counts(details, stored_logs), "table_name", "left")
+    row_counts = materialize(_row_counts(details, counted_files))
+    figures = reports.table_details.join(row_counts, "table_name")
     for per_walk in (data_files, reports.walk_totals):
         figures = files.with_own_walk(figures, per_walk, "left")
 
     # A table without a location, such as one in another database system, has no storage figures rather than zeros.
     none_found = F.when(F.col("location").isNotNull(), 0)
-    overview = figures.fillna({"row_count": 0}).select(
+    overview = figures.select(
         "table_name",
         "format",
         "row_count",
@@ -59,15 +100,54 @@ def profile_stored_tables(
         F.coalesce("total_file_count", none_found).alias("total_file_count"),
         F.coalesce("total_size_bytes", none_found).alias("total_size_bytes"),
     )
-    return StoredProfile(overview, reports)
+    partition_rows = _partition_rows(details.join(row_counts, "table_name"), counted_files)
+    return StoredProfile(overview, reports, partition_rows, errors)
+
 
+def _counted_files(delta_tables: DataFrame, reports: TableProfile, stored_logs: StoredLogs) -> DataFrame:
+    """Each delta table's stored and live files, with whether it ``is_live`` and the ``row_count`` in its footer."""
+    if not stored_logs:
+        schema = "table_name string, relative_path string, size_bytes bigint, is_live boolean, row_count bigint"
+        return local_frame(delta_tables.sparkSession, [], schema)
+    root = paths.without_trailing_slashes("location").alias("table_root")
+    names = Lookup(delta_tables.select("table_name", F.col("location").alias("table_path"), root), ["table_path"])
+    stored = names.join(reports.files, "relative_path").withColumn("path", walks.full_path())
+    live = names.narrowed(lambda rows: rows, ["table_root"]).join(stored_logs.live_files(), "path")
+    both = stored.join(live.select("table_name", "path", F.lit(True).alias("is_live")), ["table_name", "path"], "full")
+    both = materialize(both.fillna({"is_live": False}))
+    with_rows = both.where(F.col("is_live") | ~paths.is_hidden("relative_path")).select("path").distinct()
+    return materialize(both.join(log_files.count_rows(with_rows), "path", "left"))
 
-def _row_counts(details: DataFrame, stored_logs: StoredLogs) -> DataFrame:
+
+def _live_rows() -> Column:
+    """Aggregate: the rows in the live files, unknown if the footer of any of them could not be read."""
+    is_live = F.col("is_live")
+    return F.when(F.count_if(is_live & F.col("row_count").isNull()) == 0, total("row_count", is_live))
+
+
+def _row_counts(details: DataFrame, counted_files: DataFrame) -> DataFrame:
     """Spark counts the tables that it can read. In a delta table's folder it would count old versions too."""
-    spark, counts = details.sparkSession, []
-    if readable := details.where(~F.col("format").eqNullSafe(tables.DELTA)).select(*TABLE_KEY).collect():
+    spark, is_delta = details.sparkSession, F.col("format").eqNullSafe(tables.DELTA)
+    own_files = details.where(is_delta).select("table_name").unionByName(counted_files, allowMissingColumns=True)
+    counts = [own_files.groupBy("table_name").agg(_live_rows().alias("row_count"))]
+    if readable := details.where(~is_delta).select(*TABLE_KEY).collect():
         counts.append(tables.row_counts({name.table_name: spark.table(quoted(*name)) for name in readable}))
-    if stored_logs:
-        roots = details.select("table_name", paths.without_trailing_slashes("location").alias("table_root"))
-        counts.append(roots.join(stored_logs.row_counts(), "table_root"))
     return union_all([part.select("table_name", "row_count") for part in counts])
+
+
+def _partition_rows(counted_tables: DataFrame, counted_files: DataFrame) -> DataFrame:
+    folders = (
+        counted_files.where(paths.in_partition_folder("relative_path"))
+        .groupBy("table_name", walks.sub_path())
+        .agg(
+            _live_rows().alias("live_rows"),
+            total("row_count").alias("stored_rows"),
+            F.count("*").alias("files_per_partition"),
+            F.sum("size_bytes").alias("partition_bytes"),
+        )
+    )
+    ranked = with_position(folders, ["table_name"], [F.desc("partition_bytes"), "sub_path"], "sort_position")
+    of_table = counted_tables.select("table_name", "format", "min_reader_version", "row_count")
+    return join_lookup(ranked, of_table, ["table_name"], "sub_path").select(
+        "table_name", "sub_path", *of_table.columns[1:], *ranked.columns[2:]
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -10,43 +11,57 @@ from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
 from lakesounder.inventory import Inventory, saves
+from lakesounder.inventory.partitioning import by_value
 from lakesounder.operators import files, partitions, tables, walks
-from lakesounder.plans.batches import run_batches
-from lakesounder.scaling.frames import local_frame, side_by_side
-from lakesounder.scaling.scratch import materialize
+from lakesounder.plans.batches import Feed, Progress
+from lakesounder.scaling.frames import local_frame, side_by_side, union_all
+from lakesounder.scaling.joins import Lookup
+from lakesounder.scaling.scratch import materialize, stage
 from lakesounder.sources.catalog import TABLE_NAMES
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RUN_TABLE_KEY, TABLE_KEY, WALK_KEY
 
 REPORTS = ("table_details", "files_by_size", "partition_count", "partition_skew", "vacuum_opportunities")
+REPORTED_RUNS = "report_runs"
 
 
 class UnknownTableError(LookupError):
     """A table that was asked for by name does not exist or cannot be described."""
 
 
+@dataclass
 class TableProfile:
-    """The reports on some described tables. The listing is pinned on creation, so all of them see the same files."""
+    """The reports on some described tables, all made from the same pinned listing."""
+
+    table_details: DataFrame
+    files: DataFrame
+    sub_paths: DataFrame
+
+    @classmethod
+    def pin(cls, details: DataFrame, entries: DataFrame) -> TableProfile:
+        """Read the descriptions and the walks of their locations, once."""
+        stats = Lookup(tables.table_stats(details), RUN_TABLE_KEY)
+        own_walks = stats.narrowed(lambda rows: rows.select(F.col("location").alias("table_path"), "run_id"), WALK_KEY)
+        own_files = walks.walk_files(own_walks.join(entries, "path", "left_semi")).drop("modification_time")
+        # Sorted by run, so that a report on the newest run skips the pages of all others.
+        staged = stage(own_files.sortWithinPartitions("run_id"))
+        return cls(stats.facts, staged, materialize(partitions.sub_path_totals(staged)))
 
-    def __init__(self, details: DataFrame, entries: DataFrame) -> None:
-        self.table_details = materialize(tables.table_stats(details))
-        locations = self.table_details.select(F.col("location").alias("table_path"), "run_id").distinct()
-        own_walks = walks.only_walked(locations, entries)
-        self._files = materialize(walks.walk_files(walks.in_walks(entries, own_walks)).drop("modification_time"))
-        self._sub_paths = materialize(partitions.sub_path_totals(self._files))
-        self.file_stats = files.file_stats(self._files)
+    @cached_property
+    def file_stats(self) -> DataFrame:
+        return files.file_stats(self.files)
 
     @cached_property
     def files_by_size(self) -> DataFrame:
-        return files.files_by_size(self._files)
+        return files.files_by_size(self.files)
 
     @cached_property
     def partition_count(self) -> DataFrame:
-        return partitions.partition_count(self._sub_paths)
+        return partitions.partition_count(self.sub_paths)
 
     @cached_property
     def partition_skew(self) -> DataFrame:
-        return partitions.partition_skew(self._sub_paths)
+        return partitions.partition_skew(self.sub_paths)
 
     @cached_property
     def vacuum_opportunities(self) -> DataFrame:
@@ -71,7 +86,7 @@ class TableProfile:
     def walk_totals(self) -> DataFrame:
         """Per walk: all its files and bytes, its partitions by both rules, and the largest of them."""
         partition_bytes = F.when(paths.counts_as_partition("sub_path"), F.col("size_bytes"))
-        return self._sub_paths.groupBy(*WALK_KEY).agg(
+        return self.sub_paths.groupBy(*WALK_KEY).agg(
             F.sum("file_count").alias("total_file_count"),
             F.sum("size_bytes").alias("total_size_bytes"),
             units.gigabytes(F.sum("size_bytes")).alias("total_size_gb"),
@@ -85,25 +100,57 @@ class TableProfile:
         self.table_details.createOrReplaceTempView("table_stats")
         self.file_stats.createOrReplaceTempView("file_stats")
 
-    def save(self, inventory: Inventory) -> None:
-        """Upsert the files into the file inventory and deliver each of ``REPORTS`` as the table ``report_<name>``."""
+    def deliver(self, inventory: Inventory) -> None:
+        """Save each of ``REPORTS`` as the table ``report_<name>``, replacing only the runs that are new or changed.
 
-        def save_files() -> None:
-            for batch in run_batches(self._sub_paths):
-                saves.save_file_stats(inventory, self.file_stats.where(batch))
+        ``REPORTED_RUNS`` has a digest of the tables and files that each run's reports were made from.
+        """
+        reported = inventory.table(REPORTED_RUNS)
+        before, now = dict(reported.read().collect()) if reported.exists() else {}, self._run_digests()
+        changed = [run_id for run_id, digest in now.items() if before.get(run_id) != digest]
+        is_changed = F.col("run_id").isin(changed)
+        part = TableProfile(*(rows.where(is_changed) for rows in (self.table_details, self.files, self.sub_paths)))
 
-        def deliver(report: str) -> None:
-            inventory.table(f"report_{report}").replace(getattr(self, report))
+        def record(digests: dict[int, int]) -> None:
+            rows = ({"run_id": run_id, "digest": digest} for run_id, digest in digests.items())
+            reported.replace(local_frame(inventory.spark, rows, "run_id bigint, digest bigint").coalesce(1))
 
-        side_by_side(inventory.spark, save_files, *(partial(deliver, report) for report in REPORTS))
+        def deliver(report: str) -> None:
+            table = inventory.table(f"report_{report}")
+            if not table.exists():
+                table.replace(getattr(self, report), partitioning=by_value("run_id", now))
+            elif changed:
+                table.merge(
+                    getattr(part, report),
+                    lambda saved, fresh: saved.where(~is_changed).unionByName(fresh),
+                    partitioning=by_value("run_id", changed),
+                )
+            else:
+                table.register()
+
+        # While a run's reports are being replaced they match neither digest.
+        if before.keys() & changed:
+            record({run_id: digest for run_id, digest in before.items() if run_id not in changed})
+        side_by_side(inventory.spark, *(partial(deliver, report) for report in REPORTS))
+        if changed:
+            record(before | now)
+
+    def _run_digests(self) -> dict[int, int]:
+        hashes = [rows.select("run_id", F.xxhash64("*").alias("hash")) for rows in (self.table_details, self.files)]
+        return dict(union_all(hashes).groupBy("run_id").agg(F.bit_xor("hash")).collect())
 
 
 def profile_tables(
-    lake: Lake, inventory: Inventory | None = None, names: Sequence[tuple[str, str, str]] | None = None
+    lake: Lake,
+    inventory: Inventory | None = None,
+    names: Sequence[tuple[str, str, str]] | None = None,
+    only_described: bool = True,
+    progress: Progress | None = None,
 ) -> TableProfile:
     """Profile the tables with the given (catalog, database, table) names, or all tables for None.
 
-    Nothing is saved without an inventory. After a stop, run it again: the inventory comes out the same.
+    An inventory gets the reports, and the files of the profiled tables or, without ``only_described``, of all walks.
+    After a stop, run it again: the inventory comes out the same.
     """
     details = lake.details
     if names is not None:
@@ -111,8 +158,12 @@ def profile_tables(
         details = details.join(wanted, list(TABLE_KEY), "left_semi")
         if unknown := wanted.join(tables.described(details), list(TABLE_KEY), "left_anti").collect():
             raise UnknownTableError(f"No run has described {', '.join('.'.join(name) for name in unknown)}")
-    profile = TableProfile(details, lake.entries)
+    profile = TableProfile.pin(details, lake.entries)
     profile.publish()
     if inventory is not None:
-        profile.save(inventory)
+        stats = profile.file_stats if only_described else files.file_stats(walks.listed_files(lake.entries))
+        feed = Feed(saves.FILE_STATS, saves.save_file_stats, stats)
+        side_by_side(
+            lake.spark, partial((progress or Progress()).save, inventory, feed), partial(profile.deliver, inventory)
+        )
     return profile

@@ -1,17 +1,19 @@
 """Asking a live catalog for its databases and tables.
 
 Only the session can talk to the catalog, so these calls cannot run on executors. They run in a thread pool instead,
-a page at a time, and the answers go to shared storage as they come, so memory does not grow with the catalog. Names
-are passed as quoted parameters, and the session's current database is never changed.
+and the answers go to shared storage a page of rows at a time. Beside that page, memory holds one answer per thread: at
+most the table names of one database, which the catalog gives in one piece. Names are passed as quoted parameters, and
+the session's current database is never changed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
-from itertools import chain, islice
+from itertools import islice
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,7 +30,7 @@ CATALOG_ENTRIES = f"""
 """
 VIEW_ERROR = "not a table: view"
 
-PAGE_SIZE = 2000
+PAGE_SIZE = 10_000
 _THREADS = 16
 
 
@@ -136,17 +138,26 @@ def _facts_from_text(spark: SparkSession, name_parts: Sequence[str]) -> dict:
 
 
 def _ask_about_each(subjects: DataFrame, ask: Callable[[Row], list[dict]], schema: str) -> DataFrame:
-    spark = subjects.sparkSession
-    waiting = iter(subjects.toLocalIterator())
-    folder = None
+    spark, folder = subjects.sparkSession, None
+    answers = _answers(subjects.toLocalIterator(), ask)
+    while True:
+        page = list(islice(answers, PAGE_SIZE))
+        is_last = len(page) < PAGE_SIZE
+        if is_last and folder is None:
+            return local_frame(spark, page, schema)
+        folder = folder or scratch_folder(spark, "catalog").uri
+        local_frame(spark, page, schema).write.mode("append").parquet(folder)
+        if is_last:
+            return spark.read.schema(schema).parquet(folder)
+
+
+def _answers(subjects: Iterable[Row], ask: Callable[[Row], list[dict]]) -> Iterator[dict]:
+    """The rows of all answers. No more questions are open at a time than there are threads."""
     with ThreadPoolExecutor(_THREADS) as pool:
-        while True:
-            page = list(islice(waiting, PAGE_SIZE))
-            answers = local_frame(spark, chain.from_iterable(pool.map(ask, page)), schema)
-            is_last = len(page) < PAGE_SIZE
-            if is_last and folder is None:
-                return answers
-            folder = folder or scratch_folder(spark, "catalog").uri
-            answers.write.mode("append").parquet(folder)
-            if is_last:
-                return spark.read.schema(schema).parquet(folder)
+        asked: deque[Future] = deque()
+        for subject in subjects:
+            asked.append(pool.submit(ask, subject))
+            if len(asked) == _THREADS:
+                yield from asked.popleft().result()
+        while asked:
+            yield from asked.popleft().result()

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakesounder.functions.columns import or_zero
 from lakesounder.scaling.frames import on_all_cores
-from lakesounder.sources.schemas import RAW_TABLES
+from lakesounder.scaling.joins import join_lookup
+from lakesounder.sources.schemas import COLLECTED_BY, LOG_UNIT_KEY, SCHEMAS
 from lakesounder.sources.storage import StoragePath
 
 
+def new_run_id() -> int:
+    """The id for a run that starts now: the time in epoch milliseconds, so a crashed run's id is never used again."""
+    return time.time_ns() // 10**6
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder with one Parquet file or folder per raw table, named ``<table>.parquet``.
@@ -31,13 +40,36 @@ class Lake:
         """Whether the table has been created; none has before the first run."""
         return StoragePath(self.spark, self.path_of(table)).exists()
 
-    def read(self, table: str) -> DataFrame:
-        """A raw table, under its declared schema."""
-        rows = self.spark.read.schema(RAW_TABLES[table]).parquet(self.path_of(table))
+    def read(self, table: str, with_collection: bool = False) -> DataFrame:
+        """A raw table, under its declared schema. Of collected logs, only the rows that still count."""
+        if table.startswith("log_") and self.has("log_collections"):
+            rows = self._still_counting(table)
+            return rows if with_collection else rows.drop(COLLECTED_BY)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path_of(table))
         if self.since_run is None or "run_id" not in rows.columns:
             return rows
         return rows.where(rows.run_id >= self.since_run)
 
+    def _still_counting(self, table: str) -> DataFrame:
+        """Without the rows of collections that never ended, and those that a later collection has superseded."""
+        rows, endings = (
+            self.spark.read.schema(f"{SCHEMAS[name]}, {COLLECTED_BY} bigint").parquet(self.path_of(name))
+            for name in (table, "log_collections")
+        )
+        superseded_by_run = dict(endings.groupBy(COLLECTED_BY).agg(F.count("table_root")).collect())
+        collected_by = or_zero(COLLECTED_BY)
+        counting = rows.where(collected_by.isin(0, *superseded_by_run))
+        if not any(superseded_by_run.values()):
+            return counting
+        if "is_checkpoint" not in rows.columns:
+            counting = counting.withColumn("is_checkpoint", F.lit(table == "log_checkpoints"))
+        of_whole_log = F.col("version").isNull()
+        for key, chosen in ((["table_root"], of_whole_log), (LOG_UNIT_KEY, ~of_whole_log)):
+            last = endings.where(chosen).groupBy(*key).agg(F.max(COLLECTED_BY).alias("superseded_by"))
+            marked = join_lookup(counting, last, key, F.struct(*rows.columns), "left")
+            counting = marked.where(collected_by >= or_zero("superseded_by")).drop("superseded_by")
+        return counting.select(*rows.columns)
+
     @property
     def runs(self) -> DataFrame:
         """One row per profiler run; a later run has a greater ``run_id``."""

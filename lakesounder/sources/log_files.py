@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,34 +11,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakesounder.functions import paths
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources import storage_tasks
 from lakesounder.sources.listing import list_storage, spread_over_tasks
 from lakesounder.sources.schemas import COMMIT_KEY
 
+SPLIT_BYTES = 32 * 2**20
+
 # File names of the open log format: <version>.json, <version>.checkpoint[.<shard>.<shard count>].parquet.
 _LOG_FILE = r"^(\d{20})\.(?:json|checkpoint(?:\.(\d{10})\.(\d{10}))?\.parquet)$"
 
 
-def find_log_files(locations: DataFrame) -> DataFrame:
-    """The commit and checkpoint files of each ``location`` that has a log. Only checkpoints have a ``shard``.
+class LogListing(NamedTuple):
+    # The commit and checkpoint files. Only checkpoints have a ``shard``.
+    files: DataFrame
+    # The ``table_root`` and ``error`` of each log folder that may exist but could not be listed. It has no files.
+    failures: DataFrame
 
-    Only the log folders are listed, not the tables' data.
-    """
+
+def find_log_files(locations: DataFrame) -> LogListing:
+    """List the log folder of each ``location``, but not its data. Only a folder that is not there means "no log"."""
     log_folders = locations.select(paths.below("location", F.lit(paths.LOG_FOLDER)).alias("table_path"))
-    entries = list_storage(log_folders, skip_unreadable=True).entries
+    listing = list_storage(log_folders, skip_unreadable=True)
+    root = paths.without_trailing_slashes(paths.through_last_slash("table_path")).alias("table_root")
+    is_log_folder = F.col("path") == paths.below("table_path", F.lit(""))
+    unreadable = listing.failures.where(is_log_folder & ~F.col("error").startswith(storage_tasks.NOT_FOUND))
+    failures = Lookup(unreadable.groupBy(root).agg(F.min("error").alias("error")), ["table_root"])
+    entries = failures.join(listing.entries.withColumn("table_root", root), "path", "left_anti")
     name = paths.relative_to("path", "table_path")
     version, shard, shard_count = (F.regexp_extract(name, _LOG_FILE, group) for group in (1, 2, 3))
     is_checkpoint = name.endswith(".parquet")
-    return entries.where(name.rlike(_LOG_FILE)).select(
-        paths.without_trailing_slashes(paths.through_last_slash("table_path")).alias("table_root"),
+    files = entries.where(name.rlike(_LOG_FILE)).select(
+        "table_root",
         version.try_cast("bigint").alias("version"),
         F.when(is_checkpoint, F.coalesce(shard.try_cast("int"), F.lit(1))).alias("shard"),
         F.when(is_checkpoint, F.coalesce(shard_count.try_cast("int"), F.lit(1))).alias("shard_count"),
         "path",
+        "size_bytes",
         "modification_time",
     )
+    return LogListing(files, failures.facts)
 
 
 def read_commits(log_files: DataFrame) -> DataFrame:
@@ -45,7 +59,7 @@ def read_commits(log_files: DataFrame) -> DataFrame:
 
     A file that is empty or cannot be read to its end adds an empty, and so malformed, line with an ``error``.
     """
-    commits = log_files.where(F.col("shard").isNull()).select(*COMMIT_KEY, "modification_time", "path")
+    commits = _in_ranges(log_files.where(F.col("shard").isNull()), "modification_time")
     lines = _on_storage(commits, storage_tasks.read_commits, storage_tasks.COMMIT_LINES)
     committed_at = F.timestamp_millis("modification_time").alias("committed_at")
     return materialize(lines.select(*COMMIT_KEY, committed_at, "line", "error"))
@@ -53,7 +67,7 @@ def read_commits(log_files: DataFrame) -> DataFrame:
 
 def read_checkpoints(log_files: DataFrame) -> DataFrame:
     """The rows of the checkpoint files among ``log_files``. A checkpoint with an unreadable shard is left out whole."""
-    shards = log_files.dropna(subset="shard").select(*COMMIT_KEY, "shard", "shard_count", "path")
+    shards = _in_ranges(log_files.dropna(subset="shard"), "shard", "shard_count")
     rows = _on_storage(shards, storage_tasks.read_checkpoints, storage_tasks.CHECKPOINT_ROWS)
     add_file = F.struct(
         F.col("`add.path`").alias("path"),
@@ -82,8 +96,17 @@ def read_checkpoints(log_files: DataFrame) -> DataFrame:
 
 
 def count_rows(data_files: DataFrame) -> DataFrame:
-    """The ``table_root`` and ``row_count`` of each Parquet file at a full ``path``. Only footers are read."""
-    return _on_storage(data_files.select("table_root", "path"), storage_tasks.count_rows, storage_tasks.ROW_COUNTS)
+    """The ``row_count`` of the Parquet file at each full ``path``, from its footer; null if that cannot be read."""
+    return _on_storage(data_files.select("path"), storage_tasks.count_rows, storage_tasks.ROW_COUNTS)
+
+
+def _in_ranges(files: DataFrame, *columns: str) -> DataFrame:
+    """One row for each ``SPLIT_BYTES`` of each file, so that many tasks share a large one. The last has no ``end``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(SPLIT_BYTES))
+    end = F.col("start") + SPLIT_BYTES
+    return files.withColumn("start", F.explode(starts)).select(
+        *COMMIT_KEY, *columns, "path", "start", F.when(end < F.col("size_bytes"), end).alias("end")
+    )
 
 
 def _on_storage(files: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:

@@ -46,3 +46,14 @@ RAW_TABLES = {
     "log_lines": LOG_LINES,
     "log_checkpoints": LOG_CHECKPOINTS,
 }
+
+# A lake whose logs were collected from storage has two more tables, and marks their rows and those of the logs with the
+# run that collected them. A row of log_collections supersedes what earlier runs collected of a commit or checkpoint,
+# or with a null version of a whole log; with a null table_root it only says that its run has ended.
+COLLECTED_BY = "collected_by"
+LOG_UNIT_KEY = (*COMMIT_KEY, "is_checkpoint")
+SCHEMAS = {
+    **RAW_TABLES,
+    "log_files": "table_root string, version bigint, is_checkpoint boolean, digest bigint, table_id string",
+    "log_collections": "table_root string, version bigint, is_checkpoint boolean",
+}

@@ -21,6 +21,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOUND, PENDING, UNREADABLE = "found", "pending", "unreadable"
+# How the error of an unreadable folder begins if there simply is no such folder.
+NOT_FOUND = FileNotFoundError.__name__
 
 EXPLORED = pa.schema(
     {
@@ -64,9 +66,10 @@ CHECKPOINT_ROWS = pa.schema(
         "error": pa.string(),
     }
 )
-ROW_COUNTS = pa.schema({"table_root": pa.string(), "row_count": pa.int64()})
+ROW_COUNTS = pa.schema({"path": pa.string(), "row_count": pa.int64()})
 
 _BATCH_ROWS = 10_000
+_READ_BYTES = 2**20
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHECKSUM_HEADER = b"crc\0"
@@ -146,7 +149,10 @@ def _entries(file_system: fs.FileSystem, folder: str, file_name: str, entry_budg
 
 
 def _remote_folder(file_system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
-    for info in file_system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
+    """Arrow hands over a whole folder at once. Each entry is let go as soon as it has been passed on."""
+    infos = file_system.get_file_info(fs.FileSelector(folder.rstrip("/")))
+    while infos:
+        info = infos.pop()
         modified = None if info.mtime_ns is None else info.mtime_ns // 10**6
         if info.type == fs.FileType.Directory:
             yield info.base_name + "/", 0, modified
@@ -156,7 +162,13 @@ def _remote_folder(file_system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
 
 def _mounted_folder(folder: str, entry_budget: int) -> Iterator[_Entry]:
     """Stream a folder. Here each size costs a call of its own, so in a huge folder those calls are handed back."""
-    with os.scandir(os.fsencode(folder)) as children:
+    try:
+        children = os.scandir(os.fsencode(folder))
+    except (FileNotFoundError, NotADirectoryError) as error:
+        # A file or a dead link in the folder's place is damage. Below a file, there is just no folder.
+        kind = NotADirectoryError if os.path.lexists(folder.rstrip("/")) else FileNotFoundError
+        raise kind(folder) from error
+    with children:
         for index, child in enumerate(children):
             name = child.name.decode()
             if child.is_dir(follow_symlinks=False):
@@ -193,40 +205,51 @@ def _is_checksum_sidecar(folder: str, name: str) -> bool:
 
 
 def read_commits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (table_root, version, modification_time, path) rows into the files' lines, or a row with an ``error``."""
+    """Turn (table_root, version, modification_time, path, start, end) rows into lines, or a row with an ``error``.
+
+    A row gets the lines that begin in its range of the file's bytes.
+    """
     file_systems = FileSystems()
     rows = (
         (commit["table_root"], commit["version"], commit["modification_time"], line, error)
         for commit in _records(batches)
-        for line, error in _lines_of(file_systems, commit["path"])
+        for line, error in _lines_of(file_systems, commit["path"], commit["start"], commit["end"])
     )
     return _in_batches(rows, COMMIT_LINES)
 
 
-def _lines_of(file_systems: FileSystems, uri: str) -> Iterator[tuple[str, str | None]]:
-    empty = True
+def _lines_of(file_systems: FileSystems, uri: str, start: int, end: int | None) -> Iterator[tuple[str, str | None]]:
+    may_be_empty = (start, end) == (0, None)
     try:
         file_system, path = file_systems.locate(uri)
-        with io.TextIOWrapper(file_system.open_input_stream(path), encoding="utf-8", newline="\n") as text:
-            for line in text:
+        with io.BufferedReader(file_system.open_input_file(path), _READ_BYTES) as file:
+            position = file.seek(start - 1) + len(file.readline()) if start else 0
+            while (end is None or position < end) and (line := file.readline()):
+                position += len(line)
                 if not line.isspace():
-                    empty = False
-                    yield line.rstrip("\r\n"), None
+                    may_be_empty = False
+                    yield line.decode().rstrip("\r\n"), None
     except (OSError, ValueError) as error:
         yield "", _message(error)
         return
-    if empty:
+    if may_be_empty:
         yield "", "empty commit file"
 
 
 def read_checkpoints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (table_root, version, shard, shard_count, path) rows into the files' rows, or a row with an ``error``."""
+    """Turn (table_root, version, shard, shard_count, path, start, end) rows into rows, or one with an ``error``.
+
+    A row gets the share of the file's row groups that corresponds to its range of the file's bytes.
+    """
     file_systems = FileSystems()
     for shard in _records(batches):
         try:
             file_system, path = file_systems.locate(shard["path"])
             with file_system.open_input_file(path) as file:
-                for batch in parquet.ParquetFile(file).iter_batches(_BATCH_ROWS, columns=list(_CHECKPOINT_COLUMNS)):
+                reader = parquet.ParquetFile(file)
+                count, end = reader.num_row_groups, shard["end"] or file.size()
+                groups = [group for group in range(count) if shard["start"] <= group * file.size() // count < end]
+                for batch in reader.iter_batches(_BATCH_ROWS, groups, list(_CHECKPOINT_COLUMNS)):
                     flat = pa.Table.from_batches([batch]).flatten()
                     stored = {name: flat[name].combine_chunks() for name in flat.column_names}
                     yield _checkpoint_batch(stored, shard, batch.num_rows)
@@ -244,15 +267,18 @@ def _checkpoint_batch(stored: dict[str, pa.Array], constants: dict, rows: int) -
 
 
 def count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (table_root, path) rows into the row counts that the Parquet files state in their footers."""
+    """Add to each ``path`` the row count that the file's Parquet footer states; null if that cannot be read."""
     file_systems = FileSystems()
 
-    def rows_in(uri: str) -> int:
-        file_system, path = file_systems.locate(uri)
-        with file_system.open_input_file(path) as file:
-            return parquet.read_metadata(file).num_rows
+    def rows_in(uri: str) -> int | None:
+        try:
+            file_system, path = file_systems.locate(uri)
+            with file_system.open_input_file(path) as file:
+                return parquet.read_metadata(file).num_rows
+        except (OSError, ValueError):
+            return None
 
-    return _in_batches(((file["table_root"], rows_in(file["path"])) for file in _records(batches)), ROW_COUNTS)
+    return _in_batches(((file["path"], rows_in(file["path"])) for file in _records(batches)), ROW_COUNTS)
 
 
 def _message(error: Exception) -> str:

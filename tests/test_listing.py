@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -97,6 +98,17 @@ def test_a_task_hands_back_what_exceeds_its_budget(root):
         assert outcomes == {storage_tasks.FOUND: found, storage_tasks.PENDING: pending}
 
 
+def test_a_large_flat_folder_leaves_its_task_in_bounded_batches_before_it_is_read_to_the_end(tmp_path, monkeypatch):
+    monkeypatch.setattr(storage_tasks, "_BATCH_ROWS", 100)
+    for number in range(1000):
+        (tmp_path / str(number)).touch()
+    start = pa.record_batch({"table_path": [str(tmp_path)], "relative_path": [""]})
+    with patch.object(os, "lstat", wraps=os.lstat) as looked_up:
+        batches = storage_tasks.explore([start], 1, 300)
+        assert len(next(batches)) == looked_up.call_count == 100
+        assert [len(batch) for batch in batches] == [100] * 9 and looked_up.call_count == 300
+
+
 def test_an_unreadable_subfolder_costs_only_its_own_files(root, monkeypatch):
     scandir = os.scandir
 

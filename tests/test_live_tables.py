@@ -14,10 +14,11 @@ from lakesounder.cli import main
 from lakesounder.operators.snapshots import Snapshots
 from lakesounder.plans.collection import collect_run
 from lakesounder.plans.stored_logs import StoredLogs
-from lakesounder.plans.stored_profile import profile_stored_tables
+from lakesounder.plans.stored_profile import STORED_REPORTS, profile_stored_tables
 from lakesounder.plans.table_profile import UnknownTableError
 from lakesounder.queries.cleanup import storage_breakdown
 from lakesounder.queries.tables import catalog_changes
+from lakesounder.sources import log_files
 from lakesounder.sources.lake import Lake
 from tests.comparing import rows_of
 from tests.lakes import add, frame, remove
@@ -102,9 +103,13 @@ def test_damage_gives_an_error_and_never_a_wrong_figure(spark, tmp_path):
     write_commit(tmp_path / "torn", 1, add("b", 1))
     for name in ("torn", "only torn"):
         write_checkpoint(tmp_path / name, 1, []).write_bytes(b"PAR1")
-    (tmp_path / "plain").mkdir()
+    for name in ("plain", "looped"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "single file").touch()
+    (tmp_path / "looped" / "_delta_log").symlink_to("_delta_log")
 
     described = {row.table_root.rpartition("/")[2]: row for row in describe(spark, tmp_path.iterdir()).collect()}
+    assert described.pop("looped").error.startswith("unreadable: OSError")
     assert {name: (row.error, row.size_bytes) for name, row in described.items()} == {
         "trimmed": (None, 6),
         "gap": ("gap", None),
@@ -118,6 +123,16 @@ def test_damage_gives_an_error_and_never_a_wrong_figure(spark, tmp_path):
     assert json.loads(described["trimmed"].properties) == {"tier": "gold"}
 
 
+def test_large_log_files_are_shared_among_tasks_without_losing_or_doubling_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "SPLIT_BYTES", 83)
+    actions = [add("é" * (number % 40), number) for number in range(100)]
+    write_commit(tmp_path, 1, *actions)
+    pq.write_table(pa.Table.from_pylist(actions, CHECKPOINT_FILE), write_checkpoint(tmp_path, 0, []), row_group_size=30)
+    found = log_files.find_log_files(frame(spark, [(str(tmp_path),)], "location string")).files
+    assert rows_of(log_files.read_commits(found), "line") == sorted((json.dumps(action),) for action in actions)
+    assert rows_of(log_files.read_checkpoints(found), "add_file.size") == [(number,) for number in range(100)]
+
+
 @pytest.fixture
 def database(spark, tmp_path, database_name):
     """A partitioned Parquet table, a view, and a table whose log has removed one of its two data files."""
@@ -148,6 +163,36 @@ def test_stored_tables_are_profiled_from_their_names(spark, tmp_path, database):
         profile_stored_tables(spark, database, ["plain", "a_view"])
 
 
+def test_every_report_of_a_newer_delta_table_is_shown_and_saved_whatever_its_neighbours(
+    spark, tmp_path, database, inventory
+):
+    newer, looped = tmp_path / "newer", tmp_path / "looped"
+    for path, rows in {"k=1/old": 5, "k=1/new": 3, "k=2/f": 1}.items():
+        (newer / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"id": range(rows)}), newer / path)
+    write_commit(newer, 0, {"protocol": {"minReaderVersion": 2}}, METADATA, add("k=1/old", 1), add("k=2/f", 1))
+    write_commit(newer, 1, remove("k=1/old"), add("k=1/new", 1))
+    looped.mkdir()
+    for root in newer, looped:
+        spark.sql(f"CREATE TABLE {database}.{root.name} (id bigint) USING parquet LOCATION '{root}'")
+    (looped / "_delta_log").symlink_to("_delta_log")
+
+    saving = ["--inventory", inventory.folder, "--inventory-database", inventory.database, "--skip-unreadable"]
+    output = ["--report", "partition_skew", "--output", str(tmp_path / "skew")]
+    main(["profile-live", database, "newer", "looped", "unknown", *saving, *output])
+    skew = spark.read.parquet(str(tmp_path / "skew"))
+    assert rows_of(skew, "sub_path", "files_per_partition", "sort_position") == [("k=1", 2, 1), ("k=2", 1, 2)]
+
+    saved = {name: spark.table(f"{inventory.database}.live_{name}") for name in STORED_REPORTS}
+    assert rows_of(saved["partition_skew"]) == rows_of(skew)
+    assert [row[:7] for row in rows_of(saved["partition_rows"])] == [
+        ("newer", "k=1", "delta", 2, 4, 3, 8),
+        ("newer", "k=2", "delta", 2, 4, 1, 1),
+    ]
+    errors = dict(rows_of(saved["errors"], "table_name", "error"))
+    assert errors.keys() == {"looped", "unknown"} and errors["looped"].startswith("transaction log: unreadable")
+
+
 def test_the_commands_go_from_a_live_catalog_to_each_profile(spark, tmp_path, database):
     def run(*arguments):
         output = tempfile.mkdtemp(dir=tmp_path) + "/result"

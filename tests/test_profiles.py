@@ -116,6 +116,21 @@ def test_table_profile_delivers_every_report(spark, lake, inventory):
     assert reports["table_details"].count() == spark.table("table_stats").count() == 6
 
 
+def test_table_profile_redoes_only_the_runs_that_are_new_or_changed(spark, tmp_path, inventory):
+    def profile(name, sizes):
+        details = [detail("t", run, location="t") for run in sizes]
+        entries = [entry("t", "k=1/f", size, run) for run, size in sizes.items()]
+        profile_tables(write_lake(spark, tmp_path / name, table_details=details, storage_entries=entries), inventory)
+        report = inventory.table("report_files_by_size").read()
+        assert rows_of(report, "run_id", "size_bytes") == sorted(sizes.items())
+        return set(report.inputFiles())
+
+    first = profile("first", {1: 10, 2: 20})
+    assert profile("same", {1: 10, 2: 20}) == first
+    (kept,) = profile("changed", {1: 10, 2: 21, 3: 30}) & first
+    assert "/part=1/" in kept
+
+
 def test_table_profile_by_name(lake):
     assert rows_of(profile_tables(lake, names=[("main", "db", "dim")]).summary, "table_name") == [("dim",)]
 
@@ -127,11 +142,18 @@ def test_table_profile_by_name(lake):
 
 
 @pytest.mark.parametrize(("save_number", "after_commit"), [(2, False), (7, True)])
-def test_refresh_resumes_after_a_crash(lake, inventory, save_number, after_commit):
+def test_refresh_resumes_after_a_crash(spark, lake, inventory, save_number, after_commit):
     with pytest.raises(SimulatedCrash), crash_at_save(save_number, after_commit):
         refresh_lake(lake, inventory, "monday")
-    assert refresh_lake(lake, inventory.reopened(), "monday")
+    views = {"run_databases": 2, "run_tables": 7, "run_table_stats": 5, "run_undescribed": 2, "file_stats": 13}
+    for view in views:
+        spark.catalog.dropTempView(view)
+
+    profile = refresh_lake(lake, inventory.reopened(), "monday")
     assert rows_of(saves.database_summary(inventory)) == SUMMARY
+    assert {view: spark.table(view).count() for view in views} == views
+    assert [spark.table(f"{inventory.database}.report_{name}").count() for name in REPORTS] == [6, 13, 4, 4, 4]
+    assert (profile.catalogs.tables_per_database.count(), profile.databases.top_tables.count()) == (2, 6)
 
 
 def test_refresh_repeats_no_finished_save_until_it_has_a_new_id(lake, inventory):
