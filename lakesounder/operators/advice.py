@@ -11,8 +11,7 @@ from lakesounder.functions import paths, units
 from lakesounder.functions.columns import or_zero
 from lakesounder.operators.files import SMALL_FILE_BYTES
 from lakesounder.operators.merging import newest_per_key
-from lakesounder.operators.runs import is_newest_run
-from lakesounder.operators.tables import declared_columns, described
+from lakesounder.operators.tables import declared_columns, described, in_last_covering_run
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.schemas import TABLE_KEY
 
@@ -42,13 +41,14 @@ DEFAULT_POLICY = LayoutPolicy()
 
 
 def recommend_table_layout(
-    details: DataFrame, files: DataFrame, habits: DataFrame, policy: LayoutPolicy = DEFAULT_POLICY
+    details: DataFrame, files: DataFrame, habits: DataFrame, prospects: DataFrame, policy: LayoutPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per table that still exists and has a location: the advice, then the figures that it rests on.
 
-    ``files`` are the data files of the newest walks, and ``habits`` come from ``habits.write_habits``. The flags
-    ``vacuum_now`` and ``compact_now`` are about what has piled up already, the schedules about what keeps coming; a
-    schedule is null if the log shows no need for it.
+    ``files`` are the data files of the newest walks, ``habits`` come from ``habits.write_habits`` and ``prospects``
+    from ``cleanup.vacuum_prospects``. The flags ``vacuum_now`` and ``compact_now`` are about what has piled up already,
+    the schedules about what keeps coming; a schedule is null if the log shows no need for it. A table with
+    ``endangered_files`` is never told to vacuum, since that would break another table.
     """
     folders = materialize(_folder_totals(files))
     # A folder's only small file has nothing to be merged with.
@@ -62,7 +62,8 @@ def recommend_table_layout(
     profile = (
         tables.join(_worthwhile_depth(tables, folders, policy), list(TABLE_KEY), "left")
         .withColumn("table_root", paths.without_trailing_slashes("location"))
-        .join(habits, "table_root", "left")
+        .join(habits.join(prospects, "table_root", "full"), "table_root", "left")
+        .fillna(0, ["deletable_bytes", "endangered_files"])
         .withColumn("partition_advice", _partition_advice(policy))
     )
 
@@ -72,6 +73,7 @@ def recommend_table_layout(
         .otherwise(F.slice("declared", 1, or_zero("worthwhile_depth")))
     )
     tolerated_bytes = F.col("size_bytes") * policy.tolerated_waste
+    may_vacuum = F.col("endangered_files") == 0
     days_to_waste = F.try_divide(tolerated_bytes, "removed_bytes_per_day")
     days_to_clutter = F.try_divide(F.lit(policy.tolerated_small_files), "small_files_per_day")
     return profile.select(
@@ -81,12 +83,14 @@ def recommend_table_layout(
         "partition_advice",
         F.array_join(columns, ",").alias("recommended_partition_columns"),
         units.whole_times(_target_file_bytes(policy), units.MB).cast("int").alias("target_file_mb"),
-        (F.col("listed_bytes") - F.col("size_bytes") > tolerated_bytes).alias("vacuum_now"),
-        _schedule(days_to_waste, policy).alias("vacuum_every_days"),
+        (may_vacuum & (F.col("deletable_bytes") > or_zero(tolerated_bytes))).alias("vacuum_now"),
+        F.when(may_vacuum, _schedule(days_to_waste, policy)).alias("vacuum_every_days"),
         (F.col("mergeable_files") >= policy.tolerated_small_files).alias("compact_now"),
         _schedule(days_to_clutter, policy).alias("compact_every_days"),
         "size_bytes",
         "listed_bytes",
+        "deletable_bytes",
+        "endangered_files",
         "mergeable_files",
         "row_level_share",
         "removed_bytes_per_day",
@@ -95,9 +99,9 @@ def recommend_table_layout(
 
 
 def _current_tables(details: DataFrame) -> DataFrame:
-    """The last good description of each table that the newest run met, even if it failed to describe it."""
+    """The last good description of each table that the last run over its database met, even if that failed."""
     last_good = newest_per_key(described(details, "location", "size_bytes", declared_columns()), TABLE_KEY)
-    present = details.where(is_newest_run(details)).select(*TABLE_KEY).distinct()
+    present = in_last_covering_run(details).select(*TABLE_KEY).distinct()
     return last_good.dropna(subset="location").join(present, list(TABLE_KEY)).drop("run_id")
 
 
@@ -137,13 +141,15 @@ def _worthwhile_depth(tables: DataFrame, folders: DataFrame, policy: LayoutPolic
 def _partition_advice(policy: LayoutPolicy) -> Column:
     """What to do about a table's partitioning.
 
-    ``keep`` it; ``coarsen`` it by dropping inner columns; ``unpartition``; ``partition`` by the first date column,
-    because a day's growth fills a partition; or ``unknown``, for a sizable table whose folder was never listed.
+    ``keep`` it; ``coarsen`` it by dropping inner columns; ``unpartition``; ``partition`` by day, because a day's
+    growth fills a partition; or ``unknown``, for such a table without a column to take the day from, and for a sizable
+    table whose folder was never listed.
     """
     declared_depth, depth = F.array_size("declared"), or_zero("worthwhile_depth")
-    grows_daily = F.col("date_column").isNotNull() & (F.col("net_bytes_per_day") >= policy.min_partition_bytes)
+    grows_daily = F.col("net_bytes_per_day") >= policy.min_partition_bytes
+    by_day = F.when(F.col("date_column").isNotNull(), "partition").otherwise("unknown")
     return (
-        F.when(declared_depth == 0, F.when(grows_daily, "partition").otherwise("keep"))
+        F.when(declared_depth == 0, F.when(grows_daily, by_day).otherwise("keep"))
         .when(F.col("size_bytes") < policy.min_partition_bytes, "unpartition")
         .when(F.col("listed_bytes").isNull(), "unknown")
         .when(depth == declared_depth, "keep")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.functions import paths, units
-from lakesounder.functions.columns import or_zero, total
+from lakesounder.functions.columns import total
 from lakesounder.operators import logs, walks
 from lakesounder.operators.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from lakesounder.operators.listings import in_unreadable_folders
 from lakesounder.operators.runs import with_run_facts
-from lakesounder.operators.sharing import nestings
-from lakesounder.scaling.joins import join_lookup
+from lakesounder.operators.sharing import live_in_other_folders, unprotected_loans
+from lakesounder.scaling.joins import Lookup
 from lakesounder.scaling.ordering import with_running_totals
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources.schemas import WALK_KEY
@@ -30,10 +30,12 @@ def _reconcile(entries: DataFrame, actions: DataFrame, runs: DataFrame, as_of_wa
     do not count. Both sides meet in one shuffle by file, which also drops repeats and settles each file's state.
     """
     newest = walks.newest_walks(entries).withColumn("table_root", paths.without_trailing_slashes("table_path"))
-    audited = materialize(with_run_facts(newest.join(logs.whole_logs(actions), "table_root"), runs, "started_at"))
-    listed = walks.listed_files(walks.in_walks(entries, audited)).withColumnRenamed("size_bytes", "listed_bytes")
+    timed = with_run_facts(newest.join(logs.whole_logs(actions), "table_root"), runs, "started_at")
+    audited = Lookup(timed, ["table_root"])
+    walked = audited.narrowed(lambda rows: rows.select(*WALK_KEY), WALK_KEY).join(entries, "path", "left_semi")
+    listed = walks.listed_files(walked).withColumnRenamed("size_bytes", "listed_bytes")
 
-    logged = join_lookup(logs.file_actions(actions), audited, ["table_root"], F.struct("version", "path"))
+    logged = audited.join(logs.file_actions(actions), F.struct("version", "path"))
     if as_of_walk:
         logged = logged.where(F.col("committed_at") <= F.col("started_at"))
     logged = (
@@ -87,27 +89,6 @@ def missing_live_files(entries: DataFrame, actions: DataFrame, failures: DataFra
     return not_found.join(excused, ["table_path", "path", "run_id"], "left").fillna({"reason": "missing"})
 
 
-def time_travel_horizon(entries: DataFrame, actions: DataFrame, failures: DataFrame, runs: DataFrame) -> DataFrame:
-    """How far back each table could be read when it was last walked. Walks that missed a folder are left out.
-
-    Every version from ``oldest_intact_version`` on still has all the files of its own folder; null means that even
-    the current one does not. ``latest_version`` is the last that added or removed such a file.
-    """
-    lost = F.col("added_version").isNotNull() & F.col("listed_bytes").isNull()
-    last_needed_before = or_zero(F.max(F.when(lost, F.col("removed_version"))))
-    return (
-        _reconcile(entries, actions, runs, as_of_walk=True)
-        .groupBy(*WALK_KEY)
-        .agg(
-            F.max(F.greatest("added_version", "removed_version")).alias("latest_version"),
-            F.when(~F.bool_or(lost & logs.is_live()), last_needed_before).alias("oldest_intact_version"),
-            F.count_if(lost).alias("lost_files"),
-        )
-        .where(F.col("latest_version").isNotNull())
-        .join(failures.select(*WALK_KEY).distinct(), list(WALK_KEY), "left_anti")
-    )
-
-
 def vacuum_dry_run(
     entries: DataFrame, actions: DataFrame, runs: DataFrame, retention_hours: int = DEFAULT_RETENTION_HOURS
 ) -> DataFrame:
@@ -116,6 +97,32 @@ def vacuum_dry_run(
     A file that any log shows as live is spared, even if that log is damaged: clones and nested tables depend on
     files in other tables' folders. So is an untracked file whose age is unknown.
     """
+    return expired_files(entries, actions, runs, retention_hours).where(~F.col("is_needed")).drop("is_needed")
+
+
+def vacuum_prospects(entries: DataFrame, actions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per table_root: the ``deletable_bytes`` of ``vacuum_dry_run``, and its ``endangered_files``.
+
+    Those are the files that other tables need but that its own cleanup, which knows only its own log, would delete now
+    or when their retention ends.
+    """
+    is_needed = F.col("is_needed")
+    per_walk = expired_files(entries, actions, runs).groupBy("table_path").agg(
+        total("size_bytes", ~is_needed).alias("deletable_bytes"), F.count_if(is_needed).alias("endangered_files")
+    )
+    lent = unprotected_loans(actions).groupBy("table_root").agg(F.count("*").alias("endangered_files"))
+    return (
+        per_walk.withColumn("table_root", paths.without_trailing_slashes("table_path"))
+        .unionByName(lent, allowMissingColumns=True)
+        .groupBy("table_root")
+        .agg(*(F.max(name).alias(name) for name in ("deletable_bytes", "endangered_files")))
+    )
+
+
+def expired_files(
+    entries: DataFrame, actions: DataFrame, runs: DataFrame, retention_hours: int = DEFAULT_RETENTION_HOURS
+) -> DataFrame:
+    """The files that are due for deletion by their own table's log, and whether each ``is_needed`` by another table."""
     removed = F.col("removed_at").isNotNull()
     modified = F.when(F.col("modification_time") > 0, F.try_multiply("modification_time", F.lit(1000)))
     since = F.coalesce(F.unix_micros("removed_at"), modified)
@@ -129,20 +136,8 @@ def vacuum_dry_run(
         F.when(removed, "removed").otherwise("untracked").alias("reason"),
         F.timestamp_micros(since).alias("since"),
     )
-    return doomed.join(_live_in_other_folders(actions), "path", "left_anti").select(*doomed.columns)
-
-
-def _live_in_other_folders(actions: DataFrame) -> DataFrame:
-    """The full ``path`` of every live file that may lie in another table's folder.
-
-    That takes an absolute path or nested roots, so the great majority of actions need not be shuffled for this.
-    """
-    roots = materialize(actions.select("table_root").distinct())
-    nested = nestings(roots, roots).select(F.explode(F.array("inner", "outer")).alias("table_root")).distinct()
-    nested = nested.withColumn("nested", F.lit(True))
-    marked = join_lookup(actions, nested, ["table_root"], F.struct("version", "path"), "left")
-    live = logs.live_files(marked.where(paths.is_absolute("path") | F.col("nested")), [])
-    return live.select(paths.resolve_log_path("table_root", "path").alias("path")).distinct()
+    needed = live_in_other_folders(actions).select("path", F.lit(True).alias("is_needed")).distinct()
+    return doomed.join(needed, "path", "left").select(*doomed.columns, "is_needed").fillna({"is_needed": False})
 
 
 def retention_what_if(actions: DataFrame, choices_days: Sequence[int] = RETENTION_CHOICES_DAYS) -> DataFrame:

@@ -12,7 +12,7 @@ from lakesounder.operators.runs import with_run_facts
 from lakesounder.operators.tables import DELTA, described
 from lakesounder.scaling import ordering
 from lakesounder.scaling.joins import Lookup, join_lookup
-from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.scratch import materialize, materialize_with_totals
 from lakesounder.scaling.skew import max_rows_per_key
 from lakesounder.sources.log_actions import ADD, MALFORMED, REMOVE
 from lakesounder.sources.schemas import COMMIT_KEY, RUN_TABLE_KEY
@@ -47,7 +47,11 @@ def _per_file_and_commit(actions: DataFrame) -> DataFrame:
     )
 
 
-def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
+def _is_long_log(actions: DataFrame) -> Column:
+    return F.col("version") >= max_rows_per_key(actions.sparkSession)
+
+
+def _file_changes(actions: DataFrame, remembered: Column, any_long_log: bool) -> DataFrame:
     """One row per commit and file. ``before`` is the file's last non-null ``remembered`` from an earlier commit.
 
     Only a log with very many versions can change one file too often for one task, so only those logs pay for blocks.
@@ -57,10 +61,9 @@ def _file_changes(actions: DataFrame, remembered: Column) -> DataFrame:
         changes = _per_file_and_commit(part)
         return ordering.with_previous_value(changes, logs.FILE_KEY, "version", remembered, "before", in_blocks)
 
-    many = max_rows_per_key(actions.sparkSession)
-    if actions.agg(or_zero(F.max("version"))).first()[0] < many:
+    if not any_long_log:
         return with_before(actions, in_blocks=False)
-    long_logs = Lookup(actions.where(F.col("version") >= many).select("table_root").distinct(), ["table_root"])
+    long_logs = Lookup(actions.where(_is_long_log(actions)).select("table_root").distinct(), ["table_root"])
     short, long = (long_logs.join(actions, F.struct("version", "path"), how) for how in ("left_anti", "left_semi"))
     return with_before(short, in_blocks=False).unionByName(with_before(long, in_blocks=True))
 
@@ -71,9 +74,12 @@ def snapshot_history(actions: DataFrame) -> DataFrame:
     Each change to a file is set against that file's state before it. A commit's net effect is the sum of these
     differences, and a version's size is the running total of the effects.
     """
-    actions = logs.in_whole_logs(actions)
+    per_commit = _per_commit(actions, malformed=F.count_if(logs.is_action(MALFORMED)))
+    commits, (long_commits,) = materialize_with_totals(per_commit, flag(_is_long_log(actions)))
+    damaged = Lookup(logs.damaged_logs(commits.withColumn("has_malformed", F.col("malformed") > 0)), ["table_root"])
+    actions = damaged.join(actions, F.struct("version", "path"), "left_anti")
     effects = (
-        _file_changes(actions, F.struct("added", "added_bytes"))
+        _file_changes(actions, F.struct("added", "added_bytes"), long_commits > 0)
         .groupBy(*COMMIT_KEY)
         .agg(
             F.count_if("added").alias("files_added"),
@@ -82,11 +88,13 @@ def snapshot_history(actions: DataFrame) -> DataFrame:
             F.sum(or_zero("added_bytes") - or_zero("before.added_bytes")).alias("net_bytes"),
         )
     )
-    commits = materialize(_per_commit(actions).join(effects, list(COMMIT_KEY), "left").fillna(0))
+    commits = damaged.join(commits, "version", "left_anti").join(effects, list(COMMIT_KEY), "left").fillna(0)
     running = {"num_files": "net_files", "size_bytes": "net_bytes"}
-    return ordering.with_totals_by_step(commits, ["table_root"], "version", running).select(
-        *COMMIT_KEY, "committed_at", "operation", "files_added", "files_removed", *running
-    )
+    if long_commits:
+        history = ordering.with_totals_by_step(materialize(commits), ["table_root"], "version", running)
+    else:
+        history = ordering.with_totals_in_small_groups(commits, ["table_root"], ["version"], running)
+    return history.select(*COMMIT_KEY, "committed_at", "operation", "files_added", "files_removed", *running)
 
 
 def stale_table_details(details: DataFrame, history: DataFrame, runs: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def write_churn_by_operation(actions: DataFrame) -> DataFrame:
         "bytes_removed": total(F.coalesce("removed_bytes", "before"), F.col("removed")),
     }
     per_commit = (
-        _file_changes(actions, F.col("added_bytes"))
+        _file_changes(actions, F.col("added_bytes"), actions.where(_is_long_log(actions)).count() > 0)
         .groupBy(*COMMIT_KEY)
         .agg(*(volume.alias(name) for name, volume in volumes.items()))
     )

@@ -53,11 +53,13 @@ def table_files(details: DataFrame, entries: DataFrame) -> DataFrame:
 
 def files_by_size(files: DataFrame) -> DataFrame:
     """Every file with its place, largest first, among all files of its run and among those of its own walk."""
-    order = [F.desc("size_bytes"), "path", "table_path"]
-    sized = files.select(*WALK_KEY, walks.full_path(), "size_bytes")
+    # The full path decides ties, but is put together only where it is compared and at the very end.
+    order = [F.desc("size_bytes"), paths.below("table_path", "relative_path"), "table_path"]
+    sized = files.select(*WALK_KEY, "relative_path", "size_bytes")
     in_run = with_position_in_few_groups(sized, ["run_id"], order, "sort_position")
     # A walk's order is its run's order with the other tables left out, so the paths need not be compared again.
-    return with_totals_by_step(in_run, WALK_KEY, "sort_position", {"table_position": F.lit(1)})
+    ranked = with_totals_by_step(in_run, WALK_KEY, "sort_position", {"table_position": F.lit(1)})
+    return ranked.select(*WALK_KEY, walks.full_path(), "size_bytes", "sort_position", "table_position")
 
 
 def storage_footprint(files: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def small_file_report(
 ) -> DataFrame:
     """Per table: how many files are small, and how few files would do after compaction within each folder."""
     small = F.col("size_bytes") < small_bytes
-    folders = files.groupBy("table_path", paths.through_last_slash("relative_path")).agg(
+    folders = files.groupBy("table_path", paths.parent_folder("relative_path")).agg(
         F.count("*").alias("data_files"),
         F.sum("size_bytes").alias("data_bytes"),
         F.count_if(small).alias("small_files"),

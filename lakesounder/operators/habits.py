@@ -38,8 +38,14 @@ def write_habits(actions: DataFrame, min_days: float = 7.0) -> DataFrame:
 
 
 def _first_date_column() -> Column:
+    """The first column of type date, or else ``date(<name>)`` for the first timestamp."""
     fields = F.from_json("table_schema", "fields array<struct<name string, type string>>")["fields"]
-    return F.get(F.filter(fields, lambda field: field["type"] == "date"), 0)["name"].alias("date_column")
+
+    def first(*types: str) -> Column:
+        return F.get(F.filter(fields, lambda field: field["type"].isin(*types)), 0)["name"]
+
+    day_of_timestamp = F.concat(F.lit("date("), first("timestamp", "timestamp_ntz"), F.lit(")"))
+    return F.coalesce(first("date"), day_of_timestamp).alias("date_column")
 
 
 def _log_totals(actions: DataFrame) -> DataFrame:

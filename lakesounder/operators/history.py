@@ -56,18 +56,14 @@ def stale_inventory_rows(listings: DataFrame, details: DataFrame, runs: DataFram
     root = paths.without_trailing_slashes("location").alias("root")
     current = details.where(is_newest_run(runs) & F.col("error").isNull())
     roots_in_use = current.select(root, F.lit(True).alias("in_use")).distinct()
-    return (
-        gone.join(last_known, list(TABLE_KEY), "left")
-        .withColumn("root", root)
-        .join(roots_in_use, "root", "left")
-        .select(
-            *TABLE_KEY,
-            F.col("run_id").alias("last_seen_run_id"),
-            F.col("later_runs").alias("runs_missed"),
-            "location",
-            "size_bytes",
-            F.col("in_use").isNotNull().alias("location_in_use"),
-        )
+    located = materialize(gone.join(last_known, list(TABLE_KEY), "left").withColumn("root", root))
+    return join_lookup(located, roots_in_use, ["root"], F.struct(*TABLE_KEY), "left").select(
+        *TABLE_KEY,
+        F.col("run_id").alias("last_seen_run_id"),
+        F.col("later_runs").alias("runs_missed"),
+        "location",
+        "size_bytes",
+        F.col("in_use").isNotNull().alias("location_in_use"),
     )
 
 

@@ -36,7 +36,10 @@ def latest_instant(rows: DataFrame, column: str) -> Column:
 
 def log_extents(actions: DataFrame) -> DataFrame:
     """Per log: ``first_version``, ``last_version``, ``commit_count`` and whether it ``has_malformed`` lines."""
-    commits = actions.groupBy(*COMMIT_KEY).agg(F.bool_or(is_action(MALFORMED)).alias("has_malformed"))
+    return _extents(actions.groupBy(*COMMIT_KEY).agg(F.bool_or(is_action(MALFORMED)).alias("has_malformed")))
+
+
+def _extents(commits: DataFrame) -> DataFrame:
     return commits.groupBy("table_root").agg(
         F.min("version").alias("first_version"),
         F.max("version").alias("last_version"),
@@ -45,18 +48,24 @@ def log_extents(actions: DataFrame) -> DataFrame:
     )
 
 
-def _is_whole() -> Column:
+def is_whole() -> Column:
+    """Whether ``log_extents`` are those of a whole log."""
     return (F.col("commit_count") - 1 == F.col("last_version")) & ~F.col("has_malformed")
 
 
 def whole_logs(actions: DataFrame, *extents: str) -> DataFrame:
     """The ``table_root`` and named ``log_extents`` of each *whole* log: from version 0, with no gap or bad line."""
-    return log_extents(actions).where(_is_whole()).select("table_root", *extents)
+    return log_extents(actions).where(is_whole()).select("table_root", *extents)
+
+
+def damaged_logs(commits: DataFrame) -> DataFrame:
+    """The ``table_root`` of each log that is not whole, from one row per commit that says if it ``has_malformed``."""
+    return _extents(commits).where(~is_whole()).select("table_root")
 
 
 def in_whole_logs(actions: DataFrame) -> DataFrame:
     """The actions of whole logs, the only ones from which a table's state can be known."""
-    damaged = log_extents(actions).where(~_is_whole()).select("table_root")
+    damaged = log_extents(actions).where(~is_whole()).select("table_root")
     return join_lookup(actions, damaged, ["table_root"], F.struct("version", "path"), "left_anti")
 
 
@@ -88,7 +97,7 @@ def live_files(actions: DataFrame, add_columns: Sequence[str] = ("size_bytes",))
 
 def checkpoint_status(checkpoints: DataFrame) -> DataFrame:
     """Per log: ``checkpoint_version``, the newest that has all its shards, and the count of ``broken_checkpoints``."""
-    complete = (F.count_distinct("shard") == F.max("shard_count")).alias("complete")
+    complete = (F.size(F.collect_set("shard")) == F.max("shard_count")).alias("complete")
     return (
         checkpoints.groupBy(*COMMIT_KEY)
         .agg(complete)

@@ -9,7 +9,7 @@ from lakesounder.functions import paths
 from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import logs, walks
 from lakesounder.operators.merging import newest_per_key
-from lakesounder.operators.tables import described, listed_tables
+from lakesounder.operators.tables import described
 from lakesounder.scaling.graphs import connected_components, follow_to_origin
 from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.scratch import materialize, stage
@@ -54,14 +54,14 @@ def overlapping_locations(details: DataFrame) -> DataFrame:
     )
 
 
-def orphaned_storage(listings: DataFrame, details: DataFrame, entries: DataFrame) -> DataFrame:
-    """The newest walks of the folders that none of the listed tables has as its last known location.
+def orphaned_storage(current: DataFrame, details: DataFrame, entries: DataFrame, actions: DataFrame) -> DataFrame:
+    """The newest walks of the folders that none of the ``current`` tables has as its last known location.
 
-    ``overlaps_table`` warns that a listed table lies inside the folder or around it. Clones may need its files too;
-    ``borrowed_files`` shows that.
+    Such a folder is not always free to delete. ``borrowed_files`` and ``borrowed_bytes`` are live in a current table,
+    such as a clone, and ``overlaps_table`` warns that a current table lies inside the folder or around it.
     """
     last_known = newest_per_key(described(details, paths.without_trailing_slashes("location").alias("root")), TABLE_KEY)
-    in_use = last_known.join(listed_tables(listings), list(TABLE_KEY), "left_semi").select("root").dropna().distinct()
+    in_use = last_known.join(current, list(TABLE_KEY), "left_semi").select("root").dropna().distinct()
     in_use = materialize(in_use)
     newest = walks.newest_walks(entries).withColumn("root", paths.without_trailing_slashes("table_path"))
     orphans = materialize(newest.join(in_use, "root", "left_anti"))
@@ -69,10 +69,19 @@ def orphaned_storage(listings: DataFrame, details: DataFrame, entries: DataFrame
     orphan_roots = orphans.select("root").distinct()
     inside, around = nestings(orphan_roots, in_use).select("inner"), nestings(in_use, orphan_roots).select("outer")
     overlapping = inside.union(around).toDF("root").distinct().withColumn("overlaps_table", F.lit(True))
+    live = live_in_other_folders(actions, orphan_roots).withColumnRenamed("table_root", "root")
+    needed = join_lookup(live, in_use, ["root"], "path").select("path", F.lit(True).alias("is_needed")).distinct()
     return (
         walks.walk_files(walks.in_walks(entries, orphans))
+        .withColumn("path", walks.full_path())
+        .join(needed, "path", "left")
         .groupBy(*WALK_KEY)
-        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.count("is_needed").alias("borrowed_files"),
+            total("size_bytes", F.col("is_needed")).alias("borrowed_bytes"),
+        )
         .withColumn("root", paths.without_trailing_slashes("table_path"))
         .join(overlapping, "root", "left")
         .fillna({"overlaps_table": False})
@@ -86,6 +95,25 @@ def nestings(inner_roots: DataFrame, outer_roots: DataFrame) -> DataFrame:
     return join_lookup(ancestry, outer_roots.toDF("outer"), ["outer"], "inner", "left_semi")
 
 
+def nested_roots(roots: DataFrame) -> DataFrame:
+    """Those of some distinct roots that lie inside another or hold one."""
+    return nestings(roots, roots).select(F.explode(F.array("inner", "outer"))).toDF(*roots.columns).distinct()
+
+
+def live_in_other_folders(actions: DataFrame, more_roots: DataFrame | None = None) -> DataFrame:
+    """The ``table_root`` and full ``path`` of every live file that may lie in another log's folder or in
+    ``more_roots``.
+
+    That takes an absolute path or nested roots, so the great majority of actions need not be shuffled for this.
+    """
+    roots = actions.select("table_root")
+    roots = materialize((roots if more_roots is None else roots.union(more_roots)).distinct())
+    nested = nested_roots(roots).withColumn("nested", F.lit(True))
+    marked = join_lookup(actions, nested, ["table_root"], F.struct("version", "path"), "left")
+    live = logs.live_files(marked.where(paths.is_absolute("path") | F.col("nested")), [])
+    return live.withColumn("path", paths.resolve_log_path("table_root", "path"))
+
+
 def clone_lineage(actions: DataFrame) -> DataFrame:
     """Each clone with its direct source, the table it stems from, and the steps between. Null for a cycle."""
     links = (
@@ -102,19 +130,9 @@ def borrowed_files(actions: DataFrame) -> DataFrame:
     A file's owner is the innermost table whose folder holds it and whose log names it; null if there is none. The
     file is *unprotected* if it is not live there, so that the owner's next cleanup would break the borrower.
     """
-    located = logs.file_actions(actions).withColumn("path", paths.resolve_log_path("table_root", "path"))
-    at_home = paths.lies_inside("path", "table_root")
-    borrowed = materialize(logs.live_files(located.where(~at_home)))
-    lent = join_lookup(located.where(at_home), borrowed.select("path").distinct(), ["path"], "version", "left_semi")
-    owners = (
-        lent.groupBy(*logs.FILE_KEY)
-        .agg(*logs.file_state_aggregates())
-        .groupBy("path")
-        .agg(F.max("table_root").alias("owner_root"), F.max_by(logs.is_live(), "table_root").alias("protected"))
-    )
     unprotected = ~F.col("protected").eqNullSafe(True)
     return (
-        join_lookup(borrowed, owners, ["path"], "table_root", "left")
+        _loans(actions)
         .groupBy("table_root", "owner_root")
         .agg(
             F.count("*").alias("file_count"),
@@ -125,6 +143,25 @@ def borrowed_files(actions: DataFrame) -> DataFrame:
     )
 
 
+def unprotected_loans(actions: DataFrame) -> DataFrame:
+    """The owner's ``table_root`` and the ``path`` of each file that ``borrowed_files`` counts as unprotected."""
+    return _loans(actions).where(~F.col("protected")).select(F.col("owner_root").alias("table_root"), "path").distinct()
+
+
+def _loans(actions: DataFrame) -> DataFrame:
+    located = logs.file_actions(actions).withColumn("path", paths.resolve_log_path("table_root", "path"))
+    at_home = paths.lies_inside("path", "table_root")
+    borrowed = materialize(logs.live_files(located.where(~at_home)))
+    lent = join_lookup(located.where(at_home), borrowed.select("path").distinct(), ["path"], "version", "left_semi")
+    owners = (
+        lent.groupBy(*logs.FILE_KEY)
+        .agg(*logs.file_state_aggregates())
+        .groupBy("path")
+        .agg(F.max("table_root").alias("owner_root"), F.max_by(logs.is_live(), "table_root").alias("protected"))
+    )
+    return join_lookup(borrowed, owners, ["path"], "table_root", "left")
+
+
 def shared_storage_groups(actions: DataFrame) -> DataFrame:
     """Group the tables with whole logs that have live files in common, directly or through other tables."""
     full_path = paths.resolve_log_path("table_root", "path")

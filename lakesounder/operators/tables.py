@@ -32,6 +32,22 @@ def current_tables(databases: DataFrame, listings: DataFrame) -> DataFrame:
     return listed_tables(join_lookup(listings, last_runs, ["run_id", "catalog_name"], name, "left_semi"))
 
 
+def in_last_covering_run(rows: DataFrame, *other_findings: DataFrame) -> DataFrame:
+    """The rows of the last run that covered their database, judged by the databases that they and other findings name.
+
+    A run covers either a whole catalog or one database of it. So a run that names several databases of a catalog has
+    covered all, and shows those that it does not name to be gone. Any other run says nothing about them.
+    """
+    named = union_all([findings.select("run_id", *DATABASE_KEY) for findings in (rows, *other_findings)])
+    met = materialize(named.where(F.col("database_name") != "").distinct())
+    whole_catalogs = met.groupBy("run_id", "catalog_name").count().where(F.col("count") > 1)
+    last_whole = whole_catalogs.groupBy("catalog_name").agg(F.max("run_id").alias("last_whole"))
+    last_met = met.groupBy(*DATABASE_KEY).agg(F.max("run_id").alias("run_id"))
+    covering = join_lookup(last_met, last_whole, ["catalog_name"], "database_name", "left")
+    covering = covering.where(F.col("run_id") >= F.coalesce("last_whole", "run_id")).drop("last_whole")
+    return join_lookup(rows, covering, ["run_id", *DATABASE_KEY], "table_name", "left_semi")
+
+
 def described(details: DataFrame, *columns: ColumnLike) -> DataFrame:
     """The key and the given columns of each table that a run could describe, once."""
     return details.where(F.col("error").isNull()).select(*RUN_TABLE_KEY, *columns).distinct()

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesounder.operators import advice, cleanup, habits, sharing, walks
-from lakesounder.operators.runs import is_newest_run
+from lakesounder.operators import advice, cleanup, habits, sharing, tables, time_travel, walks
 from lakesounder.sources.lake import Lake
-from lakesounder.sources.log_actions import FILE_COLUMNS, parse_actions, staged_actions
+from lakesounder.sources.log_actions import staged_actions
 
 
 def storage_breakdown(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -25,13 +24,14 @@ def missing_live_files(spark: SparkSession, lake_dir: str) -> DataFrame:
 def time_travel_horizon(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The oldest version from which each table's history can still be read."""
     lake = Lake(spark, lake_dir)
-    return cleanup.time_travel_horizon(lake.entries, staged_actions(lake.log_lines), lake.failures, lake.runs)
+    return time_travel.time_travel_horizon(lake.entries, staged_actions(lake.log_lines), lake.failures, lake.runs)
 
 
 def orphaned_storage(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Folders that held files when they were last listed, but that no current table points to."""
     lake = Lake(spark, lake_dir)
-    return sharing.orphaned_storage(lake.listings.where(is_newest_run(lake.runs)), lake.details, lake.entries)
+    current = tables.in_last_covering_run(lake.listings, lake.databases)
+    return sharing.orphaned_storage(current, lake.details, lake.entries, staged_actions(lake.log_lines))
 
 
 def vacuum_dry_run(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -54,5 +54,6 @@ def recommend_table_layout(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Partition columns, a target file size and cleanup schedules for each table."""
     lake = Lake(spark, lake_dir)
     files = walks.newest_data_files(lake.entries)
-    actions = parse_actions(lake.log_lines, [*FILE_COLUMNS, "operation", "table_schema"])
-    return advice.recommend_table_layout(lake.details, files, habits.write_habits(actions))
+    actions = staged_actions(lake.log_lines, "operation", "table_schema")
+    prospects = cleanup.vacuum_prospects(lake.entries, actions, lake.runs)
+    return advice.recommend_table_layout(lake.details, files, habits.write_habits(actions), prospects)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesounder.operators import copies, files, listings, tables, walks
+from lakesounder.operators import chargeback, copies, files, listings, tables, walks
 from lakesounder.operators.runs import is_newest_run
 from lakesounder.sources.lake import Lake
 
@@ -36,6 +36,12 @@ def vacuum_opportunities(spark: SparkSession, lake_dir: str) -> DataFrame:
     return files.vacuum_opportunities(stats, storage_footprint(spark, lake_dir))
 
 
+def storage_chargeback(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every stored file charged once to the team that owns its folder, run by run."""
+    lake = Lake(spark, lake_dir)
+    return chargeback.storage_chargeback(lake.entries, lake.details, lake.runs)
+
+
 def describe_plain_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Files, size and last change of the tables that have no transaction log."""
     lake = Lake(spark, lake_dir)

@@ -7,6 +7,6 @@ FROM (
            count(*) FILTER (size_bytes < 33554432) AS small_count,
            sum(size_bytes) FILTER (size_bytes < 33554432) AS small_sum
     FROM newest_data_files
-    GROUP BY table_path, regexp_replace(path, '[^/]*$', '')
+    GROUP BY table_path, regexp_replace(path, '[^/]+/?$', '')
 )
 GROUP BY ALL

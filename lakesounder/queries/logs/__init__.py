@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesounder.operators import commits, sharing, snapshots
+from lakesounder.operators import commits, schema_history, sharing, snapshots
 from lakesounder.sources.lake import Lake
-from lakesounder.sources.log_actions import FILE_COLUMNS, may_mention, parse_actions, staged_actions
+from lakesounder.sources.log_actions import (
+    COMMIT_INFO,
+    FILE_COLUMNS,
+    METADATA,
+    may_mention,
+    parse_actions,
+    staged_actions,
+)
 
 
 def describe_table(spark: SparkSession, lake_dir: str, table_root: str | None = None) -> DataFrame:
@@ -62,6 +69,12 @@ def unusual_commits(spark: SparkSession, lake_dir: str) -> DataFrame:
     return commits.unusual_commits(parse_actions(Lake(spark, lake_dir).log_lines, [*FILE_COLUMNS, "operation"]))
 
 
+def schema_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The commits that changed a table's columns, partitioning or properties."""
+    lines = Lake(spark, lake_dir).log_lines.where(may_mention(METADATA) | may_mention(COMMIT_INFO))
+    return schema_history.schema_changes(parse_actions(lines, ["operation", "meta_data", "table_schema"]))
+
+
 def clone_lineage(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every clone, traced through clones of clones to the table it stems from."""
     lines = Lake(spark, lake_dir).log_lines.where(may_mention(sharing.CLONE_OPERATION))

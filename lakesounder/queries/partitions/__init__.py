@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesounder.operators import partitions, walks
+from lakesounder.operators import candidates, partitions, walks
+from lakesounder.scaling.frames import on_all_cores
 from lakesounder.sources.lake import Lake
 
+PROFILED_TABLES = ("lineitem", "orders", "events")
+
 
 def partition_count(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The first-level partitions that each table really has on storage."""
@@ -41,3 +44,10 @@ def partition_layout_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     folders = partitions.folder_totals(walks.data_files(walks.walk_files(lake.entries)))
     return partitions.partition_layout_check(lake.details, folders)
+
+
+def partition_candidates(spark: SparkSession, lake_dir: str, names: tuple[str, ...] = PROFILED_TABLES) -> DataFrame:
+    """How many and how uneven the partitions of the named Parquet tables would be under each of their columns."""
+    lake = Lake(spark, lake_dir)
+    tables = {name: on_all_cores(spark.read.parquet(lake.path_of(name))) for name in names}
+    return candidates.partition_candidates(tables)

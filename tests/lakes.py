@@ -24,6 +24,16 @@ from lakesounder.sources.schemas import RAW_TABLES
 
 START = datetime(2025, 3, 3, 2, 0, tzinfo=UTC)
 
+_NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
+_USER_ROWS = pa.table(
+    {
+        "a.b": [1, 1, 1, 2, 2, None, 3, 3],
+        "text": ["x", "X", "", None, "x ", "x", "x", "x"],
+        "at": [_NEW_YEAR + timedelta(hours=hours) for hours in (-1, 0, 1, 24, 744, 8760, 8761)] + [None],
+        "price": [0.5] * 8,
+    }
+)
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     names = StructType.fromDDL(schema).names
@@ -37,7 +47,7 @@ def write_lake(spark: SparkSession, folder: Path, **tables: list[dict]) -> Lake:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema), folder / f"{name}.parquet")
     for name in set(COUNTED_TABLES) - set(RAW_TABLES):
-        pq.write_table(pa.table({"value": pa.nulls(len(tables), pa.int32())}), folder / f"{name}.parquet")
+        pq.write_table(_USER_ROWS.slice(0, min(len(tables), len(name))), folder / f"{name}.parquet")
     return Lake(spark, str(folder))
 
 
@@ -100,7 +110,10 @@ _NAMES = [
 ]
 _SIZES = [0, 1, 7, 7, 4096, MB - 1, MB, 31 * MB, 32 * MB - 1, 32 * MB, 64 * MB, 128 * MB, 5 * GB + 1]
 _LAYOUTS = [None, [], ["k"], ["k", "d"], ["d", "k"], ["é"]]
-_PROPERTIES = [None, "{}", '{"a.b": "Gold", "e": ""}', '{"a.b":"gold"}', '{"a.b": "gold"', '{"e": ""} x', "[]", "7", ""]
+_PROPERTIES = [
+    *(None, "{}", '{"a.b": "Gold", "e": "", "owner.team": "red"}', '{"a.b":"gold"}'),
+    *('{"a.b": "gold"', '{"e": ""} x', "[]", "7", ""),
+]
 _OPERATIONS = ["WRITE", "WRITE", "WRITE", "MERGE"]
 
 

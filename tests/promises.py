@@ -7,12 +7,19 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from lakesounder.functions.units import MB
 from lakesounder.operators.layouts import FEATURES
+from lakesounder.queries.cleanup import vacuum_dry_run
+from lakesounder.queries.definitions import sql_definition
+from lakesounder.queries.logs import borrowed_files
+from lakesounder.queries.partitions import PROFILED_TABLES
 from lakesounder.sources.schemas import RUN_TABLE_KEY, TABLE_KEY
-from tests.comparing import sql_rows
+from tests.comparing import run_sql, sql_rows
 
 
 def by_key(rows: list[dict], *key: str) -> dict[tuple, dict]:
@@ -146,8 +153,12 @@ def check_compaction_plan(rows: list[dict], lake_dir: str) -> None:
 
 def check_layout_advice(rows: list[dict], lake_dir: str) -> None:
     sql = """FROM saved_stats
-             SEMI JOIN (FROM table_details QUALIFY run_id = max(run_id) OVER ())
-                 USING (catalog_name, database_name, table_name)
+             SEMI JOIN (
+                 FROM table_details d WHERE NOT EXISTS (
+                     SELECT 1 FROM table_details l WHERE l.catalog_name = d.catalog_name AND l.run_id > d.run_id
+                     GROUP BY l.run_id
+                     HAVING count(DISTINCT l.database_name) > 1 OR min(l.database_name) = d.database_name)
+             ) USING (catalog_name, database_name, table_name)
              WHERE location IS NOT NULL"""
     assert by_key(rows, *TABLE_KEY).keys() == by_key(sql_rows(lake_dir, sql), *TABLE_KEY).keys()
     for row in rows:
@@ -155,6 +166,31 @@ def check_layout_advice(rows: list[dict], lake_dir: str) -> None:
         assert unchanged == (row["partition_advice"] in ("keep", "unknown"))
         assert row["target_file_mb"] in (64, 128, 256, 512, 1024)
         assert {row["vacuum_every_days"], row["compact_every_days"]} <= {None, 1, 7, 30, 90}
+        assert not (row["endangered_files"] and (row["vacuum_now"] or row["vacuum_every_days"]))
+
+    lent = run_sql(lake_dir, sql_definition(borrowed_files)).to_pylist()
+    lenders = {row["owner_root"] for row in lent if row["unprotected_files"]}
+    doomed = {path.rstrip("/") for path in run_sql(lake_dir, sql_definition(vacuum_dry_run))["table_path"].to_pylist()}
+    assert {row["location"].rstrip("/") for row in rows if row["vacuum_now"]} <= doomed - lenders
+
+
+def check_partition_candidates(rows: list[dict], lake_dir: str) -> None:
+    expected = []
+    for table in PROFILED_TABLES:
+        stored = pq.read_table(f"{lake_dir}/{table}.parquet")
+        for name, column in zip(stored.column_names, stored.columns):
+            grains = {}
+            if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+                grains = {"value": column.cast(pa.string())}
+            elif pa.types.is_temporal(column.type):
+                formats = {"year": "%Y", "month": "%Y-%m", "day": "%Y-%m-%d"}
+                grains = {grain: pc.strftime(column, spelling) for grain, spelling in formats.items()}
+            for grain, values in grains.items():
+                sizes = Counter(values.fill_null("").to_pylist())
+                largest, median = (max(sizes.values()), np.median(list(sizes.values()))) if sizes else (None, None)
+                skew = largest and largest / median
+                expected.append((table, name, grain, len(sizes), sizes[""], largest, median, skew))
+    assert sorted(tuple(row.values()) for row in rows) == sorted(expected)
 
 
 PROMISES = {
@@ -166,4 +202,5 @@ PROMISES = {
     "table_change_model_error": check_model_error,
     "compaction_plan": check_compaction_plan,
     "recommend_table_layout": check_layout_advice,
+    "partition_candidates": check_partition_candidates,
 }

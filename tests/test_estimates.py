@@ -13,7 +13,7 @@ from lakesounder.operators import change_model, copies, layouts, walks
 from lakesounder.queries import estimates
 from lakesounder.queries.cleanup import recommend_table_layout
 from tests.comparing import rows_of
-from tests.lakes import START, add, commit, detail, entry, frame, operation, remove, write_lake
+from tests.lakes import START, add, commit, detail, entry, frame, millis, operation, remove, weekly_runs, write_lake
 from tests.promises import PROMISES
 
 
@@ -104,8 +104,10 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
         lines += commit("merged", day, operation("MERGE"), remove(f"{day}", size=GB), *crumbs, at=time)
 
     entries = [entry(name, f"{folder}f", size) for name, sizes in folders.items() for folder, size in sizes.items()]
-    entries += table_of("merged", range(60)) + [entry("merged", "old versions", 9 * GB)]
-    lake = write_lake(spark, tmp_path, table_details=details, storage_entries=entries, log_lines=lines)
+    entries += table_of("merged", range(60)) + [entry("merged", "old versions", 9 * GB, modified=1)]
+    lines += commit("merged", 0, operation("CREATE"))
+    tables = {"table_details": details, "storage_entries": entries, "log_lines": lines}
+    lake = write_lake(spark, tmp_path, profile_runs=weekly_runs(1), **tables)
     advice = recommend_table_layout(spark, lake.folder)
     layout = ("partition_advice", "recommended_partition_columns", "target_file_mb")
     assert rows_of(advice, "table_name", *layout, "vacuum_every_days", "compact_every_days") == [
@@ -119,3 +121,41 @@ def test_advice_follows_size_skew_and_write_habits(spark, tmp_path):
     ]
     for flag in ("vacuum_now", "compact_now"):
         assert rows_of(advice.where(flag), "table_name") == [("merged",)]
+
+
+def test_advice_never_tells_a_table_to_delete_what_another_needs(spark, tmp_path):
+    long_ago = START - timedelta(days=60)
+    lines = commit("s3://outer", 0, add("f", 1), at=long_ago) + commit("s3://outer/in", 0, add("f", GB), at=long_ago)
+    for root in "s3://lender", "s3://loner":
+        lines += commit(root, 0, add("old", GB), add("f", 1), at=long_ago) + commit(root, 1, remove("old"), at=long_ago)
+    lines += commit("s3://clone", 0, add("s3://lender/old", GB))
+    stored = {"outer": "in/f", "lender": "old", "loner": "old"}
+    lake = write_lake(
+        spark,
+        tmp_path,
+        profile_runs=weekly_runs(3),
+        table_details=[
+            detail(name, run, catalog=name, location=f"s3://{name}", size_bytes=1) for run, name in enumerate(stored, 1)
+        ],
+        storage_entries=[entry(f"s3://{name}", path, GB, modified=millis(long_ago)) for name, path in stored.items()],
+        log_lines=lines,
+    )
+    columns = ("table_name", "vacuum_now", "vacuum_every_days", "deletable_bytes", "endangered_files")
+    assert rows_of(recommend_table_layout(spark, lake.folder), *columns) == [
+        ("lender", False, None, 0, 1),
+        ("loner", True, 1, GB, 0),
+        ("outer", False, None, 0, 1),
+    ]
+
+
+def test_a_fast_growing_table_is_partitioned_by_the_day_of_a_timestamp_if_it_has_one(spark, tmp_path):
+    lines = []
+    for kind in "timestamp", "string":
+        schema = json.dumps({"fields": [{"name": "at", "type": kind}]})
+        lines += commit(kind, 0, {"metaData": {"schemaString": schema}}) + commit(kind, 1, add("f", 50_000 * GB))
+    details = [detail(kind, location=kind, size_bytes=50_000 * GB) for kind in ("timestamp", "string")]
+    advice = recommend_table_layout(spark, write_lake(spark, tmp_path, table_details=details, log_lines=lines).folder)
+    assert rows_of(advice, "table_name", "partition_advice", "recommended_partition_columns") == [
+        ("string", "unknown", ""),
+        ("timestamp", "partition", "date(at)"),
+    ]

@@ -71,7 +71,11 @@ def test_a_group_counts_a_shared_file_once_at_its_greatest_size(spark, lake):
 
 
 def test_time_travel_ends_at_the_last_version_that_needs_a_deleted_file(spark, lake):
-    assert rows_of(cleanup.time_travel_horizon(spark, lake.folder)) == [(SOURCE, 1, 3, 1, 1)]
+    assert rows_of(cleanup.time_travel_horizon(spark, lake.folder)) == [
+        (CLONE, None, 0, 0, 0, 0, "intact"),
+        (SOURCE, 1, 3, 1, 1, 0, "trimmed"),
+        (NESTED, None, None, None, None, None, "damaged_log"),
+    ]
 
 
 def test_a_checkpoint_that_disagrees_with_its_log_is_found_out(spark, tmp_path):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lakesounder.operators import logs
-from lakesounder.queries import files, partitions, tables
+from lakesounder.queries import all_queries, files, partitions, tables
 from lakesounder.sources.log_actions import parse_actions
 
 
@@ -36,6 +36,24 @@ def test_file_reports_read_four_columns_and_shuffle_little(spark, small_lake, pl
     assert "SortAggregate" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    {
+        "profile_table": 44,
+        "files_by_size": 12,
+        "describe_table": 12,
+        "snapshot_history": 14,
+        "storage_breakdown": 13,
+    }.items(),
+)
+def test_the_costliest_reports_run_few_jobs(spark, small_lake, name, most):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    first_job = scheduler.nextJobId()
+    all_queries()[name](spark, small_lake.folder).write.format("noop").mode("overwrite").save()
+    # Adaptive execution may add a job when it turns a join into a broadcast, depending on which side ends first.
+    assert scheduler.nextJobId() - first_job <= most + 1
+
+
 def test_table_stats_skips_failed_rows_and_long_texts_at_the_scan(spark, small_lake, plan_of):
     plan = plan_of(tables.table_stats(spark, small_lake.folder))
     assert "PushedFilters: [IsNull(error)]" in plan
