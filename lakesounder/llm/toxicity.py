@@ -26,6 +26,8 @@ from lakesounder.scaling.frames import on_all_cores
 THRESHOLD = 0.5
 
 _FOLDS = 5
+# Every term is credited with this many harmless uses, so that rare ones take little blame.
+_HARMLESS_USES = 3
 _TERM_COUNTS = "term string, texts bigint, toxic bigint"
 _PROFILES = (
     "doc_id bigint, toxic boolean, style array<double>, term array<int>, share array<float>, aimed_share array<float>"
@@ -102,23 +104,26 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _learn_lexicons(profiles: Profiles, toxic: np.ndarray, learn_from: np.ndarray, terms: pa.Array) -> np.ndarray:
-    """Two rows of term weights: one over words and stems together, and one over whole words alone."""
+    """Three rows of term weights: the blame among all terms, that among whole words, and how surely a term tells."""
     text, term = (column[learn_from[profiles.text]] for column in (profiles.text, profiles.term))
     seen, seen_toxic = np.bincount(term, minlength=len(terms)), np.bincount(term, toxic[text], len(terms))
     is_telling = (seen_toxic > 1) & (2 * seen_toxic > seen)
     is_word = ~pc.ends_with(terms, " ").to_numpy(zero_copy_only=False)
-    return np.array([_blame(text, term, toxic, seen, chosen) for chosen in (is_telling, is_telling & is_word)])
+    text, term = text[toxic[text]], term[toxic[text]]
+    blames = (_blame(text, term, seen, chosen) for chosen in (is_telling, is_telling & is_word))
+    return np.array([*blames, is_telling * (seen_toxic / (seen + 2)) ** 4])
 
 
-def _blame(text: np.ndarray, term: np.ndarray, toxic: np.ndarray, seen: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _blame(text: np.ndarray, term: np.ndarray, seen: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Each term's chance of making a text toxic by itself: a noisy-or model, fitted by expectation maximization.
 
-    Harmless words that merely come along with insults, as in the copies of one toxic text, are explained away.
+    ``text`` and ``term`` list the terms in toxic texts, and ``seen`` counts each term's texts of either kind. Harmless
+    words that merely come along with insults, as in the copies of one toxic text, are explained away.
     """
     weights = np.where(chosen, 0.1, 0.0)
     for _ in range(30):
-        unexplained = 0.99 * np.exp(np.bincount(text, np.log1p(-weights[term]), len(toxic)))
-        weights = np.bincount(term, weights[term] * (toxic / (1 - unexplained))[text], len(seen)) / (seen + 1)
+        unexplained = 0.99 * np.exp(np.bincount(text, np.log1p(-weights[term])))
+        weights = np.bincount(term, weights[term] / (1 - unexplained[text]), len(seen)) / (seen + _HARMLESS_USES)
     return weights.round(3)
 
 
