@@ -58,43 +58,61 @@ def _build_trie(sets: TokenSets, stored: Sequence[int]) -> _Node:
 
 
 class PrefixTreeJoin:
-    """Joins probe sets to stored sets whose Jaccard similarity with them is at least ``percent``."""
+    """Joins the ``probes`` to the ``stored`` sets whose Jaccard similarity with them is at least ``percent``."""
 
-    def __init__(self, sets: TokenSets, percent: int) -> None:
-        self._sets, self._percent = sets, percent
+    def __init__(self, sets: TokenSets, stored: np.ndarray, probes: np.ndarray, percent: int) -> None:
+        self._sets, self._probes, self._percent = sets, probes, percent
+        self._root = _build_trie(sets, stored.tolist())
         self._token_range = int(sets.tokens.max()) + 1
         holders = np.repeat(np.arange(len(sets.sizes)), np.diff(sets.offsets))
         self._memberships = holders * self._token_range + sets.tokens
         self._weight_before = np.concatenate(([0], np.cumsum(sets.weights)))
         self._weight_through = self._weight_before[sets.offsets[1:]]
 
-    def classes(self, stored: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        """For each set, the least set that links between probes and stored sets connect it with.
+    def classes(self) -> np.ndarray:
+        """For each set, the least set that links connect it with.
 
         A probe skips any subtree that already lies wholly in its class, so many near copies cost little more than one.
         """
-        sets = self._sets
-        classes = np.arange(len(sets.sizes))
-        visits = [(_build_trie(sets, stored.tolist()), 0, probes, np.zeros(len(probes), np.int64))]
+        classes = np.arange(len(self._sets.sizes))
+        for member, linked in self._links(classes, np.ones(len(self._sets.tokens), bool)):
+            is_merged = np.zeros(len(classes), bool)
+            is_merged[classes[linked]] = is_merged[classes[member]] = True
+            classes[is_merged[classes]] = is_merged.argmax()
+        return classes
+
+    def link_counts(self, worth: np.ndarray, names: np.ndarray, may_come_first: np.ndarray) -> np.ndarray:
+        """For each set, the total ``worth`` of the sets that it links with.
+
+        A link counts only where the stored set is the lesser by size and name, and only if the first token that the two
+        have in common ``may_come_first``. So a caller can have each link counted in just one of many joins.
+        """
+        sizes, counts = self._sets.sizes, np.zeros_like(worth)
+        for member, linked in self._links(np.arange(len(sizes)), may_come_first):
+            excess = sizes[linked] - sizes[member]
+            greater = linked[np.where(excess == 0, names[linked] > names[member], excess > 0)]
+            counts[member] += worth[greater].sum()
+            counts[greater] += worth[member]
+        return counts
+
+    def _links(self, classes: np.ndarray, may_come_first: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Stored sets with the probes that they link with, perhaps without those of their own class at the time."""
+        sizes = self._sets.sizes
+        visits = [(self._root, 0, self._probes, np.zeros(len(self._probes), np.int64))]
         while visits:
             node, depth, probes, overlaps = visits.pop()
             classes_below = classes[node.below]
             if (classes_below == classes_below[0]).all():
                 outside = classes[probes] != classes_below[0]
                 probes, overlaps = probes[outside], overlaps[outside]
-            probes, overlaps = self._follow_edge(node, depth, probes, overlaps)
-            if not len(probes):
-                continue
-            for member in node.ending:
-                linked = probes[self._suffices(overlaps, sets.sizes[probes] + sets.sizes[member])]
-                is_merged = np.zeros(len(classes), bool)
-                is_merged[classes[linked]] = is_merged[classes[member]] = True
-                classes[is_merged[classes]] = is_merged.argmax()
-            visits += [(child, node.depth, probes, overlaps) for child in node.children]
-        return classes
+            probes, overlaps = self._follow_edge(node, depth, probes, overlaps, may_come_first)
+            if len(probes):
+                for member in node.ending:
+                    yield member, probes[self._suffices(overlaps, sizes[probes] + sizes[member])]
+                visits += [(child, node.depth, probes, overlaps) for child in node.children]
 
     def _follow_edge(
-        self, node: _Node, depth: int, probes: np.ndarray, overlaps: np.ndarray
+        self, node: _Node, depth: int, probes: np.ndarray, overlaps: np.ndarray, may_come_first: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Add the overlaps from ``depth`` down to the node, dropping the probes that can link with nothing below."""
         sets = self._sets
@@ -104,12 +122,14 @@ class PrefixTreeJoin:
             step = slice(firsts[0] + depth, firsts[0] + reached)
             wanted = probes[:, None] * self._token_range + sets.tokens[step]
             passed = np.searchsorted(self._memberships, wanted, "right")
-            overlaps = overlaps + (self._memberships[passed - 1] == wanted) @ sets.weights[step]
+            is_common = self._memberships[passed - 1] == wanted
+            is_allowed = (overlaps > 0) | ~is_common.any(axis=1) | may_come_first[step][is_common.argmax(axis=1)]
+            overlaps = overlaps + is_common @ sets.weights[step]
 
             left_in_probes = self._weight_through[probes] - self._weight_before[passed[:, -1]]
             left_below = (self._weight_through[node.below] - self._weight_before[firsts + reached]).max()
             at_best = overlaps + np.minimum(left_in_probes, left_below)
-            hopeful = self._suffices(at_best, sets.sizes[probes] + sets.sizes[node.below].min())
+            hopeful = is_allowed & self._suffices(at_best, sets.sizes[probes] + sets.sizes[node.below].min())
             probes, overlaps, depth = probes[hopeful], overlaps[hopeful], reached
         return probes, overlaps
 

@@ -1,194 +1,83 @@
 """Classes of near-duplicate documents, from an exact Jaccard join of their word n-grams over prefix trees.
 
-1. Every document's n-gram set is put in one global order, rarest first (``shingle_order``).
-2. Two sets that link have their first common token early in both. So a set goes to the homes of its early tokens, and
-   most documents, whose early n-grams nobody else has, go nowhere.
-3. The sets of a home are stored in a trie and joined with one another (``kernels.prefix_tree``). Only a spanning forest
-   of the links leaves the task, never all pairs.
-4. A home that is too large for one task is cut into slices, each joined with the next. For a crowd of near copies that
-   settles everything. The *strays* that are still outside the crowd's class are then joined with every slice, so no
-   link that could join two classes is missed.
-
-N-grams are compared by 64-bit hashes. Nothing else is approximate, and no candidate is capped or sampled.
+``shingle_order`` puts every document's n-gram set in one global order, rarest first. ``set_join`` brings together the
+sets that could link, stores them in tries and follows the links to classes. No text is shuffled. N-grams are compared
+by 64-bit hashes; nothing else is approximate, and no candidate is capped or sampled.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesounder.llm.corpus import Corpus
-from lakesounder.llm.kernels import arrays
-from lakesounder.llm.kernels.prefix_tree import PrefixTreeJoin, TokenSets
+from lakesounder.llm.set_join import SetJoin
 from lakesounder.llm.shingle_order import ordered_sets
-from lakesounder.llm.tasks import Batches, Results, map_batches
 from lakesounder.llm.workspace import Workspace
 from lakesounder.scaling.frames import on_all_cores
-from lakesounder.scaling.graphs import connected_components
-from lakesounder.scaling.joins import Lookup, join_lookup
+from lakesounder.scaling.joins import join_lookup
 from lakesounder.scaling.scratch import stage
 
-SHINGLE_WORDS = 5
-MIN_PERCENT = 75
-TOKENS_PER_SLICE = 200_000
 
-# What a set counts for in a slice beside its tokens, so that a slice of tiny sets is bounded too.
-_TOKENS_PER_SET = 100
+class Similarity(NamedTuple):
+    """Documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``min_percent`` or more.
+
+    ``slice_tokens`` bounds one task's trie and does not affect the result.
+    """
+
+    words: int = 5
+    min_percent: int = 75
+    slice_tokens: int = 200_000
 
 
 def near_duplicate_classes(
-    docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, slice_tokens: int = TOKENS_PER_SLICE
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every row; the component is the least doc_id reachable by links.
 
-    Two documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``min_percent`` or more.
-    A shorter text is one shingle. A null or blank text has none and links with nothing. Rows that share an id are
-    judged each by its own text. Rows without an id link like any other, and a class of only such rows has a null id.
-    ``slice_tokens`` bounds one task's trie and does not affect the result.
+    A text with fewer words than a shingle is one shingle. A null or blank text has none and links with nothing. Rows
+    that share an id are judged each by its own text. Rows without an id link like any other, and a class of only such
+    rows has a null id.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that each links with. Classes can be found without
+    looking at most links within them, but counts cannot: the time for a crowd of different near copies grows with its
+    square.
     """
     corpus = Corpus(docs)
-    classes = _classes(corpus, words, min_percent, slice_tokens)
-    return corpus.rows.select("key").join(classes, "key").select("doc_id", "n_shingles", "component_id")
+    classes = _classes(corpus, similarity, count_links)
+    return corpus.rows.select("key").join(classes, "key").drop("key", "is_first")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, slice_tokens: int = TOKENS_PER_SLICE
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``: the one with the least doc_id, with all its columns.
 
     Of rows that are equal in id and text one stays, even if the text is blank.
     """
     corpus = Corpus(docs)
-    surplus = _classes(corpus, words, min_percent, slice_tokens).where(~F.col("is_first")).select("key")
+    surplus = _classes(corpus, similarity, count_links=False).where(~F.col("is_first")).select("key")
     return join_lookup(corpus.distinct.select("key", "row"), surplus, ["key"], "key", "left_anti").select("row.*")
 
 
-def _classes(corpus: Corpus, words: int, percent: int, slice_tokens: int) -> DataFrame:
-    if words < 1 or not 0 < percent <= 100:
+def _classes(corpus: Corpus, similarity: Similarity, count_links: bool) -> DataFrame:
+    if similarity.words < 1 or not 0 < similarity.min_percent <= 100:
         raise ValueError("Shingles need a word or more, and the similarity must lie between 1 and 100 percent")
-    texts = on_all_cores(corpus.distinct.select("key", "doc_id", "text"))
+    texts = on_all_cores(corpus.distinct.select("key", "doc_id", "copies", "text"))
     with Workspace(texts.sparkSession) as work:
-        sizes, tokens = ordered_sets(work, texts, words)
-        sets = work.stage(_linkable_sets(sizes, tokens, percent))
-        components = _components(work, sets, percent, slice_tokens).withColumnRenamed("node", "key")
+        sizes, tokens = ordered_sets(work, texts, similarity.words)
+        join = SetJoin(work, sizes, tokens, similarity.min_percent, similarity.slice_tokens)
 
-        linked = work.stage(components.join(sizes.select("key", "doc_id"), "key"))
+        linked = work.stage(join.components().toDF("key", "component").join(sizes.select("key", "doc_id"), "key"))
         first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
         firsts = join_lookup(linked, linked.groupBy("component").agg(first), ["component"], "key")
-        return stage(
-            sizes.join(firsts.select("key", "first"), "key", "left").select(
-                *sizes.columns,
-                F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-                (F.coalesce("first.key", "key") == F.col("key")).alias("is_first"),
-            )
-        )
-
-
-def _linkable_sets(sizes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The sets (key, n_shingles, tokens, homes) that have a token after which enough of them is left for a link."""
-    last_first = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("token"))
-    remaining = F.sum("weight").over(last_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_early = 100 * F.col("remaining") >= percent * F.col("n_shingles")
-    return (
-        tokens.withColumn("remaining", remaining)
-        .join(sizes.select("key", "n_shingles"), "key")
-        .groupBy("key", "n_shingles")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "token", "weight"))).alias("tokens"),
-            F.collect_set(F.when(is_early, F.col("home"))).alias("homes"),
-            (F.count("*") + _TOKENS_PER_SET).alias("load"),
-        )
-        .where(F.size("homes") > 0)
-    )
-
-
-def _components(work: Workspace, sets: DataFrame, percent: int, slice_tokens: int) -> DataFrame:
-    """(node, component) for the keys of all sets that link with another."""
-    slices = F.least(F.ceil(F.sum("load") / slice_tokens), F.count("*"))
-    visits = sets.withColumn("home", F.explode("homes")).drop("homes")
-    homes = visits.groupBy("home").agg(slices.alias("slices"), F.count("*").alias("sets"))
-    shared_homes = Lookup(homes.where(F.col("sets") > 1).drop("sets"), ["home"])
-    members = shared_homes.join(visits, "key")
-
-    # Neighbouring slices overlap in a ring. Two slices fit into one tile.
-    own, is_crowded = _slice_of("slices"), F.col("slices") > 2
-    ring = F.when(is_crowded, F.array(own, (own + 1) % F.col("slices"))).otherwise(F.array(F.lit(0)))
-    tiles = _in_tiles(members.withColumn("slice", F.explode(ring)), ["slice"], stored=True, probes=True)
-    components = connected_components(work.stage(_join_tiles(tiles, percent)))
-    if shared_homes.facts.where(is_crowded).isEmpty():
-        return components
-
-    crowds = members.where(is_crowded)
-    strays = work.stage(crowds.join(_strays(work, crowds, components), ["home", "key"], "left_semi"))
-    if strays.isEmpty():
-        return components
-    stray_slices = Lookup(strays.groupBy("home").agg(slices.alias("stray_slices")), ["home"])
-    stored = stray_slices.join(crowds, "key").withColumns({"slice": own, "stray_slice": _every("stray_slices")})
-    probes = stray_slices.join(strays, "key").withColumns(
-        {"slice": _every("slices"), "stray_slice": _slice_of("stray_slices")}
-    )
-    tiles = _in_tiles(stored, ["slice", "stray_slice"], stored=True, probes=False).unionByName(
-        _in_tiles(probes, ["slice", "stray_slice"], stored=False, probes=True)
-    )
-    known_links = components.withColumnRenamed("component", "neighbour")
-    return connected_components(work.stage(_join_tiles(tiles, percent).unionByName(known_links)))
-
-
-def _slice_of(slices: str) -> Column:
-    return F.pmod(F.xxhash64("key"), F.col(slices))
-
-
-def _every(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
-
-
-def _strays(work: Workspace, crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """The members (home, key) that lie outside the largest class of their home."""
-    placed = crowds.select("home", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
-    placed = work.stage(placed.withColumn("component", F.coalesce("component", "key")))
-    class_sizes = placed.groupBy("home", "component").count()
-    largest = class_sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    return join_lookup(placed, largest, ["home", "component"], "key", "left_anti").select("home", "key")
-
-
-def _in_tiles(members: DataFrame, slices: list[str], stored: bool, probes: bool) -> DataFrame:
-    """A tile is what one trie joins: the sets of a home that are equal in the given slice numbers."""
-    roles = F.lit(stored).alias("stored"), F.lit(probes).alias("probes")
-    return members.select(F.xxhash64("home", *slices).alias("tile"), "key", "n_shingles", "tokens", *roles)
-
-
-def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    together = tiles.repartition("tile").sortWithinPartitions("tile", "key")
-    return map_batches(together, _spanning_links, "node bigint, neighbour bigint", percent=percent)
-
-
-def _spanning_links(batches: Batches, percent: int) -> Results:
-    for batch in arrays.whole_groups(batches, "tile"):
-        keys, sizes, stored, probes = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("key", "n_shingles", "stored", "probes")
+        classes = sizes.join(firsts.select("key", "first"), "key", "left").select(
+            *sizes.columns,
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+            (F.coalesce("first.key", "key") == F.col("key")).alias("is_first"),
         )
-        tokens, weights, offsets = _ranked_tokens(batch["tokens"])
-        neighbours = keys.copy()
-        for first, end in pairwise(arrays.run_offsets(batch["tile"].to_numpy())):
-            tile, listed = slice(first, end), slice(offsets[first], offsets[end])
-            if not stored[tile].any():
-                continue
-            sets = TokenSets(tokens[listed], weights[listed], offsets[first : end + 1] - offsets[first], sizes[tile])
-            classes = PrefixTreeJoin(sets, percent).classes(np.flatnonzero(stored[tile]), np.flatnonzero(probes[tile]))
-            neighbours[tile] = keys[tile][classes]
-        yield {"node": keys[keys != neighbours], "neighbour": neighbours[keys != neighbours]}
-
-
-def _ranked_tokens(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Small numbers in the tokens' global order, the tokens' weights, and the offsets of the sets."""
-    holders, names, weights = (column.to_numpy() for column in sets.flatten().flatten())
-    order = np.lexsort((names, holders))
-    runs = arrays.run_offsets(holders[order], names[order])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    return ranks, weights, arrays.offsets_of(pc.list_value_length(sets).to_numpy())
+        if count_links:
+            own_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+            classes = classes.join(join.link_counts(), "key", "left")
+            classes = classes.withColumn("n_links", F.coalesce("n_links", own_copies))
+        return stage(classes.drop("copies"))

@@ -30,8 +30,9 @@ MAX_HOT_SHINGLES = 500_000
 
 _SHINGLES_PER_BLOCK = 1_000_000
 
+_PASSED_ON = ("key", "doc_id", "copies")
 _SURVEY = (
-    "key array<bigint>, doc_id array<bigint>, n_shingles array<bigint>, "
+    "key array<bigint>, doc_id array<bigint>, copies array<bigint>, n_shingles array<bigint>, "
     "shingle array<bigint>, holders array<bigint>, home array<bigint>"
 )
 _BLOCKS = "block int, shingles binary, keys binary"
@@ -47,19 +48,19 @@ class _Tally(NamedTuple):
 
 
 def ordered_sets(work: Workspace, texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """For texts (key, doc_id, text), their set sizes (key, doc_id, n_shingles) and their shared tokens.
+    """The texts (key, doc_id, copies, text) with ``n_shingles`` in place of the text, and their shared tokens.
 
     The tokens are rows (key, holders, token, home, weight), and (holders, token) is their global order.
     """
     spark = texts.sparkSession
     survey = work.stage(map_batches(texts, _survey, _SURVEY, width=width))
-    sizes = survey.select(F.inline(F.arrays_zip("key", "doc_id", "n_shingles")))
+    sizes = survey.select(F.inline(F.arrays_zip(*_PASSED_ON, "n_shingles")))
     hot = spark.sparkContext.broadcast(_hot_shingles(survey))
 
     needed = sizes.agg(total("n_shingles")).first()[0] // _SHINGLES_PER_BLOCK + 1
     tasks = min(shuffle_tasks(spark), max(needed, spark.sparkContext.defaultParallelism))
     blocks = -(-needed // tasks) * tasks
-    dealt = map_batches(texts.drop("doc_id"), _deal_shingles, _BLOCKS, width=width, blocks=blocks, hot=hot)
+    dealt = map_batches(texts.select("key", "text"), _deal_shingles, _BLOCKS, width=width, blocks=blocks, hot=hot)
     together = dealt.repartitionById(tasks, "block").sortWithinPartitions("block")
     parts = map_batches(together, _shared_tokens, _TOKENS, hot=hot)
     tokens = parts.repartition("key").groupBy("key", "holders", "token", "home").agg(F.sum("weight").alias("weight"))
@@ -96,7 +97,7 @@ def _survey(batches: Batches, width: int) -> Results:
     for batch in arrays.text_slices(batches):
         shingles, rows = shingle_sets(batch["text"], width)
         tally, _ = _tally_shared(shingles, batch["key"].to_numpy()[rows])
-        sizes = {"key": batch["key"], "doc_id": batch["doc_id"], "n_shingles": np.bincount(rows, minlength=len(batch))}
+        sizes = {name: batch[name] for name in _PASSED_ON} | {"n_shingles": np.bincount(rows, minlength=len(batch))}
         yield {name: arrays.lists(values, [0, len(values)]) for name, values in (sizes | tally._asdict()).items()}
 
 
