@@ -13,7 +13,7 @@ from lakesounder.sources.lake import Lake
 from tests.comparing import rows_of
 from tests.crashes import SimulatedCrash
 from tests.lakes import add, frame, remove
-from tests.test_live_tables import write_checkpoint, write_commit
+from tests.log_folders import write_checkpoint, write_commit
 
 
 def named(table_id):
