@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from lakesounder.llm.kernels.arrays import Words, offsets_of, ranges
 
-# About 60 MB of words and their ids in each Python worker.
-MAX_REMEMBERED_WORDS = 2_000_000
+# What each Python worker spends on words and their ids: about two million ordinary ones.
+MAX_REMEMBERED_BYTES = 64 * 2**20
 
 _WORDS_PER_CALL = 256
 _PROBES = ("It's a test.\n\tTwo  lines,\r\n12 345 -- naïve ́ ΟΔΟΣ 语言 ", " x\x0by\x0cz", "a a\na")
@@ -60,9 +60,9 @@ class Encoder:
 
     def _places_of(self, vocabulary: pa.Array) -> np.ndarray:
         """Where each word is remembered, after encoding those that are not yet."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
+        while self._words.nbytes + self._word_ids.nbytes + self._word_offsets.nbytes > MAX_REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            kept = MAX_REMEMBERED_WORDS // 2
+            kept = len(self._words) // 2
             self._words, self._word_offsets = self._words[:kept], self._word_offsets[: kept + 1]
             self._word_ids = self._word_ids[: self._word_offsets[-1]]
         in_vocabulary = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()

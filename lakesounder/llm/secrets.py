@@ -76,11 +76,16 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
 
 def redact_secrets(
-    docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[REDACTED]", keep_examples: bool = False
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    marker: str = "[REDACTED]",
+    keep_examples: bool = False,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Every row with all its columns, but with the value of each finding in ``text`` replaced by the marker.
 
-    Values that overlap or touch get one marker. Texts without findings, null ones too, stay as they are.
+    Values that overlap or touch get one marker. A ``length_column`` gets the new number of characters. Rows without
+    findings, null texts too, stay as they are.
     """
     corpus = _corpus(docs, ownership)
     findings = _findings(corpus, ownership)
@@ -107,9 +112,14 @@ def redact_secrets(
 
     # Cutting bytes takes no scan from the start of the text. The one-element array has them encoded only once.
     redacted = F.transform(F.array(F.col("row.text").cast("binary")), without_secrets)[0]
-    text = F.when(F.col("tail").isNull(), F.col("row.text")).otherwise(redacted)
+    is_clean = F.col("tail").isNull()
     rows = join_lookup(corpus.rows.select("key", "row"), cuts, ["key"], "key", "left")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.when(is_clean, F.col("row.text")).otherwise(redacted)
+    rows = rows.withColumn("row", F.col("row").withField("text", text))
+    if length_column:
+        length = F.when(is_clean, F.col("row")[length_column]).otherwise(F.length("row.text"))
+        rows = rows.withColumn("row", F.col("row").withField(length_column, length))
+    return rows.select("row.*")
 
 
 def _corpus(docs: DataFrame, ownership: Ownership) -> Corpus:

@@ -31,7 +31,7 @@ MAX_HOT_SHINGLES = 500_000
 _SHINGLES_PER_BLOCK = 1_000_000
 
 _PASSED_ON = ("key", "doc_id", "copies")
-_SURVEY = (
+_CENSUS = (
     "key array<bigint>, doc_id array<bigint>, copies array<bigint>, n_shingles array<bigint>, "
     "shingle array<bigint>, holders array<bigint>, home array<bigint>"
 )
@@ -53,9 +53,9 @@ def ordered_sets(work: Workspace, texts: DataFrame, width: int) -> tuple[DataFra
     The tokens are rows (key, holders, token, home, weight), and (holders, token) is their global order.
     """
     spark = texts.sparkSession
-    survey = work.stage(map_batches(texts, _survey, _SURVEY, width=width))
-    sizes = survey.select(F.inline(F.arrays_zip(*_PASSED_ON, "n_shingles")))
-    hot = spark.sparkContext.broadcast(_hot_shingles(survey))
+    census = work.stage(map_batches(texts, _census, _CENSUS, width=width))
+    sizes = census.select(F.inline(F.arrays_zip(*_PASSED_ON, "n_shingles")))
+    hot = spark.sparkContext.broadcast(_hot_shingles(census))
 
     needed = sizes.agg(total("n_shingles")).first()[0] // _SHINGLES_PER_BLOCK + 1
     tasks = min(shuffle_tasks(spark), max(needed, spark.sparkContext.defaultParallelism))
@@ -67,13 +67,13 @@ def ordered_sets(work: Workspace, texts: DataFrame, width: int) -> tuple[DataFra
     return sizes, tokens
 
 
-def _hot_shingles(survey: DataFrame) -> _Tally:
+def _hot_shingles(census: DataFrame) -> _Tally:
     """The shingles with too many holders to meet in one task, judged by their repeats within batches of documents."""
     found = (
-        survey.select(F.inline(F.arrays_zip(*_Tally._fields)))
+        census.select(F.inline(F.arrays_zip(*_Tally._fields)))
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"), F.min("home").alias("home"))
-        .where(F.col("holders") > max_rows_per_key(survey.sparkSession))
+        .where(F.col("holders") > max_rows_per_key(census.sparkSession))
         .orderBy(F.desc("holders"), "shingle")
         .limit(MAX_HOT_SHINGLES)
         .toArrow()
@@ -92,7 +92,7 @@ def _tally_shared(shingles: np.ndarray, keys: np.ndarray) -> tuple[_Tally, np.nd
     return _Tally(shingles[order[firsts]], holders, np.minimum.reduceat(keys, arrays.offsets_of(holders)[:-1])), keys
 
 
-def _survey(batches: Batches, width: int) -> Results:
+def _census(batches: Batches, width: int) -> Results:
     """One row for each batch: the set sizes of its documents, and the shingles that several of them hold."""
     for batch in arrays.text_slices(batches):
         shingles, rows = shingle_sets(batch["text"], width)

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
@@ -11,38 +10,14 @@ from hypothesis import strategies as st
 from lakesounder.llm.kernels.arrays import offsets_of
 from lakesounder.llm.kernels.prefix_tree import PrefixTreeJoin, TokenSets
 from lakesounder.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_documents, prose
 
 
-def classes_of(sets, percent, may_link=lambda a, b: True):
-    classes = list(range(len(sets)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and may_link(i, j) and 100 * len(a & b) >= percent * len(a | b):
-            least, other = sorted((classes[i], classes[j]))
-            classes = [least if name == other else name for name in classes]
-    return classes
-
-
-def link_counts(sets, percent):
-    return [sum(100 * len(a & b) >= percent * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
-
-
-def shingle_sets(documents):
-    split = [(text or "").encode().lower().split() for _, text in documents]
-    return [{tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words} for words in split]
-
-
-def by_brute_force(documents):
-    sets = shingle_sets(documents)
-    classes = classes_of(sets, 75)
-    for (doc_id, _), shingles, own in zip(documents, sets, classes):
-        ids = [other for (other, _), name in zip(documents, classes) if name == own and other is not None]
-        yield doc_id, len(shingles), min(ids, default=None)
-
-
 def assert_exact(spark, documents, **options):
     found = near_duplicate_classes(frame(spark, documents), Similarity(**options), count_links=True).collect()
-    expected = zip(by_brute_force(documents), link_counts(shingle_sets(documents), 75))
+    links = brute_force.link_counts(brute_force.shingle_sets(documents), 75)
+    expected = zip(brute_force.near_duplicate_classes(documents), links)
     assert Counter((row[:3], row.n_links) for row in found) == Counter(expected)
     return {row.doc_id: row.component_id for row in found}
 
@@ -64,10 +39,11 @@ def test_the_trie_connects_exactly_the_similar_sets(described, percent, with_its
     everyone = np.arange(len(items))
     stored, probes = (everyone, everyone) if with_itself else (everyone[::2], everyone[1::2])
     join = PrefixTreeJoin(sets, stored, probes, percent)
-    assert join.classes().tolist() == classes_of(items, percent, lambda a, b: with_itself or (a + b) % 2)
+    expected = brute_force.classes_of(items, percent, lambda a, b: with_itself or (a + b) % 2)
+    assert join.classes().tolist() == expected
     if with_itself:
         by_first_token = (join.link_counts(np.ones_like(everyone), everyone, tokens % 2 == half) for half in (0, 1))
-        assert sum(by_first_token).tolist() == link_counts(items, percent)
+        assert sum(by_first_token).tolist() == brute_force.link_counts(items, percent)
 
 
 def test_the_threshold_chains_short_texts_and_odd_rows(spark):

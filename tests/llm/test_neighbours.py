@@ -1,33 +1,18 @@
 """The neighbour search against brute force."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from lakesounder.llm.kernels.projected_index import KdTree, ProjectedIndex, chi_square_quantile
 from lakesounder.llm.neighbours import nearest_neighbours
+from tests.llm import brute_force
 from tests.llm.corpora import frame
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
-def recall(rows, vectors, k):
-    """The share of true neighbours found, after checking every score and the order of each query's matches."""
-    found = defaultdict(list)
-    for row in sorted(rows):
-        assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], rel=1e-12, abs=1e-12)
-        assert row.rank == len(found[row.query_id]) + 1 and row.vec_id != row.query_id
-        found[row.query_id].append((-row.score, row.vec_id))
-    hits = 0
-    for query, matches in found.items():
-        assert len(set(matches)) == k and matches == sorted(matches)
-        best = [i for i in np.argsort(-vectors @ vectors[query], kind="stable") if i != query][:k]
-        hits += len(set(best) & {vec_id for _, vec_id in matches})
-    return hits / (k * len(found))
-
-
 @pytest.mark.parametrize(("probability", "degrees", "value"), [(0.95, 1, 3.841), (0.5, 6, 5.348), (0.99, 12, 26.217)])
 def test_chi_square_quantiles_match_the_tables(probability, degrees, value):
     assert chi_square_quantile(probability, degrees) == pytest.approx(value, abs=0.001)
@@ -53,7 +38,7 @@ def test_recall_over_several_shards_with_vectors_of_all_lengths(spark):
     vectors = rng.normal(size=(3000, 32)) * rng.lognormal(0, 0.5, (3000, 1))
     table = frame(spark, enumerate(vectors.tolist()), VECTORS)
     rows = nearest_neighbours(table, table.where("vec_id % 3 = 0"), shard_numbers=25_000).collect()
-    assert len(rows) == 1000 * 20 and recall(rows, vectors, 20) >= 0.95
+    assert len(rows) == 1000 * 20 and brute_force.recall(rows, vectors, 20) >= 0.95
 
 
 def test_ties_and_rows_that_take_no_part(spark):

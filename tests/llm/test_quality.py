@@ -1,7 +1,6 @@
 """The line labeller against enumeration, and the counts against brute force. The junk is made up for the test."""
 
 import random
-import re
 from collections import Counter
 from itertools import pairwise, product
 
@@ -10,22 +9,12 @@ import pytest
 
 from lakesounder.llm.kernels.crf import ChainModel
 from lakesounder.llm.quality import UNTRAINED, fit_line_model, judge_quality
+from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents, prose, words
 
 LABELS = "doc_id bigint, quality int"
 
 
-def by_brute_force(text):
-    split = re.compile(r"[^\x20\x09-\x0D]+").findall
-    found, lines = split(text), [line for line in text.split("\n") if split(line)]
-    windows = list(zip(found, found[1:], found[2:]))
-    uses = Counter(windows)
-    repeated = len({i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(3)})
-    failed = len(found) < 50 or 100 * repeated > 50 * len(found)
-    symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_and_forward_backward_agree_with_enumeration(seed):
     rng = np.random.default_rng(seed)
@@ -56,7 +45,8 @@ def test_counts_and_fixed_rules(spark):
     ]
     documents = [*enumerate(texts), *odd_documents()]
     judged = judge_quality(frame(spark, documents)).collect()
-    assert Counter(row[:7] for row in judged) == Counter((i, *by_brute_force(text or "")) for i, text in documents)
+    expected = Counter((doc_id, *brute_force.quality_counts(text or "")) for doc_id, text in documents)
+    assert Counter(row[:7] for row in judged) == expected
     assert not any(row.kept and row.base_failed for row in judged)
 
 

@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from lakesounder.llm import queries
 from lakesounder.scaling.scratch import stage
-from tests.llm import test_near_duplicates, test_neighbours, test_quality, test_repeats, test_secrets
+from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents
 
 
@@ -38,7 +38,7 @@ def test_repeated_passages(spark, data_dir):
     texts = column_by_id(folder, "documents", "text")
     expected = {
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, size, spans, kept in test_repeats.by_brute_force(texts.items(), 200)
+        for doc_id, size, spans, kept in brute_force.without_repeats(texts.items(), 200)
     }
     assert set(map(tuple, queries.repeated_passages(spark, folder).collect())) == expected
 
@@ -54,7 +54,7 @@ def test_secret_scan(spark, folder):
     texts, rows = column_by_id(folder, "documents", "text"), queries.secret_scan(spark, folder).collect()
     assert len(rows) == len(texts) and sum(row.n_live for row in rows) > 0
     for row in rows:
-        spans = [":".join(map(str, span)) for span in test_secrets.by_brute_force(texts[row.doc_id])]
+        spans = [":".join(map(str, span)) for span in brute_force.strict_secrets(texts[row.doc_id])]
         assert row.base_sha256 == sha256(",".join(spans).encode()) and set(spans) <= set(row.spans.split(","))
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
@@ -75,7 +75,7 @@ def test_url_verdicts(spark, folder):
 def test_quality_verdicts(spark, folder):
     texts, good = column_by_id(folder, "documents", "text"), column_by_id(folder, "labels", "quality")
     rows = queries.quality_verdicts(spark, folder).collect()
-    assert {row.doc_id: row[1:7] for row in rows} == {i: test_quality.by_brute_force(text) for i, text in texts.items()}
+    assert {row.doc_id: row[1:7] for row in rows} == {i: brute_force.quality_counts(text) for i, text in texts.items()}
     assert np.mean([row.kept == good[row.doc_id] for row in rows if row.doc_id in good and not row.base_failed]) >= 0.98
 
 
@@ -83,7 +83,7 @@ def test_embedding_neighbours(spark, folder):
     vectors = np.array(pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
     rows = queries.embedding_neighbours(spark, folder).collect()
     assert {row.query_id for row in rows} == set(range(0, len(vectors), 20))
-    assert test_neighbours.recall(rows, vectors, 20) >= 0.9
+    assert brute_force.recall(rows, vectors, 20) >= 0.9
 
 
 def test_packed_sequences(spark, folder, ids_of):
@@ -127,11 +127,12 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, folder, ids_of):
 
     toxic = column_by_id(folder, "labels", "toxic")
     assert np.mean([(doc_id in ids["toxicity"]) != flag for doc_id, flag in toxic.items()]) >= 0.95
-    classes = test_near_duplicates.by_brute_force([(row.doc_id, row.text) for row in after["toxicity"]])
+    classes = brute_force.near_duplicate_classes([(row.doc_id, row.text) for row in after["toxicity"]])
     assert ids["near_duplicates"] == {component for _, _, component in classes} < ids["toxicity"]
     assert len(after["secrets"]) == len(after["near_duplicates"])
-    assert not any(test_secrets.by_brute_force(row.text) for row in after["secrets"])
-    assert all(row.n_chars == len(row.text) for row in after["secrets"] if row.text is not None)
+    assert not any(brute_force.strict_secrets(row.text) for row in after["secrets"])
+    changed = set(after["secrets"]) - set(after["near_duplicates"])
+    assert changed and all("[REDACTED]" in row.text and row.n_chars == len(row.text) for row in changed)
     assert len(set(after["mixing"])) == len(after["mixing"]) and set(after["mixing"]) < set(after["secrets"])
     assert sum(piece.length for piece in after["packing"]) == sum(len(ids_of(row.text)) for row in after["mixing"])
 

@@ -1,7 +1,6 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -13,27 +12,16 @@ from hypothesis import strategies as st
 from lakesounder.llm.kernels.anchors import anchor_runs
 from lakesounder.llm.kernels.suffix_sort import sort_suffixes
 from lakesounder.llm.repeats import remove_repeats
+from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_documents, prose
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"ab" * 20, b"a" * 45]), max_size=25).map(b"".join)
 
 
-def by_brute_force(documents, window):
-    texts = [(text or "").encode() for _, text in documents]
-    uses = Counter(text[i : i + window] for text in texts for i in range(len(text) - window + 1))
-    for (doc_id, _), text in zip(documents, texts):
-        covered = bytearray(len(text))
-        for i in range(len(text) - window + 1):
-            if uses[text[i : i + window]] > 1:
-                covered[i : i + window] = b"x" * window
-        spans = tuple(match.span() for match in re.finditer(b"x+", covered))
-        yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, covered) if not gone)
-
-
 def assert_exact(spark, documents, window, **options):
     rows = remove_repeats(frame(spark, documents), window, **options).collect()
     found = Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
-    assert found == Counter(by_brute_force(documents, window))
+    assert found == Counter(brute_force.without_repeats(documents, window))
 
 
 @settings(deadline=None)

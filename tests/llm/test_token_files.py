@@ -19,7 +19,7 @@ AWKWARD = (*"aé'sΣİ1.😀語ᄀ", *"ᅡ́  \u0085\x00\x1c​", *"   \n\t",
 
 @pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_library_also_after_forgetting(tokenizer_dir, monkeypatch, file, by_word):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 20_000)
     definition, rng = (tokenizer_dir / file).read_text(encoding="utf-8"), random.Random(14)
     encoder, plain = tokenizing.Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.by_word == by_word
