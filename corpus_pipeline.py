@@ -8,7 +8,6 @@ given. Null, empty and repeated rows are treated as each operator's docstring sa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakesounder.llm import queries
 from lakesounder.llm.mixing import Mixture, mix_documents
@@ -30,8 +29,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, but replace its credentials by a marker and count its characters anew."""
-    return redact_secrets(docs, queries.OWNERSHIP).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every document, but replace its credentials by a marker. Documents without any stay as they are."""
+    return redact_secrets(docs, queries.OWNERSHIP, length_column="n_chars")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
