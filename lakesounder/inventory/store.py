@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakesounder.functions.columns import or_zero
-from lakesounder.inventory.partitioning import MIN_PARTITIONS, Partitioning, partitions_for
+from lakesounder.inventory.partitioning import Partitioning, partitions_for
 from lakesounder.scaling.frames import local_frame
 from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.catalog import quoted
@@ -311,7 +311,9 @@ class SavedTable:
             return 0, base.folders
         if partitioning.known is not None:
             return 1, _within_reach(base, partitioning, partitioning.known) if base.partitions else base.folders
-        touched = _rows_per_partition(rows, partitioning, base.partitions or MIN_PARTITIONS)
+        if not base.partitions:
+            return partitions_for(self._spark, rows.count() * _BYTES_PER_ROW), base.folders
+        touched = _rows_per_partition(rows, partitioning, base.partitions)
         size = max(sum(folder.bytes for folder in base.folders), touched.total() * _BYTES_PER_ROW)
         if (partitions := partitions_for(self._spark, size)) > base.partitions:
             return partitions, base.folders

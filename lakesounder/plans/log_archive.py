@@ -53,7 +53,7 @@ def archive_stored_logs(lake: Lake, stored: StoredLogs, run_id: int) -> None:
     found = files.groupBy(*LOG_UNIT_KEY).agg(
         F.bit_xor(F.xxhash64("path", "size_bytes", "modification_time")).alias("digest")
     )
-    archived = lake.read("log_files").withColumnsRenamed({"digest": "archived_digest", "table_id": "archived_id"})
+    archived = _archived_units(lake).withColumnsRenamed({"digest": "archived_digest", "table_id": "archived_id"})
     units = materialize(found.join(archived, list(LOG_UNIT_KEY), "full"))
 
     is_due = F.col("digest").isNotNull() & ~F.col("digest").eqNullSafe(F.col("archived_digest"))
@@ -85,6 +85,13 @@ def describe_archive(lake: Lake, run_id: int) -> DataFrame:
     return commits.join(figures, "table_root")
 
 
+def _archived_units(lake: Lake) -> DataFrame:
+    """The rows of ``log_files``. Commits that something else put into the lake get a digest that matches no file."""
+    foreign = lake.read("log_lines", with_collection=True).where(F.col(COLLECTED_BY).isNull())
+    unlisted = foreign.select(*COMMIT_KEY, F.lit(False).alias("is_checkpoint"), F.lit(0).alias("digest")).distinct()
+    return lake.read("log_files").unionByName(unlisted, allowMissingColumns=True)
+
+
 def _append(lake: Lake, table: str, rows: DataFrame, run_id: int) -> None:
     marked = rows.to(StructType.fromDDL(SCHEMAS[table])).withColumn(COLLECTED_BY, F.lit(run_id).cast("bigint"))
     marked.write.mode("append").parquet(lake.path_of(table))

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark renders each plan for the web page anyway, and again whenever it adapts the plan.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -9,10 +9,12 @@ from lakesounder.plans import log_archive
 from lakesounder.plans.collection import collect_run
 from lakesounder.plans.log_archive import archive_logs, describe_archive
 from lakesounder.queries.cleanup import vacuum_dry_run
+from lakesounder.scaling.frames import local_frame
 from lakesounder.sources.lake import Lake
+from lakesounder.sources.schemas import LOG_LINES
 from tests.comparing import rows_of
 from tests.crashes import SimulatedCrash
-from tests.lakes import add, frame, remove
+from tests.lakes import add, commit, frame, remove
 from tests.log_folders import write_checkpoint, write_commit
 
 
@@ -65,6 +67,13 @@ def test_only_new_and_replaced_files_are_collected_and_a_new_table_supersedes_th
     }
 
 
+def test_lines_that_another_tool_archived_give_way_to_the_stored_log(spark, lake, tmp_path):
+    old_log = commit(str(tmp_path / "t"), 0, add("a", 1)) + commit(str(tmp_path / "t"), 1, remove("b"))
+    local_frame(spark, old_log, LOG_LINES).write.parquet(lake.path_of("log_lines"))
+    write_commit(tmp_path / "t", 0, add("b", 2))
+    assert collect(lake, [tmp_path / "t"]) == ({"t": (1, 1, None, 2)}, [])
+
+
 def test_a_collection_that_stopped_leaves_no_trace(lake, tmp_path):
     write_commit(tmp_path / "t", 0, add("a", 1), add("b", 2))
     with pytest.raises(SimulatedCrash), patch.object(log_archive, "_made_anew", side_effect=SimulatedCrash):
