@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # This much text keeps a task's temporary arrays at some tens of megabytes.
-TEXT_BYTES_AT_ONCE = 3 * 2**20
+TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

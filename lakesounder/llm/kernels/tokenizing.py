@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from itertools import chain
 
 import numpy as np
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 from lakesounder.llm.kernels.arrays import Words, offsets_of, ranges
 
 # What each Python worker spends on words and their ids: about two million ordinary ones.
-MAX_REMEMBERED_BYTES = 64 * 2**20
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
 _WORDS_PER_CALL = 256
 _PROBES = ("It's a test.\n\tTwo  lines,\r\n12 345 -- naïve ́ ΟΔΟΣ 语言 ", " x\x0by\x0cz", "a a\na")
@@ -36,7 +35,8 @@ class Encoder:
             self._ids(text) == [i for word in text.split() for i in self._ids(word)] for text in chain(_PROBES, added)
         )
         self._words = pa.array([], pa.string())
-        self._word_ids, self._word_offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._word_ids = np.empty(0, np.min_scalar_type(self.vocabulary_size - 1))
+        self._word_offsets = np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and the offsets of the texts in them."""
@@ -45,7 +45,7 @@ class Encoder:
         else:
             each = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
             ids, offsets = np.concatenate(each), offsets_of([len(ids) for ids in each])
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -81,14 +81,8 @@ class Encoder:
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             word_ends = np.cumsum([len(word) + 1 for word in some])
             word_of_id = np.searchsorted(word_ends, [end for _, end in encoding.offsets], "right")
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self._word_ids.dtype))
             sizes.append(np.bincount(word_of_id, minlength=len(some)))
-        new_offsets = len(self._word_ids) + np.cumsum(np.concatenate(sizes))
+        new_offsets = len(self._word_ids) + np.cumsum(np.concatenate(sizes), dtype=np.int32)
         self._words = pa.concat_arrays([self._words, words])
         self._word_ids, self._word_offsets = np.concatenate(ids), np.concatenate((self._word_offsets, new_offsets))
-
-
-@functools.lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The process's encoder for the content of a tokenizer file. It outlasts tasks, and so does what it remembers."""
-    return Encoder(definition)

@@ -111,7 +111,8 @@ def _pack(runs: Batches, tiers: list[int], pool_tokens: int, is_last_pass: bool)
         sequence_ids = np.fromiter(new_ids, np.int64, len(windows))
         placed = arrays.offsets_of(lengths)
         data, offsets = arrays.flat_bytes(pool["ids"])
-        ids = data.view(ID_TYPE).take(arrays.ranges(offsets[rows] // ID_TYPE.itemsize + starts, lengths))
+        pooled, firsts = data.view(ID_TYPE), offsets[rows] // ID_TYPE.itemsize + starts
+        ids = np.concatenate([pooled[first : first + length] for first, length in zip(firsts, lengths)])
         yield {
             "doc_id": pool["doc_id"].take(rows),
             "start": pool["start"].to_numpy()[rows] + starts,

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakesounder.llm.kernels.arrays import text_slices
+from lakesounder.llm.worker import tidy_memory
 from lakesounder.scaling.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -34,8 +35,9 @@ def map_batches(rows: DataFrame, task: Callable[..., Results], schema: str, **se
 
     @functools.wraps(task, assigned=["__name__"])
     def run(batches):
-        for columns in task(batches, **settings):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        with tidy_memory():
+            for columns in task(batches, **settings):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
@@ -46,9 +48,11 @@ def text_function(
     """A column function from one that maps an array of non-null texts to a value of type ``result`` for each."""
     _ship_package(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([pa.array(function(batch["text"])) for batch in slices])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with tidy_memory():
+            for texts in batches:
+                slices = text_slices([pa.record_batch({"text": texts})])
+                yield pa.concat_arrays([pa.array(function(batch["text"])) for batch in slices])
 
     # Spark may move a deterministic function below the shuffle that was to spread its work, or run it twice.
     return F.arrow_udf(apply, result).asNondeterministic()

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from lakesounder.llm.kernels.tokenizing import encoder_for
+from lakesounder.llm.kernels.tokenizing import Encoder
+from lakesounder.llm.worker import kept_for_stage
 from lakesounder.sources.storage import StoragePath
 
 # Wherever a column holds token ids, it is a binary of numbers of this type.
@@ -30,9 +31,14 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts, and the offsets of the texts in them."""
-        return encoder_for(self._definition.value).encode(texts, self.end_id)
+        return self._encoder().encode(texts, self.end_id)
 
     def narrowest_type(self) -> np.dtype:
         """The little-endian unsigned type of two or four bytes that holds every id."""
-        greatest = max(encoder_for(self._definition.value).vocabulary_size - 1, self.end_id)
+        greatest = max(self._encoder().vocabulary_size - 1, self.end_id)
         return np.dtype("<u2") if greatest < 2**16 else ID_TYPE
+
+    def _encoder(self) -> Encoder:
+        """One for each worker and stage, so that the words it remembers serve all its tasks."""
+        definition = self._definition.value
+        return kept_for_stage(definition, lambda: Encoder(definition))
