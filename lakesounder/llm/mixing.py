@@ -48,7 +48,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 
     ``domain`` is the likeliest one, the first in a tie. ``n_copies`` is the rate rounded up or down at random, but the
     same in every run with one seed. A null or blank text has no tokens and gets the priors. Repeated rows each count
-    towards the totals and get the same number of copies.
+    towards the totals and get the same number of copies. If no wanted domain has any token, every rate is 0.
     """
     corpus = Corpus(docs)
     rates = _rates(corpus, classifier, mixture, seed)
