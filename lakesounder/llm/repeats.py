@@ -137,13 +137,22 @@ def _cut_finer(batches: Batches, window: int, anchor_bytes: int) -> Results:
 def _fragments(batch: pa.RecordBatch, all_runs: Runs, text_starts: np.ndarray, window: int) -> Results:
     for first, end in arrays.cut_by_weight(all_runs.end - all_runs.start + window, _FRAGMENT_BYTES_AT_ONCE):
         runs = all_runs.take(np.arange(first, end))
-        yield {
+        fragments = {
             "anchor": runs.anchor,
             "copies": batch["copies"].take(runs.row),
             "key": batch["key"].take(runs.row),
             "start": text_starts[runs.row] + runs.start,
             "text": runs.fragments(batch["text"], window),
         }
+        yield dict(zip(fragments, _without_copies(pa.record_batch(fragments)).columns))
+
+
+def _without_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """``_merge_copies`` within one batch. The rows keep their order."""
+    codes = arrays.dense_codes(fragments["text"])
+    copies = np.bincount(codes, fragments["copies"].to_numpy()).astype(np.int64)
+    firsts = fragments.take(np.unique(codes, return_index=True)[1])
+    return firsts.set_column(firsts.schema.get_field_index("copies"), "copies", pa.array(copies))
 
 
 def _sort_buckets(batches: Batches, window: int) -> Results:
@@ -156,13 +165,11 @@ def _sort_buckets(batches: Batches, window: int) -> Results:
 
 def _single_windows(fragments: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     """The stretches of windows that occur once in the fragments, which hold whole buckets."""
-    codes = arrays.dense_codes(fragments["text"])
-    _, first_rows = np.unique(codes, return_index=True)
-    has_no_copy = np.bincount(codes, fragments["copies"].to_numpy()) == 1
-    anchors = fragments["anchor"].to_numpy()[first_rows]
+    fragments = _without_copies(fragments)
+    anchors, has_no_copy = fragments["anchor"].to_numpy(), fragments["copies"].to_numpy() == 1
     # A bucket in which every fragment has a copy has nothing to report.
     in_question = np.isin(anchors, anchors[has_no_copy])
-    fragments, has_no_copy = fragments.take(first_rows[in_question]), has_no_copy[in_question]
+    fragments, has_no_copy = fragments.filter(in_question), has_no_copy[in_question]
 
     text, offsets = arrays.flat_bytes(fragments["text"])
     windows = np.diff(offsets) - window + 1
