@@ -15,6 +15,7 @@ from lakesounder.inventory import DEFAULT_DATABASE, Inventory, saves
 from lakesounder.operators.candidates import partition_candidates
 from lakesounder.plans.catalog_profile import DEFAULT_CATALOG, profile_catalog
 from lakesounder.plans.collection import Depth, collect_run
+from lakesounder.plans.compaction import compact_table
 from lakesounder.plans.database_profile import profile_database
 from lakesounder.plans.lake_refresh import refresh_lake
 from lakesounder.plans.log_archive import archive_logs, describe_archive
@@ -97,6 +98,13 @@ def _partition_candidates(spark: SparkSession, args: argparse.Namespace) -> Data
     return partition_candidates({name: spark.table(name) for name in args.tables})
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a Parquet table into new folders, and point the catalog at those."""
+    compaction = compact_table(spark, args.database, args.table)
+    compaction.superseded.write.mode("append").parquet(args.superseded)
+    return compaction.partitions
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made reports."""
     return all_queries()[args.name](spark, args.lake)
@@ -177,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("partition-candidates", _partition_candidates, output)
     command.add_argument("tables", nargs="+", help="names as SQL would spell them")
 
+    command = add("compact", _compact, output)
+    command.add_argument("database")
+    command.add_argument("table")
+    command.add_argument("--superseded", required=True, help="add the files no longer needed to this Parquet list")
+
     command = add("report", _report, lake, output)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the command 'reports'")
 

@@ -14,11 +14,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lakesounder.functions.paths import NULL_PARTITION
 from lakesounder.scaling.frames import local_frame
 from lakesounder.scaling.scratch import scratch_folder
 from lakesounder.sources.schemas import DATABASE_KEY, TABLE_KEY
@@ -28,6 +30,7 @@ CATALOG_ENTRIES = f"""
     {TABLE_NAMES}, format string, description string, location string, created_at timestamp_ltz,
     partition_columns array<string>, properties string, error string
 """
+PARTITION_FOLDERS = "sub_path string, location string"
 VIEW_ERROR = "not a table: view"
 
 PAGE_SIZE = 10_000
@@ -100,6 +103,38 @@ def catalog_entries(tables: DataFrame) -> DataFrame:
     return _ask_about_each(tables.select(*TABLE_KEY), ask, CATALOG_ENTRIES)
 
 
+def partition_folders(spark: SparkSession, name_parts: Sequence[str]) -> DataFrame:
+    """Where each partition of a table lies. An unpartitioned table has one, with an empty ``sub_path``."""
+    facts = _facts_from_json(spark, name_parts)
+    if not facts.get("partition_columns"):
+        return local_frame(spark, [{"sub_path": "", "location": facts["location"]}], PARTITION_FOLDERS)
+
+    def ask(partition: Row) -> list[dict]:
+        statement = f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name) {_partition_clause(partition.sub_path)} AS JSON"
+        described = json.loads(_command(spark, statement, *name_parts).collect()[0][0])
+        return [{"sub_path": partition.sub_path, "location": described["location"]}]
+
+    partitions = _command(spark, "SHOW PARTITIONS IDENTIFIER(:name)", *name_parts).toDF("sub_path")
+    return _ask_about_each(partitions, ask, PARTITION_FOLDERS)
+
+
+def relocate_partitions(name_parts: Sequence[str], folders: DataFrame) -> None:
+    """Point each ``sub_path`` of a table at its ``location``, one at a time. No file is touched."""
+    for folder in folders.toLocalIterator():
+        change = f"{_partition_clause(folder.sub_path)} SET LOCATION {_literal(folder.location)}"
+        _command(folders.sparkSession, f"ALTER TABLE IDENTIFIER(:name) {change}", *name_parts)
+
+
+def _partition_clause(sub_path: str) -> str:
+    pairs = (map(unquote, segment.split("=", 1)) for segment in sub_path.split("/") if segment)
+    values = [f"{quoted(key)} = {'NULL' if value == NULL_PARTITION else _literal(value)}" for key, value in pairs]
+    return f"PARTITION ({', '.join(values)})" if values else ""
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _entry(spark: SparkSession, name_parts: Sequence[str]) -> dict:
     try:
         facts = _facts_from_json(spark, name_parts)

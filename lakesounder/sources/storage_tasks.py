@@ -67,6 +67,7 @@ CHECKPOINT_ROWS = pa.schema(
     }
 )
 ROW_COUNTS = pa.schema({"path": pa.string(), "row_count": pa.int64()})
+COPIES = pa.schema({"path": pa.string(), "copy": pa.string(), "size_bytes": pa.int64()})
 
 _BATCH_ROWS = 10_000
 _READ_BYTES = 2**20
@@ -281,6 +282,20 @@ def count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_batches(((file["path"], rows_in(file["path"])) for file in _records(batches)), ROW_COUNTS)
 
 
+def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the bytes of each ``path`` to its ``copy``, and give the size that the copy then has on storage."""
+    file_systems = FileSystems()
+
+    def copied(file: dict) -> tuple[str, str, int]:
+        (source_system, source), (target_system, target) = map(file_systems.locate, (file["path"], file["copy"]))
+        with source_system.open_input_file(source) as old, target_system.open_output_stream(target, None) as new:
+            while block := old.read(_READ_BYTES):
+                new.write(block)
+        return file["path"], file["copy"], target_system.get_file_info(target).size
+
+    return _in_batches(map(copied, _records(batches)), COPIES)
+
+
 def _message(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
