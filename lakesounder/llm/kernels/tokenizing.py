@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import string
+from itertools import chain, product
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from lakesounder.llm.kernels.arrays import Words, offsets_of, ranges
+from lakesounder.llm.kernels.arrays import Words, binaries, flat_bytes, matches, offsets_of, ranges
 
 # What each Python worker spends on words and their ids: about two million ordinary ones.
 MAX_REMEMBERED_BYTES = 48 * 2**20
+# A remembered word is found by its hash, in one of this many slots. One that has lost its slot is encoded again.
+SLOTS = 2**22
+
+# A plain word consists of Latin-1 letters. The marks are those that most often follow one.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,"
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_LETTERS_IN_UTF8 = [int.from_bytes(letter.encode()) for letter in _LETTERS]
 
 _WORDS_PER_CALL = 256
 _PROBES = ("It's a test.\n\tTwo  lines,\r\n12 345 -- naïve ́ ΟΔΟΣ 语言 ", " x\x0by\x0cz", "a a\na")
@@ -21,8 +32,9 @@ _PROBES = ("It's a test.\n\tTwo  lines,\r\n12 345 -- naïve ́ ΟΔΟΣ 语言 "
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the tokenizer drops white space and treats each word on its own, which is tried out when it is loaded, then each
-    distinct word is encoded once and remembered. That is several times faster than encoding every text.
+    If the tokenizer drops white space and treats each word on its own, then each distinct word is encoded once and
+    remembered. If it also prepares plain words one letter at a time and parts them from a following mark, they are
+    remembered without the mark and go straight to its model. Both traits are tried out when it is loaded.
     """
 
     def __init__(self, definition: str) -> None:
@@ -30,10 +42,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(
             self._ids(text) == [i for word in text.split() for i in self._ids(word)] for text in chain(_PROBES, added)
         )
+        self.spellings = self._spellings(added) if self.by_word else None
+        self._slots = np.full(SLOTS, -1, np.int32)
         self._words = pa.array([], pa.string())
         self._word_ids = np.empty(0, np.min_scalar_type(self.vocabulary_size - 1))
         self._word_offsets = np.zeros(1, np.int32)
@@ -50,8 +64,23 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def _spellings(self, added_tokens: list[str]) -> dict[int, str] | None:
+        """A translation of plain words into their pieces, if one holds for every pair of their characters."""
+        if any(token.isalpha() or set(token) & set(_MARKS) for token in added_tokens):
+            return None
+        table = {ord(c): " " * (c in _MARKS) + "".join(self._pieces(c)) for c in _LETTERS + _MARKS}
+        pairs = (first + first.join(_LETTERS) for first in _LETTERS)
+        probe = " ".join(chain(pairs, map("".join, product(_LETTERS, _MARKS))))
+        return table if probe.translate(table).split(" ") == self._pieces(probe) else None
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts.cast(pa.string()))
+        words = Words.of((_with_marks_apart(texts) if self.spellings else texts).cast(pa.string()))
         places = self._places_of(words.vocabulary)
         firsts = self._word_offsets[places]
         sizes = (self._word_offsets[places + 1] - firsts).take(words.codes)
@@ -65,24 +94,48 @@ class Encoder:
             kept = len(self._words) // 2
             self._words, self._word_offsets = self._words[:kept], self._word_offsets[: kept + 1]
             self._word_ids = self._word_ids[: self._word_offsets[-1]]
-        in_vocabulary = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(in_vocabulary >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[in_vocabulary[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._remember(vocabulary.take(new))
+            self._slots[self._slots >= kept] = -1
+        utf8 = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(xxh3_64_intdigest, utf8), np.uint64, len(utf8)) % len(self._slots)
+        places = self._slots[slots]
+        is_known = pc.equal(self._words.take(pa.array(places, mask=places < 0)), vocabulary).fill_null(False)
+        new = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+
+        is_plain = matches(vocabulary.take(new), _PLAIN_WORD) & (self.spellings is not None)
+        plain, others = new[is_plain], new[~is_plain]
+        places[np.concatenate((plain, others))] = len(self._words) + np.arange(len(new))
+        self._remember(vocabulary.take(plain), vocabulary.take(others))
+        self._slots[slots[new]] = places[new]
         return places
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, sizes = [self._word_ids], [np.empty(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in some])
-            word_of_id = np.searchsorted(word_ends, [end for _, end in encoding.offsets], "right")
-            ids.append(np.array(encoding.ids, self._word_ids.dtype))
-            sizes.append(np.bincount(word_of_id, minlength=len(some)))
-        new_offsets = len(self._word_ids) + np.cumsum(np.concatenate(sizes), dtype=np.int32)
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids, self._word_offsets = np.concatenate(ids), np.concatenate((self._word_offsets, new_offsets))
+    def _remember(self, plain: pa.Array, others: pa.Array) -> None:
+        encoded = [(self._word_ids, np.empty(0, np.int64))]
+        for words, encode in (plain, self._encode_plain_words), (others, self._encode_any_words):
+            listed = words.to_numpy(zero_copy_only=False).tolist()
+            encoded += (encode(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
+        ids, sizes = map(np.concatenate, zip(*encoded))
+        new_offsets = len(self._word_ids) + np.cumsum(sizes, dtype=np.int32)
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._word_ids, self._word_offsets = ids, np.concatenate((self._word_offsets, new_offsets))
+
+    def _encode_any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, one word after another, and how many each has."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        word_of_id = np.searchsorted(word_ends, [end for _, end in encoding.offsets], "right")
+        return np.array(encoding.ids, self._word_ids.dtype), np.bincount(word_of_id, minlength=len(words))
+
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = list(map(self._tokenizer.model.tokenize, " ".join(words).translate(self.spellings).split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self._word_ids.dtype)
+        return ids, np.fromiter(map(len, tokens), np.int64, len(tokens))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each mark that stands between a letter and a space or line feed."""
+    data, offsets = flat_bytes(texts)
+    marks = 2 + np.flatnonzero(np.logical_or.reduce([data[2:-1] == ord(mark) for mark in _MARKS]))
+    last, following = data[marks - 1], data[marks + 1]
+    before = np.where(last < 0x80, last, data[marks - 2].astype(np.uint16) << 8 | last)
+    marks = marks[np.isin(before, _LETTERS_IN_UTF8) & np.isin(following, list(b" \n"))]
+    return binaries(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))

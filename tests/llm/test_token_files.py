@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from lakesounder.llm.kernels import tokenizing
 from lakesounder.llm.token_files import MANIFEST, TokenShard, read_token_files, write_token_files
@@ -30,6 +30,23 @@ def test_the_encoder_gives_the_ids_of_the_library_also_after_forgetting(tokenize
         assert found == [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+@pytest.mark.parametrize("change", [None, "added token", "two letters replaced"])
+def test_plain_words_keep_their_ids_in_shared_slots_and_under_special_rules(tokenizer_dir, monkeypatch, change):
+    monkeypatch.setattr(tokenizing, "SLOTS", 64)
+    plain, rng = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json")), random.Random(16)
+    if change == "added token":
+        plain.add_tokens(["ßé"])
+    elif change:
+        plain.normalizer = normalizers.Sequence([normalizers.Replace("ßé", "x"), normalizers.Lowercase()])
+    encoder = tokenizing.Encoder(plain.to_str())
+    assert encoder.by_word and (encoder.spellings is None) == bool(change)
+    for _ in range(3):
+        texts = ["".join(rng.choices("aetnZßéÉÿÞ×.,!?   ", k=60)) for _ in range(200)]
+        ids, offsets = encoder.encode(pa.array(texts), 7)
+        found = [ids[first:end].tolist() for first, end in pairwise(offsets)]
+        assert found == [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+
+
 def test_round_trip_in_order_of_ids(spark, tokenizer, ids_of, tmp_path):
     rng, folder = random.Random(15), tmp_path / "a b%20c"
     documents = [*((doc_id, prose(rng, 20)) for doc_id in rng.sample(range(10**12), 200)), *odd_documents()]
