@@ -29,6 +29,8 @@ from lakesounder.sources.schemas import TABLE_KEY
 from lakesounder.sources.storage import StoragePath
 
 TARGET_FILE_BYTES = 128 * units.MB
+# How the name of the folder begins that each compaction makes below its table.
+COMPACTED_FOLDER = "_compacted"
 
 # Numbers the rebuilt partitions. Their values could not name the new folders: Spark writes month=01 back as month=1.
 _PART = "_compacted_partition"
@@ -64,7 +66,7 @@ def compact_table(
     name = (spark.catalog.currentCatalog(), database, table_name)
     table = _plain_parquet_table(spark, name)
     folders = live_catalog.partition_folders(spark, name)
-    before = after = _data_files(folders)
+    before = after = files_in(folders)
 
     is_small = F.col("size_bytes") < small_bytes
     crowded = before.where(is_small).groupBy("sub_path").count().where(F.col("count") > 1)
@@ -72,20 +74,20 @@ def compact_table(
     if not parts.isEmpty():
         parts = with_position(parts, [], ["sub_path"], _PART)
         files = join_lookup(before, parts, ["sub_path"], "path")
-        own_folder = StoragePath(spark, table.location).new_folder("_compacted")
+        own_folder = StoragePath(spark, table.location).new_folder(COMPACTED_FOLDER)
         target = (own_folder / "partitions").uri
         location = F.concat(F.lit(f"{target}/{_PART}="), F.col(_PART).cast("string")).alias("location")
         try:
             merged = _merge(table, _in_bins(files.where(is_small), target_bytes), target)
             _copy(join_lookup(files.where(~is_small), merged, [_PART], "path").select("*", location))
-            if _differ(before, _data_files(folders)):
+            if _differ(before, files_in(folders)):
                 raise CompactionError(f"{database}.{table_name} was written to during its compaction")
         except Exception:
             own_folder.remove()
             raise
         live_catalog.relocate_partitions(name, parts.join(merged, _PART).select("sub_path", location))
         folders = live_catalog.partition_folders(spark, name)
-        after = _data_files(folders)
+        after = files_in(folders)
 
     figures = folders.join(_totals(before, "before"), "sub_path", "left")
     figures = figures.join(_totals(after, "after"), "sub_path", "left").fillna(0)
@@ -108,8 +110,8 @@ def _plain_parquet_table(spark: SparkSession, name: tuple[str, str, str]) -> Row
     return table
 
 
-def _data_files(folders: DataFrame) -> DataFrame:
-    """The files that readers see in each partition's folder, as listed now."""
+def files_in(folders: DataFrame) -> DataFrame:
+    """The files that readers see in each partition's folder (sub_path, location), as listed now."""
     places = folders.withColumnRenamed("location", "table_path")
     files = list_storage(places).files().where((F.col("relative_path") == F.col("name")) & ~paths.is_hidden("name"))
     listed = join_lookup(files, places, ["table_path"], "name").withColumn("path", paths.below("table_path", "name"))

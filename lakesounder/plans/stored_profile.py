@@ -14,6 +14,7 @@ from lakesounder.functions.columns import total
 from lakesounder.inventory import Inventory
 from lakesounder.operators import files, tables, walks
 from lakesounder.plans.collection import as_raw_table, describe_catalog_tables
+from lakesounder.plans.compaction import COMPACTED_FOLDER, files_in
 from lakesounder.plans.stored_logs import StoredLogs
 from lakesounder.plans.table_profile import REPORTS, TableProfile, UnknownTableError
 from lakesounder.scaling.frames import local_frame, side_by_side, union_all
@@ -21,7 +22,7 @@ from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.ordering import with_position
 from lakesounder.scaling.scratch import materialize
 from lakesounder.sources import log_files
-from lakesounder.sources.catalog import TABLE_NAMES, quoted
+from lakesounder.sources.catalog import TABLE_NAMES, partition_folders, quoted
 from lakesounder.sources.lake import new_run_id
 from lakesounder.sources.listing import list_storage
 from lakesounder.sources.schemas import TABLE_KEY
@@ -78,6 +79,7 @@ def profile_stored_tables(
     details = materialize(details)
     errors, details = details.where(~is_readable).select(*TABLE_KEY, "error"), details.where(is_readable)
 
+    details = _with_compacted_totals(details, entries)
     reports = TableProfile.pin(details, entries)
     counted_files = _counted_files(details.where(F.col("format") == tables.DELTA), reports, stored_logs)
     data_files = files.data_file_totals(entries).withColumnsRenamed({"num_files": "files", "size_bytes": "bytes"})
@@ -104,6 +106,19 @@ def profile_stored_tables(
     return StoredProfile(overview, reports, partition_rows, errors)
 
 
+def _with_compacted_totals(details: DataFrame, entries: DataFrame) -> DataFrame:
+    """A compacted table's folder also holds superseded files, so its current ones are those that the catalog names."""
+    spark = details.sparkSession
+    compacted = entries.where(F.col("name").startswith(COMPACTED_FOLDER)).select(F.col("table_path").alias("location"))
+    names = details.where(F.col("format") == "parquet").join(compacted, "location", "left_semi").select(*TABLE_KEY)
+    for name in names.collect():
+        totals = files_in(partition_folders(spark, name)).agg(F.count("*"), total("size_bytes")).first()
+        is_named = F.col("table_name") == name.table_name
+        figures = zip(("num_files", "size_bytes"), totals)
+        details = details.withColumns({key: F.when(is_named, value).otherwise(F.col(key)) for key, value in figures})
+    return details
+
+
 def _counted_files(delta_tables: DataFrame, reports: TableProfile, stored_logs: StoredLogs) -> DataFrame:
     """Each delta table's stored and live files, with whether it ``is_live`` and the ``row_count`` in its footer."""
     if not stored_logs:

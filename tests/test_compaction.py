@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesounder.plans import compaction
 from lakesounder.plans.compaction import CompactionError, compact_table
+from lakesounder.plans.stored_profile import profile_stored_tables
 from lakesounder.sources import catalog
 from tests.crashes import SimulatedCrash
 
@@ -61,6 +62,10 @@ def test_small_files_are_merged_also_after_a_stop_and_no_file_is_touched(spark,
     assert (content(spark, database), spark.table(f"{database}.t").schema) == (rows, schema)
     assert files.items() <= stored(tmp_path).items() and done.superseded.count() == 4
 
+    (profile,) = profile_stored_tables(spark, database, ["t"]).overview.collect()
+    assert (profile.row_count, profile.num_files) == (rows.total(), 4)
+    assert profile.size_bytes == sum(row.bytes_after for row in found.values()) < profile.total_size_bytes
+
 
 def test_an_unpartitioned_table_gets_files_of_the_target_size(spark, database, tmp_path):
     append(spark, database, "x", rows=12, files=6, partitioned=False)
