@@ -19,6 +19,7 @@ from lakesounder.llm.corpus import labelled_sample, text_or_empty
 from lakesounder.llm.kernels import arrays
 from lakesounder.llm.kernels.abuse_features import STYLE_FEATURES, Profiles, term_forms
 from lakesounder.llm.kernels.boosting import BoostedTrees, Calibration
+from lakesounder.llm.near_duplicates import near_duplicate_classes
 from lakesounder.llm.tasks import Batches, Results, map_batches, text_function
 from lakesounder.llm.workspace import Workspace
 from lakesounder.scaling.frames import on_all_cores
@@ -42,18 +43,18 @@ class ToxicityModel:
     calibration: Calibration
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, max_terms: int = 4096
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000) -> ToxicityModel:
         """Learn from the texts of at most ``max_training_rows`` documents that ``labels`` (doc_id, toxic) covers.
 
-        The executors count terms and reduce each text to a short profile; only those are collected. Null and
-        contradictory labels are ignored. Without any toxic example, every score is 0.
+        The executors count terms and reduce each text to a short profile; only those are collected. Copies and near
+        copies with the same label count as one text. Null and contradictory labels are ignored. Without any toxic
+        example, every score is 0.
         """
         flags = labels.select("doc_id", F.col("toxic").cast("boolean"))
         with Workspace(docs.sparkSession) as work:
-            sample = on_all_cores(work.stage(labelled_sample(docs, flags, "toxic", max_training_rows)))
-            terms = _telling_terms(sample, max_terms)
+            labelled = work.stage(labelled_sample(docs, flags, "toxic", max_training_rows))
+            sample = on_all_cores(_without_copies(labelled))
+            terms = _telling_terms(sample)
             table = map_batches(sample, _profile, _PROFILES, terms=terms).toArrow().sort_by("doc_id")
 
         style, *hits = (pc.list_flatten(table[name]).to_numpy() for name in ("style", "term", "share", "aimed_share"))
@@ -90,8 +91,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return on_all_cores(docs).where(score(text_or_empty()) < threshold)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are most surely more frequent in toxic texts than in others."""
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text of each label for every class of near copies.
+
+    Copies would make every word of a toxic text look telling, and would carry that text into all folds. Near copies
+    with different labels both stay, since what sets them apart is just what is to be learned.
+    """
+    classes = near_duplicate_classes(sample).join(sample.select("doc_id", "label"), "doc_id")
+    firsts = classes.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+
+
+def _telling_terms(sample: DataFrame) -> pa.Array:
+    """All terms that several toxic texts hold and that are clearly more frequent in those than in others."""
     texts, toxic = sample.agg(F.count("*"), F.count_if("label")).first()
     base_rate = (toxic + 0.5) / (texts + 1)
     counts = map_batches(sample, _count_terms, _TERM_COUNTS).groupBy("term").agg(
@@ -99,8 +111,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     )
     rate = F.col("toxic") / F.col("texts")
     telling = counts.where((F.col("toxic") > 1) & (rate > base_rate + (1 - base_rate) / 4))
-    best = telling.orderBy(F.desc(F.col("toxic") * F.log(rate / base_rate)), "term").limit(max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return pa.array(sorted(row.term for row in telling.select("term").collect()), pa.string())
 
 
 def _learn_lexicons(profiles: Profiles, toxic: np.ndarray, learn_from: np.ndarray, terms: pa.Array) -> np.ndarray:

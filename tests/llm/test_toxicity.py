@@ -10,7 +10,7 @@ import pytest
 from lakesounder.llm.kernels.abuse_features import Profiles
 from lakesounder.llm.kernels.boosting import BoostedTrees, Calibration
 from lakesounder.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
-from tests.llm.corpora import frame, odd_documents, prose
+from tests.llm.corpora import edited, frame, odd_documents, prose
 
 INSULTS = ("snerdwit", "glopface", "wazzock", "frumbler", "dolthead")
 LABELS = "doc_id bigint, toxic int"
@@ -21,6 +21,18 @@ def made_up(rng, toxic):
     return " ".join([prose(rng, rng.randint(10, 80)), *insults, prose(rng, 10)])
 
 
+def rare_words(rng, count):
+    return ["".join(rng.choices("cdfhjqwxy", k=9)) for _ in range(count)]
+
+
+def fitted_with(spark, toxic_texts, harmless_texts=()):
+    """A model of 200 ordinary texts, a quarter of them toxic, and the given ones."""
+    rng = random.Random(10)
+    examples = [(made_up(rng, number % 4 == 0), int(number % 4 == 0)) for number in range(200)]
+    texts, flags = zip(*examples, *((text, 1) for text in toxic_texts), *((text, 0) for text in harmless_texts))
+    return ToxicityModel.fit(frame(spark, enumerate(texts)), frame(spark, enumerate(flags), LABELS))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(6)
@@ -58,6 +70,32 @@ def test_unseen_texts_are_told_apart_even_in_disguise(model):
     assert model.scores(pa.array([f"{prose(rng, 40)} Sn3rdw1t, gl0pf4ce!"])) >= 0.5
 
 
+def test_hundreds_of_copies_of_a_long_toxic_text_count_as_one(spark):
+    rng = random.Random(11)
+    long_text = " ".join([*rare_words(rng, 2000), INSULTS[0]])
+    alone = fitted_with(spark, [long_text])
+    crowded = fitted_with(spark, [long_text] * 150 + [edited(rng, long_text, 3) for _ in range(150)])
+    assert set(INSULTS) <= set(crowded.terms.to_pylist())
+    assert crowded.terms == alone.terms and np.array_equal(crowded.lexicons, alone.lexicons)
+    toxic = np.arange(200) % 2 == 0
+    assert np.mean((crowded.scores(pa.array([made_up(rng, flag) for flag in toxic])) >= 0.5) == toxic) >= 0.98
+
+
+def test_every_telling_term_is_kept(spark):
+    rng = random.Random(12)
+    telling = rare_words(rng, 5000)
+    learned = fitted_with(spark, [" ".join(rng.sample(telling, len(telling))) for _ in range(2)])
+    assert {*telling, *INSULTS} <= set(learned.terms.to_pylist())
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    rng = random.Random(13)
+    innocent = rare_words(rng, 1)[0]
+    harmless = [f"{prose(rng, 200)} {innocent}" for _ in range(3)]
+    terms = fitted_with(spark, [f"{text} grubnose" for text in harmless[:2]], harmless).terms.to_pylist()
+    assert "grubnose" in terms and innocent not in terms
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model):
     documents = [*odd_documents(), (1, made_up(random.Random(8), toxic=True))]
     docs = frame(spark, documents)
