@@ -45,10 +45,10 @@ class Rule(NamedTuple):
 
 
 class Propagation(NamedTuple):
-    """Rank is passed on with probability ``damping``, until less than ``tolerance`` of it is still under way.
+    """Rank is passed on with probability ``damping``, until no host can gain more than ``tolerance * min_distrust``.
 
-    Both ranks are scaled so that the average seed starts with 1. A host is blocked if its distrust reaches
-    ``min_distrust`` and exceeds its trust.
+    Every seed starts with 1, and that bound holds however many seeds there are. A host is blocked if its distrust
+    reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -71,8 +71,8 @@ def filter_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased. A null URL or one
     without ``://`` has an empty host and path, takes no part in the graph and is allowed. Null HTML has no links.
     """
-    if not 0 < propagation.damping < 1 or propagation.tolerance <= 0:
-        raise ValueError("The damping must lie between 0 and 1, and the tolerance be positive")
+    if not 0 < propagation.damping < 1 or propagation.tolerance <= 0 or propagation.min_distrust <= 0:
+        raise ValueError("The damping must lie between 0 and 1, and the tolerance and min_distrust be positive")
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.select("page_id", "html", F.translate(host, _UPPER, _LOWER).alias("host"), path.alias("path"))
@@ -104,6 +104,9 @@ def propagate(work: Workspace, links: DataFrame, seeds: DataFrame, propagation:
     A rank is the sum of the *waves* that leave the seeds and lose ``1 - damping`` with each step. Sending what ends at
     a host without links back to the seeds would only scale the result, so it is left out. A link's weight grows with
     the logarithm of its pages, so that a link in a site's footer does not drown out all others.
+
+    All later waves together hold at most ``damping / (1 - damping)`` times the mass of the last one. A single host may
+    get all of that, so it is what must become negligible.
     """
     forward = F.struct(F.lit("trust").alias("rank"), F.col("host").alias("host"), F.col("target").alias("next"))
     reversed_ = F.struct(F.lit("distrust").alias("rank"), F.col("target").alias("host"), F.col("host").alias("next"))
@@ -111,20 +114,20 @@ def propagate(work: Workspace, links: DataFrame, seeds: DataFrame, propagation:
     totals = work.stage(steps.groupBy("rank", "host").agg(F.sum("weight").alias("total")))
 
     waves = [work.stage(seeds.select("rank", "host", F.lit(1.0).alias("mass")))]
-    under_way = at_start = _masses(waves[0])
-    while any(mass > propagation.tolerance * at_start[rank] for rank, mass in under_way.items()):
+    negligible = propagation.tolerance * propagation.min_distrust
+    while _greater_mass(waves[-1]) * propagation.damping / (1 - propagation.damping) > negligible:
         shares = waves[-1].join(totals, ["rank", "host"])
         shares = shares.select("rank", "host", (propagation.damping * F.col("mass") / F.col("total")).alias("share"))
         sent = join_lookup(steps, shares, ["rank", "host"], "next")
         arrived = F.sum(F.col("share") * F.col("weight")).alias("mass")
         waves.append(work.stage(sent.groupBy("rank", F.col("next").alias("host")).agg(arrived)))
-        under_way = _masses(waves[-1])
     sums = (F.sum(F.when(F.col("rank") == rank, F.col("mass"))).alias(rank) for rank in _RANKS)
     return union_all(waves).groupBy("host").agg(*sums)
 
 
-def _masses(wave: DataFrame) -> dict[str, float]:
-    return dict(wave.groupBy("rank").agg(F.sum("mass")).collect())
+def _greater_mass(wave: DataFrame) -> float:
+    """The wave's total trust or its total distrust, whichever is more."""
+    return max((mass for _, mass in wave.groupBy("rank").agg(F.sum("mass")).collect()), default=0.0)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

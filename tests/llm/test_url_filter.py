@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -55,6 +56,25 @@ def test_linking_to_spam_costs_a_host_its_standing_unless_it_is_trusted(spark):
     assert blocked == {"bad.test", "farm.test", "feeder.test"}
 
 
+def test_hundreds_of_isolated_seeds_leave_the_verdicts_of_a_chain_unchanged(spark):
+    chain = {"feeder.test": ["farm.test"], "farm.test": ["bad.test"], "bad.test": []}
+    for isolated in 0, 500:
+        links = chain | {f"casino-{number}.test": [] for number in range(isolated)}
+        pages = frame(spark, [(1, f"http://{host}/", linking_to(*targets)) for host, targets in links.items()], PAGES)
+        judged = {row.host: row for row in filter_urls(pages, [Rule(BLOCK, "bad.test")]).collect()}
+        assert [judged[host].verdict for host in chain] == [BLOCK] * 3
+        assert [judged[host].distrust for host in chain] == pytest.approx([0.85**2, 0.85, 1])
+
+
+def test_faint_distrust_from_many_seeds_adds_up_far_along_a_chain(spark):
+    spam, chain = [f"casino-{number}.test" for number in range(300)], [f"h{number}.test" for number in range(5)]
+    links = dict.fromkeys(spam, ()) | {chain[0]: spam} | {host: [target] for target, host in pairwise(chain)}
+    pages = frame(spark, [(1, f"http://{host}/", linking_to(*targets)) for host, targets in links.items()], PAGES)
+    judged = {row.host: row for row in filter_urls(pages, [], propagation=Propagation(damping=0.2)).collect()}
+    assert [judged[host].verdict for host in chain] == [BLOCK] * 4 + [ALLOW]
+    assert [judged[host].distrust for host in chain] == pytest.approx([60, 12, 2.4, 0.48, 0.096])
+
+
 def test_ranks_solve_the_pagerank_equations(strained_spark):
     rng, hosts = random.Random(9), [f"h{number}.test" for number in range(12)]
     pages = [(number % 12, {0, *rng.sample(range(12), 2)}) for number in range(30)]
