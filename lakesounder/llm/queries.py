@@ -61,8 +61,10 @@ links AS (
 reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reachable JOIN sizes USING (doc_id) GROUP BY ALL
+    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other),
+degrees AS (SELECT doc_id, count(other) AS n_links FROM sizes LEFT JOIN links USING (doc_id) GROUP BY doc_id)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, n_links
+FROM reachable JOIN sizes USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 
@@ -114,8 +116,8 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's class of near copies: five-word shingles with a Jaccard similarity of 0.75 or more."""
-    return near_duplicate_classes(read_table(spark, corpus_dir, "documents"))
+    """Each document's class and number of links: five-word shingles with a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_classes(read_table(spark, corpus_dir, "documents"), count_links=True)
 
 
 def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:

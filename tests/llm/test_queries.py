@@ -50,6 +50,14 @@ def test_near_duplicates_match_their_sql(spark, folder):
     assert sorted(map(tuple, queries.near_duplicates(spark, folder).collect())) == sorted(expected)
 
 
+def test_near_duplicates_count_the_links_of_each_document(spark, tmp_path):
+    first, middle, last = (" ".join(f"w{number}" for number in range(start, start + 44)) for start in (0, 4, 8))
+    documents = enumerate([first, first, middle, last, "nothing like the others", None])
+    frame(spark, documents).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.near_duplicates(spark, str(tmp_path)).collect())
+    assert [(row.component_id, row.n_links) for row in rows] == [(0, 2), (0, 2), (0, 3), (0, 1), (4, 0), (5, 0)]
+
+
 def test_secret_scan(spark, folder):
     texts, rows = column_by_id(folder, "documents", "text"), queries.secret_scan(spark, folder).collect()
     assert len(rows) == len(texts) and sum(row.n_live for row in rows) > 0
