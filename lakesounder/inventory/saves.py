@@ -18,6 +18,7 @@ from lakesounder.inventory.partitioning import by_group
 from lakesounder.inventory.store import Combine, Inventory, SavedTable, Step
 from lakesounder.operators import merging
 from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.skew import PIECE, in_pieces, row_count
 from lakesounder.sources.schemas import DATABASE_KEY, TABLE_KEY
 
 DATABASES = "db_details"
@@ -46,12 +47,18 @@ def checked_upsert(
     upsert_into(table, merging.newest_per_key(accepted, keys) if per_run else accepted, keys)
 
 
-def _keep_newest(keys: Sequence[str], *tie_breaks: Column) -> Combine:
-    """Upsert, except that a row never replaces one from a later run, so late and repeated runs do no harm."""
+def _keep_newest(keys: Sequence[str], *tie_breaks: Column, group: Column | None = None) -> Combine:
+    """Upsert, except that a row never replaces one from a later run, so late and repeated runs do no harm.
+
+    A bulky table names a ``group`` that follows from its keys, and is then merged in pieces of bounded size.
+    """
 
     def combine(saved: DataFrame, rows: DataFrame) -> DataFrame:
         both = saved.withColumn("_saved", F.lit(True)).unionByName(rows.withColumn("_saved", F.lit(False)))
-        return merging.newest_per_key(both, keys, *tie_breaks, F.asc("_saved")).drop("_saved")
+        scope = keys
+        if group is not None:
+            both, scope = in_pieces(both, group, F.struct(*keys), row_count(both)), [PIECE, *keys]
+        return merging.newest_per_key(both, scope, *tie_breaks, F.asc("_saved")).drop("_saved", PIECE)
 
     return combine
 
@@ -77,9 +84,9 @@ def save_file_stats(inventory: Inventory, stats: DataFrame, step: Step | None =
     """Save ``files.file_stats`` by path; repeats do no harm. A file in nested tables goes to the innermost."""
     innermost = (F.length("table_path").desc(), F.asc("table_path"))
     # Nested tables list one path under several table_paths, so its partition must follow from the path alone.
-    partitioning = by_group(paths.likely_root("path"), spread_by="path")
-    rows = stats.select(*_FILE_COLUMNS)
-    inventory.table(FILE_STATS).merge(rows, _keep_newest(["path"], *innermost), step, partitioning)
+    root = paths.likely_root("path")
+    combine = _keep_newest(["path"], *innermost, group=root)
+    inventory.table(FILE_STATS).merge(stats.select(*_FILE_COLUMNS), combine, step, by_group(root, spread_by="path"))
 
 
 def rebuild(inventory: Inventory, name: str, rows: DataFrame) -> None:

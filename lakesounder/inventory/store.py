@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from lakesounder.functions.columns import or_zero
 from lakesounder.inventory.partitioning import Partitioning, partitions_for
 from lakesounder.scaling.frames import local_frame
-from lakesounder.scaling.scratch import scratch_folder
+from lakesounder.scaling.scratch import PARQUET_CODEC, scratch_folder
 from lakesounder.sources.catalog import quoted
 from lakesounder.sources.storage import OwnFolder, StoragePath
 
@@ -323,13 +323,13 @@ class SavedTable:
         target = self._folder.new_folder("data")
         self._written[target.name] = target
         if partitioning is None:
-            rows.write.parquet(target.uri)
+            rows.write.parquet(target.uri, compression=PARQUET_CODEC)
             return [_Folder(target.name)]
         numbered = rows.withColumn(_PART, or_zero(partitioning.number(partitions)))
         if partitioning.known is None:
             # Otherwise every task would write a file to each of very many partitions.
             numbered = numbered.hint("rebalance", _PART)
-        numbered.write.partitionBy(_PART).parquet(target.uri)
+        numbered.write.partitionBy(_PART).parquet(target.uri, compression=PARQUET_CODEC)
         numbers = {name: name.removeprefix(f"{_PART}=") for name in target.child_names() if name.startswith(_PART)}
         return [_Folder(target.name, int(number), (target / name).size()) for name, number in numbers.items()]
 

@@ -51,14 +51,17 @@ def table_files(details: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def files_by_size(files: DataFrame) -> DataFrame:
-    """Every file with its place, largest first, among all files of its run and among those of its own walk."""
+def files_by_size(files: DataFrame, count: int | None = None) -> DataFrame:
+    """Every file with its place, largest first, among all files of its run and among those of its own walk.
+
+    With a ``count`` that the files do not exceed, each task sorts a bounded number of them.
+    """
     # The full path decides ties, but is put together only where it is compared and at the very end.
     order = [F.desc("size_bytes"), paths.below("table_path", "relative_path"), "table_path"]
     sized = files.select(*WALK_KEY, "relative_path", "size_bytes")
-    in_run = with_position_in_few_groups(sized, ["run_id"], order, "sort_position")
+    in_run = with_position_in_few_groups(sized, ["run_id"], order, "sort_position", count, walks.entry_order())
     # A walk's order is its run's order with the other tables left out, so the paths need not be compared again.
-    ranked = with_totals_by_step(in_run, WALK_KEY, "sort_position", {"table_position": F.lit(1)})
+    ranked = with_totals_by_step(in_run, WALK_KEY, "sort_position", {"table_position": F.lit(1)}, count)
     return ranked.select(*WALK_KEY, walks.full_path(), "size_bytes", "sort_position", "table_position")
 
 

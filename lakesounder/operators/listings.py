@@ -10,6 +10,7 @@ from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import walks
 from lakesounder.operators.runs import with_run_facts
 from lakesounder.scaling.joins import join_lookup
+from lakesounder.scaling.skew import PIECE, row_count
 from lakesounder.sources.schemas import WALK_KEY
 
 
@@ -49,40 +50,46 @@ def in_unreadable_folders(sought: DataFrame, failures: DataFrame) -> DataFrame:
 def file_churn(entries: DataFrame) -> DataFrame:
     """Compare each walk with the table's walk before it: files that came, went, were rewritten or stayed.
 
-    Every file is sent to the comparison that its walk ends and to the one that it starts. One shuffle by path then
-    drops repeats and pairs the two sides.
+    One shuffle by path drops repeats and puts each file next to its last sighting. Only the sums meet the sequence of
+    walks: a file is in both walks if it was last seen by the earlier one, and all their other files came or went.
     """
-    in_order = Window.partitionBy("table_path").orderBy("run_id")
-    neighbours = {"previous_run_id": F.lag("run_id").over(in_order), "next_run_id": F.lead("run_id").over(in_order)}
-    sequence = entries.select(*WALK_KEY).distinct().withColumns(neighbours).dropna("all", subset=list(neighbours))
-
-    comparisons = F.array("next_run_id", F.when(F.col("previous_run_id").isNotNull(), F.col("run_id")))
-    sides = (
-        join_lookup(walks.listed_files(entries), sequence, WALK_KEY, "relative_path")
-        .select("*", F.posexplode(comparisons).alias("side", "compared_run_id"))
-        .dropna(subset="compared_run_id")
-    )
-    paired = sides.groupBy("table_path", F.col("compared_run_id").alias("run_id"), "relative_path").agg(
-        *(
-            F.max(F.when(F.col("side") == side, F.col(measure))).alias(f"{label}_{measure}")
-            for side, label in enumerate(("earlier", "later"))
-            for measure in ("size_bytes", "modification_time")
+    files = walks.without_repeats_by_entry(walks.listed_files(entries), row_count(entries))
+    sightings = Window.partitionBy(PIECE, "table_path", "relative_path").orderBy("run_id")
+    seen = {f"seen_{name}": F.lag(name).over(sightings) for name in ("run_id", "size_bytes", "modification_time")}
+    same_time = F.col("seen_modification_time").eqNullSafe(F.col("modification_time"))
+    sums = (
+        files.withColumns(seen)
+        .groupBy(*WALK_KEY, "seen_run_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("bytes"),
+            F.sum("seen_size_bytes").alias("seen_bytes"),
+            F.count_if(same_time & (F.col("seen_size_bytes") == F.col("size_bytes"))).alias("same_files"),
         )
     )
 
-    new, gone = F.col("earlier_size_bytes").isNull(), F.col("later_size_bytes").isNull()
-    same_time = F.col("earlier_modification_time").eqNullSafe(F.col("later_modification_time"))
-    same = same_time & (F.col("earlier_size_bytes") == F.col("later_size_bytes"))
-    churn = paired.groupBy(*WALK_KEY).agg(
-        F.count_if(new).alias("new_files"),
-        total("later_size_bytes", new).alias("new_bytes"),
-        F.count_if(gone).alias("gone_files"),
-        total("earlier_size_bytes", gone).alias("gone_bytes"),
-        F.count_if(~new & ~gone & ~same).alias("changed_files"),
-        F.count_if(same).alias("same_files"),
+    in_order = Window.partitionBy("table_path").orderBy("run_id")
+    sequence = entries.select(*WALK_KEY).distinct().withColumn("previous_run_id", F.lag("run_id").over(in_order))
+    in_both = F.col("seen_run_id") == F.col("previous_run_id")
+    per_walk = (
+        sequence.join(sums, list(WALK_KEY), "left")
+        .groupBy(*WALK_KEY, "previous_run_id")
+        .agg(
+            *(total(name).alias(name) for name in ("files", "bytes")),
+            *(total(name, in_both).alias(f"kept_{name}") for name in ("files", "bytes", "seen_bytes")),
+            total("same_files", in_both).alias("same_files"),
+        )
     )
-    compared = sequence.dropna(subset="previous_run_id").drop("next_run_id")
-    return compared.join(churn, list(WALK_KEY), "left").fillna(0)
+    return per_walk.select(
+        *WALK_KEY,
+        "previous_run_id",
+        (F.col("files") - F.col("kept_files")).alias("new_files"),
+        (F.col("bytes") - F.col("kept_bytes")).alias("new_bytes"),
+        (F.lag("files").over(in_order) - F.col("kept_files")).alias("gone_files"),
+        (F.lag("bytes").over(in_order) - F.col("kept_seen_bytes")).alias("gone_bytes"),
+        (F.col("kept_files") - F.col("same_files")).alias("changed_files"),
+        "same_files",
+    ).dropna(subset="previous_run_id")
 
 
 def rescan_plan(details: DataFrame, entries: DataFrame, failures: DataFrame, runs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from lakesounder.functions.columns import or_zero, total
 from lakesounder.operators import logs
 from lakesounder.scaling.joins import Lookup, join_lookup
 from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.scaling.skew import counted, in_bounded_tasks
 from lakesounder.sources.log_actions import ADD, FILE_COLUMNS, MALFORMED, OTHER, parse_actions
 from lakesounder.sources.schemas import COMMIT_KEY
 
@@ -28,11 +29,13 @@ class Snapshots:
     def __init__(self, lines: DataFrame, checkpoints: DataFrame) -> None:
         starts = logs.checkpoint_status(checkpoints).select("table_root", "checkpoint_version")
         self._starts = Lookup(starts, ["table_root"])
-        self._actions = stage(_actions_since_checkpoint(lines, checkpoints, self._starts))
+        actions, count = counted(_actions_since_checkpoint(lines, checkpoints, self._starts))
+        self._actions = stage(actions)
+        self._action_count = count()
 
     def live_files(self) -> DataFrame:
         """The files of each table's current version. Trust them only where ``describe`` shows no error."""
-        return logs.live_files(self._actions)
+        return logs.live_files(in_bounded_tasks(logs.file_actions(self._actions), logs.FILE_KEY, self._action_count))
 
     def describe(self, max_reader_version: int | None = SUPPORTED_READER_VERSION) -> DataFrame:
         """Each table's version, files, bytes, identity, partitioning, protocol and properties.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakesounder.functions import paths
 from lakesounder.operators.runs import is_newest_run
 from lakesounder.scaling.joins import Lookup, join_lookup
+from lakesounder.scaling.skew import PIECE, in_pieces
 from lakesounder.sources.schemas import WALK_KEY
 
 
@@ -27,11 +28,11 @@ def listed_files(entries: DataFrame) -> DataFrame:
     return listed_entries(entries.where(paths.is_file("path", "size_bytes")))
 
 
-def without_repeats(listed: DataFrame) -> DataFrame:
+def without_repeats(listed: DataFrame, *derived_keys: str) -> DataFrame:
     """Each entry of each walk once. The shuffle is by entry, so a huge table spreads over all tasks."""
     # Unlike distinct(), this lets Spark prune the measures that the caller does not use.
     measures = [F.max(name).alias(name) for name in ("size_bytes", "modification_time")]
-    return listed.groupBy(*WALK_KEY, "relative_path").agg(*measures)
+    return listed.groupBy(*WALK_KEY, "relative_path", *derived_keys).agg(*measures)
 
 
 def walk_files(entries: DataFrame) -> DataFrame:
@@ -39,6 +40,16 @@ def walk_files(entries: DataFrame) -> DataFrame:
     return without_repeats(listed_files(entries))
 
 
+def without_repeats_by_entry(listed: DataFrame, count: int) -> DataFrame:
+    """``without_repeats`` for at most ``count`` rows, in bounded tasks. All walks of an entry share a ``PIECE``."""
+    return without_repeats(in_pieces(listed, "table_path", "relative_path", count), PIECE)
+
+
+def entry_order() -> list[Column]:
+    """An order that keeps each table's entries, and all walks of each entry, together. Rows compress best in it."""
+    return [F.xxhash64("table_path"), F.col("relative_path")]
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """The files that are not hidden."""
     return files.where(~paths.is_hidden("relative_path"))
@@ -60,6 +71,18 @@ def in_walks(entries: DataFrame, walks: DataFrame) -> DataFrame:
     return join_lookup(entries, walks.select(*WALK_KEY), WALK_KEY, "path", "left_semi")
 
 
+def in_most_walks(listed: DataFrame, wanted: Lookup) -> DataFrame:
+    """The listed entries of the ``wanted`` walks, which may be nearly all that there are.
+
+    If those are too many to broadcast, the other walks are taken away instead, which seldom needs a shuffle.
+    """
+    if wanted.fits_broadcast:
+        return wanted.join(listed, "relative_path", "left_semi")
+    keyed = listed.dropna(subset=list(WALK_KEY))
+    others = keyed.select(*WALK_KEY).distinct().join(wanted.facts, list(WALK_KEY), "left_anti")
+    return join_lookup(keyed, others, WALK_KEY, "relative_path", "left_anti")
+
+
 def newest_entries(entries: DataFrame) -> DataFrame:
     """The raw entries of the newest walks: the best knowledge of what storage holds now."""
     newest = Lookup(newest_walks(entries), WALK_KEY)

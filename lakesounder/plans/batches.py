@@ -36,11 +36,20 @@ class Progress:
     step: Step | None = None
     saves_left: int | None = None
 
+    def is_saved(self, inventory: Inventory, table: str) -> bool:
+        """Whether the table already includes the step."""
+        return self.step is not None and inventory.table(table).includes(self.step)
+
+    def require_save(self, inventory: Inventory, table: str) -> None:
+        """Stop now, before any work towards it, if the table's save is due but no longer allowed."""
+        if self.saves_left == 0 and not self.is_saved(inventory, table):
+            raise SaveLimitReached
+
     def save(self, inventory: Inventory, *feeds: Feed) -> None:
         """Save the feeds side by side, except those whose table already includes the step."""
         due = []
         for feed in feeds:
-            if self.step and inventory.table(feed.table).includes(self.step):
+            if self.is_saved(inventory, feed.table):
                 inventory.table(feed.table).register()
             else:
                 due.append(feed)

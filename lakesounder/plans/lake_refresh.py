@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from lakesounder.functions.columns import or_zero
-from lakesounder.inventory import Inventory, Step
+from lakesounder.inventory import Inventory, Step, saves
 from lakesounder.plans.batches import Progress, SaveLimitReached
 from lakesounder.plans.catalog_profile import CatalogProfile, profile_catalog
 from lakesounder.plans.database_profile import DatabaseProfile, profile_database
@@ -33,10 +33,11 @@ def refresh_lake(lake: Lake, inventory: Inventory, refresh_id: str, max_saves: i
     run_ids = union_all([raw.select("run_id") for raw in (lake.databases, lake.listings, lake.details, lake.entries)])
     progress = Progress(Step(f"refresh {refresh_id}", run_ids.agg(or_zero(F.max("run_id"))).first()[0]), max_saves)
     try:
-        return LakeProfile(
-            profile_catalog(lake, inventory, catalog=None, progress=progress),
-            profile_database(lake, inventory, only_listed=False, progress=progress),
-            profile_tables(lake, inventory, only_described=False, progress=progress),
-        )
+        catalogs = profile_catalog(lake, inventory, catalog=None, progress=progress)
+        databases = profile_database(lake, inventory, only_listed=False, progress=progress)
+        # The table profile begins by pinning the whole listing, which a later sitting would have to do again.
+        progress.require_save(inventory, saves.FILE_STATS)
+        tables = profile_tables(lake, inventory, only_described=False, progress=progress)
+        return LakeProfile(catalogs, databases, tables)
     except SaveLimitReached:
         return None

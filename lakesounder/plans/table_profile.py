@@ -17,6 +17,7 @@ from lakesounder.plans.batches import Feed, Progress
 from lakesounder.scaling.frames import local_frame, side_by_side, union_all
 from lakesounder.scaling.joins import Lookup
 from lakesounder.scaling.scratch import materialize, stage
+from lakesounder.scaling.skew import PIECE, row_count
 from lakesounder.sources.catalog import TABLE_NAMES
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RUN_TABLE_KEY, TABLE_KEY, WALK_KEY
@@ -36,16 +37,20 @@ class TableProfile:
     table_details: DataFrame
     files: DataFrame
     sub_paths: DataFrame
+    # No fewer than the rows of ``files``.
+    listed_count: int
 
     @classmethod
     def pin(cls, details: DataFrame, entries: DataFrame) -> TableProfile:
         """Read the descriptions and the walks of their locations, once."""
         stats = Lookup(tables.table_stats(details), RUN_TABLE_KEY)
         own_walks = stats.narrowed(lambda rows: rows.select(F.col("location").alias("table_path"), "run_id"), WALK_KEY)
-        own_files = walks.walk_files(own_walks.join(entries, "path", "left_semi")).drop("modification_time")
-        # Sorted by run, so that a report on the newest run skips the pages of all others.
-        staged = stage(own_files.sortWithinPartitions("run_id"))
-        return cls(stats.facts, staged, materialize(partitions.sub_path_totals(staged)))
+        listed = walks.in_most_walks(walks.listed_files(entries), own_walks)
+        count = row_count(walks.listed_files(entries))
+        own_files = walks.without_repeats_by_entry(listed, count).drop("modification_time", PIECE)
+        # Every later shuffle of these rows inherits their order, and with it how well they compress.
+        staged = stage(own_files.sortWithinPartitions(*walks.entry_order()))
+        return cls(stats.facts, staged, materialize(partitions.sub_path_totals(staged)), count)
 
     @cached_property
     def file_stats(self) -> DataFrame:
@@ -53,7 +58,7 @@ class TableProfile:
 
     @cached_property
     def files_by_size(self) -> DataFrame:
-        return files.files_by_size(self.files)
+        return files.files_by_size(self.files, self.listed_count)
 
     @cached_property
     def partition_count(self) -> DataFrame:
@@ -109,7 +114,8 @@ class TableProfile:
         before, now = dict(reported.read().collect()) if reported.exists() else {}, self._run_digests()
         changed = [run_id for run_id, digest in now.items() if before.get(run_id) != digest]
         is_changed = F.col("run_id").isin(changed)
-        part = TableProfile(*(rows.where(is_changed) for rows in (self.table_details, self.files, self.sub_paths)))
+        pinned = (self.table_details, self.files, self.sub_paths)
+        part = TableProfile(*(rows.where(is_changed) for rows in pinned), self.listed_count)
 
         def record(digests: dict[int, int]) -> None:
             rows = ({"run_id": run_id, "digest": digest} for run_id, digest in digests.items())

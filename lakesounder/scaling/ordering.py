@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakesounder.functions.columns import ColumnLike, as_column, or_zero
 from lakesounder.functions.units import whole_times
 from lakesounder.scaling.scratch import materialize, materialize_with_totals, stage
-from lakesounder.scaling.skew import SLICES, HotKeys, max_rows_per_key
+from lakesounder.scaling.skew import SLICES, HotKeys, in_bounded_tasks, max_rows_per_key, tasks_for
 
 _BLOCK = "_block"
 
@@ -44,17 +44,23 @@ def with_running_totals(
     return _sum_over_blocks(blocked, crowded, by, order, running, totals or {})
 
 
-def with_totals_by_step(rows: DataFrame, by: Sequence[str], step: str, running: Mapping[str, ColumnLike]) -> DataFrame:
+def with_totals_by_step(
+    rows: DataFrame, by: Sequence[str], step: str, running: Mapping[str, ColumnLike], count: int | None = None
+) -> DataFrame:
     """Add running sums along ``step``, a non-negative integer, whose ranges serve as blocks without any sampling.
 
-    The rows are read more than once, so they should be materialized.
+    The rows are read more than once, so they should be materialized. A ``count`` that they do not exceed sizes the tasks.
     """
-    if not (hot := HotKeys(rows, by)):
-        return _sum_by_window(rows, by, [step], running, {})
+
+    def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return frame if count is None else in_bounded_tasks(frame, keys, count)
+
+    limit = max_rows_per_key(rows.sparkSession)
+    if (count is not None and count <= limit) or not (hot := HotKeys(rows, by)):
+        return _sum_by_window(spread(rows, by), by, [step], running, {})
     is_hot = F.col(SLICES) > 1
-    block = F.when(is_hot, whole_times(step, max_rows_per_key(rows.sparkSession))).otherwise(0)
-    blocked = hot.with_slices(rows).withColumn(_BLOCK, block)
-    return _sum_over_blocks(blocked.drop(SLICES), blocked.where(is_hot), by, [step], running, {})
+    blocked = hot.with_slices(rows).withColumn(_BLOCK, F.when(is_hot, whole_times(step, limit)).otherwise(0))
+    return _sum_over_blocks(spread(blocked.drop(SLICES), [*by, _BLOCK]), blocked.where(is_hot), by, [step], running, {})
 
 
 def with_totals_in_small_groups(
@@ -128,15 +134,26 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike
 
 
 def with_position_in_few_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str,
+    count: int | None = None,
+    stored_by: Sequence[ColumnLike] = (),
 ) -> DataFrame:
-    """``with_position`` for a fixed number of groups, such as the runs or just one, at the cost of a single sort.
+    """``with_position`` for a fixed number of groups, such as the runs or just one, at the cost of a single shuffle.
+
+    A partition holds one range of the order for all groups, so rows that differ only in their group travel together
+    and compress. A row's position is its index in its sorted partition plus an offset. There is one offset for each
+    partition and group, so they can be broadcast.
 
-    A row's position is its index in its sorted partition plus an offset. There is one offset for each partition and
-    one more for each group, so they can be broadcast.
+    A ``count`` that the rows do not exceed sizes the partitions. Each is kept in the order ``stored_by``.
     """
-    in_order = rows.orderBy(*by, *order)
-    indexed = stage(in_order.withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    tasks = tasks_for(rows.sparkSession, count)
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    in_order = ranged.sortWithinPartitions(*by, *order)
+    indexed = in_order.withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    indexed = stage(indexed.sortWithinPartitions(*stored_by) if stored_by else indexed)
     earlier_blocks = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = indexed.groupBy(_BLOCK, *by).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first")).coalesce(1)
     offset = or_zero(F.sum("_rows").over(earlier_blocks)) + 1 - F.col("_first")

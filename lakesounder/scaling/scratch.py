@@ -11,6 +11,9 @@ from lakesounder.sources.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# File names are mostly hexadecimal ids, which Snappy, Spark's default, cannot shorten.
+PARQUET_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -49,6 +52,6 @@ def materialize_with_totals(rows: DataFrame, *amounts: Column) -> tuple[DataFram
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet: dearer to write, but later steps read only the columns and rows they ask for."""
     folder = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression=PARQUET_CODEC)
     folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -12,6 +12,7 @@ from lakesounder.inventory.partitioning import by_group
 from lakesounder.operators import merging, tables, walks
 from lakesounder.scaling.joins import Lookup
 from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.skew import in_bounded_tasks, row_count
 from lakesounder.sources.schemas import WALK_KEY
 from lakesounder.streaming.runner import DIGEST, StreamJob, digest_of, first_arrivals, require_earlier_batches
 
@@ -54,11 +55,16 @@ class FootprintStream(StreamJob):
             F.col("size_bytes").alias("total_size_bytes"),
             F.when(paths.is_log_folder(sub_path), F.col("size_bytes")).alias("log_bytes"),
         )
-        partitions = listed.where(is_file & paths.counts_as_partition(sub_path)).select(
-            *WALK_KEY, digest_of(*WALK_KEY, sub_path.alias("partition")), F.lit(1).alias("partitions_count")
+        measures = [F.max(name).alias(name) for name in entries.drop(*_COUNTED).columns]
+        entries = in_bounded_tasks(entries, [DIGEST], row_count(batch)).groupBy(*_COUNTED).agg(*measures)
+        # Unlike entries, partitions repeat a lot, so they are thinned out before their shuffle.
+        partitions = (
+            listed.where(is_file & paths.counts_as_partition(sub_path))
+            .select(*WALK_KEY, sub_path.alias("partition"))
+            .distinct()
+            .select(*WALK_KEY, digest_of(*WALK_KEY, "partition"), F.lit(1).alias("partitions_count"))
         )
-        both = entries.unionByName(partitions, allowMissingColumns=True)
-        return both.groupBy(*_COUNTED).agg(*(F.max(name).alias(name) for name in both.drop(*_COUNTED).columns))
+        return entries.unionByName(partitions, allowMissingColumns=True)
 
     def apply(self, inventory: Inventory, summary: DataFrame, step: Step) -> None:
         footprint, counted = inventory.table(FOOTPRINT), inventory.table(COUNTED_ENTRIES)

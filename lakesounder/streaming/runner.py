@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakesounder.functions.columns import ColumnLike
 from lakesounder.inventory import Inventory, SavedTable, Step
 from lakesounder.inventory.partitioning import Partitioning
-from lakesounder.scaling.scratch import scratch_folder
+from lakesounder.scaling.scratch import PARQUET_CODEC, scratch_folder
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
 
@@ -101,11 +101,11 @@ def replay(job: StreamJob, lake: Lake, inventory: Inventory, deliveries: int = 3
     folder = scratch_folder(spark, "replay")
     waiting, feed = folder / "waiting", folder / "feed"
     dealt = lake.read(job.source).withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting.uri)
+    # Written once, so that each row keeps its number, and not with partitionBy, which sorts a whole split in memory.
+    dealt.write.parquet(waiting.uri, compression=PARQUET_CODEC)
+    numbered = spark.read.schema(dealt.schema).parquet(waiting.uri)
     for number in range(deliveries):
-        delivery = waiting / f"delivery={number}"
-        if not delivery.exists():
-            dealt.drop("delivery").limit(0).write.parquet(delivery.uri)
-        delivery.move_to(feed / str(number))
+        delivery = numbered.where(F.col("delivery") == number).drop("delivery")
+        delivery.write.parquet((feed / str(number)).uri, compression=PARQUET_CODEC)
         follow(job, read_feed(spark, feed.uri, job.source), inventory).awaitTermination()
     folder.remove()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan, with the last step first."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 

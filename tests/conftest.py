@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakesounder.inventory import Inventory
-from lakesounder.scaling.skew import ROWS_PER_KEY_SETTING
+from lakesounder.scaling.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING
 from lakesounder.session import build_session
 from lakesounder.sources.lake import Lake
 from tests import lakes
@@ -50,6 +50,15 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def small_task_spark(spark: SparkSession) -> SparkSession:
+    """A session whose tasks are to hold about a hundred rows each."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "100")
+    session.conf.set(ROWS_PER_KEY_SETTING, "15")
+    return session
+
+
 @pytest.fixture(params=["spark", "strained_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

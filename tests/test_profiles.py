@@ -10,7 +10,7 @@ from lakesounder.inventory import saves
 from lakesounder.plans.catalog_profile import profile_catalog
 from lakesounder.plans.database_profile import profile_database
 from lakesounder.plans.lake_refresh import refresh_lake
-from lakesounder.plans.table_profile import REPORTS, UnknownTableError, profile_tables
+from lakesounder.plans.table_profile import REPORTS, TableProfile, UnknownTableError, profile_tables
 from tests.comparing import rows_of
 from tests.crashes import SimulatedCrash, crash_at_save
 from tests.lakes import detail, entry, weekly_runs, write_lake
@@ -165,3 +165,12 @@ def test_refresh_repeats_no_finished_save_until_it_has_a_new_id(lake, inventory)
 
     assert refresh_lake(lake, inventory, "tuesday")
     assert rows_of(saves.database_summary(inventory)) == SUMMARY
+
+
+def test_a_refresh_in_two_sittings_pins_the_listing_once(lake, inventory):
+    with patch.object(TableProfile, "pin", wraps=TableProfile.pin) as pin:
+        assert not refresh_lake(lake, inventory, "monday", max_saves=3)
+        assert refresh_lake(lake, inventory.reopened(), "monday", max_saves=1)
+    assert pin.call_count == 1
+    assert rows_of(saves.database_summary(inventory)) == SUMMARY
+    assert [inventory.table(f"report_{name}").read().count() for name in REPORTS] == [6, 13, 4, 4, 4]

@@ -7,6 +7,8 @@ import pytest
 from lakesounder.operators import logs
 from lakesounder.queries import all_queries, files, partitions, tables
 from lakesounder.sources.log_actions import parse_actions
+from tests.comparing import plan_text, rows_of
+from tests.lakes import entry, write_lake
 
 
 @pytest.fixture
@@ -67,3 +69,12 @@ def test_each_task_sends_only_its_largest_tables(spark, small_lake, plan_of):
 def test_a_line_is_parsed_once_whatever_filters_follow(small_lake, plan_of):
     plan = plan_of(logs.live_files(parse_actions(small_lake.read("log_lines"))))
     assert plan.count("from_json(") == shuffles(plan) == 1
+
+
+def test_file_churn_holds_files_in_memory_only_in_bounded_tasks(small_task_spark, tmp_path):
+    found = {1: range(600), 2: range(200, 800), 4: range(800)}
+    entries = [entry("t", f"f{number}", 2 + (number == 300) * run, run) for run in found for number in found[run]]
+    churn = files.file_churn(small_task_spark, write_lake(small_task_spark, tmp_path, storage_entries=entries).folder)
+    by_file = re.findall(r"Exchange hashpartitioning\(_piece#\d+L, (\d+)\).*\n\W*(\w+)", plan_text(churn))
+    assert by_file == [("20", "Project")]
+    assert rows_of(churn) == [("t", 2, 1, 200, 400, 200, 400, 1, 399), ("t", 4, 2, 200, 400, 0, 0, 1, 599)]

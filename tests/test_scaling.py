@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakesounder.operators.snapshots import Snapshots
 from lakesounder.scaling import graphs, ordering
 from lakesounder.scaling.frames import side_by_side
 from lakesounder.scaling.joins import BROADCAST_SETTING, Lookup, join_lookup
 from lakesounder.scaling.scratch import scratch_folder, shared_folder
-from lakesounder.scaling.skew import ROWS_PER_KEY_SETTING
+from lakesounder.scaling.skew import ROWS_PER_KEY_SETTING, in_bounded_tasks, row_count
 from tests.comparing import rows_of
-from tests.lakes import frame
+from tests.lakes import add, commit, frame, write_lake
 
 
 def skewed(spark, rows):
@@ -56,6 +57,20 @@ def test_a_hot_key_is_joined_by_many_tasks(wide_spark):
     assert largest_task_share(join_lookup(rows, facts, ["key"], "id")) < 0.15
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_more_rows_get_more_tasks_rather_than_larger_ones(small_task_spark, count):
+    rows = small_task_spark.range(count)
+    assert (row_count(rows), row_count(rows.limit(0))) == (count, 0)
+    assert largest_task_share(in_bounded_tasks(rows, ["id"], count)) * count < 150
+
+
+def test_the_live_files_of_a_long_log_are_found_in_bounded_tasks(small_task_spark, tmp_path):
+    lines = commit("t", 0, *(add(f"f{number}", 1) for number in range(1000)))
+    lake = write_lake(small_task_spark, tmp_path, log_lines=lines)
+    live = Snapshots(lake.log_lines, lake.checkpoints).live_files()
+    assert live.count() == 1000 and largest_task_share(live) < 0.15
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(wide_spark):
     rows = skewed(wide_spark, 30_000)
     assert largest_task_share(ordering.with_position(rows, ["key"], ["amount", "id"], "position")) < 0.15

@@ -3,15 +3,17 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lakesounder.inventory import SavedTable, saves
 from lakesounder.scaling.frames import local_frame
 from lakesounder.sources.schemas import RAW_TABLES
 from lakesounder.streaming import logs, profiles
-from lakesounder.streaming.runner import follow, read_feed
+from lakesounder.streaming.runner import follow, read_feed, replay
 from tests.comparing import rows_of
 from tests.crashes import crash_at_save
-from tests.lakes import START, add, commit, detail, entry, remove
+from tests.lakes import START, add, commit, detail, entry, remove, write_lake
 
 
 @pytest.fixture
@@ -125,3 +127,22 @@ def test_a_batch_reads_only_the_side_table_partitions_of_its_tables(inventory, d
         deliver(job, commit("t7", 1, remove("a")))
     assert len(files_read) == 1
     assert inventory.table(logs.LIVE_SNAPSHOT).read().groupBy().sum("num_files").first()[0] == 199
+
+
+def test_a_replay_delivers_each_row_once_without_a_write_that_sorts(spark, tmp_path, inventory):
+    lake = write_lake(spark, tmp_path / "lake", storage_entries=[entry("t", f"{n}.parquet", n) for n in range(30)])
+    job, batches = profiles.FootprintStream(), []
+    with (
+        patch.object(job, "apply", lambda _, summary, step: batches.append(rows_of(summary, "total_size_bytes"))),
+        patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError),
+    ):
+        replay(job, lake, inventory)
+    assert batches == [[(size,) for size in range(first, 30, 3)] for first in range(3)]
+
+
+def test_a_large_batch_of_entries_is_summarized_in_bounded_tasks(small_task_spark):
+    entries = [entry("t", f"k={number % 2}/{number}", 1) for number in range(1000)]
+    batch = local_frame(small_task_spark, entries + entries[:100], RAW_TABLES["storage_entries"])
+    tasks = profiles.FootprintStream().summarize(batch).groupBy(F.spark_partition_id()).count()
+    counts = [count for (count,) in rows_of(tasks, "count")]
+    assert sum(counts) == 1002 and max(counts) < 150
