@@ -104,9 +104,11 @@ def _stated_ids(lines: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return (
         commits.withColumn("is_checkpoint", F.lit(False))
         .unionByName(checkpoints.select(*COMMIT_KEY, "meta_data.id", F.lit(True).alias("is_checkpoint")))
-        .distinct()
+        # The greatest text is found by sorting, so the lines are folded first. Spark would optimize a distinct away.
+        .groupBy(*LOG_UNIT_KEY, "id")
+        .count()
         .groupBy(*LOG_UNIT_KEY)
-        .agg(F.max("id").alias("table_id"), F.lit(True).alias("is_read"))
+        .agg(F.max("id").alias("table_id"), (F.sum("count") > 0).alias("is_read"))
     )
 
 

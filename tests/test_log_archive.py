@@ -11,8 +11,8 @@ from lakesounder.plans.log_archive import archive_logs, describe_archive
 from lakesounder.queries.cleanup import vacuum_dry_run
 from lakesounder.scaling.frames import local_frame
 from lakesounder.sources.lake import Lake
-from lakesounder.sources.schemas import LOG_LINES
-from tests.comparing import rows_of
+from lakesounder.sources.schemas import LOG_LINES, SCHEMAS
+from tests.comparing import plan_text, rows_of
 from tests.crashes import SimulatedCrash
 from tests.lakes import add, commit, frame, remove
 from tests.log_folders import write_checkpoint, write_commit
@@ -99,3 +99,13 @@ def test_a_table_made_anew_in_its_folder_has_no_live_file_up_for_deletion(spark,
     collect_run(lake, database=database_name)
     doomed = rows_of(vacuum_dry_run(spark, lake.folder), "path", "reason")
     assert [(path.rpartition("/")[2], reason) for path, reason in doomed] == [("old", "untracked")]
+
+
+def test_lines_are_folded_into_their_commits_before_anything_is_sorted(spark):
+    adds = [add(f"f{number}", 1) for number in range(50)]
+    lines = local_frame(spark, commit("t", 0, named("a"), named("b"), *adds) + commit("t", 1, *adds), LOG_LINES)
+    shard = {"table_root": "t", "version": 1, "shard": 1, "shard_count": 1}
+    checkpoints = local_frame(spark, [shard, {**shard, "meta_data": {"id": "b"}}], SCHEMAS["log_checkpoints"])
+    stated = log_archive._stated_ids(lines, checkpoints)
+    assert "Sort" not in plan_text(stated).rpartition("Exchange")[2]
+    assert rows_of(stated) == [("t", 0, False, "b", True), ("t", 1, False, None, True), ("t", 1, True, "b", True)]
