@@ -72,15 +72,22 @@ def in_walks(entries: DataFrame, walks: DataFrame) -> DataFrame:
 
 
 def in_most_walks(listed: DataFrame, wanted: Lookup) -> DataFrame:
-    """The listed entries of the ``wanted`` walks, which may be nearly all that there are.
+    """The listed entries of the ``wanted`` walks, which may be nearly all that there are."""
+    return split_by_walks(listed, wanted)[0]
 
-    If those are too many to broadcast, the other walks are taken away instead, which seldom needs a shuffle.
+
+def split_by_walks(listed: DataFrame, wanted: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The listed entries of the ``wanted`` walks, and all the other entries.
+
+    If the wanted walks are too many to broadcast, the others are looked up instead, which seldom needs a shuffle.
     """
     if wanted.fits_broadcast:
-        return wanted.join(listed, "relative_path", "left_semi")
-    keyed = listed.dropna(subset=list(WALK_KEY))
-    others = keyed.select(*WALK_KEY).distinct().join(wanted.facts, list(WALK_KEY), "left_anti")
-    return join_lookup(keyed, others, WALK_KEY, "relative_path", "left_anti")
+        return wanted.join(listed, "relative_path", "left_semi"), wanted.join(listed, "relative_path", "left_anti")
+    has_key = F.col("table_path").isNotNull() & F.col("run_id").isNotNull()
+    keyed = listed.where(has_key)
+    others = Lookup(keyed.select(*WALK_KEY).distinct().join(wanted.facts, list(WALK_KEY), "left_anti"), WALK_KEY)
+    rest = others.join(keyed, "relative_path", "left_semi").unionByName(listed.where(~has_key))
+    return others.join(keyed, "relative_path", "left_anti"), rest
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:

@@ -39,18 +39,20 @@ class TableProfile:
     sub_paths: DataFrame
     # No fewer than the rows of ``files``.
     listed_count: int
+    # The listed files of all other walks, repeats included. They are not pinned.
+    other_files: DataFrame | None = None
 
     @classmethod
     def pin(cls, details: DataFrame, entries: DataFrame) -> TableProfile:
         """Read the descriptions and the walks of their locations, once."""
         stats = Lookup(tables.table_stats(details), RUN_TABLE_KEY)
         own_walks = stats.narrowed(lambda rows: rows.select(F.col("location").alias("table_path"), "run_id"), WALK_KEY)
-        listed = walks.in_most_walks(walks.listed_files(entries), own_walks)
+        listed, others = walks.split_by_walks(walks.listed_files(entries), own_walks)
         count = row_count(walks.listed_files(entries))
         own_files = walks.without_repeats_by_entry(listed, count).drop("modification_time", PIECE)
         # Every later shuffle of these rows inherits their order, and with it how well they compress.
         staged = stage(own_files.sortWithinPartitions(*walks.entry_order()))
-        return cls(stats.facts, staged, materialize(partitions.sub_path_totals(staged)), count)
+        return cls(stats.facts, staged, materialize(partitions.sub_path_totals(staged)), count, others)
 
     @cached_property
     def file_stats(self) -> DataFrame:
@@ -167,7 +169,10 @@ def profile_tables(
     profile = TableProfile.pin(details, lake.entries)
     profile.publish()
     if inventory is not None:
-        stats = profile.file_stats if only_described else files.file_stats(walks.listed_files(lake.entries))
+        # The pinned files have no repeats and lie in an order that compresses, so they shuffle better than raw entries.
+        stats = profile.file_stats
+        if not only_described:
+            stats = stats.unionByName(files.file_stats(profile.other_files))
         feed = Feed(saves.FILE_STATS, saves.save_file_stats, stats)
         side_by_side(
             lake.spark, partial((progress or Progress()).save, inventory, feed), partial(profile.deliver, inventory)

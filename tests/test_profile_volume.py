@@ -5,8 +5,9 @@ from itertools import groupby
 import pytest
 from pyarrow import parquet
 
+from lakesounder.inventory import Inventory, saves
 from lakesounder.operators import walks
-from lakesounder.plans.table_profile import TableProfile
+from lakesounder.plans.table_profile import TableProfile, profile_tables
 from lakesounder.scaling.joins import BROADCAST_SETTING, Lookup
 from lakesounder.scaling.skew import ROWS_PER_KEY_SETTING
 from lakesounder.sources.schemas import WALK_KEY
@@ -51,3 +52,15 @@ def test_places_by_size_run_on_over_many_tasks(lake, rows_per_key):
     ]
     report = TableProfile.pin(lake.details, lake.entries).files_by_size
     assert rows_of(report, "run_id", "path", "sort_position", "table_position") == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["100", "100000"])
+def test_saving_all_walks_reuses_the_pinned_files(small_task_spark, tmp_path, monkeypatch, broadcast_bytes):
+    small_task_spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    entries = [entry("t", "f", 1)] * 3 + [entry("t", "f", 2, run=2), entry("u", "f", 3), entry("t", "g", 4, run=None)]
+    lake = write_lake(small_task_spark, tmp_path, table_details=[detail("t", location="t")], storage_entries=entries)
+    fed = []
+    monkeypatch.setattr(saves, "save_file_stats", lambda _, rows, step: fed.extend(rows_of(rows, "path", "size_bytes")))
+    monkeypatch.setattr(TableProfile, "deliver", lambda *_: None)
+    profile_tables(lake, Inventory.scratch(lake.spark), only_described=False)
+    assert fed == [("t/f", 1), ("t/f", 2), ("t/g", 4), ("u/f", 3)]
