@@ -20,6 +20,7 @@ from lakesounder.scaling.scratch import materialize, materialize_with_totals, st
 from lakesounder.scaling.skew import SLICES, HotKeys, in_bounded_tasks, max_rows_per_key, tasks_for
 
 _BLOCK = "_block"
+_MEMBER = "_member"
 
 
 def with_running_totals(
@@ -49,18 +50,23 @@ def with_totals_by_step(
 ) -> DataFrame:
     """Add running sums along ``step``, a non-negative integer, whose ranges serve as blocks without any sampling.
 
+    Groups that agree in the first column of ``by``, such as the walks of a table, are alike and compress each other. So
+    they are shuffled to the same task, unless they have too many rows between them.
+
     The rows are read more than once, so they should be materialized. A ``count`` that they do not exceed sizes the tasks.
     """
 
     def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         return frame if count is None else in_bounded_tasks(frame, keys, count)
 
-    limit = max_rows_per_key(rows.sparkSession)
-    if (count is not None and count <= limit) or not (hot := HotKeys(rows, by)):
-        return _sum_by_window(spread(rows, by), by, [step], running, {})
+    limit, tasks, family = max_rows_per_key(rows.sparkSession), tasks_for(rows.sparkSession, count), by[:1]
+    if (count is not None and count <= limit) or not (hot := HotKeys(rows, family, tasks or 0)):
+        return _sum_by_window(spread(rows, family), by, [step], running, {})
     is_hot = F.col(SLICES) > 1
-    blocked = hot.with_slices(rows).withColumn(_BLOCK, F.when(is_hot, whole_times(step, limit)).otherwise(0))
-    return _sum_over_blocks(spread(blocked.drop(SLICES), [*by, _BLOCK]), blocked.where(is_hot), by, [step], running, {})
+    cuts = {_BLOCK: whole_times(step, limit), _MEMBER: F.xxhash64(*by)}
+    blocked = hot.with_slices(rows).withColumns({name: F.when(is_hot, cut).otherwise(0) for name, cut in cuts.items()})
+    shuffled = spread(blocked.drop(SLICES), [*family, _MEMBER, _BLOCK])
+    return _sum_over_blocks(shuffled, blocked.where(is_hot), [*by, _MEMBER], [step], running, {}).drop(_MEMBER)
 
 
 def with_totals_in_small_groups(

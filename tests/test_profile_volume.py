@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from lakesounder.inventory import Inventory, saves
 from lakesounder.operators import walks
@@ -64,3 +65,11 @@ def test_saving_all_walks_reuses_the_pinned_files(small_task_spark, tmp_path, mo
     monkeypatch.setattr(TableProfile, "deliver", lambda *_: None)
     profile_tables(lake, Inventory.scratch(lake.spark), only_described=False)
     assert fed == [("t/f", 1), ("t/f", 2), ("t/g", 4), ("u/f", 3)]
+
+
+def test_the_walks_of_a_small_table_are_ranked_in_one_task_and_those_of_a_large_one_in_many(lake):
+    report = TableProfile.pin(lake.details, lake.entries).files_by_size
+    placed = report.withColumn("task", F.spark_partition_id()).collect()
+    tasks = {table: {row.task for row in placed if row.table_path == table} for table, _, _ in FILES}
+    assert len(tasks.pop("t0")) > 1
+    assert {len(own) for own in tasks.values()} == {1}
