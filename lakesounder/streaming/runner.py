@@ -18,6 +18,7 @@ from lakesounder.functions.columns import ColumnLike
 from lakesounder.inventory import Inventory, SavedTable, Step
 from lakesounder.inventory.partitioning import Partitioning
 from lakesounder.scaling.scratch import PARQUET_CODEC, scratch_folder
+from lakesounder.scaling.skew import row_count, tasks_for
 from lakesounder.sources.lake import Lake
 from lakesounder.sources.schemas import RAW_TABLES
 
@@ -50,7 +51,11 @@ def first_arrivals(rows: DataFrame, counted: SavedTable, partitioning: Partition
     """The rows whose ``DIGEST`` is not yet in the side table. Only the partitions that could hold them are read."""
     if not counted.exists():
         return rows
-    return rows.join(counted.read_near(rows, partitioning).select(DIGEST), DIGEST, "left_anti")
+    known = counted.read_near(rows, partitioning).select(DIGEST)
+    # The side table grows with every batch, and so must the number of tasks. The join deals the rows out to match.
+    if tasks := tasks_for(rows.sparkSession, row_count(rows.select(DIGEST).union(known))):
+        known = known.repartition(tasks, DIGEST)
+    return rows.join(known, DIGEST, "left_anti")
 
 
 def require_earlier_batches(step: Step, *tables: SavedTable) -> None:

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from unittest.mock import patch
 
@@ -6,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakesounder.inventory import SavedTable, saves
+from lakesounder.inventory import Inventory, SavedTable, saves
+from lakesounder.inventory.partitioning import by_group
 from lakesounder.scaling.frames import local_frame
 from lakesounder.sources.schemas import RAW_TABLES
 from lakesounder.streaming import logs, profiles
-from lakesounder.streaming.runner import follow, read_feed, replay
+from lakesounder.streaming.runner import digest_of, first_arrivals, follow, read_feed, replay
 from tests.comparing import rows_of
 from tests.crashes import crash_at_save
 from tests.lakes import START, add, commit, detail, entry, remove, write_lake
@@ -146,3 +148,14 @@ def test_a_large_batch_of_entries_is_summarized_in_bounded_tasks(small_task_spar
     tasks = profiles.FootprintStream().summarize(batch).groupBy(F.spark_partition_id()).count()
     counts = [count for (count,) in rows_of(tasks, "count")]
     assert sum(counts) == 1002 and max(counts) < 150
+
+
+def test_a_batch_is_checked_against_a_long_history_in_bounded_tasks(small_task_spark):
+    # A long history is too large to broadcast.
+    small_task_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    counted, by_table = Inventory.scratch(small_task_spark).table("counted"), by_group("table_path")
+    rows = small_task_spark.range(1500).select("id", F.lit("t").alias("table_path"), digest_of("id"))
+    counted.replace(rows.where("id < 500"), partitioning=by_table)
+    fresh = first_arrivals(rows, counted, by_table).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in fresh) == list(range(500, 1500))
+    assert max(Counter(row.task for row in fresh).values()) < 100
