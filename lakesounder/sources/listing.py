@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -11,14 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakesounder.functions import paths
 from lakesounder.scaling.frames import union_all
-from lakesounder.scaling.scratch import materialize
+from lakesounder.scaling.scratch import materialize_with_totals
 from lakesounder.sources import storage_tasks
 from lakesounder.sources.storage_tasks import FOUND, PENDING, UNREADABLE
 
 FOLDER_BUDGET = 128
 ENTRY_BUDGET = 10_000
 
-# Large jobs are cut into tasks of about this many starting points, so that a lost executor costs little work.
+# Large jobs are cut into tasks of up to this many starting points, so that a lost executor costs little work.
 _STARTS_PER_TASK = 10_000
 
 
@@ -64,15 +65,15 @@ def list_storage(
         raise ValueError("The budgets must let a task open at least one folder")
     explore = partial(storage_tasks.explore, folder_budget=folder_budget, entry_budget=entry_budget)
     schema = from_arrow_schema(storage_tasks.EXPLORED)
+    unfinished = [(F.col("outcome") == outcome).cast("int") for outcome in (PENDING, UNREADABLE)]
 
-    pending = materialize(locations.select("table_path").dropna().distinct().withColumn("relative_path", F.lit("")))
-    waiting = pending.count()
+    roots = locations.select("table_path").dropna().distinct().withColumn("relative_path", F.lit(""))
+    pending, (waiting,) = materialize_with_totals(roots, F.lit(1))
     passes: list[DataFrame] = []
     while waiting or not passes:
-        explored = materialize(spread_over_tasks(pending, waiting).mapInArrow(explore, schema))
+        exploring = spread_over_tasks(pending, waiting).mapInArrow(explore, schema)
+        explored, (waiting, unreadable) = materialize_with_totals(exploring, *unfinished)
         passes.append(explored)
-        outcome = F.col("outcome")
-        waiting, unreadable = explored.agg(F.count_if(outcome == PENDING), F.count_if(outcome == UNREADABLE)).first()
         if unreadable and not skip_unreadable:
             example = _with_outcome(explored, UNREADABLE).first()
             raise UnreadableFolderError(f"Cannot list {unreadable} folder(s), such as {example.path}: {example.error}")
@@ -89,7 +90,9 @@ def list_storage(
 def spread_over_tasks(work: DataFrame, rows: int) -> DataFrame:
     """Spread rows that are small but each cause storage calls. Left alone, Spark would pack them into one task."""
     cores = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(max(1, min(rows, cores), rows // _STARTS_PER_TASK))
+    # The tasks take about equally long, so a last wave that is not full would leave most cores idle.
+    waves = math.ceil(rows / (_STARTS_PER_TASK * cores))
+    return work.repartition(max(1, min(rows, waves * cores)))
 
 
 def _with_outcome(explored: DataFrame, outcome: str) -> DataFrame:

@@ -11,8 +11,7 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import NamedTuple
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -77,14 +76,8 @@ _CHECKSUM_HEADER = b"crc\0"
 
 # An entry's name, ending in a slash for a folder, its size and its time; both are None if not looked up yet.
 _Entry = tuple[str, int | None, int | None]
-
-
-class _Outcome(NamedTuple):
-    relative_path: str
-    outcome: str
-    size_bytes: int | None = None
-    modification_time: int | None = None
-    error: str | None = None
+# A row of ``EXPLORED``. There is one for every entry on storage, and a named tuple is many times dearer to make.
+_Outcome = tuple[str, str, str, int | None, int | None, str | None]
 
 
 class FileSystems:
@@ -93,12 +86,13 @@ class FileSystems:
     connect = staticmethod(fs.FileSystem.from_uri)
 
     def __init__(self) -> None:
+        self._local = fs.LocalFileSystem()
         self._open: dict[tuple[str, str | None], tuple[fs.FileSystem, str]] = {}
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(uri).groups()
         if scheme in (None, "file"):
-            return fs.LocalFileSystem(), path
+            return self._local, path
         if (scheme, authority) not in self._open:
             base = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
             self._open[scheme, authority] = self.connect(base)
@@ -112,32 +106,32 @@ def explore(batches: Iterable[pa.RecordBatch], folder_budget: int, entry_budget:
     From each row a task opens at most ``folder_budget`` folders, and no more once it has met ``entry_budget`` entries.
     """
     file_systems = FileSystems()
-    rows = (
-        (start["table_path"], *outcome)
-        for start in _records(batches)
-        for outcome in _explore_from(file_systems, start, folder_budget, entry_budget)
-    )
-    return _in_batches(rows, EXPLORED)
+    walks = (_explore_from(file_systems, start, folder_budget, entry_budget) for start in _records(batches))
+    return _in_batches(chain.from_iterable(walks), EXPLORED)
 
 
 def _explore_from(file_systems: FileSystems, start: dict, folder_budget: int, entry_budget: int) -> Iterator[_Outcome]:
-    root = start["table_path"].rstrip("/")
+    table_path = start["table_path"]
+    root = table_path.rstrip("/")
     waiting, folders_left, entries_left = [start["relative_path"]], folder_budget - 1, entry_budget
     while waiting and entries_left > 0:
         parent, slash, file_name = waiting.pop().rpartition("/")
         folder = parent + slash
         try:
             for name, size, modified in _entries(*file_systems.locate(f"{root}/{folder}"), file_name, entry_budget):
-                yield _Outcome(folder + name, PENDING if size is None else FOUND, size, modified)
+                path = folder + name
+                yield table_path, path, PENDING if size is None else FOUND, size, modified, None
                 entries_left -= 1
-                if name.endswith("/") and folders_left:
-                    waiting.append(folder + name)
+                if not name.endswith("/"):
+                    continue
+                if folders_left:
+                    waiting.append(path)
                     folders_left -= 1
-                elif name.endswith("/"):
-                    yield _Outcome(folder + name, PENDING)
+                else:
+                    yield table_path, path, PENDING, None, None, None
         except (OSError, ValueError) as error:
-            yield _Outcome(folder, UNREADABLE, error=_message(error))
-    yield from (_Outcome(folder, PENDING) for folder in waiting)
+            yield table_path, folder, UNREADABLE, None, None, _message(error)
+    yield from ((table_path, folder, PENDING, None, None, None) for folder in waiting)
 
 
 def _entries(file_system: fs.FileSystem, folder: str, file_name: str, entry_budget: int) -> Iterator[_Entry]:
@@ -173,25 +167,25 @@ def _mounted_folder(folder: str, entry_budget: int) -> Iterator[_Entry]:
         for index, child in enumerate(children):
             name = child.name.decode()
             if child.is_dir(follow_symlinks=False):
-                yield from ((name + "/", 0, modified) for _, _, modified in _looked_up(folder, name))
-            elif index < entry_budget:
-                yield from _mounted_file(folder, name)
-            else:
+                if status := _status(child.path):
+                    yield name + "/", 0, status.st_mtime_ns // 10**6
+            elif index >= entry_budget:
                 yield name, None, None
+            elif not _is_checksum_sidecar(folder, name) and (status := _status(child.path)):
+                yield name, status.st_size, status.st_mtime_ns // 10**6
 
 
 def _mounted_file(folder: str, name: str) -> Iterator[_Entry]:
-    if not _is_checksum_sidecar(folder, name):
-        yield from _looked_up(folder, name)
+    if not _is_checksum_sidecar(folder, name) and (status := _status(folder + name)):
+        yield name, status.st_size, status.st_mtime_ns // 10**6
 
 
-def _looked_up(folder: str, name: str) -> Iterator[_Entry]:
-    """The entry, unless it has just been deleted. Links are not followed, so they can form no loop."""
+def _status(path: str | bytes) -> os.stat_result | None:
+    """None if the entry has just been deleted. Links are not followed, so they can form no loop."""
     try:
-        status = os.lstat(folder + name)
+        return os.lstat(path)
     except FileNotFoundError:
-        return
-    yield name, status.st_size, status.st_mtime_ns // 10**6
+        return None
 
 
 def _is_checksum_sidecar(folder: str, name: str) -> bool:

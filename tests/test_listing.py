@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from lakesounder.sources import storage_tasks
-from lakesounder.sources.listing import UnreadableFolderError, list_storage
+from lakesounder.sources.listing import UnreadableFolderError, list_storage, spread_over_tasks
 from tests.comparing import rows_of
 from tests.lakes import frame
 
@@ -87,11 +87,21 @@ def test_no_locations_give_an_empty_listing(spark):
     assert list_storage(locations(spark)).files().count() == 0
 
 
+@pytest.mark.parametrize("starts, tasks", [(0, 1), (1, 1), (2, 2), (20_000, 2), (30_000, 4), (50_000, 6)])
+def test_many_starting_points_keep_both_cores_busy_to_the_end(spark, starts, tasks):
+    assert spread_over_tasks(spark.range(10), starts).rdd.getNumPartitions() == tasks
+
+
 def explore_in_process(location, entry_budget=1000):
     start = pa.record_batch({"table_path": [location], "relative_path": [""]})
     return [row for batch in storage_tasks.explore([start], 1000, entry_budget) for row in batch.to_pylist()]
 
 
+def test_a_task_sets_up_the_local_file_system_once():
+    file_systems = storage_tasks.FileSystems()
+    assert file_systems.locate("/a/")[0] is file_systems.locate("file:/b/")[0]
+
+
 def test_a_task_hands_back_what_exceeds_its_budget(root):
     for folder, found, pending in (("flat", 4, 5), ("wide", 9, 9)):
         outcomes = Counter(row["outcome"] for row in explore_in_process(str(root / folder), entry_budget=4))
